@@ -1,0 +1,227 @@
+"""Forecasts of points, playing time, price rises and goals.
+
+Each learns from the gameweeks before `holdout_from`, writes its model to a new folder, and scores
+the later gameweeks with the model as read back. No feature looks at the outcome it forecasts or at
+anything after it.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from touchline.functions.nulls import filled
+from touchline.functions.numbers import or_zero
+from touchline.models.linear import LinearModel
+from touchline.operators.joins import attach
+from touchline.reports.fixtures import match_sides
+from touchline.reports.form import with_fixture
+from touchline.reports.players import positions
+from touchline.rules import (
+    EASIEST,
+    FULL_GAME_MINUTES,
+    HARDEST,
+    LAST_PLAYED,
+    MIDDLE_DIFFICULTY,
+    RECENT_SINCE,
+    SQUAD_QUOTAS,
+)
+from touchline.session import checkpointed
+
+# How many of a player's earlier playing weeks each span of their record covers.
+SPANS = {"last": 1, "short": 3, "long": 8, "season": None}
+
+# A club's scoring record is padded with this many matches of this many goals a side.
+PRIOR_MATCHES, TYPICAL_GOALS = 5, 1.4
+
+
+def match_examples(histories: DataFrame, fixtures: DataFrame, players: DataFrame) -> DataFrame:
+    """History rows with their fixture's difficulty and the player's record in earlier gameweeks.
+
+    For each of `SPANS` the record has the mean points and the shares of full games and of games
+    played in. The means count one extra blank match, so that a short record weighs less.
+    """
+    minutes = F.col("minutes_played")
+    measures = {
+        "points": F.col("points"),
+        "full": (minutes >= FULL_GAME_MINUTES).cast("int"),
+        "used": (minutes > 0).cast("int"),
+    }
+    rows = histories.where(filled("event")).select(
+        "player_code", "fixture_code", "event", "was_home", "points", "minutes_played"
+    )
+    weekly = rows.groupBy("player_code", "event").agg(
+        F.count("*").alias("matches"), *[F.sum(value).alias(n) for n, value in measures.items()]
+    )
+
+    def mean(measure: str, weeks: int | None) -> Column:
+        start = Window.unboundedPreceding if weeks is None else -weeks
+        earlier = Window.partitionBy("player_code").orderBy("event").rowsBetween(start, -1)
+        return F.sum(measure).over(earlier) / (F.sum("matches").over(earlier) + 1)
+
+    means = [mean(m, weeks).alias(f"{m}_{span}") for m in measures for span, weeks in SPANS.items()]
+    return (
+        with_fixture(rows, fixtures, "left")
+        .join(weekly.select("player_code", "event", *means), ["player_code", "event"])
+        .join(positions(players), "player_code", "left")
+        .drop("team_id", "opponent_id", "week")
+    )
+
+
+def expected_points(
+    histories: DataFrame,
+    fixtures: DataFrame,
+    players: DataFrame,
+    model_folder: str,
+    holdout_from: int = RECENT_SINCE,
+) -> DataFrame:
+    """The points that each player should score in each match, beside those that they did."""
+    usual, starts = F.col("points_season"), F.col("full_short")
+    features = [*_match_features(), usual * starts, usual * _ease("difficulty")]
+    model = LinearModel("gaussian", F.col("points"), features)
+    examples = match_examples(histories, fixtures, players).where(filled("points"))
+    return _hold_out(model, examples, model_folder, holdout_from, "predicted_points").selectExpr(
+        "player_code", "fixture_code", "event", "points AS actual_points", "predicted_points"
+    )
+
+
+def playing_time(
+    histories: DataFrame,
+    fixtures: DataFrame,
+    players: DataFrame,
+    model_folder: str,
+    holdout_from: int = RECENT_SINCE,
+) -> DataFrame:
+    """The chance that each player plays an hour of each match, beside whether they did."""
+    model = LinearModel("binomial", F.col("played"), _match_features())
+    examples = (
+        match_examples(histories, fixtures, players)
+        .where(filled("minutes_played"))
+        .withColumn("played", F.col("minutes_played") >= FULL_GAME_MINUTES)
+    )
+    return _hold_out(model, examples, model_folder, holdout_from, "probability").select(
+        "player_code", "fixture_code", "event", "played", "probability"
+    )
+
+
+def price_examples(histories: DataFrame) -> DataFrame:
+    """Each player's priced weeks with their demand and points, and whether the price then `rose`.
+
+    `rose` is null if the following gameweek has no price. Demand is net purchases per owner.
+    """
+    weekly = (
+        histories.where(filled("event"))
+        .groupBy("player_code", "event")
+        .agg(
+            F.max("price").alias("price"),
+            F.sum("points").alias("points"),
+            F.max("transfers_balance").alias("balance"),
+            F.try_divide(F.max("transfers_balance"), F.max("selected")).alias("demand"),
+        )
+    )
+    season = Window.partitionBy("player_code").orderBy("event")
+    return weekly.withColumns(
+        {
+            "rose": F.max("price").over(season.rangeBetween(1, 1)) > F.col("price"),
+            "last_move": F.signum(F.col("price").cast("bigint") - F.lag("price").over(season)),
+            "earlier_points": F.lag("points").over(season),
+            "earlier_demand": F.lag("demand").over(season),
+        }
+    )
+
+
+def price_rises(
+    histories: DataFrame, model_folder: str, holdout_from: int = RECENT_SINCE
+) -> DataFrame:
+    """The chance that each player's price rises by the next gameweek, beside whether it did."""
+    features = [
+        *[F.tanh(F.col(name) * gain) for name in ("demand", "earlier_demand") for gain in (3, 20)],
+        *[F.tanh(F.col(name) / 10) for name in ("points", "earlier_points")],
+        F.asinh("balance"),
+        F.col("last_move"),
+    ]
+    model = LinearModel("binomial", F.col("rose"), features)
+    examples = price_examples(histories).where(filled("rose"))
+    return _hold_out(model, examples, model_folder, holdout_from, "probability").select(
+        "player_code", "event", "rose", "probability"
+    )
+
+
+def side_examples(fixtures: DataFrame, teams: DataFrame, holdout_from: int) -> DataFrame:
+    """Both sides of each fixture, with the side's `attack` and its opponent's leaky `defence`.
+
+    These are goals per match in the fixtures marked `training`. A training fixture's own score is
+    left out of them, so that they are no better informed there than in a forecast.
+    """
+    training = (F.col("week") < holdout_from) & filled("scored", "conceded")
+    sides = match_sides(fixtures.where(filled("event"))).withColumn("training", training)
+    records = (
+        sides.where(training & filled("team"))
+        .groupBy("team")
+        .agg(F.count("*").alias("matches"), F.sum("scored"), F.sum("conceded"))
+        .toDF("id", "matches", "attack", "defence")
+        .join(teams.select("id", "strength"), "id", "full")
+    )
+    own_goals = F.when(F.col("training"), F.col("scored")).otherwise(0)
+    for role, measure in (("team", "attack"), ("opponent", "defence")):
+        record = records.selectExpr(
+            f"id AS {role}", "matches", measure, f"strength AS {role}_strength"
+        )
+        other_matches = or_zero("matches") - F.col("training").cast("int")
+        other_goals = or_zero(F.col(measure) - own_goals)
+        rate = (other_goals + PRIOR_MATCHES * TYPICAL_GOALS) / (other_matches + PRIOR_MATCHES)
+        sides = attach(sides, record, [role]).withColumn(measure, rate).drop("matches")
+    return sides
+
+
+def match_goals(
+    fixtures: DataFrame,
+    teams: DataFrame,
+    model_folder: str,
+    holdout_from: int = RECENT_SINCE,
+    last_played: int = LAST_PLAYED,
+) -> DataFrame:
+    """The goals that each side should score in each fixture, beside the score if it was played."""
+    features = [
+        F.col("is_home"),
+        F.log("attack"),
+        F.log("defence"),
+        *map(_ease, ("difficulty", "opponent_difficulty", "team_strength", "opponent_strength")),
+    ]
+    model = LinearModel("poisson", F.greatest("scored", F.lit(0)), features, penalty=1e-2)
+    sides = checkpointed(side_examples(fixtures, teams, holdout_from))
+    model.fit(sides.where("training"), model_folder)
+
+    home = F.col("is_home")
+    result = F.when(F.col("week") <= last_played, F.col("scored"))
+    return (
+        model.score(sides.where(F.col("week") >= holdout_from), model_folder, "goals")
+        .groupBy("code", F.col("week").alias("event"))
+        .agg(
+            F.max(F.when(home, result)).alias("h_score"),
+            F.max(F.when(~home, result)).alias("a_score"),
+            F.max(F.when(home, F.col("goals"))).alias("expected_home_goals"),
+            F.max(F.when(~home, F.col("goals"))).alias("expected_away_goals"),
+        )
+    )
+
+
+def _hold_out(
+    model: LinearModel, examples: DataFrame, folder: str, holdout_from: int, name: str
+) -> DataFrame:
+    examples = checkpointed(examples)
+    model.fit(examples.where(F.col("event") < holdout_from), folder)
+    return model.score(examples.where(F.col("event") >= holdout_from), folder, name)
+
+
+def _match_features() -> list[Column]:
+    return [
+        *[F.col(f"{measure}_{span}") for measure in ("points", "full", "used") for span in SPANS],
+        *[F.col("element_type") == position for position in SQUAD_QUOTAS],
+        F.col("used_season").isNull(),
+        F.col("was_home"),
+        _ease("difficulty"),
+    ]
+
+
+def _ease(grade: str) -> Column:
+    """How far a grade from 1 to 5 lies below the middle one; null for any other value."""
+    return F.when(F.col(grade).between(EASIEST, HARDEST), MIDDLE_DIFFICULTY - F.col(grade))
