@@ -1,7 +1,8 @@
 """Independent statements of the queries in DuckDB SQL, for checking results on small data.
 
-The SQL for `package.queries.name` is the file `package/sql/name.sql`. A line of the form
-`-- with: package/name` at its top makes that other file available as the relation `name`.
+The SQL for the query `name` of a package is that package's file `sql/name.sql`. Files build on
+each other in two ways. A line `-- with: package/name` makes that file available as the relation
+`name`, and `{{package/name}}` puts it in place as a subquery, where it sees the names around it.
 """
 
 import re
@@ -10,25 +11,31 @@ from pathlib import Path
 
 _ROOT = Path(__file__).parent
 _DEPENDENCY = re.compile(r"^-- with: (\w+)/(\w+)$", re.MULTILINE)
+_SUBQUERY = re.compile(r"\{\{(\w+)/(\w+)\}\}")
 
 
 def duckdb_sql(query: Callable) -> str | None:
-    """One DuckDB statement with the same result as `query`; None if SQL cannot state it."""
-    path = _sql_file(query.__module__.split(".")[-2], query.__name__)
-    if not path.exists():
-        return None
-    relations: dict[str, str] = {}
-    _gather(path, relations)
-    definitions = ",\n".join(f"{name} AS (\n{text})" for name, text in relations.items())
-    return f"WITH {definitions}\nSELECT * FROM {path.stem}"
+    """One DuckDB statement with the same result as `query`; None if it has no SQL."""
+    package = query.__module__.split(".")[-2]
+    has_sql = _sql_file(package, query.__name__).exists()
+    return _statement(package, query.__name__) if has_sql else None
 
 
 def _sql_file(package: str, name: str) -> Path:
     return _ROOT / package / "sql" / f"{name}.sql"
 
 
-def _gather(path: Path, relations: dict[str, str]) -> None:
-    text = path.read_text(encoding="utf-8")
-    for package, name in _DEPENDENCY.findall(text):
-        _gather(_sql_file(package, name), relations)
-    relations.setdefault(path.stem, text)
+def _statement(package: str, name: str) -> str:
+    relations = _relations(package, name)
+    definitions = ",\n".join(f"{relation} AS (\n{text})" for relation, text in relations.items())
+    return f"WITH {definitions}\nSELECT * FROM {name}"
+
+
+def _relations(package: str, name: str) -> dict[str, str]:
+    """The SQL of a file and of all that it depends on, dependencies first."""
+    text = _sql_file(package, name).read_text(encoding="utf-8")
+    relations = {}
+    for dependency in _DEPENDENCY.findall(text):
+        relations |= _relations(*dependency)
+    relations[name] = _SUBQUERY.sub(lambda found: f"({_statement(*found.groups())})", text)
+    return relations

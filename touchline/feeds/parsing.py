@@ -33,16 +33,22 @@ def parse_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     Nearly all bodies are read once, straight into their types. Only those that fail are read
     again as text, which accepts quoted integers and tells the faults apart.
     """
-    records = F.coalesce("_direct", F.col("_texts").try_cast(_array_of(feed.fields)))
-    complete = F.when(~_lacks_field("_direct", feed), F.col("_direct"))
+    typed = f"array<{_struct_of(feed.fields)}>"
+    # Decimals are read as text and cast, because the JSON reader would take "1,5" for 15.
+    native = {name: "string" if kind == DECIMAL else kind for name, kind in feed.fields.items()}
+    as_text = _struct_of(dict.fromkeys(feed.fields, "string"))
+    item_by_item = F.transform(
+        _read_array(feed, "string"), lambda item: F.from_json(item, as_text, _STRICT_JSON)
+    )
+    needs_text = F.col("_direct").isNull()
     return (
-        responses.withColumn("_frame", _read_typed(feed))
-        .withColumn("_direct", _typed_records(F.col("_frame"), feed))
-        .withColumn("_direct", complete)
-        .withColumn("_texts", F.when(F.col("_direct").isNull() & is_json(), _text_records(feed)))
-        .withColumn("records", records)
+        responses.withColumn("_direct", _read_array(feed, _struct_of(native)).try_cast(typed))
+        .withColumn("_direct", F.when(~_lacks_field("_direct", feed), F.col("_direct")))
+        .withColumn("_objects", F.when(needs_text, _read_array(feed, as_text)))
+        .withColumn("_texts", F.when(needs_text, F.coalesce("_objects", item_by_item)))
+        .withColumn("records", F.coalesce("_direct", F.col("_texts").try_cast(typed)))
         .withColumn("verdict", _verdict(feed))
-        .drop("_frame", "_direct", "_texts")
+        .drop("_direct", "_objects", "_texts")
     )
 
 
@@ -82,35 +88,24 @@ def _framed_body() -> Column:
     return F.concat(F.lit('{"values":['), "body", F.lit('],"closed":true}'))
 
 
-def _array_of(fields: Mapping[str, str]) -> str:
-    return f"array<struct<{ddl(fields)}>>"
-
-
-def _body_type(feed: Feed, array_type: str) -> str:
-    return array_type if feed.top_level else f"struct<{feed.name} {array_type}>"
-
-
-def _array_in(body: Column, feed: Feed) -> Column:
-    return body if feed.top_level else body[feed.name]
-
-
-def _read_typed(feed: Feed) -> Column:
-    # Decimals are read as text and cast later, because the JSON reader would take "1,5" for 15.
-    fields = {name: "string" if kind == DECIMAL else kind for name, kind in feed.fields.items()}
-    schema = f"values array<{_body_type(feed, _array_of(fields))}>, closed boolean, misfit string"
+def _read_array(feed: Feed, item_type: str) -> Column:
+    """The feed's array in `body`; null unless the body is JSON and every item fits `item_type`."""
+    body_type = f"array<{item_type}>"
+    if not feed.top_level:
+        body_type = _struct_of({feed.name: body_type})
+    schema = f"values array<{body_type}>, closed boolean, misfit string"
     options = {**_STRICT_JSON, "columnNameOfCorruptRecord": "misfit"}
-    return F.from_json(_framed_body(), schema, options)
 
+    def fits(frame: Column) -> Column:
+        return frame["closed"] & frame["misfit"].isNull() & (F.size(frame["values"]) == 1)
 
-def _typed_records(frame: Column, feed: Feed) -> Column:
-    fits = frame["closed"] & frame["misfit"].isNull() & (F.size(frame["values"]) == 1)
-    return F.when(fits, _array_in(frame["values"][0], feed).try_cast(_array_of(feed.fields)))
+    # Filtering an array of one lets the test look at the parsed frame without parsing it again.
+    frame = F.get(F.filter(F.array(F.from_json(_framed_body(), schema, options)), fits), 0)
+    return frame["values"][0] if feed.top_level else frame["values"][0][feed.name]
 
 
-def _text_records(feed: Feed) -> Column:
-    items = _array_in(F.from_json("body", _body_type(feed, "array<string>"), _STRICT_JSON), feed)
-    schema = ddl(dict.fromkeys(feed.fields, "string"))
-    return F.transform(items, lambda item: F.from_json(item, schema, _STRICT_JSON))
+def _struct_of(fields: Mapping[str, str]) -> str:
+    return f"struct<{ddl(fields)}>"
 
 
 def _lacks_field(records: str, feed: Feed) -> Column:
@@ -140,9 +135,10 @@ def _verdict(feed: Feed) -> Column:
         .when(is_json(), "missing_array")
         .otherwise("malformed_json")
     )
+    has_non_object = F.col("_direct").isNull() & F.col("_objects").isNull()
     return (
         F.when(F.col("records").isNull(), without_array)
-        .when(_lacks_field("_texts", feed), "missing_field")
+        .when(has_non_object | _lacks_field("_texts", feed), "missing_field")
         .when(_has_bad_value(feed), "bad_value")
         .when(_repeats_key(feed), "repeated_key")
         .otherwise(SOUND)

@@ -54,7 +54,7 @@ def style_clusters(
     `centres_folder`.
     """
     styles = standardised_styles(players)
-    if styles.isEmpty():
+    if styles.count() < 2:
         assigned = styles.withColumn("prediction", F.lit(0))
     else:
         vectors = styles.withColumn("features", array_to_vector(F.array(*STYLE_AXES)))

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 
 from touchline.feeds.payloads import Feed
 from touchline.feeds.rows import accepted_versions, candidate_rows, rejected_pulls
+from touchline.functions.nulls import filled
 from touchline.operators.upsert import has_crowded_key, upsert
+from touchline.session import checkpointed
 from touchline.sources.store import Store
 from touchline.sources.versioned import Version
 
@@ -39,3 +41,13 @@ def load(
         return table.replace(upsert(stored, versions, key, crowded), label)
     finally:
         candidates.unpersist()
+
+
+def preview(store: Store, feed: Feed, responses: DataFrame) -> DataFrame:
+    """A dry run of `load`: the rows it would change, each with its `action`. The store is kept."""
+    key = feed.table.key
+    candidates = checkpointed(candidate_rows(responses, feed, store))
+    versions = accepted_versions(candidates, rejected_pulls(candidates, feed.table))
+    stored = store.read_with_marks(feed.table)
+    merged = upsert(stored, versions, key, has_crowded_key(versions, key))
+    return merged.where(filled("action")).select(*feed.table.columns, "action")

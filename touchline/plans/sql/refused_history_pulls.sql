@@ -1,0 +1,12 @@
+-- with: feeds/history_rows
+WITH faults AS (
+    SELECT pull_id, verdict AS reason, response_id FROM response_verdicts
+    WHERE feed = 'history' AND verdict <> 'sound'
+    UNION ALL
+    SELECT pull_id, 'unknown_' || missed, response_id FROM history_rows WHERE missed IS NOT NULL
+    UNION ALL
+    SELECT pull_id, 'repeated_key', max(response_id) FROM history_rows WHERE missed IS NULL
+    GROUP BY pull_id, player_code, fixture_code HAVING count(*) > 1
+)
+SELECT * FROM faults
+QUALIFY row_number() OVER (PARTITION BY pull_id ORDER BY response_id, reason) = 1

@@ -14,15 +14,30 @@ from touchline.rules import BUDGET, SQUAD_QUOTAS
 
 
 def net_transfers(players: DataFrame, teams: DataFrame) -> DataFrame:
-    """The players of known clubs with their season's purchases less sales, and `player_type`."""
+    """The players of known clubs with their season's purchases less sales, ready for display."""
+    net = difference("transfers_in", "transfers_out")
     return with_club(players, teams).withColumns(
         {
-            "net_transfers": difference("transfers_in", "transfers_out"),
+            "net_transfers": net,
+            "formatted_net_transfers": with_thousands(net),
             "player_type": position_label(F.col("element_type")),
+            "cell_color": position_color(F.col("element_type")),
         }
     )
 
 
+def transfer_ranks(players: DataFrame, teams: DataFrame) -> DataFrame:
+    """Every player's rank in their position as in `transfer_leaders`, however far down."""
+    above_any_difference = F.lit(2**32)
+    scored = net_transfers(players, teams).select(
+        "player_code",
+        "element_type",
+        "net_transfers",
+        F.coalesce("net_transfers", above_any_difference).alias("score"),
+    )
+    return with_rank(scored, ["element_type"], "score", "group_rank").drop("score")
+
+
 def transfer_leaders(players: DataFrame, teams: DataFrame, count: int = 10) -> DataFrame:
     """The `count` most bought players of each position, ties included, ready for display.
 
@@ -42,8 +57,8 @@ def transfer_leaders(players: DataFrame, teams: DataFrame, count: int = 10) -> D
         "now_cost",
         "net_transfers",
         "group_rank",
-        with_thousands(F.col("net_transfers")).alias("formatted_net_transfers"),
-        position_color(F.col("element_type")).alias("cell_color"),
+        "formatted_net_transfers",
+        "cell_color",
     )
 
 

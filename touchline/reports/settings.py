@@ -1,6 +1,6 @@
 """The choices behind the standard set of reports."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from touchline.reports.minutes import Watchlist
@@ -24,3 +24,11 @@ class ReportSettings:
     min_points: int = MIN_SEASON_POINTS
     week: int = PLANNING_WEEK
     leaders: int = 10
+
+    @classmethod
+    def from_mapping(cls, values: Mapping) -> "ReportSettings":
+        """Settings from parsed JSON, in which each watchlist is an object with its three fields."""
+        values = dict(values)
+        if "watchlists" in values:
+            values["watchlists"] = [Watchlist(**entry) for entry in values["watchlists"]]
+        return cls(**values)

@@ -51,7 +51,7 @@ def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each club's recent points at home and away, asked as SQL text with named parameters."""
     weeks = {"first_event": RECENT_SINCE, "last_event": LAST_PLAYED}
-    return run_sql(spark, Dataset(spark, data_dir), CLUB_POINTS_BY_VENUE, weeks)
+    return run_sql(Dataset(spark, data_dir), CLUB_POINTS_BY_VENUE, weeks)
 
 
 def fetch_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,10 +83,8 @@ class Store(TableSource):
         return self.seed is not None and self.seed.has(table)
 
 
-def run_sql(
-    spark: SparkSession, tables: TableSource, text: str, parameters: Mapping | None = None
-) -> DataFrame:
+def run_sql(tables: TableSource, text: str, parameters: Mapping | None = None) -> DataFrame:
     """Run SQL over the four tables, offered by name. `:name` markers are bound as data."""
     for table in STORED_TABLES:
         tables.read(table).createOrReplaceTempView(table.name)
-    return spark.sql(text, args=dict(parameters or {}))
+    return tables.spark.sql(text, args=dict(parameters or {}))

@@ -14,6 +14,7 @@ from itertools import groupby
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from touchline.functions.nulls import filled
 from touchline.operators.joins import broadcast_if_small
@@ -67,8 +68,9 @@ def price_ladder(
         *keys, offer = rows.schema
         return pa.Table.from_pylist(ladder, pa.schema([*keys, ("shortlist", pa.list_(offer.type))]))
 
-    schema = rungs.select(*group, "price", F.array("offer").alias("shortlist")).schema
-    return rungs.groupBy(*group).applyInArrow(climb, schema.simpleString())
+    *keys, offer = rungs.schema
+    schema = StructType(keys).add("shortlist", ArrayType(offer.dataType))
+    return rungs.groupBy(*group).applyInArrow(climb, schema)
 
 
 def with_shortlists(
