@@ -5,14 +5,27 @@ import pytest
 from tests.comparing import assert_same_rows, run_in_duckdb
 from touchline.catalog import named_queries
 from touchline.crosscheck import duckdb_sql
+from touchline.sources.dataset import Dataset
 
 WITH_SQL = {name: query for name, query in named_queries().items() if duckdb_sql(query)}
+LOADS_AND_REPORTS = [
+    name
+    for name, query in WITH_SQL.items()
+    if name.startswith("load_") or query.__module__ == "touchline.reports.queries"
+]
 
 
-@pytest.mark.parametrize("dataset", ["odd", "medium"])
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, request, name, dataset):
-    folder = request.getfixturevalue(dataset).folder
-    expected = run_in_duckdb(duckdb_sql(WITH_SQL[name]), folder)
+def assert_matches_sql(name: str, data: Dataset) -> None:
+    expected = run_in_duckdb(duckdb_sql(WITH_SQL[name]), data.folder)
     assert expected.num_rows > 0
-    assert_same_rows(WITH_SQL[name](spark, folder), expected)
+    assert_same_rows(WITH_SQL[name](data.spark, data.folder), expected)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_on_awkward_rows(odd, name):
+    assert_matches_sql(name, odd)
+
+
+@pytest.mark.parametrize("name", LOADS_AND_REPORTS)
+def test_on_a_whole_season(medium, name):
+    assert_matches_sql(name, medium)

@@ -10,8 +10,6 @@ from touchline.sources.store import Store
 
 @pytest.fixture(scope="module")
 def url(spark, odd) -> str:
-    silence = ("derby.stream.error.method", "java.io.Writer.nullWriter")
-    spark._jvm.java.lang.System.setProperty(*silence)
     address = "jdbc:derby:memory:league;create=true"
     for table in STORED_TABLES:
         odd.read(table).select(*map(str.upper, table.columns)).write.jdbc(address, table.name)

@@ -12,7 +12,7 @@ from touchline.catalog import named_queries
 from touchline.feeds.payloads import FEEDS, PLAYER_FEED, Feed
 from touchline.feeds.rows import LEGACY_PLAYER_FEED
 from touchline.plans.publish import publish, row_counts
-from touchline.plans.refresh import backfill, refresh
+from touchline.plans.refresh import BACKFILLED_FEEDS, backfill, refresh
 from touchline.reports.settings import ReportSettings
 from touchline.session import build_session
 from touchline.sources.database import import_tables
@@ -80,7 +80,8 @@ def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
 def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     """Replay the responses that were fetched in a range of UTC days."""
     landing, store = Dataset(spark, args.landing), _store(spark, args)
-    return backfill(landing, store, args.first, args.last, args.run_id).summary()
+    feeds = [_feed(feed.table.name, args) for feed in BACKFILLED_FEEDS]
+    return backfill(landing, store, args.first, args.last, args.run_id, feeds).summary()
 
 
 def _publish(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -174,7 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--tables", nargs="+", choices=_FEEDS_BY_TABLE, default=list(_FEEDS_BY_TABLE))
     job.add_argument("--run-id", help="repeat it to resume a stopped run")
 
-    job = command("backfill", _backfill, landing, store)
+    job = command("backfill", _backfill, landing, store, mapping)
     job.add_argument("first", type=date.fromisoformat)
     job.add_argument("last", type=date.fromisoformat)
     job.add_argument("--run-id", help="repeat it to resume a stopped run")

@@ -8,6 +8,7 @@ from touchline.feeds.payloads import HISTORY_FEED
 from touchline.functions.calendar import utc_day
 from touchline.functions.numbers import round_to_int
 from touchline.schemas import ddl
+from touchline.session import no_rows
 from touchline.sources import files
 from touchline.sources.versioned import VersionedTable
 
@@ -40,7 +41,7 @@ class HistoryArchive:
 
     def read(self) -> DataFrame:
         """Every date as last written. A filter on `fetch_date` skips the other dates' folders."""
-        archive = self.spark.createDataFrame([], self._writes.schema).limit(0)
+        archive = no_rows(self.spark, self._writes.schema)
         covered = set()
         for version in self._writes.versions():
             names = files.children(self.spark, version.path)

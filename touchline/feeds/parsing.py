@@ -41,14 +41,16 @@ def parse_responses(responses: DataFrame, feed: Feed) -> DataFrame:
         _read_array(feed, "string"), lambda item: F.from_json(item, as_text, _STRICT_JSON)
     )
     needs_text = F.col("_direct").isNull()
+    # The outcome leaves through a generator, because Spark would push a filter on a plain column
+    # down to the scan and repeat the whole parse for each mention of it there.
+    outcome = F.struct(_verdict(feed).alias("verdict"), "records")
     return (
         responses.withColumn("_direct", _read_array(feed, _struct_of(native)).try_cast(typed))
         .withColumn("_direct", F.when(~_lacks_field("_direct", feed), F.col("_direct")))
         .withColumn("_objects", F.when(needs_text, _read_array(feed, as_text)))
         .withColumn("_texts", F.when(needs_text, F.coalesce("_objects", item_by_item)))
         .withColumn("records", F.coalesce("_direct", F.col("_texts").try_cast(typed)))
-        .withColumn("verdict", _verdict(feed))
-        .drop("_direct", "_objects", "_texts")
+        .select(*responses.columns, F.inline(F.array(outcome)))
     )
 
 

@@ -54,7 +54,7 @@ def legacy_transfer_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_history_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land history responses as JSON files, archive their records, and list the main fields."""
     folder = scratch_folder(spark, "history-archive")
-    responses = count_once(Dataset(spark, data_dir).responses(HISTORY_RESPONSES))
+    responses = count_once(Dataset(spark, data_dir).read(HISTORY_RESPONSES))
     write_json_responses(responses, f"{folder}/landed")
     archive = HistoryArchive(spark, f"{folder}/records")
     archive.write(read_json_responses(spark, f"{folder}/landed", HISTORY_RESPONSES))

@@ -37,7 +37,8 @@ def match_examples(histories: DataFrame, fixtures: DataFrame, players: DataFrame
     """History rows with their fixture's difficulty and the player's record in earlier gameweeks.
 
     For each of `SPANS` the record has the mean points and the shares of full games and of games
-    played in. The means count one extra blank match, so that a short record weighs less.
+    played in. The means count one extra blank match, so that a short record weighs less, and
+    `novelty` falls from 1 as the record grows.
     """
     minutes = F.col("minutes_played")
     measures = {
@@ -52,15 +53,19 @@ def match_examples(histories: DataFrame, fixtures: DataFrame, players: DataFrame
         F.count("*").alias("matches"), *[F.sum(value).alias(n) for n, value in measures.items()]
     )
 
-    def mean(measure: str, weeks: int | None) -> Column:
+    def earlier(measure: str, weeks: int | None) -> Column:
         start = Window.unboundedPreceding if weeks is None else -weeks
-        earlier = Window.partitionBy("player_code").orderBy("event").rowsBetween(start, -1)
-        return F.sum(measure).over(earlier) / (F.sum("matches").over(earlier) + 1)
+        span = Window.partitionBy("player_code").orderBy("event").rowsBetween(start, -1)
+        return or_zero(F.sum(measure).over(span))
 
-    means = [mean(m, weeks).alias(f"{m}_{span}") for m in measures for span, weeks in SPANS.items()]
+    record = [(1 / (earlier("matches", None) + 1)).alias("novelty")] + [
+        (earlier(measure, weeks) / (earlier("matches", weeks) + 1)).alias(f"{measure}_{span}")
+        for measure in measures
+        for span, weeks in SPANS.items()
+    ]
     return (
         with_fixture(rows, fixtures, "left")
-        .join(weekly.select("player_code", "event", *means), ["player_code", "event"])
+        .join(weekly.select("player_code", "event", *record), ["player_code", "event"])
         .join(positions(players), "player_code", "left")
         .drop("team_id", "opponent_id", "week")
     )
@@ -216,7 +221,7 @@ def _match_features() -> list[Column]:
     return [
         *[F.col(f"{measure}_{span}") for measure in ("points", "full", "used") for span in SPANS],
         *[F.col("element_type") == position for position in SQUAD_QUOTAS],
-        F.col("used_season").isNull(),
+        F.col("novelty"),
         F.col("was_home"),
         _ease("difficulty"),
     ]

@@ -3,21 +3,20 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.numbers import or_zero
-from touchline.session import checkpointed
 
 
 @dataclass(frozen=True)
 class LinearModel:
     """A model of `label` from numeric `features`, in which a null feature counts as 0.
 
-    `family` is `gaussian` for amounts, `binomial` for chances or `poisson` for counts. Fitting
-    sums a small matrix over the examples, in one pass for amounts and a handful otherwise.
+    `family` is `gaussian` for amounts, `binomial` for chances or `poisson` for counts.
     """
 
     family: str
@@ -26,19 +25,27 @@ class LinearModel:
     penalty: float = 1e-3
 
     def fit(self, examples: DataFrame, folder: str) -> None:
-        """Fit the model and write it to `folder`, which must not exist yet."""
+        """Fit the model in a few passes and write it to `folder`, which must not exist yet."""
         # Two blank examples, labelled 0 and 1, act as a weak prior. They keep the fit defined
         # early in a season, when there are no examples or all have the same label.
         blank = array_to_vector(F.lit([0.0] * len(self.features)))
         prior = examples.sparkSession.range(2, numPartitions=1).select(blank, F.col("id") * 1.0)
         rows = examples.select(self._vector(), self.label.cast("double").alias("label"))
-        estimator = GeneralizedLinearRegression(family=self.family, regParam=self.penalty, tol=1e-3)
-        estimator.fit(checkpointed(rows.union(prior))).save(folder)
+        if self.family == "binomial":
+            estimator = LogisticRegression()
+        else:
+            estimator = GeneralizedLinearRegression(family=self.family)
+        estimator.setRegParam(self.penalty).setTol(1e-3).fit(rows.union(prior)).save(folder)
 
     def score(self, examples: DataFrame, folder: str, name: str) -> DataFrame:
         """Add column `name`: the expected label by the model written to `folder`."""
-        model = GeneralizedLinearRegressionModel.load(folder).setPredictionCol(name)
-        return model.transform(examples.withColumn("features", self._vector())).drop("features")
+        if self.family == "binomial":
+            model = LogisticRegressionModel.load(folder)
+            expected = vector_to_array(F.col("probability"))[1]
+        else:
+            model, expected = GeneralizedLinearRegressionModel.load(folder), F.col("prediction")
+        scored = model.transform(examples.withColumn("features", self._vector()))
+        return scored.select(*examples.columns, expected.alias(name))
 
     def _vector(self) -> Column:
         values = [or_zero(feature.cast("double")) for feature in self.features]

@@ -1,10 +1,9 @@
 """Which players each manager is likely to want next, learned from everybody's squads."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.baskets import frequent_pairs
-from touchline.operators.joins import broadcast_if_small
 from touchline.operators.ranking import first_rows
 from touchline.rules import LAST_PLAYED
 from touchline.session import checkpointed
@@ -14,6 +13,9 @@ from touchline.squads.picks import final_picks
 # coincidence between two rarely owned players counts for little.
 PRIOR_OWNERS = 5
 
+# The score of the most owned player for being so; far less than any rule gives.
+POPULARITY_SCORE = 0.001
+
 
 def association_rules(owned: DataFrame, min_confidence: float) -> DataFrame:
     """Rules of the form: squads with `player_code` also have `partner`, with their `confidence`.
@@ -60,16 +62,8 @@ def _most_popular(owned: DataFrame, count: int) -> DataFrame:
     """Faint scores for enough of the most owned players that each squad lacks `count` of them."""
     needs = owned.groupBy("squad_id").agg((F.count("*") + count).cast("int").alias("needed"))
     longest = needs.agg(F.max("needed")).first()[0] or 0
-    order = [F.desc("count"), "player_code"]
-    chart = (
-        owned.groupBy("player_code")
-        .count()
-        .orderBy(*order)
-        .limit(longest)
-        .withColumn("place", F.row_number().over(Window.orderBy(*order)))
-    )
-    return (
-        needs.withColumn("place", F.explode(F.sequence(F.lit(1), "needed")))
-        .join(broadcast_if_small(chart, longest), "place")
-        .select("squad_id", "player_code", (0.001 / F.col("place")).alias("score"))
-    )
+    leaders = owned.groupBy("player_code").count().orderBy(F.desc("count"), "player_code")
+    chart = F.lit([row.player_code for row in leaders.take(longest)]).cast("array<bigint>")
+    return needs.select(
+        "squad_id", F.posexplode(F.slice(chart, 1, "needed")).alias("index", "player_code")
+    ).select("squad_id", "player_code", (POPULARITY_SCORE / (F.col("index") + 1)).alias("score"))

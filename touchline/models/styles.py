@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.nulls import filled
@@ -60,16 +60,19 @@ def style_clusters(
         vectors = styles.withColumn("features", array_to_vector(F.array(*STYLE_AXES)))
         assigned = KMeans(k=clusters, seed=seed, tol=0.01).fit(vectors).transform(vectors)
 
-    centres = VersionedTable(players.sparkSession, centres_folder)
-    centres.replace(
-        assigned.groupBy("prediction")
-        .agg(
+    means = assigned.groupBy("prediction").agg(
+        F.struct(
             F.min("player_code").alias("first_player"),
             F.count("*").alias("players"),
             *[F.avg(axis).alias(f"mean_{axis}") for axis in STYLE_AXES],
-        )
-        .withColumn("cluster", F.row_number().over(Window.orderBy("first_player")) - 1)
+            "prediction",
+        ).alias("centre")
     )
+    # There is one centre per cluster, so they can be gathered here and broadcast below.
+    in_order = means.agg(F.sort_array(F.collect_list("centre")).alias("centres"))
+    numbered = in_order.select(F.posexplode("centres").alias("cluster", "centre"))
+    centres = VersionedTable(players.sparkSession, centres_folder)
+    centres.replace(numbered.select("cluster", "centre.*"))
     squares = sum((F.col(axis) - F.col(f"mean_{axis}")) ** 2 for axis in STYLE_AXES)
     return assigned.join(F.broadcast(centres.read()), "prediction").select(
         "player_code", "element_type", "cluster", F.sqrt(squares).alias("distance")

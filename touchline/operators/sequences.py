@@ -47,23 +47,18 @@ def collapse_runs(
     Runs are numbered from 1 in `run`. `measures` maps columns to `F.sum`, `F.min` or `F.max`, or
     any other aggregate that can be applied again to its own results.
     """
-    placed = rows.withColumns({"_start": F.struct(*order), "_block": block})
-    pieces = _merge_neighbours(placed, [*key, "_block"], same, measures)
-    return _merge_neighbours(pieces, key, same, measures).drop("_start")
-
-
-def _merge_neighbours(
-    rows: DataFrame, key: Sequence[str], same: Sequence[str], measures: Mapping[str, Combiner]
-) -> DataFrame:
-    ordered = Window.partitionBy(*key).orderBy("_start")
     value = F.struct(*same)
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        rows.withColumn("_opens", ~value.eqNullSafe(F.lag(value).over(ordered)))
-        .withColumn("run", F.count_if("_opens").over(so_far).cast("int"))
-        .groupBy(*key, "run", *same)
-        .agg(
-            F.min("_start").alias("_start"),
-            *[combine(name).alias(name) for name, combine in measures.items()],
+    combined = [combine(name).alias(name) for name, combine in measures.items()]
+
+    def merge(parts: DataFrame, within: Sequence[str], by: Sequence[str], number: str) -> DataFrame:
+        ordered = Window.partitionBy(*within).orderBy(*by)
+        so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return (
+            parts.withColumn("_opens", ~value.eqNullSafe(F.lag(value).over(ordered)))
+            .withColumn(number, F.count_if("_opens").over(so_far).cast("int"))
+            .groupBy(*within, number, *same)
+            .agg(*combined)
         )
-    )
+
+    pieces = merge(rows.withColumn("_block", block), [*key, "_block"], order, "_piece")
+    return merge(pieces, key, ["_block", "_piece"], "run")

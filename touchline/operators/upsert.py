@@ -20,8 +20,12 @@ _AFTER_EVERY_RESPONSE = 2**63 - 1
 def has_crowded_key(
     versions: DataFrame, key: Sequence[str], limit: int = CROWDED_KEY_VERSIONS
 ) -> bool:
-    """Whether some key has more than `limit` versions, as a club in every league would."""
-    return not versions.groupBy(*key).count().where(F.col("count") > limit).isEmpty()
+    """Whether some key has more than `limit` versions, as a club in every league would.
+
+    A frequent-items sketch tells without a shuffle. It only picks a plan, never a result.
+    """
+    commonest = F.call_function("approx_top_k", F.xxhash64(*key), F.lit(1))
+    return any(entry["count"] > limit for entry in versions.agg(commonest).first()[0])
 
 
 def upsert(

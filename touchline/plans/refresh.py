@@ -18,6 +18,9 @@ from touchline.sources.dataset import Dataset
 from touchline.sources.store import Store
 from touchline.sources.versioned import VersionedTable
 
+# Clubs are loaded on demand rather than on a schedule, so a backfill leaves them out.
+BACKFILLED_FEEDS = (FIXTURE_FEED, PLAYER_FEED, HISTORY_FEED)
+
 
 @dataclass(frozen=True)
 class Run:
@@ -91,13 +94,18 @@ def refresh(
 
 
 def backfill(
-    landing: Dataset, store: Store, first: date, last: date, run_id: str | None = None
+    landing: Dataset,
+    store: Store,
+    first: date,
+    last: date,
+    run_id: str | None = None,
+    feeds: Sequence[Feed] = BACKFILLED_FEEDS,
 ) -> Run:
-    """Replay the fixture, player and history responses fetched from `first` to `last`, in UTC.
+    """Replay the responses fetched on the UTC days from `first` to `last`, whenever they landed.
 
     A pull is judged on its responses inside the range. A replay never undoes newer data.
     """
     if first > last:
         raise ValueError(f"The range starts on {first}, after its end on {last}.")
     in_range = on_utc_days(F.col("fetched_at"), first, last)
-    return refresh(landing, store, run_id, (FIXTURE_FEED, PLAYER_FEED, HISTORY_FEED), in_range)
+    return refresh(landing, store, run_id, feeds, in_range)

@@ -87,33 +87,20 @@ def field_profile(responses: DataFrame, feed: Feed) -> DataFrame:
     """
     path = "$" if feed.top_level else f"$.{feed.name}"
     records = F.try_variant_get(F.when(is_json(), F.try_parse_json("body")), path, "array<variant>")
-    # Records come in few shapes, so only one record of each shape is split into its fields.
-    shapes = (
+    fields = F.try_variant_get("record", "$", "map<string,variant>")
+    spark_type = F.substring_index(F.schema_of_variant("value"), "<", 1)
+    json_type = F.coalesce(mapped(spark_type, _JSON_TYPES), F.lit("number"))
+    return (
         count_once(responses.select(*FETCH_ORDER, "body"))
         .select("fetched_at", F.explode(records).alias("record"))
-        .groupBy(F.schema_of_variant("record"))
+        .select("fetched_at", F.explode(fields).alias("field", "value"))
+        .groupBy(F.lit(feed.name).alias("feed"), "field", json_type.alias("json_type"))
         .agg(
-            F.first("record").alias("record"),
             F.count("*").alias("records"),
             F.min("fetched_at").alias("first_seen_at"),
             F.max("fetched_at").alias("last_seen_at"),
         )
     )
-    fields = F.explode(F.try_variant_get("record", "$", "map<string,variant>"))
-    return (
-        shapes.select("*", fields.alias("field", "value"))
-        .groupBy(F.lit(feed.name).alias("feed"), "field", _json_type("value").alias("json_type"))
-        .agg(
-            F.sum("records").alias("records"),
-            F.min("first_seen_at").alias("first_seen_at"),
-            F.max("last_seen_at").alias("last_seen_at"),
-        )
-    )
-
-
-def _json_type(variant: str) -> Column:
-    spark_type = F.regexp_extract(F.schema_of_variant(variant), "^[A-Z]+", 0)
-    return F.coalesce(mapped(spark_type, _JSON_TYPES), F.lit("number"))
 
 
 def unresolved_history_ids(

@@ -56,7 +56,7 @@ def minutes_consistency(histories: DataFrame, since: int = RECENT_SINCE) -> Data
 
     The trend is their mean minutes from gameweek `since` on, less their mean before it.
     """
-    minutes = F.col("minutes_played").cast("decimal(10,0)")
+    minutes = F.col("minutes_played").cast("bigint")
     is_recent = F.col("event") >= since
     sums = {
         "matches": F.lit(1),
@@ -77,18 +77,16 @@ def minutes_consistency(histories: DataFrame, since: int = RECENT_SINCE) -> Data
         block=F.col("event"),
     )
 
-    def mean(summed: Column, count: Column) -> Column:
-        return F.try_divide(summed.cast("double"), count)
-
     count, played, squares, recent_count, recent_played = map(F.sum, sums)
     full_games = F.when(F.col("full"), F.col("matches")).otherwise(0)
-    earlier_mean = mean(played - recent_played, count - recent_count)
+    earlier_mean = F.try_divide(played - recent_played, count - recent_count)
+    spread = count * squares.cast("decimal(19,0)") - played * played.cast("decimal(19,0)")
     return runs.groupBy("player_code").agg(
         count.alias("matches"),
         F.sum(full_games).alias("full_games"),
-        mean(played, count).alias("mean_minutes"),
-        (F.sqrt(count * squares - played * played) / count).alias("minutes_stddev"),
+        F.try_divide(played, count).alias("mean_minutes"),
+        (F.sqrt(spread) / count).alias("minutes_stddev"),
         F.max(full_games).alias("longest_run"),
         F.max_by(full_games, "run").alias("current_run"),
-        (mean(recent_played, recent_count) - earlier_mean).alias("minutes_trend"),
+        (F.try_divide(recent_played, recent_count) - earlier_mean).alias("minutes_trend"),
     )

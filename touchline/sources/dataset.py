@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.schemas import FIXTURES, HISTORIES, PLAYERS, SQUAD_PICKS, TEAMS, Table
+from touchline.session import no_rows
 from touchline.sources import files
 
 
@@ -59,7 +60,7 @@ class Dataset(TableSource):
     def responses(self, table: Table) -> DataFrame:
         """Landed responses, ready to be parsed on all cores; none if none has landed yet."""
         if not self.has(table):
-            return self.spark.createDataFrame([], table.schema).limit(0)
+            return no_rows(self.spark, table.schema)
         return spread_responses(self.read(table))
 
     @property
@@ -73,4 +74,4 @@ def spread_responses(scan: DataFrame) -> DataFrame:
     JSON bodies compress so well that a file too small to split can take long to parse.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, "response_id") if scan.rdd.getNumPartitions() < cores else scan
+    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)

@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 
 from touchline.operators.upsert import MARK_COLUMNS
 from touchline.schemas import STORED_TABLES, Table, ddl
-from touchline.session import run_together, scratch_folder
+from touchline.session import no_rows, run_together, scratch_folder
 from touchline.sources.dataset import Dataset, TableSource
 from touchline.sources.versioned import VersionedTable
 
 REJECTION_SCHEMA = "pull_id bigint, reason string, response_id bigint"
+_DESCRIPTION_SCHEMA = (
+    "table_name string, column_name string, position int, data_type string, is_key boolean,"
+    " row_count bigint"
+)
 
 
 class Store(TableSource):
@@ -59,24 +63,24 @@ class Store(TableSource):
         return self.seed.read(table).withColumns(blank)
 
     def describe(self) -> DataFrame:
-        """One row per column of each table, with its place, type, key flag and the table's size."""
-        return reduce(DataFrame.unionByName, map(self._describe, STORED_TABLES))
+        """The columns of each written table as its files declare them, with the table's size."""
+        written = [table for table in STORED_TABLES if self.table(table).exists()]
+        described = run_together(self.spark, self._describe, written)
+        return reduce(DataFrame.unionByName, described, no_rows(self.spark, _DESCRIPTION_SCHEMA))
 
     def _describe(self, table: Table) -> DataFrame:
-        rows = self.read(table)
-        names, types = zip(*rows.dtypes)
-        listed = F.posexplode(F.lit(list(names))).alias("index", "column_name")
-        return (
-            rows.agg(F.count("*").alias("row_count"))
-            .select(listed, "row_count")
-            .select(
-                F.lit(table.name).alias("table_name"),
-                "column_name",
-                (F.col("index") + 1).alias("position"),
-                F.lit(list(types))[F.col("index")].alias("data_type"),
-                F.col("column_name").isin(*table.key).alias("is_key"),
-                "row_count",
-            )
+        stored = self.table(table)
+        columns = [
+            (field.name, position, field.dataType.simpleString(), "key" in field.metadata)
+            for position, field in enumerate(stored.written_schema(), 1)
+            if field.name not in MARK_COLUMNS
+        ]
+        listed = F.inline(F.arrays_zip(*[F.lit(list(values)) for values in zip(*columns)]))
+        size = stored.read().agg(F.count("*").alias("row_count"))
+        return size.select(
+            F.lit(table.name).alias("table_name"),
+            listed.alias("column_name", "position", "data_type", "is_key"),
+            "row_count",
         )
 
     def _seeds(self, table: Table) -> bool:

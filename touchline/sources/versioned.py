@@ -12,8 +12,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchline.operators.ranking import latest_per_key
+from touchline.session import no_rows
 from touchline.sources import files
 
 FULL, CHANGES = "full", "changes"
@@ -46,9 +48,7 @@ class VersionedTable:
 
     def versions(self) -> Iterator[Version]:
         """The finished writes, newest first."""
-        for version in self._attempts():
-            if files.exists(self.spark, f"{version.path}/_SUCCESS"):
-                yield version
+        return filter(self._is_finished, self._attempts())
 
     def live_versions(self) -> list[Version]:
         """The writes that make up the table now, newest first. Other folders can be expired."""
@@ -65,7 +65,7 @@ class VersionedTable:
     def find(self, label: str) -> Version | None:
         """The newest finished write with this label."""
         labelled = (version for version in self._attempts() if version.label == label)
-        return next((v for v in labelled if files.exists(self.spark, f"{v.path}/_SUCCESS")), None)
+        return next(filter(self._is_finished, labelled), None)
 
     def read(self) -> DataFrame:
         """The current rows; none if the table has a schema but has not been written yet."""
@@ -73,7 +73,7 @@ class VersionedTable:
         if not live:
             if self.schema is None:
                 raise FileNotFoundError(f"Nothing has been written to {self.folder}.")
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return no_rows(self.spark, self.schema)
         if len(live) == 1 or not self.key:
             return self.read_versions(*live)
 
@@ -91,6 +91,10 @@ class VersionedTable:
         reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
         return reader.parquet(*[version.path for version in versions])
 
+    def written_schema(self) -> StructType:
+        """The schema in the newest files. Key columns have the metadata `{"key": True}`."""
+        return self.spark.read.parquet(next(self.versions()).path).schema
+
     def replace(self, rows: DataFrame, label: str | None = None) -> Version:
         """Make `rows` the whole table."""
         return self._write(rows, FULL, label)
@@ -104,6 +108,9 @@ class VersionedTable:
             self.replace(self.read())
         return version
 
+    def _is_finished(self, version: Version) -> bool:
+        return files.exists(self.spark, f"{version.path}/_SUCCESS")
+
     def _attempts(self) -> list[Version]:
         names = map(_FOLDER_NAME.fullmatch, files.children(self.spark, self.folder))
         found = [Version(int(m[1]), m[2], m[3], f"{self.folder}/{m[0]}") for m in names if m]
@@ -115,6 +122,8 @@ class VersionedTable:
         number = max((version.number for version in self._attempts()), default=0) + 1
         suffix = "" if label is None else f"-{files.checked_name(label)}"
         path = f"{self.folder}/{number:06d}-{kind}{suffix}"
+        for name in self.key:
+            rows = rows.withMetadata(name, {"key": True})
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(path, mode="errorifexists", partitionBy=list(partition_by))
         return Version(number, kind, label, path)

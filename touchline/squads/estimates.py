@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.nulls import filled
@@ -43,17 +43,22 @@ def player_percentiles(
     Each is a value that occurs, whose rank is off by a share of 1 / `accuracy` at most.
     """
     percents = (50, 90, 99)
-    quantiles = F.percentile_approx("value", [percent / 100 for percent in percents], accuracy)
+
+    def summary(measure: str) -> Column:
+        quantiles = F.percentile_approx(measure, [percent / 100 for percent in percents], accuracy)
+        return F.struct(
+            F.lit(measure).alias("measure"),
+            F.count(measure).alias("observations"),
+            *[quantiles[index].alias(f"p{percent}") for index, percent in enumerate(percents)],
+        )
+
     return (
         histories.where((F.col("minutes_played") > 0) & filled("event"))
         .join(positions(players).where(filled("element_type")), "player_code")
-        .unpivot(["event", "element_type"], ["points", "price", "selected"], "measure", "value")
-        .where(filled("value"))
-        .groupBy("event", "element_type", "measure")
-        .agg(
-            F.count("*").alias("observations"),
-            *[quantiles[index].alias(f"p{percent}") for index, percent in enumerate(percents)],
-        )
+        .groupBy("event", "element_type")
+        .agg(F.array(*map(summary, ("points", "price", "selected"))).alias("summaries"))
+        .select("event", "element_type", F.inline("summaries"))
+        .where(F.col("observations") > 0)
     )
 
 

@@ -118,8 +118,7 @@ def transfer_plans(
         .withColumn("merit", _points_from(F.col("ahead"), horizon))
     )
     ladder = price_ladder(offers, SQUAD_SIZE + 1, group=["ahead", "element_type"]).collect()
-    context = picks.sparkSession.sparkContext
-    planner = context.broadcast(_Planner(ladder, week, horizon, budget))
+    planner = _Planner(ladder, week, horizon, budget)
 
     member = F.struct(
         "player_code",
@@ -149,7 +148,7 @@ def transfer_plans(
     def plan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), _SQUADS_PER_STEP):
-                yield from planner.value.plan(batch.iloc[start : start + _SQUADS_PER_STEP])
+                yield from planner.plan(batch.iloc[start : start + _SQUADS_PER_STEP])
 
     return squads.mapInPandas(plan, PLAN_SCHEMA)
 
@@ -202,7 +201,7 @@ class _Planner:
         squads = _Players(*[np.stack(batch[name].to_numpy()) for name in _Players._fields])
         squads = squads._replace(points=squads.points.reshape(-1, SQUAD_SIZE, self.horizon))
         for ahead in range(self.horizon):
-            active, number = np.arange(len(batch)), 0
+            active, number, still_free = np.arange(len(batch)), 0, None
             while active.size:
                 number += 1
                 penalty = TRANSFER_PENALTY if number > FREE_TRANSFERS else 0
@@ -210,9 +209,11 @@ class _Planner:
                 gain, sold, bought = self._make_best_swap(trial, ahead)
                 accepted = gain > penalty
                 if penalty:
-                    with_swap = self._free_gains(trial.take(accepted), ahead + 1)
-                    without = self._free_gains(squads.take(active[accepted]), ahead + 1)
-                    accepted[accepted] = gain[accepted] - penalty + with_swap > without
+                    if still_free is None:
+                        still_free = self._free_gains(squads.take(active), ahead + 1)
+                    then_free = self._free_gains(trial, ahead + 1)
+                    accepted &= gain - penalty + then_free > still_free + _LEAST_GAIN
+                    still_free = then_free[accepted]
                 active, trial = active[accepted], trial.take(accepted)
                 squads.put(active, trial)
                 yield pd.DataFrame(
@@ -229,7 +230,8 @@ class _Planner:
                 )
 
     def _free_gains(self, squads: _Players, first: int) -> np.ndarray:
-        """What each squad gains by its best free transfers from week `first` on."""
+        """What each squad would gain by its best free transfers from week `first` on."""
+        squads = _Players(*map(np.copy, squads))
         gains = np.zeros(len(squads.player_code))
         for ahead in range(first, self.horizon):
             for _ in range(FREE_TRANSFERS):
@@ -238,24 +240,29 @@ class _Planner:
 
     def _make_best_swap(self, squads: _Players, ahead: int) -> tuple[np.ndarray, ...]:
         """Apply each squad's best gainful swap in place; return the gains and both codes."""
+        offers = self._best_legal_offers(squads, ahead)
+        gains = self.offers.worth(ahead)[offers] - squads.worth(ahead)
+        best = np.arange(len(gains)), gains.argmax(axis=1)
+        gainful = gains[best] >= _LEAST_GAIN
+        sold, offer = squads.player_code[best], offers[best]
+        squads.put(tuple(index[gainful] for index in best), self.offers.take(offer[gainful]))
+        return np.where(gainful, gains[best], 0.0), sold, self.offers.player_code[offer]
+
+    def _best_legal_offers(self, squads: _Players, ahead: int) -> np.ndarray:
+        """For each squad and slot, the first offer on its shortlist that may take the slot."""
         bank = np.maximum(self.budget - squads.now_cost.sum(axis=1, keepdims=True), 0)
-        price = np.clip(squads.now_cost + bank, 0, self.budget)
-        choices = self.shortlists[ahead, squads.element_type, price]
-        codes, clubs = self.offers.player_code[choices], self.offers.team_id[choices]
-
-        held = np.zeros(choices.shape, bool)
-        clubmates = -(clubs == squads.team_id[:, :, None]).astype(np.int8)
-        for slot in range(SQUAD_SIZE):
-            held |= codes == squads.player_code[:, slot, None, None]
-            clubmates += clubs == squads.team_id[:, slot, None, None]
-        gains = self.offers.worth(ahead)[choices] - squads.worth(ahead)[:, :, None]
-        gains[held | (clubmates >= CLUB_CAP) | (gains < _LEAST_GAIN)] = 0
-
-        squad = np.arange(len(gains))
-        slot = gains.max(axis=2).argmax(axis=1)
-        place = gains[squad, slot].argmax(axis=1)
-        gain, offer = gains[squad, slot, place], choices[squad, slot, place]
-        sold = squads.player_code[squad, slot]
-        gainful = gain > 0
-        squads.put((squad[gainful], slot[gainful]), self.offers.take(offer[gainful]))
-        return gain, sold, self.offers.player_code[offer]
+        prices = np.clip(squads.now_cost + bank, 0, self.budget)
+        chosen = np.zeros(prices.shape, np.int32)
+        squad, slot = np.nonzero(squads.element_type)
+        for at_place in np.moveaxis(self.shortlists[ahead], -1, 0):
+            if not squad.size:
+                break
+            offer = at_place[squads.element_type[squad, slot], prices[squad, slot]]
+            code, club = self.offers.player_code[offer], self.offers.team_id[offer]
+            clubmates = (squads.team_id[squad] == club[:, None]).sum(axis=1)
+            clubmates -= squads.team_id[squad, slot] == club
+            held = (squads.player_code[squad] == code[:, None]).any(axis=1)
+            settled = (offer == 0) | (~held & (clubmates < CLUB_CAP))
+            chosen[squad[settled], slot[settled]] = offer[settled]
+            squad, slot = squad[~settled], slot[~settled]
+        return chosen

@@ -94,7 +94,11 @@ def best_legal_offer(squad: Column, leaving: Column, shortlist: Column, club_cap
         already_held = F.array_contains(squad["player_code"], offer["player_code"])
         return ~already_held & (F.size(clubmates) < club_cap)
 
-    return F.get(F.filter(shortlist, may_join), 0)
+    # Unlike a filter, the fold tests no offer after the first legal one.
+    nobody = F.get(shortlist, -1)
+    return F.aggregate(
+        shortlist, nobody, lambda found, offer: F.coalesce(found, F.when(may_join(offer), offer))
+    )
 
 
 def _best_offers(offers: list[dict], depth: int, club_cap: int) -> list[dict]:

@@ -23,7 +23,8 @@ def hourly_health(responses: DataFrame) -> DataFrame:
     """Per league and hour of fetching: distinct responses, failures, and landings an hour late.
 
     Works on a batch or a stream. A stream sets no watermark, since a response counts however late
-    it lands, so its state holds one small key per response; bodies never enter it.
+    it lands, so its state holds one small key per response; bodies never enter it. The recommended
+    session settings keep that state in RocksDB rather than on the heap.
     """
     delay = F.unix_micros("landed_at") - F.unix_micros("fetched_at")
     measured = responses.select(
