@@ -16,7 +16,9 @@ from touchline.squads.picks import current_holdings
 from touchline.squads.planner import projected_points, transfer_plans
 
 MARKET = "code element_type team_id now_cost total_points"
-PROJECTIONS = "player_code bigint, element_type int, team_id bigint, now_cost int, points array<double>"
+PROJECTIONS = (
+    "player_code bigint, element_type int, team_id bigint, now_cost int, points array<double>"
+)
 
 
 def holdings(picks) -> dict[int, list[int]]:

@@ -91,9 +91,8 @@ def test_sketches_hold_when_the_crowd_outgrows_them(spark):
 
 
 def test_most_picked_counts_repeated_rows_and_skips_emptied_slots(spark, odd):
-    counts = exact(
-        "SELECT event, player_code, count(*) FROM squad_picks WHERE player_code > 0 GROUP BY ALL", odd
-    )
+    sql = "SELECT event, player_code, count(*) FROM squad_picks WHERE player_code > 0 GROUP BY ALL"
+    counts = exact(sql, odd)
     found = values(queries.approx_most_picked(spark, odd.folder))
     assert found
     for event, code, picks, total in found:

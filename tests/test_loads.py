@@ -141,6 +141,21 @@ def test_a_refresh_fills_an_empty_store_in_dependency_order(spark, tmp_path):
     assert refresh(landing, store).changes().isEmpty()
 
 
+def test_small_loads_write_only_their_rows_until_they_add_up(spark, tmp_path):
+    store = store_with(spark, tmp_path, {TEAMS: [{"id": club} for club in range(35)]})
+    runs = []
+    for day, clubs in enumerate([(1, 100), (2, 101)], 1):
+        landing = Dataset(spark, f"{tmp_path}/landing-{day}")
+        landed = frame(spark, TEAM_FEED.responses, [pull(TEAM_FEED, day, *named("id", zip(clubs)))])
+        landed.write.parquet(landing.path(TEAM_FEED.responses))
+        runs.append(refresh(landing, store, feeds=[TEAM_FEED]))
+
+    kinds = [version.kind for version in store.table(TEAMS).versions()]
+    assert kinds == ["full", "changes", "full"]
+    assert values(runs[0].summary()) == [("teams", 35, 1, 1, 36, 0, at(1))]
+    assert values(runs[1].summary()) == [("teams", 36, 1, 1, 37, 0, at(2))]
+
+
 def test_a_backfill_takes_whole_utc_days_and_can_be_repeated(spark, tmp_path):
     landing, store = Dataset(spark, f"{tmp_path}/landing"), Store(spark, f"{tmp_path}/store")
     landed = [

@@ -70,29 +70,31 @@ def test_frequent_pairs_count_the_largest_baskets_too(spark, draw, min_baskets):
     owners = Counter(item for _, item in rows)
     pairs = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     found = frequent_pairs(spark.createDataFrame(rows, "b int, i int"), "b", "i", min_baskets)
-    assert values(found) == sorted(
-        (a, b, count, owners[a], owners[b]) for (a, b), count in pairs.items() if count >= min_baskets
-    )
+    frequent = sorted(pair for pair, count in pairs.items() if count >= min_baskets)
+    assert values(found) == [(a, b, pairs[a, b], owners[a], owners[b]) for a, b in frequent]
 
 
 @pytest.mark.parametrize("sign", [-1, 1])
 def test_paired_effects_solve_the_normal_equations(spark, draw, sign):
-    rows = [(draw.choice([0, *range(6)]), draw.randint(6, 11), draw.randint(-3, 9)) for _ in range(90)]
+    lefts = draw.choices([0, *range(6)], k=90)
+    rows = [(left, draw.randint(6, 11), draw.randint(-3, 9)) for left in lefts]
     rows += [(7, 2, 4), (7, 8, -1)]
     design = np.zeros((len(rows), 12))
     for number, (left, right, _) in enumerate(rows):
         design[number, [left, right]] = 1, sign
     targets = np.array([value for _, _, value in rows])
-    exact = np.linalg.solve(design.T @ design + 3 * np.eye(12), design.T @ (targets - targets.mean()))
+    normal = design.T @ design + 3 * np.eye(12)
+    exact = np.linalg.solve(normal, design.T @ (targets - targets.mean()))
 
     fitted = paired_effects(spark.createDataFrame(rows, "left int, right int, value int"), sign, 3)
-    assert [effect for _, effect in values(fitted, "entity effect")] == pytest.approx(exact, abs=1e-7)
+    assert dict(values(fitted, "entity effect")) == pytest.approx(dict(enumerate(exact)), abs=1e-7)
 
 
 def test_neighbours_in_small_groups_and_heaps_of_equal_points(spark):
     line = [(1, key, float(key**2), 0.0) for key in range(3)]
     heap = [(3, key, 1.0, 1.0) for key in range(100, 3100)]
-    points = spark.createDataFrame([*line, (2, 50, 0.0, 0.0), *heap], "g int, k int, x double, y double")
+    alone = (2, 50, 0.0, 0.0)
+    points = spark.createDataFrame([*line, alone, *heap], "g int, k int, x double, y double")
     found = values(nearest_neighbours(points, "g", "k", ["x", "y"], count=4))
 
     assert found[:6] == [

@@ -34,8 +34,8 @@ def test_no_cross_join_row_wise_python_or_global_window(spark, small, name):
 
 def test_filters_and_columns_reach_the_scan(spark, small):
     plan = plan_of(reports.value_for_money(spark, small.folder))
-    for pushed in ("GreaterThanOrEqual(event,25)", "GreaterThan(minutes_played,0)", "In(short_name"):
-        assert pushed in plan
+    assert "GreaterThan(minutes_played,0), GreaterThanOrEqual(event,25)" in plan
+    assert "In(short_name" in plan
     assert "ReadSchema: struct<player_code:bigint,event:int,minutes_played:int,points:int>" in plan
 
 

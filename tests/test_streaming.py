@@ -60,7 +60,7 @@ def test_a_streamed_table_has_the_data_of_the_batch_load(spark, odd, streamed, l
 
 
 def test_late_tied_and_broken_pulls_across_restarts(spark, runner, tmp_path):
-    store = store_with(spark, tmp_path, {FIXTURES: [{"code": 1}, {"code": 2, "event": 9}]})
+    store = store_with(spark, tmp_path, {FIXTURES: [{"code": n, "event": 9} for n in range(1, 99)]})
     arrivals = [
         [pull(FIXTURE_FEED, 5, {"event": 31}, response_id=20)],
         [pull(FIXTURE_FEED, 5, {"event": 32}, response_id=30), pull(FIXTURE_FEED, 9, {}, {})],
@@ -70,11 +70,11 @@ def test_late_tied_and_broken_pulls_across_restarts(spark, runner, tmp_path):
         land(runner, FIXTURE_FEED.responses, frame(spark, FIXTURE_FEED.responses, responses))
         start_refresh(runner, store, FIXTURE_FEED).awaitTermination()
 
-    expected = [(1, 32, at(0), at(5)), (2, 9, at(0), at(0))]
+    expected = [(1, 32, at(0), at(5)), *[(n, 9, at(0), at(0)) for n in range(2, 99)]]
     assert values(store.fixtures, "code event created_at updated_at") == expected
     assert values(store.rejected_pulls(FIXTURES).read(), "reason") == [("repeated_key",)]
     table = store.table(FIXTURES)
-    assert (2,) not in values(table.read_versions(*table.live_versions()[:-1]), "code")
+    assert values(table.read_versions(*table.live_versions()[:-1]), "code") == [(1,)] * 3
 
 
 @pytest.mark.parametrize(

@@ -5,7 +5,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tests.building import at, values
-from touchline.operators.upsert import MARK_COLUMNS, has_crowded_key, upsert
+from touchline.operators.upsert import MARK_COLUMNS, measure_batch, upsert
 from touchline.schemas import ddl
 
 VERSIONS = "key int, left int, right int, fetched_at timestamp, response_id bigint"
@@ -87,5 +87,5 @@ def test_a_late_version_cannot_undo_one_that_changed_nothing(spark):
 
 def test_crowded_keys_are_noticed(spark):
     versions = version_frame(spark, [(1, 1, 1, at(1))] * 3 + [(2, 1, 1, at(1))])
-    assert has_crowded_key(versions, ["key"], limit=2)
-    assert not has_crowded_key(versions, ["key"], limit=3)
+    assert measure_batch(versions, ["key"], limit=2) == (4, True)
+    assert measure_batch(versions, ["key"], limit=3) == (4, False)

@@ -27,15 +27,16 @@ def paired_effects(
     values, and the overall `mean`. Steps go on until no entity's own equation would move its
     effect by more than `tolerance`.
     """
-    pairs = checkpointed(
-        observations.groupBy("left", "right").agg(
-            F.count("*").alias("rows"), F.sum("value").cast("double").alias("total")
-        )
-    )
-    mean = pairs.agg(F.try_divide(F.sum("total"), F.sum("rows"))).first()[0]
-    links = pairs.selectExpr(
-        f"stack(2, left, right, 1, right, left, {sign:d}) AS (entity, other, side)", "rows", "total"
+    # Each pair is a link in both directions. Range partitioning keeps an entity's links together,
+    # so that a step shuffles one row per entity, yet splits up an entity with very many.
+    both_ways = f"stack(2, left, right, 1, right, left, {sign:d}) AS (entity, other, side)"
+    links = checkpointed(
+        observations.groupBy("left", "right")
+        .agg(F.count("*").alias("rows"), F.sum("value").cast("double").alias("total"))
+        .selectExpr(both_ways, "rows", "total")
+        .repartitionByRange("entity", "other")
     )
+    mean = links.agg(F.try_divide(F.sum("total"), F.sum("rows"))).first()[0]
     state = links.groupBy("entity").agg(
         F.sum("rows").alias("rows"),
         F.sum("total").alias("total"),

@@ -17,15 +17,17 @@ CROWDED_KEY_VERSIONS = 100_000
 _AFTER_EVERY_RESPONSE = 2**63 - 1
 
 
-def has_crowded_key(
+def measure_batch(
     versions: DataFrame, key: Sequence[str], limit: int = CROWDED_KEY_VERSIONS
-) -> bool:
-    """Whether some key has more than `limit` versions, as a club in every league would.
+) -> tuple[int, bool]:
+    """The number of versions, and whether some key is crowded with more than `limit` of them.
 
-    A frequent-items sketch tells without a shuffle. It only picks a plan, never a result.
+    A club that plays in every league is such a key. A frequent-items sketch finds it without a
+    shuffle; the answer only ever picks a plan, never a result.
     """
     commonest = F.call_function("approx_top_k", F.xxhash64(*key), F.lit(1))
-    return any(entry["count"] > limit for entry in versions.agg(commonest).first()[0])
+    size, leaders = versions.agg(F.count("*"), commonest).first()
+    return size, any(leader["count"] > limit for leader in leaders)
 
 
 def upsert(

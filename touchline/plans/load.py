@@ -5,27 +5,24 @@ from pyspark.sql import DataFrame
 from touchline.feeds.payloads import Feed
 from touchline.feeds.rows import accepted_versions, candidate_rows, rejected_pulls
 from touchline.functions.nulls import filled
-from touchline.operators.upsert import has_crowded_key, upsert
+from touchline.operators.joins import broadcast_if_small
+from touchline.operators.upsert import measure_batch, upsert
 from touchline.session import checkpointed
 from touchline.sources.store import Store
-from touchline.sources.versioned import Version
+from touchline.sources.versioned import Version, VersionedTable
 
+# A table is rewritten once the rows written beside it would pass this share of its own.
+REWRITE_SHARE = 0.1
 
-def load(
-    store: Store,
-    feed: Feed,
-    responses: DataFrame,
-    label: str | None = None,
-    incremental: bool = False,
-) -> Version:
+
+def load(store: Store, feed: Feed, responses: DataFrame, label: str | None = None) -> Version:
     """Validate `responses` and upsert their records into the feed's table, all or nothing.
 
     A pull is refused as a whole if one of its responses is unsound, a key occurs twice in it, or
     an id cannot be resolved. Refused pulls go to `Store.rejected_pulls` and stop no others.
 
-    The feed resends every row each day, so by default the table is rewritten in one pass and is
-    then as cheap to read as plain Parquet. An `incremental` load suits a batch that is small
-    beside the table: it shuffles and writes only the rows whose keys occur in the batch.
+    A batch that is small beside the table writes only the rows with its keys. A large one rewrites
+    the table in the same pass as the upsert, which leaves it as cheap to read as plain Parquet.
     """
     table, log = store.table(feed.table), store.rejected_pulls(feed.table)
     key = list(feed.table.key)
@@ -33,18 +30,28 @@ def load(
     candidates = checkpointed(candidate_rows(responses, feed, store))
     refused = log.add(rejected_pulls(candidates, feed.table), label)
     versions = accepted_versions(candidates, log.read_versions(refused))
-    crowded = has_crowded_key(versions, key)
-    if incremental and table.exists():
-        touched = stored.join(versions.select(*key).distinct(), key, "left_semi")
-        return table.add(upsert(touched, versions, key, crowded), label)
-    return table.replace(upsert(stored, versions, key, crowded), label)
+
+    size, crowded = measure_batch(versions, key)
+    if _needs_rewrite(table, size):
+        return table.replace(upsert(stored, versions, key, crowded), label)
+    batch_keys = broadcast_if_small(versions.select(*key).distinct(), size)
+    touched = stored.join(batch_keys, key, "left_semi")
+    return table.add(upsert(touched, versions, key, crowded), label)
 
 
 def preview(store: Store, feed: Feed, responses: DataFrame) -> DataFrame:
     """A dry run of `load`: the rows it would change, each with its `action`. The store is kept."""
-    key = feed.table.key
     candidates = checkpointed(candidate_rows(responses, feed, store))
     versions = accepted_versions(candidates, rejected_pulls(candidates, feed.table))
-    stored = store.read_with_marks(feed.table)
-    merged = upsert(stored, versions, key, has_crowded_key(versions, key))
+    _, crowded = measure_batch(versions, feed.table.key)
+    merged = upsert(store.read_with_marks(feed.table), versions, feed.table.key, crowded)
     return merged.where(filled("action")).select(*feed.table.columns, "action")
+
+
+def _needs_rewrite(table: VersionedTable, batch_size: int) -> bool:
+    live = table.live_versions()
+    if not live:
+        return True
+    *change_sets, base = live
+    changed = table.read_versions(*change_sets).count() if change_sets else 0
+    return changed + batch_size > REWRITE_SHARE * table.read_versions(base).count()

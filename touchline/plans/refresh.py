@@ -4,13 +4,14 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.feeds.payloads import FEEDS, FIXTURE_FEED, HISTORY_FEED, PLAYER_FEED, Feed
 from touchline.functions.calendar import on_utc_days
+from touchline.functions.nulls import filled
 from touchline.plans.load import load
 from touchline.schemas import HISTORIES, Table
 from touchline.session import run_together
@@ -42,10 +43,15 @@ class Run:
         return table.read_versions(table.find(self.run_id))
 
     def _summary_of(self, table: Table) -> DataFrame:
-        rows = self._written(self.store.table(table)).select("action", "updated_at")
-        refused = self._written(self.store.rejected_pulls(table)).select("pull_id")
+        stored = self.store.table(table)
+        # The three kinds of row have no column in common, so one aggregate can count them all.
+        rows = (
+            stored.read(as_of=stored.find(self.run_id)).select("updated_at"),
+            self._written(stored).select("action").where(filled("action")),
+            self._written(self.store.rejected_pulls(table)).select("pull_id"),
+        )
         inserted = F.count_if(F.col("action") == "insert")
-        return rows.unionByName(refused, allowMissingColumns=True).agg(
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), rows).agg(
             F.lit(table.name).alias("table_name"),
             (F.count("updated_at") - inserted).alias("rows_before"),
             inserted.alias("inserted"),
@@ -56,7 +62,7 @@ class Run:
         )
 
     def _changes_of(self, table: Table) -> DataFrame:
-        changed = self._written(self.store.table(table)).where(F.col("action").isNotNull())
+        changed = self._written(self.store.table(table)).where(filled("action"))
         return changed.select(
             F.lit(table.name).alias("table_name"),
             F.concat_ws(":", *table.key).alias("row_key"),

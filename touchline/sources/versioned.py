@@ -46,14 +46,15 @@ class VersionedTable:
         self.schema = schema
         self.key = list(key)
 
-    def versions(self) -> Iterator[Version]:
-        """The finished writes, newest first."""
-        return filter(self._is_finished, self._attempts())
+    def versions(self, as_of: Version | None = None) -> Iterator[Version]:
+        """The finished writes, newest first, leaving out any after `as_of`."""
+        wanted = (v for v in self._attempts() if as_of is None or v.number <= as_of.number)
+        return filter(self._is_finished, wanted)
 
-    def live_versions(self) -> list[Version]:
-        """The writes that make up the table now, newest first. Other folders can be expired."""
+    def live_versions(self, as_of: Version | None = None) -> list[Version]:
+        """The writes that make up the table, newest first. Other folders can be expired."""
         live = []
-        for version in self.versions():
+        for version in self.versions(as_of):
             live.append(version)
             if version.kind == FULL:
                 break
@@ -67,9 +68,9 @@ class VersionedTable:
         labelled = (version for version in self._attempts() if version.label == label)
         return next(filter(self._is_finished, labelled), None)
 
-    def read(self) -> DataFrame:
-        """The current rows; none if the table has a schema but has not been written yet."""
-        live = self.live_versions()
+    def read(self, as_of: Version | None = None) -> DataFrame:
+        """The rows now, or just after a write. An unwritten table with a schema is empty."""
+        live = self.live_versions(as_of)
         if not live:
             if self.schema is None:
                 raise FileNotFoundError(f"Nothing has been written to {self.folder}.")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.nulls import filled
-from touchline.functions.numbers import difference, or_zero
+from touchline.functions.numbers import difference
 from touchline.rules import BUDGET, CLUB_CAP
 from touchline.session import checkpointed
 from touchline.squads.picks import current_holdings
@@ -43,12 +43,10 @@ def best_free_transfer(
     members = checkpointed(
         current_holdings(picks)
         .join(known, "player_code")
-        .withColumns(
-            {
-                "squad_cost": F.sum(or_zero("now_cost")).over(whole_squad),
-                "squad": F.collect_list(F.struct("player_code", "team_id")).over(whole_squad),
-            }
-        )
+        .withColumn("squad_cost", F.sum("now_cost").over(whole_squad))
+        .withColumn("dearest", F.max("now_cost").over(whole_squad))
+        .where(F.col("squad_cost") - F.col("dearest") < budget)
+        .withColumn("squad", F.collect_list(F.struct("player_code", "team_id")).over(whole_squad))
     )
     cost_of_others = F.col("squad_cost") - F.col("now_cost")
     for_sale = members.where(

@@ -20,6 +20,6 @@ def start_refresh(runner: StreamRunner, store: Store, feed: Feed) -> StreamingQu
     store.create_tables()
 
     def apply(batch: DataFrame, label: str) -> None:
-        load(store, feed, spread_responses(batch), label, incremental=True)
+        load(store, feed, spread_responses(batch), label)
 
     return runner.start(runner.read(feed.responses), apply)
