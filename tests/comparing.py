@@ -7,21 +7,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from touchline import schemas
-
-ALL_TABLES = (
-    *schemas.STORED_TABLES,
-    schemas.SNAPSHOT_RESPONSES,
-    schemas.FIXTURE_RESPONSES,
-    schemas.HISTORY_RESPONSES,
-    schemas.SQUAD_PICKS,
-)
+from touchline.schemas import RESPONSE_TABLES, SQUAD_PICKS, STORED_TABLES
 
 
 def run_in_duckdb(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in ALL_TABLES:
+        for table in (*STORED_TABLES, *RESPONSE_TABLES, SQUAD_PICKS):
             path = Path(folder) / f"{table.name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table.name} AS FROM read_parquet('{files}')")

@@ -141,6 +141,14 @@ def test_a_refresh_fills_an_empty_store_in_dependency_order(spark, tmp_path):
     assert refresh(landing, store).changes().isEmpty()
 
 
+def test_a_mistyped_folder_is_not_taken_for_an_empty_one(spark, small, tmp_path):
+    nowhere = Dataset(spark, f"{tmp_path}/nowhere")
+    with pytest.raises(FileNotFoundError, match="nowhere"):
+        refresh(nowhere, Store.working_copy(small))
+    with pytest.raises(FileNotFoundError, match="nowhere"):
+        Store.working_copy(nowhere).create_tables()
+
+
 def test_small_loads_write_only_their_rows_until_they_add_up(spark, tmp_path):
     store = store_with(spark, tmp_path, {TEAMS: [{"id": club} for club in range(35)]})
     runs = []

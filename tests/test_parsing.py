@@ -1,6 +1,8 @@
 """Verdicts on response bodies. The broken bodies here are made up for the tests."""
 
 import json
+import random
+import re
 from decimal import Decimal
 
 from tests.building import body, frame, pull, record, response, values
@@ -97,6 +99,35 @@ def test_the_two_arrays_of_a_snapshot_are_judged_apart(spark):
     assert_verdicts(spark, PLAYER_FEED, {snapshot: "missing_field"})
 
 
+def verdict_in_python(text: str) -> str:
+    """The verdict on a clubs document, by the standard library's parser."""
+    try:
+        document = json.loads(text)
+    except ValueError:
+        return "malformed_json" if text.strip() else "empty_body"
+    clubs = document.get("teams") if isinstance(document, dict) else None
+    if not isinstance(clubs, list):
+        return "missing_array"
+    if not all(isinstance(c, dict) and None not in map(c.get, TEAM_FEED.fields) for c in clubs):
+        return "missing_field"
+    numbers = [club[name] for club in clubs for name in TEAM_FEED.fields if "name" not in name]
+    if not all(re.fullmatch(r" *-?\d+ *", str(number)) for number in numbers):
+        return "bad_value"
+    return "sound" if len({int(club["id"]) for club in clubs}) == len(clubs) else "repeated_key"
+
+
+def test_randomly_damaged_bodies_are_judged_as_by_another_parser(spark):
+    clubs = [record(TEAM_FEED), record(TEAM_FEED, id=12, strength="3")]
+    original = json.dumps({"before": [{"a": None}], "teams": clubs, "after": {"b": [1.5]}})
+    draw, texts = random.Random(2), set()
+    while len(texts) < 5000:
+        start = draw.randint(0, len(original))
+        end = start + draw.choice([0, 1, 1, 2, 3, draw.randrange(len(original))])
+        patch = draw.choice(["", "", *'{}[]",: -.01', "null", "[]", "{}", "7,", '"x",'])
+        texts.add(original[:start] + patch + original[end:])
+    assert_verdicts(spark, TEAM_FEED, {text: verdict_in_python(text) for text in texts})
+
+
 def test_sound_records_are_typed_ordered_and_counted_once(spark):
     sound = pull(HISTORY_FEED, 1, {"fixture": "9", "ict_index": "2.45"}, {"fixture": 4})
     unsound = pull(HISTORY_FEED, 1, {"fixture": 1}, {"fixture": 2, "bps": None})

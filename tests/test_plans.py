@@ -10,8 +10,8 @@ from touchline.catalog import named_queries
 from touchline.feeds.parsing import parse_responses
 from touchline.feeds.payloads import HISTORY_FEED
 from touchline.operators.joins import attach
+from touchline.operators.partitioning import spread
 from touchline.reports import queries as reports
-from touchline.sources.dataset import spread_responses
 
 ANALYSES = {
     name: query
@@ -61,8 +61,8 @@ def test_a_filter_on_the_verdict_neither_shuffles_nor_parses_again(small):
 
 def test_only_scans_with_few_splits_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
-    assert spread_responses(spark.range(99, numPartitions=1)).rdd.getNumPartitions() == cores
-    assert "Exchange" not in plan_of(spread_responses(spark.range(99, numPartitions=cores)))
+    assert spread(spark.range(99, numPartitions=1)).rdd.getNumPartitions() == cores
+    assert "Exchange" not in plan_of(spread(spark.range(99, numPartitions=cores)))
 
 
 def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark):

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tests.building import at, frame, named, pull, store_with, values
 from touchline.feeds.archive import HistoryArchive
 from touchline.feeds.payloads import HISTORY_FEED
-from touchline.schemas import HISTORY_RESPONSES, PLAYERS, STORED_TABLES, TEAMS
+from touchline.schemas import HISTORY_RESPONSES, PLAYERS, SQUAD_PICKS, STORED_TABLES, TEAMS
 from touchline.session import scratch_folder, shared_folder
 from touchline.sources import versioned
+from touchline.sources.dataset import Dataset
 from touchline.sources.json_files import read_json_responses, write_json_responses
 from touchline.sources.store import Store, run_sql
 from touchline.sources.versioned import VersionedTable
@@ -82,6 +83,12 @@ def test_created_tables_are_empty_typed_and_never_recreated(spark, tmp_path):
         assert len(list(store.table(stored).versions())) == 1
 
 
+def test_a_dataset_may_be_partitioned_by_a_column(spark, small, tmp_path):
+    copy = Dataset(spark, str(tmp_path))
+    small.picks.write.parquet(copy.path(SQUAD_PICKS), partitionBy="event")
+    assert values(copy.picks) == values(small.picks)
+
+
 def test_sql_parameters_are_data(spark, tmp_path):
     clubs = named("id name", [(1, "St Ebba's"), (2, "Other")])
     store: Store = store_with(spark, tmp_path, {TEAMS: clubs})

@@ -30,28 +30,33 @@ def parse_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     """Add each response's `verdict` and its typed `records`, without a shuffle.
 
     `records` is null if the body has no such array, and holds null for each unreadable value.
-    Nearly all bodies are read once, straight into their types. Only those that fail are read
-    again as text, which accepts quoted integers and tells the faults apart.
+    A body gets up to three readings, each only if the one before fails:
+
+    1. `_direct`, straight into the field types. Nearly all bodies need no more.
+    2. `_objects`, with every value as text. This takes quoted integers and tells faults apart.
+    3. Item by item, for an array in which some item is not an object.
+
+    `_texts` is the result of the second or third.
     """
     typed = f"array<{_struct_of(feed.fields)}>"
-    # Decimals are read as text and cast, because the JSON reader would take "1,5" for 15.
+    # Decimals are always cast from text, because the JSON reader would take "1,5" for 15.
     native = {name: "string" if kind == DECIMAL else kind for name, kind in feed.fields.items()}
     as_text = _struct_of(dict.fromkeys(feed.fields, "string"))
     item_by_item = F.transform(
-        _read_array(feed, "string"), lambda item: F.from_json(item, as_text, _STRICT_JSON)
+        read_array(feed, "string"), lambda item: F.from_json(item, as_text, _STRICT_JSON)
     )
     needs_text = F.col("_direct").isNull()
-    # The outcome leaves through a generator, because Spark would push a filter on a plain column
-    # down to the scan and repeat the whole parse for each mention of it there.
-    outcome = F.struct(_verdict(feed).alias("verdict"), "records")
-    return (
-        responses.withColumn("_direct", _read_array(feed, _struct_of(native)).try_cast(typed))
+    readings = (
+        responses.withColumn("_direct", read_array(feed, _struct_of(native)).try_cast(typed))
         .withColumn("_direct", F.when(~_lacks_field("_direct", feed), F.col("_direct")))
-        .withColumn("_objects", F.when(needs_text, _read_array(feed, as_text)))
+        .withColumn("_objects", F.when(needs_text, read_array(feed, as_text)))
         .withColumn("_texts", F.when(needs_text, F.coalesce("_objects", item_by_item)))
         .withColumn("records", F.coalesce("_direct", F.col("_texts").try_cast(typed)))
-        .select(*responses.columns, F.inline(F.array(outcome)))
     )
+    # The outcome leaves through a generator, because Spark would push a filter on a plain column
+    # down to the scan and repeat the whole parse for each mention of it there.
+    outcome = F.struct(_verdict(feed).alias("verdict"), "records")
+    return readings.select(*responses.columns, F.inline(F.array(outcome)))
 
 
 def count_once(responses: DataFrame) -> DataFrame:
@@ -76,21 +81,7 @@ def sound_records(responses: DataFrame, feed: Feed, fields: Sequence[str]) -> Da
     )
 
 
-def is_json() -> Column:
-    """Whether `body` is exactly one JSON value."""
-    closed = F.from_json(_framed_body(), "closed boolean", _STRICT_JSON)["closed"]
-    return closed & (F.json_array_length(F.concat(F.lit("["), "body", F.lit(",0]"))) == 2)
-
-
-def _framed_body() -> Column:
-    """The body inside a document that ends properly only if nothing trails the body's value.
-
-    Spark's parser stops after the first value, so it would not notice trailing text by itself.
-    """
-    return F.concat(F.lit('{"values":['), "body", F.lit('],"closed":true}'))
-
-
-def _read_array(feed: Feed, item_type: str) -> Column:
+def read_array(feed: Feed, item_type: str) -> Column:
     """The feed's array in `body`; null unless the body is JSON and every item fits `item_type`."""
     body_type = f"array<{item_type}>"
     if not feed.top_level:
@@ -106,6 +97,20 @@ def _read_array(feed: Feed, item_type: str) -> Column:
     return frame["values"][0] if feed.top_level else frame["values"][0][feed.name]
 
 
+def _is_json() -> Column:
+    """Whether `body` is exactly one JSON value."""
+    closed = F.from_json(_framed_body(), "closed boolean", _STRICT_JSON)["closed"]
+    return closed & (F.json_array_length(F.concat(F.lit("["), "body", F.lit(",0]"))) == 2)
+
+
+def _framed_body() -> Column:
+    """The body inside a document that ends properly only if nothing trails the body's value.
+
+    Spark's parser stops after the first value, so it would not notice trailing text by itself.
+    """
+    return F.concat(F.lit('{"values":['), "body", F.lit('],"closed":true}'))
+
+
 def _struct_of(fields: Mapping[str, str]) -> str:
     return f"struct<{ddl(fields)}>"
 
@@ -134,7 +139,7 @@ def _repeats_key(feed: Feed) -> Column:
 def _verdict(feed: Feed) -> Column:
     without_array = (
         F.when(~F.coalesce("body", F.lit("")).rlike(r"(?U)\S"), "empty_body")
-        .when(is_json(), "missing_array")
+        .when(_is_json(), "missing_array")
         .otherwise("malformed_json")
     )
     has_non_object = F.col("_direct").isNull() & F.col("_objects").isNull()

@@ -63,9 +63,11 @@ def match_examples(histories: DataFrame, fixtures: DataFrame, players: DataFrame
         for measure in measures
         for span, weeks in SPANS.items()
     ]
+    # The records are about as many as the rows and far wider, so they must never be broadcast.
+    records = weekly.select("player_code", "event", *record).hint("merge")
     return (
         with_fixture(rows, fixtures, "left")
-        .join(weekly.select("player_code", "event", *record), ["player_code", "event"])
+        .join(records, ["player_code", "event"])
         .join(positions(players), "player_code", "left")
         .drop("team_id", "opponent_id", "week")
     )

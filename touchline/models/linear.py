@@ -25,17 +25,18 @@ class LinearModel:
     penalty: float = 1e-3
 
     def fit(self, examples: DataFrame, folder: str) -> None:
-        """Fit the model in a few passes and write it to `folder`, which must not exist yet."""
+        """Fit the model and write it to `folder`, which must not exist yet."""
         # Two blank examples, labelled 0 and 1, act as a weak prior. They keep the fit defined
         # early in a season, when there are no examples or all have the same label.
         blank = array_to_vector(F.lit([0.0] * len(self.features)))
         prior = examples.sparkSession.range(2, numPartitions=1).select(blank, F.col("id") * 1.0)
         rows = examples.select(self._vector(), self.label.cast("double").alias("label"))
+        options = {"regParam": self.penalty, "tol": 1e-3, "maxIter": 25}
         if self.family == "binomial":
-            estimator = LogisticRegression()
+            estimator = LogisticRegression(**options)
         else:
-            estimator = GeneralizedLinearRegression(family=self.family)
-        estimator.setRegParam(self.penalty).setTol(1e-3).fit(rows.union(prior)).save(folder)
+            estimator = GeneralizedLinearRegression(family=self.family, **options)
+        estimator.fit(rows.union(prior)).save(folder)
 
     def score(self, examples: DataFrame, folder: str, name: str) -> DataFrame:
         """Add column `name`: the expected label by the model written to `folder`."""

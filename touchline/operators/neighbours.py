@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.partitioning import spread_by
 from touchline.operators.ranking import with_position
 
 _ROWS_PER_STRETCH = 2048
@@ -26,6 +27,8 @@ def nearest_neighbours(
     is exact for smaller groups. Distances are always exact. `group` and `key` are non-null integer
     columns. `points` is read several times, so checkpoint it first.
     """
+    if not 1 <= len(axes) <= 5:
+        raise ValueError("Curves serve for one to five axes.")
     if not count <= reach <= _ROWS_PER_STRETCH:
         raise ValueError(f"The reach must lie between the count and {_ROWS_PER_STRETCH}.")
 
@@ -38,6 +41,7 @@ def nearest_neighbours(
     return (
         _along_curves(points.withColumnsRenamed({group: "group", key: "key"}), axes)
         .withColumn("stretch", F.explode(F.sequence(*ends)))
+        .transform(spread_by, F.col("stretch"))
         .groupBy("stretch")
         .applyInArrow(search, "key bigint, neighbour bigint, distance double")
         .groupBy(F.col("key").alias(key))
@@ -54,19 +58,18 @@ def _along_curves(points: DataFrame, axes: Sequence[str]) -> DataFrame:
     low, high = (bound or 0.0 for bound in bounds)
     curves, bits = len(axes) + 1, min(60 // len(axes), 24)
 
-    def cell(axis: str) -> Column:
+    def cell_on(axis: str) -> Column:
         shifted = (F.col(axis) - low) / (high - low or 1.0) + F.col("curve") / curves
         return F.floor(shifted * 2 ** (2 * bits - 1))
 
-    cells = {f"_cell_{number}": cell(axis) for number, axis in enumerate(axes)}
+    cells = [cell_on(axis) for axis in axes]
     return (
         points.withColumn("curve", F.explode(F.lit(list(range(curves)))))
-        .withColumns(cells)
         .select(
             "curve",
             "group",
-            _interleaved(list(cells), range(bits, 2 * bits)).alias("coarse"),
-            _interleaved(list(cells), range(bits)).alias("fine"),
+            _interleaved([F.shiftright(cell, bits) for cell in cells]).alias("coarse"),
+            _interleaved([cell.bitwiseAND(2**bits - 1) for cell in cells]).alias("fine"),
             F.col("key").cast("bigint"),
             *axes,
         )
@@ -75,9 +78,10 @@ def _along_curves(points: DataFrame, axes: Sequence[str]) -> DataFrame:
     )
 
 
-def _interleaved(cells: Sequence[str], bits: range) -> Column:
-    picked = [f"shiftright({cell}, {bit}) & 1" for bit in bits for cell in cells]
-    return F.expr(" | ".join(f"shiftleft({bit}, {place})" for place, bit in enumerate(picked)))
+def _interleaved(numbers: Sequence[Column]) -> Column:
+    """The numbers' bits taken in turn. Reading binary digits in base 2 ** n spaces them n apart."""
+    spaced = [F.conv(F.bin(number), 2 ** len(numbers), 10).cast("bigint") for number in numbers]
+    return sum(F.shiftleft(bits, offset) for offset, bits in enumerate(spaced))
 
 
 def _search_stretch(rows: pa.Table, axes: Sequence[str], count: int, reach: int) -> pa.Table:

@@ -14,7 +14,7 @@ from touchline.functions.calendar import on_utc_days
 from touchline.functions.nulls import filled
 from touchline.plans.load import load
 from touchline.schemas import HISTORIES, Table
-from touchline.session import run_together
+from touchline.session import no_rows, run_together
 from touchline.sources.dataset import Dataset
 from touchline.sources.store import Store
 from touchline.sources.versioned import VersionedTable
@@ -90,9 +90,13 @@ def refresh(
     store.create_tables()
 
     def load_once(feed: Feed) -> None:
-        if store.table(feed.table).find(run_id) is None:
+        if store.table(feed.table).find(run_id) is not None:
+            return
+        if landing.has(feed.responses):
             responses = landing.responses(feed.responses)
-            load(store, feed, responses if only is None else responses.where(only), run_id)
+        else:
+            responses = no_rows(store.spark, feed.responses.schema)
+        load(store, feed, responses if only is None else responses.where(only), run_id)
 
     run_together(store.spark, load_once, [feed for feed in feeds if feed.table is not HISTORIES])
     run_together(store.spark, load_once, [feed for feed in feeds if feed.table is HISTORIES])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.feeds.parsing import sound_records
 from touchline.feeds.payloads import FIXTURE_FEED, HISTORY_FEED, PLAYER_FEED, TEAM_FEED, Feed
-from touchline.feeds.rows import candidate_rows, rejected_pulls
+from touchline.feeds.rows import candidate_rows
 from touchline.plans.load import preview
 from touchline.sources.dataset import Dataset
 from touchline.sources.store import Store
@@ -38,11 +38,6 @@ def staged_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return _staged(Dataset(spark, data_dir), HISTORY_FEED)
 
 
-def refused_history_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pulls that the history load would refuse, with the first bad response and its fault."""
-    return rejected_pulls(_candidates(Dataset(spark, data_dir), HISTORY_FEED), HISTORY_FEED.table)
-
-
 def pending_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The club rows that a load would insert or update."""
     return _pending(Dataset(spark, data_dir), TEAM_FEED)
@@ -63,12 +58,9 @@ def pending_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return _pending(Dataset(spark, data_dir), HISTORY_FEED)
 
 
-def _candidates(data: Dataset, feed: Feed) -> DataFrame:
-    return candidate_rows(data.responses(feed.responses), feed, data)
-
-
 def _staged(data: Dataset, feed: Feed) -> DataFrame:
-    return _candidates(data, feed).where(F.col("fault").isNull()).drop("fault").distinct()
+    candidates = candidate_rows(data.responses(feed.responses), feed, data)
+    return candidates.where(F.col("fault").isNull()).drop("fault").distinct()
 
 
 def _pending(data: Dataset, feed: Feed) -> DataFrame:

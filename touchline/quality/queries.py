@@ -1,14 +1,14 @@
 """The quality checks over a dataset folder."""
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.feeds.payloads import FEEDS, Feed
 from touchline.quality import responses, tables
 from touchline.schemas import HISTORY_RESPONSES, SNAPSHOT_RESPONSES
-from touchline.session import scratch_folder
+from touchline.session import run_together, scratch_folder
 from touchline.sources.dataset import Dataset
 
 
@@ -38,6 +38,17 @@ def unresolved_history_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pull_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each table's load would accept each pull, and if not, why."""
+    data = Dataset(spark, data_dir)
+    return _for_all_feeds(data, partial(responses.pull_outcomes, tables=data))
+
+
+def league_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far refused pulls leave each league's data behind the feed."""
+    return responses.league_freshness(pull_outcomes(spark, data_dir))
+
+
 def departed_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored players whom the feed no longer lists."""
     data = Dataset(spark, data_dir)
@@ -49,6 +60,12 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.broken_references(Dataset(spark, data_dir))
 
 
+def stale_history_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches whose history rows disagree with the fixture about the gameweek."""
+    data = Dataset(spark, data_dir)
+    return tables.stale_history_events(data.histories, data.fixtures)
+
+
 def reconcile_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season totals that the players' match rows do not add up to."""
     data = Dataset(spark, data_dir)
@@ -56,5 +73,7 @@ def reconcile_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _for_all_feeds(data: Dataset, check: Callable[[DataFrame, Feed], DataFrame]) -> DataFrame:
-    results = [check(data.responses(feed.responses), feed) for feed in FEEDS]
-    return reduce(DataFrame.unionByName, results)
+    def checked(feed: Feed) -> DataFrame:
+        return check(data.responses(feed.responses), feed)
+
+    return reduce(DataFrame.unionByName, run_together(data.spark, checked, FEEDS))

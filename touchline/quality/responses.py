@@ -8,14 +8,17 @@ from touchline.feeds.parsing import (
     FETCH_ORDER,
     SOUND,
     count_once,
-    is_json,
     parse_responses,
+    read_array,
     sound_records,
 )
 from touchline.feeds.payloads import HISTORY_FEED, PLAYER_FEED, Feed
+from touchline.feeds.rows import candidate_rows, rejected_pulls
+from touchline.functions.calendar import MICROS_PER_HOUR
 from touchline.functions.numbers import mapped
 from touchline.operators.joins import attach
 from touchline.session import checkpointed
+from touchline.sources.dataset import TableSource
 from touchline.sources.versioned import VersionedTable
 
 # The JSON type of each Spark type that is not a number.
@@ -85,15 +88,17 @@ def field_profile(responses: DataFrame, feed: Feed) -> DataFrame:
 
     Unsound responses and fields that no load reads count too, since that is where drift shows.
     """
-    path = "$" if feed.top_level else f"$.{feed.name}"
-    records = F.try_variant_get(F.when(is_json(), F.try_parse_json("body")), path, "array<variant>")
-    fields = F.try_variant_get("record", "$", "map<string,variant>")
+    any_object = "map<string,variant>"
+    records = F.coalesce(
+        read_array(feed, any_object),
+        F.transform(read_array(feed, "variant"), lambda v: F.try_variant_get(v, "$", any_object)),
+    )
     spark_type = F.substring_index(F.schema_of_variant("value"), "<", 1)
     json_type = F.coalesce(mapped(spark_type, _JSON_TYPES), F.lit("number"))
     return (
         count_once(responses.select(*FETCH_ORDER, "body"))
         .select("fetched_at", F.explode(records).alias("record"))
-        .select("fetched_at", F.explode(fields).alias("field", "value"))
+        .select("fetched_at", F.explode("record").alias("field", "value"))
         .groupBy(F.lit(feed.name).alias("feed"), "field", json_type.alias("json_type"))
         .agg(
             F.count("*").alias("records"),
@@ -123,6 +128,34 @@ def unresolved_history_ids(
     )
 
 
+def pull_outcomes(responses: DataFrame, feed: Feed, tables: TableSource) -> DataFrame:
+    """Every pull with its league and time, and the `reason` why a load refuses it, if it does."""
+    refused = rejected_pulls(checkpointed(candidate_rows(responses, feed, tables)), feed.table)
+    return (
+        responses.groupBy("league_id", "pull_id")
+        .agg(F.max("fetched_at").alias("fetched_at"))
+        .join(refused, "pull_id", "left")
+        .select(F.lit(feed.table.name).alias("table_name"), "*")
+    )
+
+
+def league_freshness(outcomes: DataFrame) -> DataFrame:
+    """Per table and league: how many pulls were refused, and how far the loaded data lags for it.
+
+    A feed that keeps sending one bad record starves a league without failing any job; it shows
+    here as growing `hours_behind`, which is null if no pull was accepted at all.
+    """
+    newest = F.max("fetched_at")
+    newest_accepted = F.max(F.when(F.col("reason").isNull(), F.col("fetched_at")))
+    lag = F.unix_micros(newest) - F.unix_micros(newest_accepted)
+    return outcomes.groupBy("table_name", "league_id").agg(
+        F.count("*").alias("pulls"),
+        F.count("reason").alias("refused"),
+        newest.alias("last_fetched_at"),
+        (lag / MICROS_PER_HOUR).alias("hours_behind"),
+    )
+
+
 def departed_players(snapshots: DataFrame, players: DataFrame) -> DataFrame:
     """Stored players who are in no league's latest sound, non-empty snapshot.
 

@@ -50,6 +50,21 @@ def broken_references(tables: TableSource) -> DataFrame:
     return reduce(DataFrame.unionByName, [misses(*foreign_key) for foreign_key in FOREIGN_KEYS])
 
 
+def stale_history_events(histories: DataFrame, fixtures: DataFrame) -> DataFrame:
+    """Matches whose history rows carry another gameweek than the fixture does now.
+
+    A history row copies its gameweek when it is loaded. After a match moves, form reports count
+    it in the wrong week until those players are fetched again.
+    """
+    return (
+        histories.groupBy("fixture_code", F.col("event").alias("history_event"))
+        .agg(F.count("*").alias("history_rows"))
+        .join(fixtures.selectExpr("code AS fixture_code", "event AS fixture_event"), "fixture_code")
+        .where(~F.col("history_event").eqNullSafe(F.col("fixture_event")))
+        .select("fixture_code", "fixture_event", "history_event", "history_rows")
+    )
+
+
 def season_total_mismatches(players: DataFrame, histories: DataFrame) -> DataFrame:
     """The season totals that differ from the sum of the player's match rows, or are missing."""
     sums = histories.groupBy("player_code").agg(

@@ -169,6 +169,7 @@ def _responses(name: str, **request_key: str) -> Table:
 SNAPSHOT_RESPONSES = _responses("snapshot_responses")
 FIXTURE_RESPONSES = _responses("fixture_responses", gameweek="int")
 HISTORY_RESPONSES = _responses("history_responses", player_id="bigint")
+RESPONSE_TABLES = (SNAPSHOT_RESPONSES, FIXTURE_RESPONSES, HISTORY_RESPONSES)
 
 SQUAD_PICKS = Table(
     "squad_picks",

@@ -2,10 +2,19 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
-
-from touchline.schemas import FIXTURES, HISTORIES, PLAYERS, SQUAD_PICKS, TEAMS, Table
-from touchline.session import no_rows
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+from touchline.operators.partitioning import spread
+from touchline.schemas import (
+    FIXTURES,
+    HISTORIES,
+    PLAYERS,
+    RESPONSE_TABLES,
+    SQUAD_PICKS,
+    TEAMS,
+    Table,
+)
 from touchline.sources import files
 
 
@@ -44,34 +53,28 @@ class Dataset(TableSource):
         return f"{self.folder}/{table.name}.parquet"
 
     def has(self, table: Table) -> bool:
+        """Whether the table is there. A missing folder is an error, since it is likely a typo."""
+        if not files.exists(self.spark, self.folder):
+            raise FileNotFoundError(f"There is no folder {self.folder}.")
         return files.exists(self.spark, self.path(table))
 
     def read(self, table: Table) -> DataFrame:
-        reader = self.spark.read.schema(table.schema).option("recursiveFileLookup", True)
-        return reader.parquet(self.path(table))
+        return self._open(self.spark.read, table)
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream, oldest first."""
-        reader = self.spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(self.path(table))
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        return self._open(self.spark.readStream.options(**limit), table)
 
     def responses(self, table: Table) -> DataFrame:
-        """Landed responses, ready to be parsed on all cores; none if none has landed yet."""
-        if not self.has(table):
-            return no_rows(self.spark, table.schema)
-        return spread_responses(self.read(table))
+        """Landed responses, ready to be parsed on all cores."""
+        return spread(self.read(table))
 
     @property
     def picks(self) -> DataFrame:
         return self.read(SQUAD_PICKS)
 
-
-def spread_responses(scan: DataFrame) -> DataFrame:
-    """Share a scan of few splits among all cores; a scan of many splits is never shuffled.
-
-    JSON bodies compress so well that a file too small to split can take long to parse.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+    def _open(self, reader: DataFrameReader | DataStreamReader, table: Table) -> DataFrame:
+        # Responses land in one subfolder per fetch run; other tables may be partitioned by column.
+        reader = reader.schema(table.schema).option("recursiveFileLookup", table in RESPONSE_TABLES)
+        return reader.parquet(self.path(table)).selectExpr(*table.columns)

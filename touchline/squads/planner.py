@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from touchline.functions.nulls import filled
 from touchline.functions.numbers import or_zero, total
 from touchline.operators.joins import attach
+from touchline.operators.partitioning import spread_by
 from touchline.reports.fixtures import match_sides
 from touchline.rules import (
     BUDGET,
@@ -120,6 +121,17 @@ def transfer_plans(
     ladder = price_ladder(offers, SQUAD_SIZE + 1, group=["ahead", "element_type"]).collect()
     planner = _Planner(ladder, week, horizon, budget)
 
+    def plan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), _SQUADS_PER_STEP):
+                yield from planner.plan(batch.iloc[start : start + _SQUADS_PER_STEP])
+
+    squads = spread_by(_squad_arrays(picks, projections, horizon), F.xxhash64("squad_id"))
+    return squads.mapInPandas(plan, PLAN_SCHEMA)
+
+
+def _squad_arrays(picks: DataFrame, projections: DataFrame, horizon: int) -> DataFrame:
+    """One row per current squad, with a full-length array for each field of `_Players`."""
     member = F.struct(
         "player_code",
         or_zero("element_type").alias("element_type"),
@@ -127,7 +139,7 @@ def transfer_plans(
         or_zero("now_cost").alias("now_cost"),
         F.coalesce("points", F.lit([0.0] * horizon)).alias("points"),
     )
-    # Empty slots are filled with a free, pointless, unsaleable stand-in for the first member.
+    # An empty slot borrows a member's code, costs and scores nothing, and cannot be sold.
     blank = F.struct(
         F.min("player_code").alias("player_code"),
         F.lit(0).alias("element_type"),
@@ -136,7 +148,7 @@ def transfer_plans(
         F.lit([0.0] * horizon).alias("points"),
     )
     padding = F.array_repeat(blank, (SQUAD_SIZE - F.count("*")).cast("int"))
-    squads = (
+    return (
         current_holdings(picks.where(F.col("slot").between(1, SQUAD_SIZE)))
         .join(projections, "player_code", "left")
         .groupBy("squad_id")
@@ -145,13 +157,6 @@ def transfer_plans(
         .withColumn("points", F.flatten("points"))
     )
 
-    def plan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for start in range(0, len(batch), _SQUADS_PER_STEP):
-                yield from planner.plan(batch.iloc[start : start + _SQUADS_PER_STEP])
-
-    return squads.mapInPandas(plan, PLAN_SCHEMA)
-
 
 def _points_from(ahead: Column, horizon: int) -> Column:
     return F.aggregate(F.slice("points", ahead + 1, horizon), F.lit(0.0), lambda a, b: a + b)

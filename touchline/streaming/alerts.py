@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from touchline.feeds.changes import differing_fields
 from touchline.feeds.parsing import sound_records
 from touchline.feeds.payloads import PLAYER_FEED
+from touchline.operators.partitioning import spread
 from touchline.schemas import ddl
-from touchline.sources.dataset import spread_responses
 from touchline.sources.versioned import VersionedTable
 from touchline.streaming.runner import StreamRunner
 
@@ -44,7 +44,7 @@ class PlayerAlerts:
 
     def apply(self, snapshots: DataFrame, label: str) -> None:
         """Take in one batch. Its alerts are written first and once, so a retry repeats none."""
-        records = sound_records(spread_responses(snapshots), PLAYER_FEED, ["code", *ALERTS])
+        records = sound_records(spread(snapshots), PLAYER_FEED, ["code", *ALERTS])
         accepted = _accepted(records, self._latest.read()).persist()
         try:
             if self._log.find(label) is None:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.feeds.payloads import Feed
+from touchline.operators.partitioning import spread
 from touchline.plans.load import load
-from touchline.sources.dataset import spread_responses
 from touchline.sources.store import Store
 from touchline.streaming.runner import StreamRunner
 
@@ -20,6 +20,6 @@ def start_refresh(runner: StreamRunner, store: Store, feed: Feed) -> StreamingQu
     store.create_tables()
 
     def apply(batch: DataFrame, label: str) -> None:
-        load(store, feed, spread_responses(batch), label)
+        load(store, feed, spread(batch), label)
 
     return runner.start(runner.read(feed.responses), apply)
