@@ -20,7 +20,8 @@ def run(spark, tmp_path_factory):
 
 
 def test_refresh_publish_and_ask(spark, run, small, tmp_path):
-    store = ("--store", tmp_path / "store", "--seed", small.folder)
+    store = ("--store", tmp_path / "store")
+    run("create-tables", *store, "--copy-from", small.folder)
     summary = run("refresh", *store, "--landing", small.folder, "--tables", "teams")
     assert values(summary, "table_name rows_before") == [("teams", small.teams.count())]
 

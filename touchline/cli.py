@@ -45,14 +45,14 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _create_tables(spark: SparkSession, args: Arguments) -> DataFrame:
     """Create the four stored tables unless they exist."""
-    store = _store(spark, args)
-    store.create_tables()
+    store = Store(spark, args.store)
+    store.create_tables(Dataset(spark, args.copy_from) if args.copy_from else None)
     return store.describe()
 
 
 def _import_database(spark: SparkSession, args: Arguments) -> DataFrame:
     """Copy the four tables from a relational database into the store."""
-    store = _store(spark, args)
+    store = Store(spark, args.store)
     import_tables(store, args.url, connections=args.connections, options=args.options)
     return store.describe()
 
@@ -63,7 +63,7 @@ def _fetch(spark: SparkSession, args: Arguments) -> DataFrame:
     fetcher = Fetcher(transport, Dataset(spark, args.landing), args.run_id)
     path = {"endpoint": args.endpoint} if args.endpoint else {}
     if args.documents == "histories":
-        landed = fetcher.histories(_store(spark, args).players, **path)
+        landed = fetcher.histories(Store(spark, args.store).players, **path)
     else:
         leagues = spark.createDataFrame([(league,) for league in args.leagues], "league_id bigint")
         fetch = fetcher.snapshots if args.documents == "snapshots" else fetcher.fixtures
@@ -74,12 +74,12 @@ def _fetch(spark: SparkSession, args: Arguments) -> DataFrame:
 def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load the landed responses into the stored tables."""
     feeds = [_feed(table, args) for table in args.tables]
-    return refresh(Dataset(spark, args.landing), _store(spark, args), args.run_id, feeds).summary()
+    return refresh(Dataset(spark, args.landing), Store(spark, args.store), args.run_id, feeds).summary()
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     """Replay the responses that were fetched in a range of UTC days."""
-    landing, store = Dataset(spark, args.landing), _store(spark, args)
+    landing, store = Dataset(spark, args.landing), Store(spark, args.store)
     feeds = [_feed(feed.table.name, args) for feed in BACKFILLED_FEEDS]
     return backfill(landing, store, args.first, args.last, args.run_id, feeds).summary()
 
@@ -87,12 +87,12 @@ def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
 def _publish(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish the standard reports from the stored tables."""
     settings = ReportSettings.from_mapping(args.settings)
-    return row_counts(publish(_store(spark, args), args.reports, settings))
+    return row_counts(publish(Store(spark, args.store), args.reports, settings))
 
 
 def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep one stored table current as responses land."""
-    store, feed = _store(spark, args), _feed(args.table, args)
+    store, feed = Store(spark, args.store), _feed(args.table, args)
     start_refresh(_runner(spark, args), store, feed).awaitTermination()
     return store.rejected_pulls(feed.table).read()
 
@@ -106,7 +106,7 @@ def _monitor(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run SQL over the four stored tables."""
-    return run_sql(_store(spark, args), args.text, args.parameters)
+    return run_sql(Store(spark, args.store), args.text, args.parameters)
 
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -114,10 +114,6 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     return named_queries()[args.name](spark, args.data)
 
 
-def _store(spark: SparkSession, args: Arguments) -> Store:
-    return Store(spark, args.store, Dataset(spark, args.seed) if args.seed else None)
-
-
 def _feed(table: str, args: Arguments) -> Feed:
     feed = _FEEDS_BY_TABLE[table]
     return LEGACY_PLAYER_FEED if feed is PLAYER_FEED and args.swap_transfers else feed
@@ -139,7 +135,6 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--output", help="write the result to this new Parquet folder")
     result.add_argument("--show", type=int, default=50, help="rows to show without --output")
     store.add_argument("--store", required=True, help="folder of the stored tables")
-    store.add_argument("--seed", help="Parquet tables that unwritten stored tables start from")
     landing.add_argument("--landing", required=True, help="folder of landed responses and picks")
     mapping.add_argument(
         "--swap-transfers", action="store_true", help="map transfer fields as the older loader did"
@@ -156,7 +151,8 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(job=job)
         return added
 
-    command("create-tables", _create_tables, store)
+    job = command("create-tables", _create_tables, store)
+    job.add_argument("--copy-from", help="folder of <table>.parquet to fill new tables from")
 
     job = command("import-database", _import_database, store)
     job.add_argument("url", help="JDBC URL")

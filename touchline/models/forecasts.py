@@ -52,11 +52,14 @@ def match_examples(histories: DataFrame, fixtures: DataFrame, players: DataFrame
     weekly = rows.groupBy("player_code", "event").agg(
         F.count("*").alias("matches"), *[F.sum(value).alias(n) for n, value in measures.items()]
     )
+    season = Window.partitionBy("player_code").orderBy("event")
+    before = season.rowsBetween(Window.unboundedPreceding, -1)
+    totals = weekly.withColumns(
+        {name: or_zero(F.sum(name).over(before)) for name in ("matches", *measures)}
+    )
 
     def earlier(measure: str, weeks: int | None) -> Column:
-        start = Window.unboundedPreceding if weeks is None else -weeks
-        span = Window.partitionBy("player_code").orderBy("event").rowsBetween(start, -1)
-        return or_zero(F.sum(measure).over(span))
+        return F.col(measure) - (F.lag(measure, weeks, 0).over(season) if weeks else 0)
 
     record = [(1 / (earlier("matches", None) + 1)).alias("novelty")] + [
         (earlier(measure, weeks) / (earlier("matches", weeks) + 1)).alias(f"{measure}_{span}")
@@ -64,7 +67,7 @@ def match_examples(histories: DataFrame, fixtures: DataFrame, players: DataFrame
         for span, weeks in SPANS.items()
     ]
     # The records are about as many as the rows and far wider, so they must never be broadcast.
-    records = weekly.select("player_code", "event", *record).hint("merge")
+    records = totals.select("player_code", "event", *record).hint("merge")
     return (
         with_fixture(rows, fixtures, "left")
         .join(records, ["player_code", "event"])

@@ -12,9 +12,11 @@ def frequent_pairs(contents: DataFrame, basket: str, item: str, min_baskets: int
     `contents` has one row per basket and item and is read several times, so checkpoint it first.
     `baskets_a` and `baskets_b` count the baskets that hold each item.
 
-    Two exact shortcuts keep the work small. An item in too few baskets is in no frequent pair. And
-    a frequent pair occurs in some basket besides the `min_baskets - 1` largest, so those are never
-    expanded: they only add to the counts of pairs found elsewhere.
+    Pairs come from inside a basket, so the work per basket is fixed (105 for a squad of 15) and a
+    popular item costs no more than any other. Two exact shortcuts cut it further. An item in too
+    few baskets is in no frequent pair. And a frequent pair occurs in some basket besides the
+    `min_baskets - 1` largest, so those are never expanded: they only add to the counts of pairs
+    found elsewhere.
     """
     largest = (
         contents.groupBy(basket)

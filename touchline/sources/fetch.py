@@ -5,6 +5,7 @@ Answers are written once and parsed from there, so no later action repeats a req
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,8 +94,10 @@ class Fetcher:
         wanted = math.ceil(waiting.count() / self.requests_per_instalment)
         instalments = min(max(wanted, 1), MAX_INSTALMENTS)
         columns = [F.col(name).cast(data_type) for name, data_type in table.columns.items()]
-        for number in range(instalments):
-            due = waiting.where(F.pmod("pull_id", F.lit(instalments)) == number)
+        # Pull ids are hashes, so equal ranges of all 64-bit values hold equal shares of them.
+        edges = [2**64 * number // instalments - 2**63 for number in range(instalments + 1)]
+        for start, end in pairwise(edges):
+            due = waiting.where(F.col("pull_id").between(start, end - 1))
             answers = self.transport(due).withColumn(
                 "landed_at", F.greatest("fetched_at", F.current_timestamp())
             )

@@ -23,7 +23,7 @@ class Store(TableSource):
     """The stored tables under `folder`.
 
     A table that has not been written yet starts from its rows in `seed`, if that has it. The seed
-    is only read, so existing tables can be adopted without copying them first.
+    is only read, so a job can be tried on existing tables without copying them first.
     """
 
     def __init__(self, spark: SparkSession, folder: str, seed: Dataset | None = None):
@@ -44,10 +44,18 @@ class Store(TableSource):
         folder = f"{self.folder}/rejected_pulls/{table.name}"
         return VersionedTable(self.spark, folder, REJECTION_SCHEMA, ["pull_id"])
 
-    def create_tables(self) -> None:
-        """Create each table that is neither stored nor seeded, empty. Safe to repeat."""
+    def create_tables(self, copy_from: Dataset | None = None) -> None:
+        """Create each table that is neither stored nor seeded: empty, or as a copy.
+
+        A table that exists is left as it is, so this is safe to repeat.
+        """
+
+        def create(table: Table) -> None:
+            rows = copy_from.read(table) if copy_from else no_rows(self.spark, table.schema)
+            self.table(table).replace(rows)
+
         missing = [t for t in STORED_TABLES if not (self.table(t).exists() or self._seeds(t))]
-        run_together(self.spark, lambda t: self.table(t).replace(self.table(t).read()), missing)
+        run_together(self.spark, create, missing)
 
     def read(self, table: Table) -> DataFrame:
         return self.read_with_marks(table).select(*table.columns)

@@ -9,6 +9,7 @@ from touchline.feeds.parsing import sound_records
 from touchline.feeds.payloads import PLAYER_FEED
 from touchline.operators.partitioning import spread
 from touchline.schemas import ddl
+from touchline.session import checkpointed
 from touchline.sources.versioned import VersionedTable
 from touchline.streaming.runner import StreamRunner
 
@@ -45,15 +46,12 @@ class PlayerAlerts:
     def apply(self, snapshots: DataFrame, label: str) -> None:
         """Take in one batch. Its alerts are written first and once, so a retry repeats none."""
         records = sound_records(spread(snapshots), PLAYER_FEED, ["code", *ALERTS])
-        accepted = _accepted(records, self._latest.read()).persist()
-        try:
-            if self._log.find(label) is None:
-                code = F.col("code").alias("player_code")
-                alerts = accepted.select(code, "fetched_at", differing_fields(ALERTS, "alert"))
-                self._log.add(alerts, label)
-            self._latest.add(accepted.where("is_newest").select(*_STATE_COLUMNS), label)
-        finally:
-            accepted.unpersist()
+        accepted = checkpointed(_accepted(records, self._latest.read()))
+        if self._log.find(label) is None:
+            code = F.col("code").alias("player_code")
+            alerts = accepted.select(code, "fetched_at", differing_fields(ALERTS, "alert"))
+            self._log.add(alerts, label)
+        self._latest.add(accepted.where("is_newest").select(*_STATE_COLUMNS), label)
 
 
 def _accepted(records: DataFrame, latest: DataFrame) -> DataFrame:

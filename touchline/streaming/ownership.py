@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from touchline.functions.nulls import filled
 from touchline.functions.numbers import or_zero
 from touchline.schemas import SQUAD_PICKS
+from touchline.session import checkpointed
 from touchline.sources.versioned import VersionedTable
 from touchline.squads.picks import SLOT_KEY, is_starter, latest_choices
 from touchline.streaming.runner import StreamRunner
@@ -35,14 +36,11 @@ class LiveOwnership:
 
     def apply(self, picks: DataFrame, label: str) -> None:
         """Take in one batch. Its counts are added first and once, so a retry doubles nothing."""
-        slots = _before_and_after(self._slots.read(), picks).persist()
-        try:
-            if self._counts.find(label) is None:
-                self._counts.add(_updated_counts(self._counts.read(), slots), label)
-            changed = slots.where(~F.col("after").eqNullSafe(F.col("before")))
-            self._slots.add(changed.select(*SLOT_KEY, "after.player_code", "after.saved_at"), label)
-        finally:
-            slots.unpersist()
+        slots = checkpointed(_before_and_after(self._slots.read(), picks))
+        if self._counts.find(label) is None:
+            self._counts.add(_updated_counts(self._counts.read(), slots), label)
+        changed = slots.where(~F.col("after").eqNullSafe(F.col("before")))
+        self._slots.add(changed.select(*SLOT_KEY, "after.player_code", "after.saved_at"), label)
 
 
 def _before_and_after(stored: DataFrame, picks: DataFrame) -> DataFrame:
