@@ -133,8 +133,7 @@ def test_a_stopped_refresh_resumes_to_the_same_tables_and_summary(small, monkeyp
 def test_a_refresh_fills_an_empty_store_in_dependency_order(spark, tmp_path):
     landing, store = Dataset(spark, f"{tmp_path}/landing"), Store(spark, f"{tmp_path}/store")
     for feed in FEEDS:
-        landed = frame(spark, feed.responses, [pull(feed, 1, {})])
-        landed.write.parquet(landing.path(feed.responses), mode="append")
+        landing.append(feed.responses, frame(spark, feed.responses, [pull(feed, 1, {})]))
 
     summary = refresh(landing, store).summary()
     assert values(summary, "rows_before inserted rows_after") == [(0, 1, 1)] * 4
@@ -155,7 +154,7 @@ def test_small_loads_write_only_their_rows_until_they_add_up(spark, tmp_path):
     for day, clubs in enumerate([(1, 100), (2, 101)], 1):
         landing = Dataset(spark, f"{tmp_path}/landing-{day}")
         landed = frame(spark, TEAM_FEED.responses, [pull(TEAM_FEED, day, *named("id", zip(clubs)))])
-        landed.write.parquet(landing.path(TEAM_FEED.responses))
+        landing.append(TEAM_FEED.responses, landed)
         runs.append(refresh(landing, store, feeds=[TEAM_FEED]))
 
     kinds = [version.kind for version in store.table(TEAMS).versions()]
@@ -172,7 +171,7 @@ def test_a_backfill_takes_whole_utc_days_and_can_be_repeated(spark, tmp_path):
         pull(FIXTURE_FEED, 71.999, {"code": 3}, pull_id=1),
         response("cut off", 72, pull_id=1),
     ]
-    frame(spark, FIXTURE_FEED.responses, landed).write.parquet(landing.path(FIXTURE_FEED.responses))
+    landing.append(FIXTURE_FEED.responses, frame(spark, FIXTURE_FEED.responses, landed))
     days = (date(2022, 3, 15), date(2022, 3, 16))
 
     changes = backfill(landing, store, *days).changes()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import frame, squads, values
-from touchline.models import forecasts, queries
+from touchline.models import appearances, goals, prices, queries
 from touchline.models.recommend import recommend_players
 from touchline.models.styles import STYLE_AXES, style_clusters
 from touchline.schemas import PLAYERS
@@ -154,7 +154,7 @@ def assert_same_forecasts(first, second, key: list[str], columns: list[str]) ->
     assert np.allclose(first, second)
 
 
-@pytest.mark.parametrize("model", [forecasts.expected_points, forecasts.playing_time])
+@pytest.mark.parametrize("model", [appearances.expected_points, appearances.playing_time])
 def test_match_forecasts_cannot_see_their_own_gameweek(odd, tmp_path, model):
     other_future = rewritten_from(odd.histories, 27, "points", "minutes_played")
     results = [
@@ -167,7 +167,7 @@ def test_match_forecasts_cannot_see_their_own_gameweek(odd, tmp_path, model):
 def test_price_forecasts_cannot_see_later_gameweeks(odd, tmp_path):
     other_future = rewritten_from(odd.histories, 27, "price", "points", "transfers_balance")
     results = [
-        forecasts.price_rises(histories, f"{tmp_path}/{run}").where("event < 27")
+        prices.price_rises(histories, f"{tmp_path}/{run}").where("event < 27")
         for run, histories in enumerate([odd.histories, other_future])
     ]
     assert_same_forecasts(*results, ["player_code", "event"], ["probability"])
@@ -176,14 +176,14 @@ def test_price_forecasts_cannot_see_later_gameweeks(odd, tmp_path):
 def test_goal_forecasts_cannot_see_held_out_scores(odd, tmp_path):
     other_future = rewritten_from(odd.fixtures, 25, "h_score", "a_score")
     results = [
-        forecasts.match_goals(fixtures, odd.teams, f"{tmp_path}/{run}")
+        goals.match_goals(fixtures, odd.teams, f"{tmp_path}/{run}")
         for run, fixtures in enumerate([odd.fixtures, other_future])
     ]
     assert_same_forecasts(*results, ["code"], ["expected_home_goals", "expected_away_goals"])
 
 
 def test_a_forecast_without_any_training_rows_is_even_odds(odd, tmp_path):
-    found = forecasts.price_rises(odd.histories, f"{tmp_path}/model", holdout_from=1)
+    found = prices.price_rises(odd.histories, f"{tmp_path}/model", holdout_from=1)
     assert np.allclose(table(found).probability, 0.5)
 
 

@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,6 +90,12 @@ def test_a_dataset_may_be_partitioned_by_a_column(spark, small, tmp_path):
     assert values(copy.picks) == values(small.picks)
 
 
+def test_responses_land_in_small_row_groups(spark, tmp_path):
+    responses = frame(spark, HISTORY_RESPONSES, [pull(HISTORY_FEED, 1)] * 1100)
+    Dataset(spark, str(tmp_path)).append(HISTORY_RESPONSES, responses.coalesce(1))
+    assert pq.read_metadata(next(tmp_path.glob("*/*.parquet"))).num_row_groups == 3
+
+
 def test_sql_parameters_are_data(spark, tmp_path):
     clubs = named("id name", [(1, "St Ebba's"), (2, "Other")])
     store: Store = store_with(spark, tmp_path, {TEAMS: clubs})

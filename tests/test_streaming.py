@@ -27,7 +27,7 @@ def runner(spark, tmp_path) -> StreamRunner:
 
 
 def land(runner: StreamRunner, table, rows) -> None:
-    rows.coalesce(1).write.parquet(runner.landing.path(table), mode="append")
+    runner.landing.append(table, rows.coalesce(1))
 
 
 def crash_after_writes(job, runner: StreamRunner, writes: int, monkeypatch) -> None:

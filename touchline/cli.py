@@ -73,8 +73,9 @@ def _fetch(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load the landed responses into the stored tables."""
+    landing, store = Dataset(spark, args.landing), Store(spark, args.store)
     feeds = [_feed(table, args) for table in args.tables]
-    return refresh(Dataset(spark, args.landing), Store(spark, args.store), args.run_id, feeds).summary()
+    return refresh(landing, store, args.run_id, feeds).summary()
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.numbers import or_zero
+from touchline.session import checkpointed
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,12 @@ class LinearModel:
         scored = model.transform(examples.withColumn("features", self._vector()))
         return scored.select(*examples.columns, expected.alias(name))
 
+    def hold_out(self, examples: DataFrame, folder: str, first_event: int, name: str) -> DataFrame:
+        """Fit on the examples before gameweek `first_event`, and score all the others."""
+        examples = checkpointed(examples)
+        self.fit(examples.where(F.col("event") < first_event), folder)
+        return self.score(examples.where(F.col("event") >= first_event), folder, name)
+
     def _vector(self) -> Column:
         values = [or_zero(feature.cast("double")) for feature in self.features]
         return array_to_vector(F.array(*values)).alias("features")

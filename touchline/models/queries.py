@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.models import forecasts, ratings, recommend, styles
+from touchline.models import appearances, goals, prices, ratings, recommend, styles
 from touchline.session import scratch_folder
 from touchline.sources.dataset import Dataset
 from touchline.sources.versioned import VersionedTable
@@ -32,26 +32,26 @@ def expected_points_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast and actual points for every recent match row."""
     data = Dataset(spark, data_dir)
     folder = scratch_folder(spark, "points-model")
-    return forecasts.expected_points(data.histories, data.fixtures, data.players, folder)
+    return appearances.expected_points(data.histories, data.fixtures, data.players, folder)
 
 
 def playing_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast chance of a full game, and the outcome, for every recent match row."""
     data = Dataset(spark, data_dir)
     folder = scratch_folder(spark, "playing-time-model")
-    return forecasts.playing_time(data.histories, data.fixtures, data.players, folder)
+    return appearances.playing_time(data.histories, data.fixtures, data.players, folder)
 
 
 def price_rise_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast chance of a price rise, and the outcome, for every player's recent weeks."""
     folder = scratch_folder(spark, "price-model")
-    return forecasts.price_rises(Dataset(spark, data_dir).histories, folder)
+    return prices.price_rises(Dataset(spark, data_dir).histories, folder)
 
 
 def match_goals_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected goals of both sides in every recent and coming fixture."""
     data = Dataset(spark, data_dir)
-    return forecasts.match_goals(data.fixtures, data.teams, scratch_folder(spark, "goals-model"))
+    return goals.match_goals(data.fixtures, data.teams, scratch_folder(spark, "goals-model"))
 
 
 def recommend_players(spark: SparkSession, data_dir: str) -> DataFrame:

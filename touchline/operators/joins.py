@@ -20,5 +20,10 @@ def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "le
 
 
 def broadcast_if_small(frame: DataFrame, row_count: int, limit: int = 500_000) -> DataFrame:
-    """Mark narrow rows for broadcast if their counted number allows it; otherwise shuffle them."""
-    return F.broadcast(frame) if row_count <= limit else frame
+    """Mark narrow rows for broadcast if their counted number allows it; otherwise shuffle them.
+
+    This is for checkpoints, whose size Spark cannot tell. A session that has switched automatic
+    broadcasts off gets none from here either.
+    """
+    switched_off = frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")[0] == "-"
+    return frame if switched_off or row_count > limit else F.broadcast(frame)

@@ -19,7 +19,7 @@ _ROWS_PER_STRETCH = 2048
 
 
 def nearest_neighbours(
-    points: DataFrame, group: str, key: str, axes: Sequence[str], count: int, reach: int = 64
+    points: DataFrame, group: str, key: str, axes: Sequence[str], count: int, reach: int = 32
 ) -> DataFrame:
     """For each `key`, `count` near `neighbour` keys of its group by `place`, with the `distance`.
 

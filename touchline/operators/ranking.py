@@ -9,7 +9,7 @@ from touchline.operators.joins import attach
 from touchline.session import checkpointed
 
 # Scores are ranked in bands of 2 ** BAND_BITS consecutive values.
-BAND_BITS = 16
+BAND_BITS = 12
 
 
 def first_rows(

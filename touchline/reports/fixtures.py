@@ -9,7 +9,14 @@ from touchline.functions.display import WHITE, heat_color
 from touchline.functions.nulls import filled
 from touchline.functions.numbers import or_zero, rounded_mean, rounded_ratio
 from touchline.operators.ranking import first_ranks, first_rows
-from touchline.rules import FIRST_GAMEWEEK, LAST_GAMEWEEK, PLANNING_WEEK
+from touchline.rules import (
+    EASIEST,
+    FIRST_GAMEWEEK,
+    HARDEST,
+    LAST_GAMEWEEK,
+    MIDDLE_DIFFICULTY,
+    PLANNING_WEEK,
+)
 
 HORIZONS = (3, 5)
 LATER_WEEKS = ("next_week_diff", "week_2_later_diff", "week_3_later_diff", "week_4_later_diff")
@@ -166,6 +173,11 @@ def blank_and_double_gameweeks(
     )
 
 
+def below_middle(grade: str) -> Column:
+    """How far a grade from 1 to 5 lies below the middle one; null for any other value."""
+    return F.when(F.col(grade).between(EASIEST, HARDEST), MIDDLE_DIFFICULTY - F.col(grade))
+
+
 def club_names(teams: DataFrame) -> DataFrame:
     """Each club's id as `team`, with its `short_name`."""
     return teams.select(F.col("id").alias("team"), "short_name")

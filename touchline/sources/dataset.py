@@ -17,6 +17,9 @@ from touchline.schemas import (
 )
 from touchline.sources import files
 
+# Spark decodes up to 4,096 rows of a row group at once, which for snapshots would be a gigabyte.
+RESPONSES_PER_ROW_GROUP = 512
+
 
 class TableSource(ABC):
     """A folder that offers the four stored tables."""
@@ -66,6 +69,14 @@ class Dataset(TableSource):
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         return self._open(self.spark.readStream.options(**limit), table)
 
+    def append(self, table: Table, rows: DataFrame, subfolder: str = "") -> None:
+        """Land more rows of a table, with its declared columns and types."""
+        declared = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()]
+        writer = rows.selectExpr(*declared).write
+        if table in RESPONSE_TABLES:
+            writer = writer.option("parquet.block.row.count.limit", RESPONSES_PER_ROW_GROUP)
+        writer.parquet(f"{self.path(table)}/{subfolder}", mode="append")
+
     def responses(self, table: Table) -> DataFrame:
         """Landed responses, ready to be parsed on all cores."""
         return spread(self.read(table))

@@ -93,7 +93,6 @@ class Fetcher:
 
         wanted = math.ceil(waiting.count() / self.requests_per_instalment)
         instalments = min(max(wanted, 1), MAX_INSTALMENTS)
-        columns = [F.col(name).cast(data_type) for name, data_type in table.columns.items()]
         # Pull ids are hashes, so equal ranges of all 64-bit values hold equal shares of them.
         edges = [2**64 * number // instalments - 2**63 for number in range(instalments + 1)]
         for start, end in pairwise(edges):
@@ -101,7 +100,7 @@ class Fetcher:
             answers = self.transport(due).withColumn(
                 "landed_at", F.greatest("fetched_at", F.current_timestamp())
             )
-            answers.select(*columns).write.parquet(folder, mode="append")
+            self.landing.append(table, answers, self.run_id)
         return spark.read.schema(table.schema).parquet(folder)
 
 

@@ -12,13 +12,12 @@ from touchline.functions.nulls import filled
 from touchline.functions.numbers import or_zero, total
 from touchline.operators.joins import attach
 from touchline.operators.partitioning import spread_by
-from touchline.reports.fixtures import match_sides
+from touchline.reports.fixtures import below_middle, match_sides
 from touchline.rules import (
     BUDGET,
     CLUB_CAP,
     FREE_TRANSFERS,
     LAST_PLAYED,
-    MIDDLE_DIFFICULTY,
     PLANNING_HORIZON,
     PLANNING_WEEK,
     SQUAD_QUOTAS,
@@ -64,7 +63,7 @@ def projected_points(
         .groupBy(F.col("player_code").alias("code"))
         .agg(total("points").alias("earned"))
     )
-    ease = 1 + SHARE_PER_GRADE * or_zero(MIDDLE_DIFFICULTY - F.col("difficulty"))
+    ease = 1 + SHARE_PER_GRADE * or_zero(below_middle("difficulty"))
     schedules = (
         match_sides(fixtures.where(F.col("event") >= min(week, form_weeks[0])))
         .where(filled("team"))

@@ -27,7 +27,7 @@ def replay(rows: DataFrame, table: Table, start: StartJob, folder: str, waves: i
     shares = [wave / waves for wave in range(1, waves + 1)]
     wave_ends = rows.agg(F.percentile_approx(arrival, shares)).first()[0] or []
     for end in sorted(set(wave_ends)):
-        rows.where(arrival <= end).drop("arrival").write.parquet(landing.path(table), mode="append")
+        landing.append(table, rows.where(arrival <= end))
         start(runner).awaitTermination()
         rows = rows.where(arrival > end)
 
