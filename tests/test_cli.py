@@ -34,6 +34,9 @@ def test_refresh_publish_and_ask(spark, run, small, tmp_path):
 
     text = "SELECT short_name FROM teams WHERE id = :id"
     assert values(run("sql", *store, text, "--parameters", '{"id": 1}')) == [("VYR",)]
+    assert (1, "VYR") in values(run("query", "club_names", "--data", tmp_path / "store"))
+    superseded = run("superseded", *store, "--keep", 1)
+    assert values(superseded) == [(f"{tmp_path}/store/teams/000001-full",)]
 
 
 def test_fetch_and_stream(run, tmp_path):

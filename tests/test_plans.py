@@ -40,7 +40,9 @@ def test_filters_and_columns_reach_the_scan(spark, small):
 
 
 def test_the_outlook_reads_only_coming_fixtures_and_only_once(spark, small):
-    plan = plan_of(reports.club_shortlist(spark, small.folder))
+    shortlist = reports.club_shortlist(spark, small.folder)
+    shortlist.collect()
+    plan = plan_of(shortlist).partition("== Initial Plan ==")[0]
     assert plan.count("fixtures.parquet") == 1
     assert "GreaterThanOrEqual(event,31)" in plan
 

@@ -67,6 +67,14 @@ def test_many_change_sets_are_folded_into_one_version(spark, table, monkeypatch)
     assert table.find("batch-2") is not None
 
 
+def test_only_folders_that_no_kept_state_needs_are_superseded(spark, table):
+    assert table.superseded(keep=1) == []
+    for write in (table.replace, table.replace, table.add, table.replace, table.add):
+        write(pairs(spark, (1, "a")))
+    numbers = [[version.number for version in table.superseded(keep)] for keep in (0, 2, 3, 9)]
+    assert numbers == [[3, 2, 1], [3, 2, 1], [1], []]
+
+
 def test_a_label_cannot_leave_the_folder(spark, table):
     with pytest.raises(ValueError, match="must start with"):
         table.replace(pairs(spark, (1, "a")), "../elsewhere")

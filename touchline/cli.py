@@ -2,6 +2,7 @@
 
 import argparse
 import json
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
@@ -14,6 +15,7 @@ from touchline.feeds.rows import LEGACY_PLAYER_FEED
 from touchline.plans.publish import publish, row_counts
 from touchline.plans.refresh import BACKFILLED_FEEDS, backfill, refresh
 from touchline.reports.settings import ReportSettings
+from touchline.schemas import STORED_TABLES
 from touchline.session import build_session
 from touchline.sources.database import import_tables
 from touchline.sources.dataset import Dataset
@@ -35,6 +37,8 @@ _MONITORS = {"alerts": PlayerAlerts, "health": FeedHealth, "ownership": LiveOwne
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, then write its result to `--output` or show its first rows."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("touchline").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     result = args.job(spark, args)
     if args.output:
@@ -105,13 +109,21 @@ def _monitor(spark: SparkSession, args: Arguments) -> DataFrame:
     return monitor.read()
 
 
+def _superseded(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the folders of old table versions that may be deleted."""
+    store = Store(spark, args.store)
+    tables = [*map(store.table, STORED_TABLES), *map(store.rejected_pulls, STORED_TABLES)]
+    paths = [(version.path,) for table in tables for version in table.superseded(args.keep)]
+    return spark.createDataFrame(paths, "path string")
+
+
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run SQL over the four stored tables."""
     return run_sql(Store(spark, args.store), args.text, args.parameters)
 
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Run a named query over a folder of Parquet tables."""
+    """Run a named query over a folder of tables."""
     return named_queries()[args.name](spark, args.data)
 
 
@@ -188,11 +200,14 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("subject", choices=_MONITORS)
     job.add_argument("--folder", required=True, help="folder of the monitor's tables")
 
+    job = command("superseded", _superseded, store)
+    job.add_argument("--keep", type=int, default=10, help="recent states to keep readable")
+
     job = command("sql", _sql, store)
     job.add_argument("text")
     job.add_argument("--parameters", type=json.loads, help="JSON object of :name values")
 
     job = command("query", _query)
     job.add_argument("name", choices=sorted(named_queries()), metavar="name")
-    job.add_argument("--data", required=True, help="folder with one <table>.parquet per table")
+    job.add_argument("--data", required=True, help="folder of stored tables or of <table>.parquet")
     return parser

@@ -47,15 +47,15 @@ def differing_fields(labels: Mapping[str, str], name: str) -> Column:
     return F.inline(F.when(F.col("previous").isNotNull(), differing))
 
 
-def player_field_changes(snapshots: DataFrame, fields=TRACKED_FIELDS) -> DataFrame:
+def player_field_changes(snapshots: DataFrame, fields: Sequence[str] = TRACKED_FIELDS) -> DataFrame:
     """One row per player, snapshot and integer field that differs from their snapshot before."""
     versions = sound_records(snapshots, PLAYER_FEED, ["code", *fields])
-    return with_previous(versions, ["code"], FETCH_ORDER, F.struct(*fields), _second()).select(
-        F.col("code").alias("player_code"),
-        "response_id",
-        F.col("fetched_at").alias("changed_at"),
-        differing_fields({field: field for field in fields}, "field"),
-    )["player_code", "response_id", "field", "changed_at", "old_value", "new_value"]
+    return (
+        with_previous(versions, ["code"], FETCH_ORDER, F.struct(*fields), _fetch_second())
+        .select("*", differing_fields({field: field for field in fields}, "field"))
+        .withColumnsRenamed({"code": "player_code", "fetched_at": "changed_at"})
+        .select("player_code", "response_id", "field", "changed_at", "old_value", "new_value")
+    )
 
 
 def player_periods(snapshots: DataFrame) -> DataFrame:
@@ -66,7 +66,8 @@ def player_periods(snapshots: DataFrame) -> DataFrame:
     )
     measures = {"valid_from": F.min, "snapshots": F.sum}
     valid_to = F.lead("valid_from").over(Window.partitionBy("code").orderBy("run"))
-    return collapse_runs(versions, ["code"], FETCH_ORDER, tracked, measures, _second()).select(
+    periods = collapse_runs(versions, ["code"], FETCH_ORDER, tracked, measures, _fetch_second())
+    return periods.select(
         F.col("code").alias("player_code"),
         F.col("run").alias("version_no"),
         F.col("team").alias("team_id"),
@@ -89,7 +90,7 @@ def fixture_reschedules(responses: DataFrame, fixtures: DataFrame) -> DataFrame:
     )
     before = F.coalesce("previous", "stored")
     return (
-        with_previous(newer, ["code"], FETCH_ORDER, F.struct("event"), _second())
+        with_previous(newer, ["code"], FETCH_ORDER, F.struct("event"), _fetch_second())
         .where(before.isNotNull() & ~before["event"].eqNullSafe(F.col("event")))
         .select(
             "code",
@@ -170,5 +171,5 @@ def legacy_transfer_mapping(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _second() -> Column:
+def _fetch_second() -> Column:
     return F.unix_seconds("fetched_at")

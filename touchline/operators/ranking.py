@@ -1,6 +1,6 @@
 """Ranks, leaders and medians of groups that are too large for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,12 +25,24 @@ def first_rows(
 
 
 def first_ranks(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int, name: str
+    rows: DataFrame,
+    group: Sequence[str],
+    score: str,
+    count: int,
+    name: str,
+    direction: Callable[[str], Column] = F.asc_nulls_last,
 ) -> DataFrame:
-    """Like `first_rows`, but tied rows share a rank, leave gaps and are all kept."""
-    rank = F.rank().over(Window.partitionBy(*group).orderBy(*order))
-    leaders = rows.withColumn(name, rank).where(F.col(name) <= count)
-    return leaders.withColumn(name, F.col(name).cast("bigint"))
+    """The rows of each group that rank `count` or better by `score`. Ties share a rank and stay.
+
+    Any number of rows may tie, as all players do before the first transfer. So only the leading
+    scores are ranked, and the rows that have them are then picked out wherever they lie.
+    """
+    ranks = (
+        first_rows(rows.select(*group, score), group, [direction(score)], count, name)
+        .groupBy(*group, score)
+        .agg(F.min(name).cast("bigint").alias(name))
+    )
+    return attach(rows, ranks, [*group, score], "inner")
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -1,5 +1,7 @@
 """Loading landed responses into one stored table."""
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from touchline.feeds.payloads import Feed
@@ -14,6 +16,8 @@ from touchline.sources.versioned import Version, VersionedTable
 # A table is rewritten once the rows written beside it would pass this share of its own.
 REWRITE_SHARE = 0.1
 
+_log = logging.getLogger(__name__)
+
 
 def load(store: Store, feed: Feed, responses: DataFrame, label: str | None = None) -> Version:
     """Validate `responses` and upsert their records into the feed's table, all or nothing.
@@ -24,27 +28,31 @@ def load(store: Store, feed: Feed, responses: DataFrame, label: str | None = Non
     A batch that is small beside the table writes only the rows with its keys. A large one rewrites
     the table in the same pass as the upsert, which leaves it as cheap to read as plain Parquet.
     """
-    table, log = store.table(feed.table), store.rejected_pulls(feed.table)
+    table, refusals = store.table(feed.table), store.rejected_pulls(feed.table)
     key = list(feed.table.key)
     stored = store.read_with_marks(feed.table)
     candidates = checkpointed(candidate_rows(responses, feed, store))
-    refused = log.add(rejected_pulls(candidates, feed.table), label)
-    versions = accepted_versions(candidates, log.read_versions(refused))
+    refused = refusals.add(rejected_pulls(candidates, feed.table), label)
+    versions = accepted_versions(candidates, refusals.read_versions(refused))
 
-    size, crowded = measure_batch(versions, key)
+    size, crowded = measure_batch(candidates.where(filled(*key)), key)
     if _needs_rewrite(table, size):
-        return table.replace(upsert(stored, versions, key, crowded), label)
-    batch_keys = broadcast_if_small(versions.select(*key).distinct(), size)
-    touched = stored.join(batch_keys, key, "left_semi")
-    return table.add(upsert(touched, versions, key, crowded), label)
+        written = table.replace(upsert(stored, versions, key, crowded), label)
+    else:
+        batch_keys = broadcast_if_small(versions.select(*key).distinct(), size)
+        touched = stored.join(batch_keys, key, "left_semi")
+        written = table.add(upsert(touched, versions, key, crowded), label)
+    _log.info("Read %d records and wrote %s; refusals are in %s", size, written.path, refused.path)
+    return written
 
 
 def preview(store: Store, feed: Feed, responses: DataFrame) -> DataFrame:
     """A dry run of `load`: the rows it would change, each with its `action`. The store is kept."""
     candidates = checkpointed(candidate_rows(responses, feed, store))
     versions = accepted_versions(candidates, rejected_pulls(candidates, feed.table))
-    _, crowded = measure_batch(versions, feed.table.key)
-    merged = upsert(store.read_with_marks(feed.table), versions, feed.table.key, crowded)
+    key = feed.table.key
+    _, crowded = measure_batch(candidates.where(filled(*key)), key)
+    merged = upsert(store.read_with_marks(feed.table), versions, key, crowded)
     return merged.where(filled("action")).select(*feed.table.columns, "action")
 
 

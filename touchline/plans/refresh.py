@@ -1,5 +1,6 @@
 """Running the loads together: the daily refresh and the backfill of a date range."""
 
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ from touchline.sources.versioned import VersionedTable
 # Clubs are loaded on demand rather than on a schedule, so a backfill leaves them out.
 BACKFILLED_FEEDS = (FIXTURE_FEED, PLAYER_FEED, HISTORY_FEED)
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Run:
@@ -87,6 +90,7 @@ def refresh(
     summary. Running again under a new id is harmless too, and changes nothing.
     """
     run_id = run_id or uuid.uuid4().hex
+    _log.info("Refreshing %s as run %s", store.folder, run_id)
     store.create_tables()
 
     def load_once(feed: Feed) -> None:

@@ -128,7 +128,7 @@ def easiest_fixtures(outlook: DataFrame, count: int = 10) -> DataFrame:
 def easiest_clubs(outlook: DataFrame, count: int = 5) -> DataFrame:
     """One shortlist per measure: the `count` easiest clubs and all that tie with them."""
     stacked = outlook.select(_each_measure(SHORTLISTS, "shortlist"), "team", "short_name")
-    leaders = first_ranks(stacked.where(filled("value")), ["shortlist"], ["value"], count, "rank")
+    leaders = first_ranks(stacked.where(filled("value")), ["shortlist"], "value", count, "rank")
     return leaders.select("shortlist", "team", "short_name")
 
 

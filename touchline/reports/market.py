@@ -43,9 +43,10 @@ def transfer_leaders(players: DataFrame, teams: DataFrame, count: int = 10) -> D
 
     An unknown net figure ranks first, where it gets noticed.
     """
-    order = [F.desc_nulls_first("net_transfers")]
-    market = net_transfers(players, teams)
-    return first_ranks(market, ["element_type"], order, count, "group_rank").select(
+    leaders = net_transfers(players, teams).transform(
+        first_ranks, ["element_type"], "net_transfers", count, "group_rank", F.desc_nulls_first
+    )
+    return leaders.select(
         "player_code",
         "player_type",
         "first_name",

@@ -1,4 +1,4 @@
-"""A folder with one Parquet file or folder per table, named `<table>.parquet`."""
+"""A folder of tables, each a Parquet file or folder named `<table>.parquet`."""
 
 from abc import ABC, abstractmethod
 
@@ -16,6 +16,7 @@ from touchline.schemas import (
     Table,
 )
 from touchline.sources import files
+from touchline.sources.versioned import VersionedTable
 
 # Spark decodes up to 4,096 rows of a row group at once, which for snapshots would be a gigabyte.
 RESPONSES_PER_ROW_GROUP = 512
@@ -32,6 +33,9 @@ class TableSource(ABC):
     def read(self, table: Table) -> DataFrame:
         """A table's current rows, with exactly its declared columns."""
 
+    def versioned(self, table: Table) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/{table.name}", table.schema, table.key)
+
     @property
     def teams(self) -> DataFrame:
         return self.read(TEAMS)
@@ -50,7 +54,10 @@ class TableSource(ABC):
 
 
 class Dataset(TableSource):
-    """Plain Parquet tables read with their declared schemas: an export, or a landing area."""
+    """Tables read with their declared schemas: an export, or a landing area.
+
+    If a store lives in the same folder, its tables are part of the dataset too.
+    """
 
     def path(self, table: Table) -> str:
         return f"{self.folder}/{table.name}.parquet"
@@ -59,10 +66,11 @@ class Dataset(TableSource):
         """Whether the table is there. A missing folder is an error, since it is likely a typo."""
         if not files.exists(self.spark, self.folder):
             raise FileNotFoundError(f"There is no folder {self.folder}.")
-        return files.exists(self.spark, self.path(table))
+        return files.exists(self.spark, self.path(table)) or self.versioned(table).exists()
 
     def read(self, table: Table) -> DataFrame:
-        return self._open(self.spark.read, table)
+        stored = self.versioned(table)
+        return stored.read() if stored.exists() else self._open(self.spark.read, table)
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream, oldest first."""

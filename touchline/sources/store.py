@@ -1,13 +1,14 @@
 """The folder that holds the four stored tables and the log of rejected pulls."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.upsert import MARK_COLUMNS
-from touchline.schemas import STORED_TABLES, Table, ddl
+from touchline.schemas import STORED_TABLES, Table
 from touchline.session import no_rows, run_together, scratch_folder
 from touchline.sources.dataset import Dataset, TableSource
 from touchline.sources.versioned import VersionedTable
@@ -36,8 +37,8 @@ class Store(TableSource):
         return cls(data.spark, scratch_folder(data.spark, "store"), seed=data)
 
     def table(self, table: Table) -> VersionedTable:
-        schema = ddl({**table.columns, **MARK_COLUMNS})
-        return VersionedTable(self.spark, f"{self.folder}/{table.name}", schema, table.key)
+        """A table's versions, with the columns that upserts keep beside its own."""
+        return self.versioned(_with_marks(table))
 
     def rejected_pulls(self, table: Table) -> VersionedTable:
         """The pulls that a table's loads refused, each with a reason and a response at fault."""
@@ -61,14 +62,13 @@ class Store(TableSource):
         return self.read_with_marks(table).select(*table.columns)
 
     def read_with_marks(self, table: Table) -> DataFrame:
-        """A table's rows together with the columns that upserts keep beside them."""
+        """A table's rows with their upsert marks, which are null where none were written."""
         stored = self.table(table)
         if stored.exists():
             return stored.read()
         if not self._seeds(table):
             raise FileNotFoundError(f"Table {table.name} has not been created in {self.folder}.")
-        blank = {name: F.lit(None).cast(data_type) for name, data_type in MARK_COLUMNS.items()}
-        return self.seed.read(table).withColumns(blank)
+        return self.seed.read(_with_marks(table))
 
     def describe(self) -> DataFrame:
         """The columns of each written table as its files declare them, with the table's size."""
@@ -100,3 +100,7 @@ def run_sql(tables: TableSource, text: str, parameters: Mapping | None = None) -
     for table in STORED_TABLES:
         tables.read(table).createOrReplaceTempView(table.name)
     return tables.spark.sql(text, args=dict(parameters or {}))
+
+
+def _with_marks(table: Table) -> Table:
+    return replace(table, columns={**table.columns, **MARK_COLUMNS})

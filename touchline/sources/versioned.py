@@ -8,6 +8,7 @@ write leaves the table as it was. A table may have one writer at a time.
 import re
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,7 +53,7 @@ class VersionedTable:
         return filter(self._is_finished, wanted)
 
     def live_versions(self, as_of: Version | None = None) -> list[Version]:
-        """The writes that make up the table, newest first. Other folders can be expired."""
+        """The writes that make up the table, newest first."""
         live = []
         for version in self.versions(as_of):
             live.append(version)
@@ -60,6 +61,12 @@ class VersionedTable:
                 break
         return live
 
+    def superseded(self, keep: int) -> list[Version]:
+        """The folders, finished or not, that none of the last `keep` states of the table needs."""
+        kept = list(islice(self.versions(), max(keep, 1)))
+        oldest_needed = self.live_versions(as_of=kept[-1])[-1].number if kept else 0
+        return [version for version in self._attempts() if version.number < oldest_needed]
+
     def exists(self) -> bool:
         return next(self.versions(), None) is not None
 

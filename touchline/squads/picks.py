@@ -1,10 +1,9 @@
 """From the log of saved choices to the squads that count."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.nulls import filled
-from touchline.operators.ranking import first_ranks
 from touchline.rules import LINEUP_SIZE
 
 SLOT_KEY = ("squad_id", "event", "slot")
@@ -34,5 +33,6 @@ def is_starter() -> Column:
 
 def current_holdings(picks: DataFrame) -> DataFrame:
     """The distinct players of each squad in its own latest gameweek with a final pick."""
-    latest = first_ranks(final_picks(picks), ["squad_id"], [F.desc("event")], 1, "recency")
+    recency = F.rank().over(Window.partitionBy("squad_id").orderBy(F.desc("event")))
+    latest = final_picks(picks).withColumn("recency", recency).where(F.col("recency") == 1)
     return latest.select("squad_id", "player_code").distinct()
