@@ -92,10 +92,12 @@ def trim_to_budget(
     if min_saving < 1:
         raise ValueError("A switch must save something.")
     offers = market(players, F.col("total_points")).where(filled("team_id"))
+    whole_squad = Window.partitionBy("squad_id")
     members = checkpointed(
         current_holdings(picks)
         .join(offers, "player_code")
-        .withColumn("squad_cost", F.sum("now_cost").over(Window.partitionBy("squad_id")))
+        .withColumn("squad_cost", F.sum("now_cost").over(whole_squad))
+        .withColumn("squad_size", F.count("*").over(whole_squad).cast("int"))
         .where(F.col("squad_cost") > budget)
         .withColumn("price", F.col("now_cost").cast("bigint") - min_saving)
     )
@@ -112,6 +114,7 @@ def trim_to_budget(
     before, after = F.col("before"), F.col("after")
     return (
         with_shortlists(members, offers, _depth_for(members), club_cap)
+        .withColumn("shortlist", F.slice("shortlist", 1, F.col("squad_size") + 1))
         .groupBy("squad_id")
         .agg(
             F.collect_list(F.struct(*OFFER_FIELDS)).alias("before"),
