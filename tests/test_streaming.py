@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.building import at, frame, pull, squads, store_with, values
+from tests.building import at, frame, pull, response, squads, store_with, values
 from tests.comparing import assert_same_rows, run_in_duckdb
 from touchline.crosscheck import duckdb_sql
 from touchline.feeds.payloads import FIXTURE_FEED, PLAYER_FEED
@@ -91,6 +91,18 @@ def test_order_of_arrival_does_not_matter(spark, odd, tmp_path, job_type, table,
     assert_same_rows(job.read(), run_in_duckdb(duckdb_sql(query), odd.folder))
 
 
+def test_a_flood_of_copies_counts_once_and_never_reaches_the_state(spark, runner, tmp_path):
+    flood = [response("é", 0.5, landed_at=at(2))] * 3000 + [response(None, 0.75)]
+    land(runner, HISTORY_RESPONSES, frame(spark, HISTORY_RESPONSES, flood))
+    job = FeedHealth(spark, f"{tmp_path}/output")
+    stream = job.start(runner)
+    stream.awaitTermination()
+
+    assert values(job.read()) == [(1, at(0), 2, 1, 1, 2, at(2))]
+    operators = {state.operatorName: state for state in stream.lastProgress.stateOperators}
+    assert operators["dedupe"].customMetrics["numDroppedDuplicateRows"] == 0
+
+
 @pytest.mark.parametrize("writes", [1, 2])
 def test_a_crash_neither_loses_nor_doubles_owners(spark, runner, tmp_path, monkeypatch, writes):
     job = LiveOwnership(spark, f"{tmp_path}/output")
@@ -119,3 +131,12 @@ def test_a_crash_neither_loses_nor_repeats_alerts(spark, runner, tmp_path, monke
     land_prices((3, 72), (4, 50))
     job.start(runner).awaitTermination()
     assert values(job.read()) == [(1, at(3), "price", 50, 51), (1, at(4), "price", 51, 50)]
+
+
+def test_a_new_checkpoint_is_not_mistaken_for_a_retry(spark, runner, tmp_path):
+    job = LiveOwnership(spark, f"{tmp_path}/output")
+    land(runner, SQUAD_PICKS, squads(spark, {1: [7]}))
+    job.start(runner).awaitTermination()
+    land(runner, SQUAD_PICKS, squads(spark, {2: [7]}))
+    job.start(StreamRunner(runner.landing, f"{tmp_path}/new-checkpoint")).awaitTermination()
+    assert values(job.read()) == [(30, 7, 2, 2)]

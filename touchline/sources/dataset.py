@@ -27,7 +27,7 @@ class TableSource(ABC):
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder
+        self.folder = str(folder)
 
     @abstractmethod
     def read(self, table: Table) -> DataFrame:

@@ -1,5 +1,8 @@
 """Live counts of failed and late fetches."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,7 +39,7 @@ def hourly_health(responses: DataFrame) -> DataFrame:
         or_zero(F.octet_length("body")).alias("bytes"),
     )
     return (
-        count_once(measured)
+        count_once(measured.mapInArrow(_thin_out_copies, measured.schema.simpleString()))
         .withColumn("hour_start", utc_hour(F.col("fetched_at")))
         .groupBy(*_KEY)
         .agg(
@@ -49,6 +52,13 @@ def hourly_health(responses: DataFrame) -> DataFrame:
     )
 
 
+def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop copies that lie close together, which a stream would all shuffle to a single task."""
+    for batch in batches:
+        distinct = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
+        yield from distinct.to_batches()
+
+
 class FeedHealth:
     """A table of `hourly_health` in `folder`. Each batch rewrites only the hours it touches."""
 
