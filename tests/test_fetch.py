@@ -27,7 +27,11 @@ def leagues(spark, *ids):
 
 
 def test_documents_go_from_the_feed_to_the_stored_tables(spark, landing, tmp_path):
-    snapshot = {"teams": [record(TEAM_FEED, name="Åby")], "elements": [record(PLAYER_FEED, code=7)]}
+    with_history, without_history = record(PLAYER_FEED, code=7), record(PLAYER_FEED, code=8, id=2)
+    snapshot = {
+        "teams": [record(TEAM_FEED, name="Åby")],
+        "elements": [with_history, without_history],
+    }
     documents = {
         "snapshot": json.dumps(snapshot, ensure_ascii=False),
         "week-1": body(FIXTURE_FEED, [record(FIXTURE_FEED, code=9)]),
@@ -36,7 +40,8 @@ def test_documents_go_from_the_feed_to_the_stored_tables(spark, landing, tmp_pat
     }
     for name, text in documents.items():
         (tmp_path / name).write_text(text, encoding="utf-8")
-    fetcher = Fetcher(HttpTransport(tmp_path.as_uri() + "/{endpoint}", 2), landing, "monday")
+    transport = HttpTransport(tmp_path.as_uri() + "/{endpoint}", connections=2, pause=0)
+    fetcher = Fetcher(transport, landing, "monday")
     store = Store(spark, f"{tmp_path}/store")
 
     fetcher.snapshots(leagues(spark, 1, 1), endpoint="snapshot")
@@ -46,7 +51,8 @@ def test_documents_go_from_the_feed_to_the_stored_tables(spark, landing, tmp_pat
     (tmp_path / "player-1").write_text("changed after the fetch")
     refresh(landing, store, feeds=[HISTORY_FEED])
 
-    assert values(landed, "player_id http_status body") == [(1, 200, documents["player-1"])]
+    answers = [(1, 200, documents["player-1"]), (2, None, None)]
+    assert values(landed, "player_id http_status body") == answers
     assert values(store.teams, "name") == [("Åby",)]
     assert values(store.histories, "player_code fixture_code") == [(7, 9)]
 

@@ -24,9 +24,6 @@ HISTORY_ENDPOINT = "history/%d/"
 # A history is asked for by player id alone; this stands in for the league.
 NO_LEAGUE = 0
 
-# One bad answer makes a load refuse its whole pull, so history pulls are about one club in size.
-PLAYERS_PER_PULL = 32
-
 MAX_INSTALMENTS = 64
 
 
@@ -66,7 +63,11 @@ class Fetcher:
         return self._land(requests, FIXTURE_RESPONSES, pull=F.col("league_id"))
 
     def histories(self, players: DataFrame, endpoint: str = HISTORY_ENDPOINT) -> DataFrame:
-        """Land one document per distinct non-null player `id`."""
+        """Land one document per distinct non-null player `id`.
+
+        Each player is a pull of their own. One who has left the feed fails on every run, and
+        would otherwise get the others in their pull refused for good.
+        """
         requests = (
             players.where(F.col("id").isNotNull())
             .select(F.col("id").alias("player_id"))
@@ -74,8 +75,7 @@ class Fetcher:
             .withColumn("league_id", F.lit(NO_LEAGUE))
             .withColumn("endpoint", F.format_string(endpoint, "player_id"))
         )
-        pull = F.floor(F.col("player_id") / PLAYERS_PER_PULL)
-        return self._land(requests, HISTORY_RESPONSES, pull)
+        return self._land(requests, HISTORY_RESPONSES, pull=F.col("player_id"))
 
     def _land(self, requests: DataFrame, table: Table, pull: Column) -> DataFrame:
         spark = self.landing.spark
