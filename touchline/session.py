@@ -66,6 +66,17 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def staged(frame: DataFrame, purpose: str = "staged") -> DataFrame:
+    """Write `frame` as Parquet into the shared folder and read it back.
+
+    Unlike a checkpoint, the copy tells the optimizer its size, can be counted from its footers,
+    and lets each reader prune columns and row groups.
+    """
+    folder = scratch_folder(frame.sparkSession, purpose)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins and unions with it vanish."""
     return spark.createDataFrame([], schema).where(F.lit(False))
