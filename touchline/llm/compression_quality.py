@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.frames import BatchFunction, whole_text, with_fields
+from touchline.llm.texts import utf8_bytes
 from touchline.llm.training import Calibration, SampleBound, labelled_sample
 
 # Further into a text the compressor draws on the text itself rather than on its dictionary, so
@@ -17,14 +18,16 @@ from touchline.llm.training import Calibration, SampleBound, labelled_sample
 _PIECE_BYTES = 1024
 _DICTIONARY_BYTES = 1 << 16
 _LEVEL = 3
-# Added to the size that a difference is divided by, so that a byte or two decide nothing.
-_SIZE_PRIOR = 100
+# Each text is scored as if this much typical text followed it, so that a byte or two of difference
+# decide nothing.
+_PRIOR_BYTES = 300
 
 
 @dataclass(frozen=True)
 class CompressionModel:
     good_dictionary: bytes
     bad_dictionary: bytes
+    typical_saving: float
     calibration: Calibration
 
     @classmethod
@@ -41,21 +44,23 @@ class CompressionModel:
             for side in (fitting.good, ~fitting.good)
         )
         dictionaries = _dictionary(good), _dictionary(bad)
-        scores = _advantage_of(*dictionaries)(held_back.texts)
-        return cls(*dictionaries, Calibration.fit(scores, held_back.good))
+        saved, lengths = _savings_with(*dictionaries)(held_back.texts)
+        typical = float(np.median(saved / np.maximum(lengths, 1))) if len(saved) else 0.0
+        calibration = Calibration.fit(_per_byte(saved, lengths, typical), held_back.good)
+        return cls(*dictionaries, typical, calibration)
 
 
 def score_quality(docs: DataFrame, model: CompressionModel, threshold: float = 0.3) -> DataFrame:
     """Add `score`, the probability that the text is good, and `predicted`, 1 from `threshold` on.
 
-    Only the text is read, and nothing is shuffled. A null text is empty, and scores like any text
-    that both dictionaries compress alike. Every row is scored alone, repeated or not. New columns
-    replace old ones of the same name, and an empty table gives an empty result.
+    Only the text is read, and nothing is shuffled. A null or empty text gives no evidence, and
+    scores like a typical one. Every row is scored alone, repeated or not. New columns replace old
+    ones of the same name, and an empty table gives an empty result.
     """
 
     def start_task() -> BatchFunction:
-        advantage = _advantage_of(model.good_dictionary, model.bad_dictionary)
-        return lambda texts: [model.calibration(advantage(texts))]
+        savings = _savings_with(model.good_dictionary, model.bad_dictionary)
+        return lambda texts: [model.calibration(_per_byte(*savings(texts), model.typical_saving))]
 
     scored = with_fields(docs, whole_text(), "score double", start_task)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -79,8 +84,12 @@ def _dictionary(pieces: Sequence[bytes]) -> bytes:
     return trained.as_bytes()
 
 
-def _advantage_of(good: bytes, bad: bytes) -> Callable[[pa.Array], np.ndarray]:
-    """How much smaller each text gets with the good dictionary, relative to its compressed size."""
+def _per_byte(saved: np.ndarray, lengths: np.ndarray, typical: float) -> np.ndarray:
+    return (saved + _PRIOR_BYTES * typical) / (lengths + _PRIOR_BYTES)
+
+
+def _savings_with(good: bytes, bad: bytes) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """By how many bytes the good dictionary beats the bad one on each text, and its length."""
     compressors = [
         zstandard.ZstdCompressor(
             _LEVEL, zstandard.ZstdCompressionDict(content), write_dict_id=False
@@ -88,12 +97,12 @@ def _advantage_of(good: bytes, bad: bytes) -> Callable[[pa.Array], np.ndarray]:
         for content in (good, bad)
     ]
 
-    def advantage(texts: pa.Array) -> np.ndarray:
+    def savings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         cut = [_pieces(text) for text in _encoded(texts)]
         with_good, with_bad = (
             np.array([sum(len(compress(piece)) for piece in pieces) for pieces in cut], float)
             for compress in compressors
         )
-        return (with_bad - with_good) / (with_bad + with_good + _SIZE_PRIOR)
+        return with_bad - with_good, utf8_bytes(texts).sizes
 
-    return advantage
+    return savings
