@@ -111,18 +111,17 @@ def test_counts_equal_the_library_s_unigram_segmentation(spark, unigram, trie_no
     fallbacks = [(f"<0x{byte:02X}>", 0.0) for byte in range(256)]
     model = models.Unigram([("<unk>", 0.0), *fallbacks, *unigram.scores.items()], 0, True)
     rows = [*enumerate(AWKWARD), *odd_documents()]
-    expected = Counter()
-    for doc_id, text in rows:
-        words = text.split(" ") if text else []
-        expected[doc_id, len(words), sum(len(model.tokenize(WORD_START + w)) for w in words)] += 1
+    spelled = [(n, f" {text}".replace(" ", WORD_START) if text else "") for n, text in rows]
+    expected = Counter((n, len(model.tokenize(text))) for n, text in spelled)
     counted = count_tokens(documents(spark, rows, "n_tokens"), unigram, trie_nodes)
-    assert rows_of(counted, "doc_id", "n_pre_tokens", "n_tokens") == expected
+    assert rows_of(counted, "doc_id", "n_tokens") == expected
 
 
 def test_words_share_the_nodes_of_their_prefixes():
     trie = ViterbiTrie(UnigramModel({"▁": -1, "a": -1, "b": -1, "c": -5, "▁ab": -1.5, "bc": -1}))
-    ends = [trie.insert(word) for word in ("ab", "abc", "abé", "ab")]
-    assert [(trie.counts[n], trie.scores[n]) for n in ends] == [(1, -1.5), (3, -3), (3, -16.5), (1, -1.5)]
+    ends = [trie.insert(word) for word in ("▁ab", "▁abc", "▁abé", "▁ab")]
+    assert [trie.counts[end] for end in ends] == [1, 3, 3, 1]
+    assert [trie.scores[end] for end in ends] == [-1.5, -3, -16.5, -1.5]
     assert len(trie) == 6
 
 

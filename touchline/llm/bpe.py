@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.frames import BatchFunction, whole_text, with_fields
 from touchline.llm.pretokens import character_classes, pre_tokens
-from touchline.llm.texts import Ragged, binary_array, utf8_bytes
+from touchline.llm.texts import Ragged, as_objects, binary_array, utf8_bytes
 
 _ID = np.dtype("<u4")
 _NEVER = np.iinfo(np.int64).max
@@ -82,7 +82,7 @@ def encode_texts(docs: DataFrame, vocabulary: BytePairVocabulary) -> DataFrame:
         def encode(texts: pa.Array) -> list[pa.Array]:
             words, bounds = pre_tokens(texts, classes, vocabulary.special_ids)
             distinct = words.dictionary_encode()
-            packed = pa.array(encoder.packed(distinct.dictionary.to_pylist()), pa.large_binary())
+            packed = pa.array(encoder.packed(as_objects(distinct.dictionary)), pa.large_binary())
             return [_joined(packed.take(distinct.indices), bounds)]
 
         return encode
@@ -104,7 +104,7 @@ def decode_tokens(rows: DataFrame, vocabulary: BytePairVocabulary) -> DataFrame:
             raise ValueError("token_ids must hold whole 32-bit integers.")
         ids = np.minimum(data.values.view(_ID), len(spellings) - 1)
         texts = _joined(spellings.take(ids), data.bounds // _ID.itemsize)
-        return [[text.decode(errors="replace") for text in texts.to_pylist()]]
+        return [[text.decode(errors="replace") for text in as_objects(texts)]]
 
     packed = F.coalesce("token_ids", F.lit(b""))
     return with_fields(rows, packed, "decoded string", lambda: decode)
@@ -134,7 +134,7 @@ class SpeculativeEncoder:
         if new := [word for word in words if word not in known]:
             ids = _flattened(self.encode(new))
             data = Ragged(ids.values.astype(_ID), ids.bounds * _ID.itemsize)
-            known.update(zip(new, binary_array(data).to_pylist()))
+            known.update(zip(new, as_objects(binary_array(data))))
             self._known_bytes += _BYTES_PER_ENTRY * len(new) + 2 * data.values.nbytes
         return [known[word] for word in words]
 

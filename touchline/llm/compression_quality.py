@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.frames import BatchFunction, whole_text, with_fields
-from touchline.llm.texts import utf8_bytes
+from touchline.llm.texts import as_bytes, utf8_bytes
 from touchline.llm.training import Calibration, SampleBound, labelled_sample
 
 # Further into a text the compressor draws on the text itself rather than on its dictionary, so
@@ -40,7 +40,7 @@ class CompressionModel:
         """
         fitting, held_back = labelled_sample(docs, labels, bound).split()
         good, bad = (
-            [piece for text in _encoded(fitting.where(side).texts) for piece in _pieces(text)]
+            [piece for text in as_bytes(fitting.where(side).texts) for piece in _pieces(text)]
             for side in (fitting.good, ~fitting.good)
         )
         dictionaries = _dictionary(good), _dictionary(bad)
@@ -66,10 +66,6 @@ def score_quality(docs: DataFrame, model: CompressionModel, threshold: float = 0
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _encoded(texts: pa.Array) -> list[bytes]:
-    return texts.cast(pa.binary()).to_pylist()
-
-
 def _pieces(text: bytes) -> list[bytes]:
     count = -(-len(text) // _PIECE_BYTES)
     return [text[len(text) * n // count : len(text) * (n + 1) // count] for n in range(count)]
@@ -98,7 +94,7 @@ def _savings_with(good: bytes, bad: bytes) -> Callable[[pa.Array], tuple[np.ndar
     ]
 
     def savings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        cut = [_pieces(text) for text in _encoded(texts)]
+        cut = [_pieces(text) for text in as_bytes(texts)]
         with_good, with_bad = (
             np.array([sum(len(compress(piece)) for piece in pieces) for pieces in cut], float)
             for compress in compressors

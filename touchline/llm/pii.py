@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.frames import whole_text, with_fields
+from touchline.llm.texts import as_objects
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -112,7 +113,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
 
     def search(texts: pa.Array) -> list:
-        return [[personal_spans(text) for text in texts.to_pylist()]]
+        return [[personal_spans(text) for text in as_objects(texts)]]
 
     fields = "personal_data array<struct<kind: string, start: long, end: long, disguised: boolean>>"
     return with_fields(docs, whole_text(), fields, lambda: search)
@@ -125,7 +126,7 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
     """
 
     def redact(texts: pa.Array) -> list:
-        return [[_redacted(text) for text in texts.to_pylist()]]
+        return [[_redacted(text) for text in as_objects(texts)]]
 
     rows = docs.select(F.struct("*").alias("row"))
     rows = with_fields(rows, whole_text("row.text"), "redacted string", lambda: redact)

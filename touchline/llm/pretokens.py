@@ -15,7 +15,7 @@ import pyarrow as pa
 import regex
 from tokenizers.pre_tokenizers import ByteLevel
 
-from touchline.llm.texts import Ragged, binary_array, code_points, utf8_bytes
+from touchline.llm.texts import as_objects, code_points, cut_before
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -64,16 +64,15 @@ def pre_tokens(
     for start, end in special_spans:
         starts[start + 1 : end] = False
 
-    data, cuts = utf8_bytes(texts).values, np.flatnonzero(starts)
-    byte_of = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
-    return binary_array(Ragged(data, byte_of[cuts])), np.searchsorted(cuts, text.bounds)
+    cuts = np.flatnonzero(starts)
+    return cut_before(texts, cuts), np.searchsorted(cuts, text.bounds)
 
 
 def _special_spans(texts: pa.Array, bounds: np.ndarray, specials: Collection[str]) -> np.ndarray:
     pattern = re.compile("|".join(map(re.escape, sorted(specials, key=len, reverse=True))))
     spans = [
         (offset + match.start(), offset + match.end())
-        for offset, text in zip(bounds, texts.to_pylist() if specials else ())
+        for offset, text in zip(bounds, as_objects(texts) if specials else ())
         for match in pattern.finditer(text)
     ]
     return np.array(spans, np.int64).reshape(-1, 2)

@@ -9,8 +9,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.frames import whole_text, with_fields
-from touchline.llm.texts import Ragged, code_points, mixed, ranges, slices, window_hashes, word_hashes
-from touchline.llm.training import Calibration, SampleBound, SparseRows, fit_logistic, labelled_sample
+from touchline.llm.texts import (
+    Ragged,
+    as_bytes,
+    code_points,
+    mixed,
+    ranges,
+    slices,
+    window_hashes,
+    word_hashes,
+)
+from touchline.llm.training import (
+    Calibration,
+    SampleBound,
+    SparseRows,
+    fit_logistic,
+    labelled_sample,
+)
 
 _FEATURE_BITS = 17
 _WORD_ORDERS = (1, 2)
@@ -83,7 +98,7 @@ def judge_quality(
     """
 
     def measure(texts: pa.Array) -> tuple:
-        words, raw = word_hashes(texts), texts.cast(pa.binary()).to_pylist()
+        words, raw = word_hashes(texts), as_bytes(texts)
         return (
             words.sizes,
             [len(text.translate(None, _NOT_A_WORD_CHARACTER)) for text in raw],
@@ -104,9 +119,8 @@ def drop_low_quality(
     docs: DataFrame, model: NgramModel, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """The rows that `judge_quality` keeps, with their own columns unchanged."""
-    others = [F.col("row")[name].alias(name) for name in docs.columns]
     rows = docs.select("text", F.struct("*").alias("row"))
-    return judge_quality(rows, model, thresholds).where("kept").select(*others)
+    return judge_quality(rows, model, thresholds).where("kept").select("row.*")
 
 
 def _duplicate_lines(text: bytes) -> int:

@@ -157,7 +157,7 @@ def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length in tokens of every document, with a vocabulary of 32,000 pieces."""
     model = UnigramModel.from_file(tokenizer_file("piece_bpe_32k.model"))
     counted = count_tokens(spread(_texts(spark, data_dir)), model)
-    return counted.select("doc_id", "n_tokens", "n_pre_tokens", "log_probability")
+    return counted.select("doc_id", "n_tokens", "log_probability")
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

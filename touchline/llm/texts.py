@@ -86,6 +86,22 @@ def code_points(texts: pa.Array) -> Ragged:
     return Ragged.of_sizes(np.frombuffer(wide, "<u4"), pc.utf8_length(texts).to_numpy())
 
 
+def as_objects(values: pa.Array) -> list:
+    """Strings or bytes as Python objects, many times faster than by `to_pylist`."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
+def as_bytes(texts: pa.Array) -> list[bytes]:
+    return as_objects(texts.cast(pa.large_binary()))
+
+
+def cut_before(texts: pa.Array, cuts: np.ndarray) -> pa.Array:
+    """The bytes between each two `cuts`, which count code points through all the texts."""
+    data = utf8_bytes(texts).values
+    byte_of = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
+    return binary_array(Ragged(data, byte_of[cuts]))
+
+
 def word_hashes(texts: pa.Array) -> Ragged:
     """A 64-bit hash of every word, made from its bytes eight at a time."""
     text = utf8_bytes(texts)

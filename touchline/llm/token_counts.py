@@ -1,8 +1,10 @@
 """Counting tokens under a unigram language model, without producing the tokens.
 
-The best segmentation of a word's first n characters depends on those characters alone. Each task
-therefore inserts its distinct words into a trie and runs the Viterbi recurrence once per trie node,
-so that words share the work on their common prefixes. A word's last node stores its count.
+Texts are cut into pre-tokens between any two characters that no piece has side by side, which for
+ordinary text means words and punctuation. The best segmentation of a pre-token's first n characters
+depends on those characters alone. Each task therefore inserts its distinct pre-tokens into a trie
+and runs the Viterbi recurrence once per node, so that they share the work on common prefixes. The
+last node of each stores its count.
 """
 
 import math
@@ -12,17 +14,18 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from touchline.llm.frames import BatchFunction, whole_text, with_fields
-from touchline.llm.texts import Ragged
+from touchline.llm.texts import Ragged, as_objects, code_points, cut_before
 
 WORD_START = "▁"
 # SentencePiece scores an unknown character this much below its least likely piece.
 _UNKNOWN_PENALTY = 10.0
 _CODE_POINT_BITS = 21
+_SEAM_BITS = 22
 
 
 @dataclass(frozen=True)
@@ -52,34 +55,50 @@ class UnigramModel:
 
 
 def count_tokens(docs: DataFrame, model: UnigramModel, trie_nodes: int = 750_000) -> DataFrame:
-    """Add `n_pre_tokens`, and the `n_tokens` and `log_probability` of the best segmentation.
+    """Add the `n_tokens` and `log_probability` of the likeliest segmentation of each whole text.
 
-    The text and each space in it start a pre-token, which no piece crosses. A task starts a new
-    trie once it has more than `trie_nodes` nodes, which bounds its memory and changes no result.
+    As in SentencePiece, the text starts with a space and spaces are spelled as `WORD_START`. A task
+    starts a new trie past `trie_nodes` nodes, which bounds its memory and changes no result.
 
     A null or empty text has no tokens. Every row is counted alone, repeated or not, and nothing is
     shuffled. New columns replace old ones of the same name; an empty table gives an empty result.
     """
+    pairs = {piece[at : at + 2] for piece in model.scores for at in range(len(piece) - 1)}
+    held_together = _seams(code_points(pa.array(list(pairs), pa.string())).values)[::2]
 
     def start_task() -> BatchFunction:
-        trie = ViterbiTrie(model)
+        trie, may_cut = ViterbiTrie(model), np.ones(1 << _SEAM_BITS, bool)
+        may_cut[held_together] = False
 
         def count(texts: pa.Array) -> list[np.ndarray]:
             if len(trie) > trie_nodes:
                 trie.clear()
-            split = pc.split_pattern(texts, " ")
-            distinct = split.flatten().dictionary_encode()
-            ends = np.array([trie.insert(word) for word in distinct.dictionary.to_pylist()], int)
-            sizes = split.value_lengths().to_numpy()
-            nodes = Ragged.of_sizes(ends[distinct.indices.to_numpy()], sizes)
-            sums = [nodes.totals(np.asarray(v)[nodes.values]) for v in (trie.counts, trie.scores)]
-            filled = pc.binary_length(texts).to_numpy() > 0
-            return [np.where(filled, totals, 0) for totals in (sizes, *sums)]
+            pre_tokens, bounds = _pre_tokens(texts, may_cut)
+            distinct = pre_tokens.dictionary_encode()
+            ends = [trie.insert(word.decode()) for word in as_objects(distinct.dictionary)]
+            nodes = Ragged(np.array(ends, int)[distinct.indices.to_numpy()], bounds)
+            return [nodes.totals(np.asarray(v)[nodes.values]) for v in (trie.counts, trie.scores)]
 
         return count
 
-    fields = "n_pre_tokens long, n_tokens long, log_probability double"
-    return with_fields(docs, whole_text(), fields, start_task)
+    spelled = F.concat(F.lit(WORD_START), F.replace(whole_text(), F.lit(" "), F.lit(WORD_START)))
+    source = F.when(F.col("text") != "", spelled).otherwise("")
+    return with_fields(docs, source, "n_tokens long, log_probability double", start_task)
+
+
+def _seams(codes: np.ndarray) -> np.ndarray:
+    """A hash of each two neighbouring characters. A clash only leaves a pre-token longer."""
+    multiplier = np.uint32(0x9E3779B1)
+    return (codes[:-1] * multiplier + codes[1:]) * multiplier >> np.uint32(32 - _SEAM_BITS)
+
+
+def _pre_tokens(texts: pa.Array, may_cut: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    text = code_points(texts)
+    starts = np.ones(len(text.values) + 1, bool)
+    starts[1:-1] = may_cut.take(_seams(text.values))
+    starts[text.bounds] = True
+    cuts = np.flatnonzero(starts)
+    return cut_before(texts, cuts), np.searchsorted(cuts, text.bounds)
 
 
 class ViterbiTrie:
@@ -100,14 +119,14 @@ class ViterbiTrie:
         self.scores, self.counts = array("d", [0.0]), array("q", [0])
 
     def insert(self, word: str) -> int:
-        """The node at which the word, marked as a word's start, ends."""
+        """The node at which the word ends."""
         if node := self._terminals.get(word, 0):
             return node
-        marked, children, path = WORD_START + word, self._children, [0]
-        for character in marked:
+        children, path = self._children, [0]
+        for character in word:
             edge = node << _CODE_POINT_BITS | ord(character)
             if not (node := children.get(edge)):
-                node = children[edge] = self._extend(marked, path)
+                node = children[edge] = self._extend(word, path)
             path.append(node)
         self._terminals[word] = node
         return node
