@@ -32,6 +32,12 @@ def test_bodies_without_an_array(spark):
         '{"history": []}, {"history": []}': "malformed_json",
         '{"history": []}]': "malformed_json",
         '{"history": []}}': "malformed_json",
+        '{"history": []}],"x":[1': "malformed_json",
+        '{"history": []},0],"x":[1': "malformed_json",
+        '{"history": [7]}],"x":[1': "malformed_json",
+        '{}],"values":[{"history": []}': "malformed_json",
+        '{"history": []}],"closed":true}': "malformed_json",
+        '{"history": []},"closed":true}': "malformed_json",
         '{"history": [], "other": [1,]}': "malformed_json",
         '{"history": [], "other": NaN}': "malformed_json",
         "{'history': []}": "malformed_json",
@@ -93,6 +99,16 @@ def test_optional_fields_may_be_missing_but_not_unreadable(spark):
     assert_verdicts(spark, FIXTURE_FEED, expected)
 
 
+def test_a_text_field_takes_no_object_or_array(spark):
+    names = [({"a": 1}, "bad_value"), ([1, 2], "bad_value"), ('{"a":1}', "sound"), (1860, "sound")]
+    expected = {
+        body(TEAM_FEED, [record(TEAM_FEED, strength=strength, **{field: name})]): verdict
+        for name, verdict in names
+        for field, strength in (("name", 3), ("short_name", "3"))
+    }
+    assert_verdicts(spark, TEAM_FEED, expected)
+
+
 def test_the_two_arrays_of_a_snapshot_are_judged_apart(spark):
     snapshot = json.dumps({"teams": [record(TEAM_FEED)], "elements": [{}]})
     assert_verdicts(spark, TEAM_FEED, {snapshot: "sound"})
@@ -113,6 +129,8 @@ def verdict_in_python(text: str) -> str:
     numbers = [club[name] for club in clubs for name in TEAM_FEED.fields if "name" not in name]
     if not all(re.fullmatch(r" *-?\d+ *", str(number)) for number in numbers):
         return "bad_value"
+    if any(isinstance(club[name], dict | list) for club in clubs for name in TEAM_FEED.fields):
+        return "bad_value"
     return "sound" if len({int(club["id"]) for club in clubs}) == len(clubs) else "repeated_key"
 
 
@@ -158,7 +176,8 @@ def test_key_violations_span_a_pull_but_ignore_copies(spark):
 
 def test_field_profile_tells_json_types_and_spellings_apart(spark):
     records = [{"a": 1, "A": "1", "b, c": [1]}, {"a": 1.5, "b, c": {}}, {"a": None}, 3, {"d": True}]
-    responses = frame(spark, FIXTURE_FEED.responses, [response(json.dumps(records))])
+    landed = [response(json.dumps(records))] * 3 + [response('[{"e": 1}]],"x":[1')]
+    responses = frame(spark, FIXTURE_FEED.responses, landed)
     assert values(field_profile(responses, FIXTURE_FEED), "field json_type records") == [
         ("A", "string", 1),
         ("a", "null", 1),

@@ -6,7 +6,8 @@ A response is `sound` for a feed unless one of these applies; the first one name
 - `malformed_json`: it is not exactly one JSON value.
 - `missing_array`: the feed's array is absent, null or not an array.
 - `missing_field`: a record lacks a required field or has it null.
-- `bad_value`: a value does not read as its type. Quoted numbers do; `"1,5"` does not.
+- `bad_value`: a value does not read as its type. Quoted numbers do; `"1,5"` does not, and no
+  object or array reads as text.
 - `repeated_key`: two records share a key.
 """
 
@@ -36,7 +37,8 @@ def parse_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     2. `_objects`, with every value as text. This takes quoted integers and tells faults apart.
     3. Item by item, for an array in which some item is not an object.
 
-    `_texts` is the result of the second or third.
+    `_texts` is the result of the second or third. One more pass, which skips all but the text
+    fields, gives `_checked`.
     """
     typed = f"array<{_struct_of(feed.fields)}>"
     # Decimals are always cast from text, because the JSON reader would take "1,5" for 15.
@@ -52,6 +54,7 @@ def parse_responses(responses: DataFrame, feed: Feed) -> DataFrame:
         .withColumn("_objects", F.when(needs_text, read_array(feed, as_text)))
         .withColumn("_texts", F.when(needs_text, F.coalesce("_objects", item_by_item)))
         .withColumn("records", F.coalesce("_direct", F.col("_texts").try_cast(typed)))
+        .withColumn("_checked", _as_member(_body_type(feed, _json_values_of(_text_fields(feed)))))
     )
     # The outcome leaves through a generator, because Spark would push a filter on a plain column
     # down to the scan and repeat the whole parse for each mention of it there.
@@ -82,11 +85,8 @@ def sound_records(responses: DataFrame, feed: Feed, fields: Sequence[str]) -> Da
 
 
 def read_array(feed: Feed, item_type: str) -> Column:
-    """The feed's array in `body`; null unless the body is JSON and every item fits `item_type`."""
-    body_type = f"array<{item_type}>"
-    if not feed.top_level:
-        body_type = _struct_of({feed.name: body_type})
-    schema = f"values array<{body_type}>, closed boolean, misfit string"
+    """The feed's array in a `body` that `is_json`; null unless every item fits `item_type`."""
+    schema = f"values array<{_body_type(feed, item_type)}>, closed boolean, misfit string"
     options = {**_STRICT_JSON, "columnNameOfCorruptRecord": "misfit"}
 
     def fits(frame: Column) -> Column:
@@ -97,10 +97,41 @@ def read_array(feed: Feed, item_type: str) -> Column:
     return frame["values"][0] if feed.top_level else frame["values"][0][feed.name]
 
 
-def _is_json() -> Column:
-    """Whether `body` is exactly one JSON value."""
-    closed = F.from_json(_framed_body(), "closed boolean", _STRICT_JSON)["closed"]
-    return closed & (F.json_array_length(F.concat(F.lit("["), "body", F.lit(",0]"))) == 2)
+def is_json() -> Column:
+    """Whether `body` is exactly one JSON value.
+
+    It must read both as an array's item and as an object's member. Whatever trails a value so as
+    to break out of the one frame is a syntax error in the other.
+    """
+    as_item = F.from_json(_framed_body(), "closed boolean", _STRICT_JSON)
+    return (as_item["closed"] & _as_member()["closed"]).eqNullSafe(True)
+
+
+def _as_member(body_type: str | None = None) -> Column:
+    """An object with the body as its `value`, which is `closed` if it was read to its end."""
+    document = F.concat(F.lit('{"value":'), "body", F.lit(',"closed":true}'))
+    schema = "closed boolean" + (f", value {body_type}" if body_type else "")
+    return F.from_json(document, schema, _STRICT_JSON)
+
+
+def _body_type(feed: Feed, item_type: str) -> str:
+    array = f"array<{item_type}>"
+    return array if feed.top_level else _struct_of({feed.name: array})
+
+
+def _text_fields(feed: Feed) -> list[str]:
+    return [name for name, kind in feed.fields.items() if kind == "string"]
+
+
+def _json_values_of(names: Sequence[str]) -> str:
+    return _struct_of(dict.fromkeys(names, "variant"))
+
+
+def _has_nested_text(feed: Feed) -> Column:
+    """Whether a text field holds an object or array, which the other readings take for text."""
+    tests = [f"schema_of_variant(item.`{name}`) LIKE '%<%'" for name in _text_fields(feed)]
+    items = "_checked.value" if feed.top_level else f"_checked.value.`{feed.name}`"
+    return F.expr(f"exists({items}, item -> {' OR '.join(tests)})") if tests else F.lit(False)
 
 
 def _framed_body() -> Column:
@@ -139,14 +170,15 @@ def _repeats_key(feed: Feed) -> Column:
 def _verdict(feed: Feed) -> Column:
     without_array = (
         F.when(~F.coalesce("body", F.lit("")).rlike(r"(?U)\S"), "empty_body")
-        .when(_is_json(), "missing_array")
+        .when(is_json(), "missing_array")
         .otherwise("malformed_json")
     )
     has_non_object = F.col("_direct").isNull() & F.col("_objects").isNull()
     return (
         F.when(F.col("records").isNull(), without_array)
+        .when(F.col("_checked.closed").isNull() & ~is_json(), "malformed_json")
         .when(has_non_object | _lacks_field("_texts", feed), "missing_field")
-        .when(_has_bad_value(feed), "bad_value")
+        .when(_has_bad_value(feed) | _has_nested_text(feed), "bad_value")
         .when(_repeats_key(feed), "repeated_key")
         .otherwise(SOUND)
     )

@@ -8,6 +8,7 @@ from touchline.feeds.parsing import (
     FETCH_ORDER,
     SOUND,
     count_once,
+    is_json,
     parse_responses,
     read_array,
     sound_records,
@@ -95,13 +96,19 @@ def field_profile(responses: DataFrame, feed: Feed) -> DataFrame:
     )
     spark_type = F.substring_index(F.schema_of_variant("value"), "<", 1)
     json_type = F.coalesce(mapped(spark_type, _JSON_TYPES), F.lit("number"))
+    # Bodies are counted where they lie. The copies of a response are equal, so they divide out.
+    per_response = (
+        responses.select(*FETCH_ORDER, F.explode(F.when(is_json(), records)).alias("record"))
+        .select(*FETCH_ORDER, F.explode("record").alias("field", "value"))
+        .groupBy(*FETCH_ORDER, "field", json_type.alias("json_type"))
+        .count()
+    )
+    copies = responses.groupBy(*FETCH_ORDER).agg(F.count("*").alias("copies"))
     return (
-        count_once(responses.select(*FETCH_ORDER, "body"))
-        .select("fetched_at", F.explode(records).alias("record"))
-        .select("fetched_at", F.explode("record").alias("field", "value"))
-        .groupBy(F.lit(feed.name).alias("feed"), "field", json_type.alias("json_type"))
+        attach(per_response, copies.where(F.col("copies") > 1), FETCH_ORDER)
+        .groupBy(F.lit(feed.name).alias("feed"), "field", "json_type")
         .agg(
-            F.count("*").alias("records"),
+            F.expr("sum(count div coalesce(copies, 1))").alias("records"),
             F.min("fetched_at").alias("first_seen_at"),
             F.max("fetched_at").alias("last_seen_at"),
         )
