@@ -4,6 +4,7 @@ import io
 import json
 import urllib.error
 import urllib.request
+from email.message import Message
 
 import pytest
 
@@ -98,11 +99,32 @@ def test_a_stopped_run_asks_only_for_what_has_not_landed(spark, landing):
     assert values(landed, "player_id http_status") == [(n, 200 if n == 20 else 404) for n in ids]
 
 
+def test_a_late_stop_keeps_most_answers_by_default(spark, landing):
+    asked = []
+
+    def transport(requests):
+        asked.append(requests.count())
+        if sum(asked) > 190:
+            raise InterruptedError
+        return RecordedTransport(frame(spark, HISTORY_RESPONSES), ["player_id"])(requests)
+
+    with pytest.raises(InterruptedError):
+        Fetcher(transport, landing, "monday").histories(spark.range(200))
+    assert landing.read(HISTORY_RESPONSES).count() > 130
+
+
+@pytest.mark.parametrize(
+    ("charset", "text"), [("latin-1", "Åby"), ("utf-8", None), ("no-such-charset", None)]
+)
+def test_a_body_is_decoded_as_declared_or_not_at_all(charset, text):
+    assert http_get(f"data:application/json;charset={charset},%C5by", 1) == (200, text)
+
+
 def test_http_errors_are_answers(monkeypatch, tmp_path):
     assert http_get((tmp_path / "missing").as_uri(), 1) == (None, None)
 
     def refuse(url, timeout):
-        raise urllib.error.HTTPError(url, 503, "busy", {}, io.BytesIO(b"try later"))
+        raise urllib.error.HTTPError(url, 503, "busy", Message(), io.BytesIO(b"try later"))
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
     assert http_get("https://feed.example/", 1) == (503, "try later")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from touchline.rules import FIRST_GAMEWEEK, LAST_GAMEWEEK
 from touchline.schemas import FIXTURE_RESPONSES, HISTORY_RESPONSES, SNAPSHOT_RESPONSES, Table
+from touchline.session import staged
 from touchline.sources import files
 from touchline.sources.dataset import Dataset
 from touchline.sources.transport import Transport
@@ -24,21 +25,21 @@ HISTORY_ENDPOINT = "history/%d/"
 # A history is asked for by player id alone; this stands in for the league.
 NO_LEAGUE = 0
 
-MAX_INSTALMENTS = 64
-
 
 @dataclass(frozen=True)
 class Fetcher:
     """One fetch run, which lands its answers in `landing` under `run_id`.
 
-    Answers land in instalments. A fetcher with the same `run_id` asks only for what has not
-    landed yet, so a stopped run loses one instalment at most.
+    Answers land in instalments of about `requests_per_instalment` at most, and however small the
+    run, in no fewer than `least_instalments`. A fetcher with the same `run_id` asks only for what
+    has not landed yet, so a stopped run loses one instalment at most.
     """
 
     transport: Transport
     landing: Dataset
     run_id: str
-    requests_per_instalment: int = 1_000_000
+    requests_per_instalment: int = 100_000
+    least_instalments: int = 4
 
     def snapshots(self, leagues: DataFrame, endpoint: str = SNAPSHOT_ENDPOINT) -> DataFrame:
         """Land the document of clubs and players for each distinct `league_id`."""
@@ -91,8 +92,10 @@ class Fetcher:
             landed = spark.read.schema(table.schema).parquet(folder)
             waiting = waiting.join(landed, ["league_id", "endpoint"], "left_anti")
 
+        # Sorted, so that each instalment reads little more than its own requests.
+        waiting = staged(waiting.sortWithinPartitions("pull_id"), "requests")
         wanted = math.ceil(waiting.count() / self.requests_per_instalment)
-        instalments = min(max(wanted, 1), MAX_INSTALMENTS)
+        instalments = max(wanted, self.least_instalments, 1)
         # Pull ids are hashes, so equal ranges of all 64-bit values hold equal shares of them.
         edges = [2**64 * number // instalments - 2**63 for number in range(instalments + 1)]
         for start, end in pairwise(edges):

@@ -30,16 +30,23 @@ _ANSWERS_PER_BATCH = 100
 
 
 def http_get(url: str, timeout: float) -> Answer:
-    """The status and text of one GET request; both are None if no whole answer came."""
+    """The status and text of one GET request; both are None if no whole answer came.
+
+    A body that is not in its declared charset has no text, rather than one with guesses in it.
+    """
     try:
         try:
             response = urllib.request.urlopen(url, timeout=timeout)
         except urllib.error.HTTPError as refusal:
             response = refusal
         with response:
-            return response.status or 200, response.read().decode("utf-8", errors="replace")
+            status, data = response.status or 200, response.read()
     except (OSError, http.client.HTTPException):
         return None, None
+    try:
+        return status, data.decode(response.headers.get_content_charset("utf-8"))
+    except (UnicodeError, LookupError):
+        return status, None
 
 
 @dataclass(frozen=True)
