@@ -140,13 +140,29 @@ def test_a_penalty_is_paid_only_if_waiting_costs_more(spark, weekly_edge, second
     assert values(plan, "event transfer_no expected_gain penalty") == expected
 
 
+@pytest.mark.parametrize("size", [16, 40])
+def test_an_outsize_squad_is_never_sold_its_own_players(spark, size):
+    stars = range(15, size + 1)
+    rows = [(1, 2, 1, 10, [0.0]), (99, 2, 99, 10, [1.0]), *[(n, 2, n, 10, [9.0]) for n in stars]]
+    picks = squads(spark, {1: range(1, size + 1), 2: [1]})
+    plan = transfer_plans(picks, spark.createDataFrame(rows, PROJECTIONS), horizon=1)
+    assert values(plan, "squad_id sell_code buy_code") == [(1, 1, 99), (2, 1, 15)]
+
+
+def test_a_player_dearer_than_the_budget_can_be_swapped_for_another(spark):
+    rows = [(1, 2, 1, 5000, [0.0]), (2, 2, 2, 4000, [3.0]), (3, 2, 3, 5001, [9.0])]
+    projections = spark.createDataFrame(rows, PROJECTIONS)
+    plan = transfer_plans(squads(spark, {1: [1]}), projections, horizon=1)
+    assert values(plan, "buy_code cost_after") == [(2, 4000)]
+
+
 @pytest.mark.parametrize("dataset", ["odd", "small"])
 def test_every_planned_transfer_is_the_best_legal_one_at_its_turn(spark, request, dataset):
     data = request.getfixturevalue(dataset)
     projected = projected_points(data.players, data.histories, data.fixtures).collect()
     known = {player.player_code: player for player in projected}
     tradable = [p for p in projected if p.element_type in SQUAD_QUOTAS and p.team_id and p.now_cost]
-    held = holdings(data.picks.where("slot BETWEEN 1 AND 15"))
+    held = holdings(data.picks)
 
     plan = values(queries.multi_week_transfer_plan(spark, data.folder))
     assert plan

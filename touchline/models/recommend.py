@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.baskets import frequent_pairs
-from touchline.operators.ranking import first_rows
+from touchline.operators.joins import broadcast_if_small
+from touchline.operators.ranking import first_rows, with_position
 from touchline.rules import LAST_PLAYED
 from touchline.session import checkpointed
 from touchline.squads.picks import final_picks
@@ -60,10 +61,13 @@ def recommend_players(
 
 def _most_popular(owned: DataFrame, count: int) -> DataFrame:
     """Faint scores for enough of the most owned players that each squad lacks `count` of them."""
-    needs = owned.groupBy("squad_id").agg((F.count("*") + count).cast("int").alias("needed"))
+    needs = owned.groupBy("squad_id").agg((F.count("*") + count).alias("needed"))
     longest = needs.agg(F.max("needed")).first()[0] or 0
-    leaders = owned.groupBy("player_code").count().orderBy(F.desc("count"), "player_code")
-    chart = F.lit([row.player_code for row in leaders.take(longest)]).cast("array<bigint>")
-    return needs.select(
-        "squad_id", F.posexplode(F.slice(chart, 1, "needed")).alias("index", "player_code")
-    ).select("squad_id", "player_code", (POPULARITY_SCORE / (F.col("index") + 1)).alias("score"))
+    owners = owned.groupBy("player_code").agg((-F.count("*")).alias("order"))
+    chart = with_position(owners, ["order", "player_code"], "index").where(F.col("index") < longest)
+    index = F.explode(F.sequence(F.lit(0), F.col("needed") - 1)).alias("index")
+    return (
+        needs.select("squad_id", index)
+        .join(broadcast_if_small(chart, longest), "index")
+        .select("squad_id", "player_code", (POPULARITY_SCORE / (F.col("index") + 1)).alias("score"))
+    )

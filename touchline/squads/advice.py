@@ -8,7 +8,13 @@ from touchline.functions.numbers import difference
 from touchline.rules import BUDGET, CLUB_CAP
 from touchline.session import checkpointed
 from touchline.squads.picks import current_holdings
-from touchline.squads.shortlists import OFFER_FIELDS, best_legal_offer, market, with_shortlists
+from touchline.squads.shortlists import (
+    OFFER_FIELDS,
+    best_legal_offer,
+    depth_for,
+    market,
+    with_shortlists,
+)
 
 
 def cheaper_alternatives(players: DataFrame, count: int = 3) -> DataFrame:
@@ -16,7 +22,7 @@ def cheaper_alternatives(players: DataFrame, count: int = 3) -> DataFrame:
     offers = market(players, F.col("total_points"))
     wishes = offers.withColumn("price", F.col("now_cost").cast("bigint") - 1)
     return (
-        with_shortlists(wishes, offers, depth=count, club_cap=count)
+        with_shortlists(wishes.withColumn("depth", F.lit(count)), offers, club_cap=count)
         .select("*", F.posexplode("shortlist").alias("index", "offer"))
         .where(F.col("offer.merit") >= F.col("merit"))
         .select(
@@ -47,6 +53,7 @@ def best_free_transfer(
         .withColumn("dearest", F.max("now_cost").over(whole_squad))
         .where(F.col("squad_cost") - F.col("dearest") < budget)
         .withColumn("squad", F.collect_list(F.struct("player_code", "team_id")).over(whole_squad))
+        .withColumn("depth", depth_for(F.size("squad")))
     )
     cost_of_others = F.col("squad_cost") - F.col("now_cost")
     for_sale = members.where(
@@ -62,7 +69,7 @@ def best_free_transfer(
         F.col("buy.player_code").alias("buy_code"),
     )
     return (
-        with_shortlists(for_sale.where(F.col("price") > 0), offers, _depth_for(members), club_cap)
+        with_shortlists(for_sale.where(F.col("price") > 0), offers, club_cap)
         .withColumn("buy", buy)
         .groupBy("squad_id")
         .agg(F.min(F.when(F.col("buy.merit") > F.col("merit"), swap)).alias("best"))
@@ -99,6 +106,7 @@ def trim_to_budget(
         .withColumn("squad_cost", F.sum("now_cost").over(whole_squad))
         .withColumn("squad_size", F.count("*").over(whole_squad).cast("int"))
         .where(F.col("squad_cost") > budget)
+        .withColumn("depth", depth_for(F.col("squad_size")))
         .withColumn("price", F.col("now_cost").cast("bigint") - min_saving)
     )
 
@@ -113,7 +121,7 @@ def trim_to_budget(
     dearest_first = F.struct((-F.col("now_cost")).alias("order"), "player_code", "shortlist")
     before, after = F.col("before"), F.col("after")
     return (
-        with_shortlists(members, offers, _depth_for(members), club_cap)
+        with_shortlists(members, offers, club_cap)
         .withColumn("shortlist", F.slice("shortlist", 1, F.col("squad_size") + 1))
         .groupBy("squad_id")
         .agg(
@@ -135,9 +143,3 @@ def trim_to_budget(
 
 def _summed(squad: Column, field: str) -> Column:
     return F.aggregate(squad[field], F.lit(0).cast("bigint"), lambda so_far, value: so_far + value)
-
-
-def _depth_for(members: DataFrame) -> int:
-    """A shortlist length that is exact for the largest squad, even one that breaks the rules."""
-    largest = members.groupBy("squad_id").count().agg(F.max("count")).first()[0]
-    return (largest or 0) + 1

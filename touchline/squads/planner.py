@@ -1,12 +1,15 @@
 """A transfer plan for every manager over the coming gameweeks."""
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from touchline.functions.nulls import filled
 from touchline.functions.numbers import or_zero, total
@@ -21,12 +24,11 @@ from touchline.rules import (
     PLANNING_HORIZON,
     PLANNING_WEEK,
     SQUAD_QUOTAS,
-    SQUAD_SIZE,
     TRANSFER_PENALTY,
 )
-from touchline.session import checkpointed
+from touchline.session import checkpointed, no_rows
 from touchline.squads.picks import current_holdings
-from touchline.squads.shortlists import price_ladder
+from touchline.squads.shortlists import depth_for, price_ladder
 
 PLAN_SCHEMA = (
     "squad_id bigint, event int, transfer_no int, sell_code bigint, buy_code bigint,"
@@ -38,7 +40,9 @@ PLAN_SCHEMA = (
 FORM_WEEKS = 10
 SHARE_PER_GRADE = 0.1
 
-_SQUADS_PER_STEP = 1_000
+_SLOTS_PER_TASK = 300_000
+_SLOTS_PER_STEP = 16_000
+_PRICE_BITS = 48
 _NO_CLUB = np.iinfo(np.int64).min
 _LEAST_GAIN = 1e-9
 
@@ -98,13 +102,13 @@ def transfer_plans(
     """The transfers to make in each current squad, one row each, from `projected_points`.
 
     A transfer's `expected_gain` is the difference in projected points from its week to the end of
-    the horizon; all fifteen slots count. Each week takes the best free transfer. It pays the
+    the horizon; every slot counts. Each week takes the best free transfer. It pays the
     penalty for another only while that beats playing the rest of the horizon on free transfers
     alone. Transfers are like for like, keep the club cap, and never push a squad over the budget
     or further over it.
 
-    Executors get one shortlist per week, position and price up to `budget`, whatever the size of
-    the market, and plan their squads in vectorised steps.
+    Squads of about one size are planned together in vectorised steps. Each task gets its share of
+    them and one shortlist per week, position and price, whatever the size of the market.
     """
     tradable = (
         F.col("element_type").isin(*SQUAD_QUOTAS) & filled("team_id") & (F.col("now_cost") > 0)
@@ -113,24 +117,35 @@ def transfer_plans(
         projections.withColumn("element_type", F.when(tradable, F.col("element_type")))
     )
     offers = (
-        projections.where(filled("element_type") & (F.col("now_cost") <= budget))
+        projections.where(filled("element_type"))
         .withColumn("ahead", F.explode(F.lit(list(range(horizon)))))
         .withColumn("merit", _points_from(F.col("ahead"), horizon))
     )
-    ladder = price_ladder(offers, SQUAD_SIZE + 1, group=["ahead", "element_type"]).collect()
-    planner = _Planner(ladder, week, horizon, budget)
-
-    def plan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for start in range(0, len(batch), _SQUADS_PER_STEP):
-                yield from planner.plan(batch.iloc[start : start + _SQUADS_PER_STEP])
+    squads = checkpointed(_squad_members(picks, projections, horizon))
+    cores = squads.sparkSession.sparkContext.defaultParallelism
+    schema = to_arrow_schema(StructType.fromDDL(PLAN_SCHEMA))
+
+    def plan(share: pa.Table, ladder: pa.Table) -> pa.Table:
+        found = _Planner(ladder, week, horizon, budget).plan(share) if share and ladder else ()
+        return pa.concat_tables([schema.empty_table(), *(part.cast(schema) for part in found)])
+
+    def plans_at(depth: int, count: int) -> DataFrame:
+        shares = max(cores, count * depth // _SLOTS_PER_TASK)
+        dealt = squads.where(F.col("depth") == depth).withColumn(
+            "share", F.pmod(F.xxhash64("squad_id"), F.lit(shares)).cast("int")
+        )
+        ladder = price_ladder(offers, depth, group=["ahead", "element_type"]).withColumn(
+            "share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1)))
+        )
+        left, right = (spread_by(side, F.col("share")).groupBy("share") for side in (dealt, ladder))
+        return left.cogroup(right).applyInArrow(plan, PLAN_SCHEMA)
 
-    squads = spread_by(_squad_arrays(picks, projections, horizon), F.xxhash64("squad_id"))
-    return squads.mapInPandas(plan, PLAN_SCHEMA)
+    plans = [plans_at(*counted) for counted in squads.groupBy("depth").count().collect()]
+    return reduce(DataFrame.union, plans, no_rows(squads.sparkSession, PLAN_SCHEMA))
 
 
-def _squad_arrays(picks: DataFrame, projections: DataFrame, horizon: int) -> DataFrame:
-    """One row per current squad, with a full-length array for each field of `_Players`."""
+def _squad_members(picks: DataFrame, projections: DataFrame, horizon: int) -> DataFrame:
+    """One row per current squad, with all its `members` and the shortlist `depth` they need."""
     member = F.struct(
         "player_code",
         or_zero("element_type").alias("element_type"),
@@ -138,22 +153,12 @@ def _squad_arrays(picks: DataFrame, projections: DataFrame, horizon: int) -> Dat
         or_zero("now_cost").alias("now_cost"),
         F.coalesce("points", F.lit([0.0] * horizon)).alias("points"),
     )
-    # An empty slot borrows a member's code, costs and scores nothing, and cannot be sold.
-    blank = F.struct(
-        F.min("player_code").alias("player_code"),
-        F.lit(0).alias("element_type"),
-        F.lit(_NO_CLUB).alias("team_id"),
-        F.lit(0).alias("now_cost"),
-        F.lit([0.0] * horizon).alias("points"),
-    )
-    padding = F.array_repeat(blank, (SQUAD_SIZE - F.count("*")).cast("int"))
     return (
-        current_holdings(picks.where(F.col("slot").between(1, SQUAD_SIZE)))
+        current_holdings(picks)
         .join(projections, "player_code", "left")
         .groupBy("squad_id")
-        .agg(F.concat(F.sort_array(F.collect_list(member)), padding).alias("members"))
-        .select("squad_id", *[F.col("members")[name].alias(name) for name in _Players._fields])
-        .withColumn("points", F.flatten("points"))
+        .agg(F.sort_array(F.collect_list(member)).alias("members"))
+        .withColumn("depth", depth_for(F.size("members")))
     )
 
 
@@ -170,6 +175,19 @@ class _Players(NamedTuple):
     now_cost: np.ndarray
     points: np.ndarray
 
+    @classmethod
+    def of(cls, rows: pa.StructArray, element_type: np.ndarray, horizon: int) -> "_Players":
+        """The players in `rows`, after a nobody at index 0 who is never bought or sold."""
+        code, club, cost = (rows.field(n).to_numpy() for n in ("player_code", "team_id", "now_cost"))
+        points = rows.field("points").flatten().to_numpy().reshape(-1, horizon)
+        return cls(
+            np.append(0, code),
+            np.append(0, element_type),
+            np.append(_NO_CLUB, club),
+            np.append(0, cost),
+            np.vstack([np.zeros(horizon), points]),
+        )
+
     def take(self, index) -> "_Players":
         return _Players(*[values[index] for values in self])
 
@@ -181,31 +199,44 @@ class _Players(NamedTuple):
         return self.points[..., ahead:].sum(axis=-1)
 
 
+def _padded_indexes(sizes: np.ndarray) -> np.ndarray:
+    """A row per list with the places of its items, counted from 1 through all lists, then zeros."""
+    columns = np.arange(sizes.max())
+    return np.where(columns < sizes[:, None], (np.cumsum(sizes) - sizes)[:, None] + columns + 1, 0)
+
+
 class _Planner:
-    """The shortlists as a dense lookup table, and the search that uses them."""
+    """The shortlists, ordered by week, position and price, and the search that uses them."""
 
-    def __init__(self, ladder: list[Row], week: int, horizon: int, budget: int):
+    def __init__(self, ladder: pa.Table, week: int, horizon: int, budget: int):
         self.week, self.horizon, self.budget = week, horizon, budget
-        # Offer 0 is a placeholder that fills short lists and is never bought.
-        offers, index = [(0, 0, _NO_CLUB, 0, [-np.inf] * horizon)], {}
-        shape = (horizon, max(SQUAD_QUOTAS) + 1, budget + 1, SQUAD_SIZE + 1)
-        self.shortlists = np.zeros(shape, np.int32)
-        for rung in sorted(ladder, key=lambda rung: rung.price):
-            for place, offer in enumerate(rung.shortlist):
-                code = offer.player_code
-                if index.setdefault(code, len(offers)) == len(offers):
-                    offers.append(
-                        (code, rung.element_type, offer.team_id, offer.now_cost, offer.points)
-                    )
-                self.shortlists[rung.ahead, rung.element_type, rung.price :, place] = index[code]
-        self.offers = _Players(*map(np.array, zip(*offers)))
-
-    def plan(self, batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        """The transfers of a batch of squads, one frame per week and transfer number."""
-        squads = _Players(*[np.stack(batch[name].to_numpy()) for name in _Players._fields])
-        squads = squads._replace(points=squads.points.reshape(-1, SQUAD_SIZE, self.horizon))
+        key = ("ahead", "element_type", "price")
+        ladder = ladder.sort_by([(name, "ascending") for name in key])
+        ahead, position, price = (ladder[name].to_numpy().astype(np.int64) for name in key)
+        lists = ladder["shortlist"].combine_chunks()
+        sizes = lists.value_lengths().to_numpy()
+        self.rungs, self.shortlists = self._rung(ahead, position, price), _padded_indexes(sizes)
+        self.offers = _Players.of(lists.flatten(), np.repeat(position, sizes), horizon)
+        self.offers.points[0] = -np.inf
+
+    @staticmethod
+    def _rung(ahead: np.ndarray | int, position: np.ndarray, price: np.ndarray | int) -> np.ndarray:
+        return ((ahead * (max(SQUAD_QUOTAS) + 1) + position) << _PRICE_BITS) + price
+
+    def plan(self, share: pa.Table) -> Iterator[pa.Table]:
+        """The transfers of some squads, in steps whose arrays are as wide as the largest."""
+        lists = share["members"].combine_chunks()
+        rows, slots = lists.flatten(), _padded_indexes(lists.value_lengths().to_numpy())
+        members = _Players.of(rows, rows.field("element_type").to_numpy(), self.horizon)
+        ids, step = share["squad_id"].to_numpy(), max(1, _SLOTS_PER_STEP // slots.shape[1])
+        for start in range(0, len(ids), step):
+            part = slice(start, start + step)
+            yield from self._transfers(ids[part], members.take(slots[part]))
+
+    def _transfers(self, ids: np.ndarray, squads: _Players) -> Iterator[pa.Table]:
+        """One table per week and transfer number."""
         for ahead in range(self.horizon):
-            active, number, still_free = np.arange(len(batch)), 0, None
+            active, number, still_free = np.arange(len(ids)), 0, None
             while active.size:
                 number += 1
                 penalty = TRANSFER_PENALTY if number > FREE_TRANSFERS else 0
@@ -220,15 +251,15 @@ class _Planner:
                     still_free = then_free[accepted]
                 active, trial = active[accepted], trial.take(accepted)
                 squads.put(active, trial)
-                yield pd.DataFrame(
+                yield pa.table(
                     {
-                        "squad_id": batch["squad_id"].to_numpy()[active],
-                        "event": self.week + ahead,
-                        "transfer_no": number,
+                        "squad_id": ids[active],
+                        "event": np.full(active.size, self.week + ahead),
+                        "transfer_no": np.full(active.size, number),
                         "sell_code": sold[accepted],
                         "buy_code": bought[accepted],
                         "expected_gain": gain[accepted],
-                        "penalty": penalty,
+                        "penalty": np.full(active.size, penalty),
                         "cost_after": trial.now_cost.sum(axis=1),
                     }
                 )
@@ -255,17 +286,19 @@ class _Planner:
     def _best_legal_offers(self, squads: _Players, ahead: int) -> np.ndarray:
         """For each squad and slot, the first offer on its shortlist that may take the slot."""
         bank = np.maximum(self.budget - squads.now_cost.sum(axis=1, keepdims=True), 0)
-        prices = np.clip(squads.now_cost + bank, 0, self.budget)
-        chosen = np.zeros(prices.shape, np.int32)
-        squad, slot = np.nonzero(squads.element_type)
-        for at_place in np.moveaxis(self.shortlists[ahead], -1, 0):
+        wanted = self._rung(ahead, squads.element_type, squads.now_cost + bank)
+        rung = np.searchsorted(self.rungs, wanted, "right") - 1
+        on_ladder = (rung >= 0) & (self.rungs[rung] >= self._rung(ahead, squads.element_type, 0))
+        chosen = np.zeros(rung.shape, np.int64)
+        squad, slot = np.nonzero(on_ladder & (squads.element_type > 0))
+        for at_place in self.shortlists.T:
             if not squad.size:
                 break
-            offer = at_place[squads.element_type[squad, slot], prices[squad, slot]]
+            offer = at_place[rung[squad, slot]]
             code, club = self.offers.player_code[offer], self.offers.team_id[offer]
-            clubmates = (squads.team_id[squad] == club[:, None]).sum(axis=1)
-            clubmates -= squads.team_id[squad, slot] == club
-            held = (squads.player_code[squad] == code[:, None]).any(axis=1)
+            same_club = squads.team_id[squad] == club[:, None]
+            clubmates = same_club.sum(axis=1) - (squads.team_id[squad, slot] == club)
+            held = (same_club & (squads.player_code[squad] == code[:, None])).any(axis=1)
             settled = (offer == 0) | (~held & (clubmates < CLUB_CAP))
             chosen[squad[settled], slot[settled]] = offer[settled]
             squad, slot = squad[~settled], slot[~settled]

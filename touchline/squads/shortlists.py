@@ -9,6 +9,7 @@ best legal purchase, and choosing from it is exact.
 
 from collections import Counter
 from collections.abc import Sequence
+from functools import reduce
 from itertools import groupby
 
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql.types import ArrayType, StructType
 from touchline.functions.nulls import filled
 from touchline.operators.joins import broadcast_if_small
 from touchline.operators.ranking import first_rows
-from touchline.rules import CLUB_CAP
+from touchline.rules import CLUB_CAP, SQUAD_SIZE
 from touchline.session import checkpointed
 
 OFFER_FIELDS = ("player_code", "team_id", "now_cost", "merit")
@@ -73,14 +74,27 @@ def price_ladder(
     return rungs.groupBy(*group).applyInArrow(climb, schema)
 
 
-def with_shortlists(
-    wishes: DataFrame, offers: DataFrame, depth: int, club_cap: int = CLUB_CAP
-) -> DataFrame:
-    """Add the `shortlist` for each wish's `element_type` and highest `price`, a bigint."""
-    key = ["element_type", "price"]
-    prices = wishes.select(*key).distinct()
-    ladder = checkpointed(price_ladder(offers, depth, club_cap, prices=prices))
-    return wishes.join(broadcast_if_small(ladder, ladder.count() * depth), key)
+def depth_for(squad_size: Column) -> Column:
+    """A shortlist length that is exact for a squad: the next power of two, so that few differ."""
+    return F.pow(2, F.length(F.bin(F.greatest(squad_size, F.lit(SQUAD_SIZE))))).cast("int")
+
+
+def with_shortlists(wishes: DataFrame, offers: DataFrame, club_cap: int = CLUB_CAP) -> DataFrame:
+    """Add the `shortlist` for each wish's `element_type`, highest `price` (a bigint) and `depth`.
+
+    Each depth has a ladder of its own, so an outsize squad lengthens nobody else's shortlists.
+    """
+    key = ["element_type", "price", "depth"]
+    prices = checkpointed(wishes.select(*key).distinct())
+    counts = dict(prices.groupBy("depth").count().collect())
+
+    def ladder(depth: int) -> DataFrame:
+        wanted = prices.where(F.col("depth") == depth).drop("depth")
+        return price_ladder(offers, depth, club_cap, prices=wanted).withColumn("depth", F.lit(depth))
+
+    ladders = reduce(DataFrame.union, map(ladder, counts or [1])).join(prices, key, "left_semi")
+    size = sum(depth * count for depth, count in counts.items())
+    return wishes.join(broadcast_if_small(checkpointed(ladders), size), key)
 
 
 def best_legal_offer(squad: Column, leaving: Column, shortlist: Column, club_cap: int) -> Column:
