@@ -54,3 +54,19 @@ def test_fetch_and_stream(run, tmp_path):
 def test_a_named_query_is_shown(spark, small, capsys):
     main(["query", "club_names", "--data", small.folder])
     assert "VYR" in capsys.readouterr().out
+
+
+def test_a_query_takes_report_settings(run, small, tmp_path):
+    settings = tmp_path / "settings.json"
+    settings.write_text(json.dumps({"week": 33, "clubs": ["QEL"]}))
+    arguments = ("--data", small.folder, "--settings", settings)
+    assert set(values(run("query", "fixture_outlook", *arguments), "week")) == {(33,)}
+    assert set(values(run("query", "form_vs_season", *arguments), "team_short_name")) == {("QEL",)}
+    with pytest.raises(SystemExit, match="takes no settings"):
+        run("query", "club_names", *arguments)
+
+
+def test_one_table_can_be_backfilled(run, small, tmp_path):
+    folders = ("--landing", small.folder, "--store", tmp_path / "store")
+    summary = run("backfill", "2022-03-14", "2022-03-18", *folders, "--tables", "fixtures")
+    assert values(summary.where("inserted > 0"), "table_name") == [("fixtures",)]

@@ -1,8 +1,10 @@
 """The JDBC import, against an in-memory database inside Spark's own JVM."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import values
+from touchline.cli import main
 from touchline.schemas import HISTORIES, STORED_TABLES, TEAMS
 from touchline.sources.database import import_tables, read_table
 from touchline.sources.store import Store
@@ -29,9 +31,16 @@ def test_tables_survive_the_round_trip(spark, odd, url, tmp_path):
 def test_reads_are_split_and_pruned(spark, url):
     rows = read_table(spark, url, HISTORIES, ["points"], connections=4)
     assert rows.columns == ["player_code", "fixture_code", "points", "created_at", "updated_at"]
-    assert rows.rdd.getNumPartitions() == 4
+    sizes = [size for (size,) in values(rows.groupBy(F.spark_partition_id()).count(), "count")]
+    assert len(sizes) == 4 and sizes[-1] < 1.5 * sizes[0]
 
 
 def test_an_unknown_column_is_refused(spark, url):
     with pytest.raises(ValueError, match="no column colour"):
         read_table(spark, url, TEAMS, ["colour"])
+
+
+def test_the_command_line_chooses_columns(spark, url, tmp_path):
+    main(["import-database", url, "--store", str(tmp_path), "--columns", '{"teams": ["name"]}'])
+    written = Store(spark, str(tmp_path)).table(TEAMS).written_schema()
+    assert written.names == ["id", "name", "created_at", "updated_at"]

@@ -8,6 +8,8 @@ import pytest
 from tests.building import at, frame, named, pull, response, store_with, values
 from touchline.feeds.payloads import FEEDS, FIXTURE_FEED, HISTORY_FEED, PLAYER_FEED, TEAM_FEED
 from touchline.feeds.rows import LEGACY_PLAYER_FEED
+from touchline.operators.upsert import upsert
+from touchline.plans import load as load_module
 from touchline.plans import refresh as refresh_module
 from touchline.plans.load import load
 from touchline.plans.publish import publish, read_report, row_counts
@@ -22,6 +24,10 @@ def run_load(store: Store, feed, *responses: dict) -> None:
     load(store, feed, frame(store.spark, feed.responses, responses))
 
 
+def land(landing: Dataset, feed, *responses: dict) -> None:
+    landing.append(feed.responses, frame(landing.spark, feed.responses, responses))
+
+
 def test_a_bad_pull_is_refused_whole_and_stops_no_other(spark, tmp_path):
     store = store_with(spark, tmp_path, {TEAMS: [{"id": 1, "name": "Kept"}]})
     good = pull(TEAM_FEED, 1, {"id": 2, "name": "St Ebba's"}, pull_id=1)
@@ -37,7 +43,7 @@ def test_a_bad_pull_is_refused_whole_and_stops_no_other(spark, tmp_path):
         pull(TEAM_FEED, 4, pull_id=4),
     )
     assert values(store.teams, "id name") == [(1, "Kept"), (2, "St Ebba's")]
-    refused = store.rejected_pulls(TEAMS).read()
+    refused = store.rejected_pulls(TEAMS)
     assert values(refused) == [(2, "empty_body", 21), (3, "repeated_key", 31)]
 
 
@@ -102,7 +108,7 @@ def test_history_ids_are_resolved_strictly(spark, tmp_path):
         (101, 902, None, "AAA", None, 3, at(1), at(1)),
         (101, 903, 26, "AAA", "AAA", -3, at(1), at(1)),
     ]
-    assert values(store.rejected_pulls(HISTORIES).read(), "pull_id reason") == [
+    assert values(store.rejected_pulls(HISTORIES), "pull_id reason") == [
         (1, "unknown_player"),
         (2, "unknown_fixture"),
         (3, "unknown_club"),
@@ -140,6 +146,59 @@ def test_a_refresh_fills_an_empty_store_in_dependency_order(spark, tmp_path):
     assert refresh(landing, store).changes().isEmpty()
 
 
+def test_old_responses_follow_neither_a_transfer_nor_a_reused_id(spark, tmp_path):
+    tables = {
+        TEAMS: named("id short_name", [(1, "AAA"), (2, "BBB")]),
+        FIXTURES: [{"code": 901, "id": 1}],
+        PLAYERS: [{"code": 101, "id": 1, "team_id": 1}],
+    }
+    landing, store = Dataset(spark, f"{tmp_path}/landing"), store_with(spark, tmp_path, tables)
+
+    def refreshed() -> tuple[list, list]:
+        changes = refresh(landing, store, feeds=[HISTORY_FEED]).changes()
+        return values(changes, "action"), values(store.histories, "player_code team updated_at")
+
+    land(landing, HISTORY_FEED, pull(HISTORY_FEED, 1, {}))
+    assert refreshed() == ([("insert",)], [(101, "AAA", at(1))])
+
+    run_load(store, PLAYER_FEED, pull(PLAYER_FEED, 2, {"code": 101, "team": 2}))
+    land(landing, HISTORY_FEED, pull(HISTORY_FEED, 3, {}))
+    assert refreshed() == ([("update",)], [(101, "BBB", at(3))])
+
+    run_load(store, PLAYER_FEED, pull(PLAYER_FEED, 4, {"code": 202}))
+    assert refreshed() == ([], [(101, "BBB", at(3))])
+
+
+def test_a_pull_is_judged_whole_and_tried_again_until_it_is_accepted(spark, tmp_path):
+    tables = {TEAMS: [{"id": 1}], PLAYERS: [{"code": 101, "id": 1, "team_id": 1}]}
+    store = store_with(spark, tmp_path, {**tables, FIXTURES: [{"code": 901, "id": 1}]})
+    landing = Dataset(spark, f"{tmp_path}/landing")
+    too_early = pull(HISTORY_FEED, 1, {"fixture": 2}, pull_id=2)
+    land(landing, HISTORY_FEED, pull(HISTORY_FEED, 5, {}, pull_id=1), too_early)
+    refresh(landing, store, feeds=[HISTORY_FEED])
+    assert values(store.rejected_pulls(HISTORIES), "pull_id reason") == [(2, "unknown_fixture")]
+
+    land(landing, FIXTURE_FEED, pull(FIXTURE_FEED, 6, {"code": 902, "id": 2}))
+    land(landing, HISTORY_FEED, pull(HISTORY_FEED, 6, {"minutes": 90}, pull_id=1))
+    refresh(landing, store, feeds=[FIXTURE_FEED, HISTORY_FEED])
+    assert values(store.rejected_pulls(HISTORIES), "pull_id reason") == [(1, "repeated_key")]
+    assert values(store.histories, "fixture_code minutes_played") == [(901, 1), (902, 1)]
+
+
+def test_later_refreshes_date_every_change_and_rewrite_nothing_in_vain(medium):
+    store = Store.working_copy(medium)
+    backfill(medium, store, date(2022, 1, 1), date(2022, 3, 15), feeds=FEEDS)
+    before = store.histories
+    refresh(medium, store)
+    changed = store.histories.exceptAll(before).join(before, list(HISTORIES.key), "left_semi")
+    dated = " ".join([*HISTORIES.key, "updated_at"])
+    assert (changes := set(values(changed, dated))) and changes.isdisjoint(values(before, dated))
+
+    idle = refresh(medium, store)
+    for table in map(store.table, STORED_TABLES):
+        assert table.read_versions(table.find(idle.run_id)).isEmpty()
+
+
 def test_a_mistyped_folder_is_not_taken_for_an_empty_one(spark, small, tmp_path):
     nowhere = Dataset(spark, f"{tmp_path}/nowhere")
     with pytest.raises(FileNotFoundError, match="nowhere"):
@@ -163,6 +222,27 @@ def test_small_loads_write_only_their_rows_until_they_add_up(spark, tmp_path):
     assert values(runs[1].summary()) == [("teams", 36, 1, 1, 37, 0, at(2))]
 
 
+def test_tiny_batches_merge_only_their_rows_and_leave_the_base(spark, tmp_path, monkeypatch):
+    store = store_with(spark, tmp_path, {TEAMS: [{"id": club} for club in range(1000)]})
+    merged = []
+
+    def watched(stored, *arguments, **options):
+        merged.append(stored)
+        return upsert(stored, *arguments, **options)
+
+    monkeypatch.setattr(load_module, "upsert", watched)
+    for club in range(20):
+        run_load(store, TEAM_FEED, pull(TEAM_FEED, 1, {"id": club}, {"id": 999}))
+    assert [v.number for v in store.table(TEAMS).versions() if v.kind == "full"] == [1]
+    assert values(merged[-1], "id") == [(19,), (999,)]
+
+    run_load(store, TEAM_FEED, pull(TEAM_FEED, 2, *named("id", zip(range(100, 500, 2)))))
+    assert [version.kind for version in store.table(TEAMS).live_versions()] == ["full"]
+    assert merged[-1].count() == 200
+    ages = store.teams.groupBy("updated_at").count()
+    assert values(ages) == [(at(0), 779), (at(1), 21), (at(2), 200)]
+
+
 def test_a_backfill_takes_whole_utc_days_and_can_be_repeated(spark, tmp_path):
     landing, store = Dataset(spark, f"{tmp_path}/landing"), Store(spark, f"{tmp_path}/store")
     landed = [

@@ -67,6 +67,17 @@ def test_many_change_sets_are_folded_into_one_version(spark, table, monkeypatch)
     assert table.find("batch-2") is not None
 
 
+def test_small_change_sets_are_folded_into_each_other(spark, table, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_CHANGE_SETS", 2)
+    table.replace(pairs(spark, *[(key, "old") for key in range(100)]))
+    for number in range(3):
+        table.add(pairs(spark, (number, "new"), (9, str(number))))
+    assert [version.kind for version in table.live_versions()] == ["folded", "full"]
+    assert [version.number for version in table.superseded(keep=1)] == [5, 4, 3, 2]
+    changed = table.read().where("value != 'old'")
+    assert values(changed) == [(0, "new"), (1, "new"), (2, "new"), (9, "2")]
+
+
 def test_only_folders_that_no_kept_state_needs_are_superseded(spark, table):
     assert table.superseded(keep=1) == []
     for write in (table.replace, table.replace, table.add, table.replace, table.add):

@@ -3,6 +3,7 @@
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.building import at, values
 from touchline.operators.upsert import MARK_COLUMNS, measure_batch, upsert
@@ -51,7 +52,7 @@ def test_equals_one_by_one_and_a_replay_changes_nothing(spark, crowded, stored,
     once = upsert(stored_frame(spark, stored), incoming.union(incoming), ["key"], crowded)
     assert values(once, AUDITED) == one_by_one(stored, versions)
 
-    twice = upsert(once, incoming, ["key"], crowded)
+    twice = upsert(once, incoming.withColumn("left", F.lit(2)), ["key"], crowded)
     unchanged = [(*row, None) for row in one_by_one(stored, versions)]
     assert values(twice, f"{AUDITED} action") == unchanged
 
@@ -85,7 +86,15 @@ def test_a_late_version_cannot_undo_one_that_changed_nothing(spark):
     assert values(result, "left updated_at last_seen_at") == [(75, at(0), at(2))]
 
 
+@pytest.mark.parametrize("crowded", [False, True])
+def test_a_newer_version_is_compared_with_the_row_and_not_with_a_replay(spark, crowded):
+    applied = upsert(stored_frame(spark, {}), version_frame(spark, [(1, 75, None, at(1))]), ["key"])
+    remapped = version_frame(spark, [(1, 50, None, at(1)), (1, 50, None, at(2))])
+    result = upsert(applied, remapped, ["key"], crowded)
+    assert values(result, "left updated_at action") == [(50, at(2), "update")]
+
+
 def test_crowded_keys_are_noticed(spark):
     versions = version_frame(spark, [(1, 1, 1, at(1))] * 3 + [(2, 1, 1, at(1))])
-    assert measure_batch(versions, ["key"], limit=2) == (4, True)
-    assert measure_batch(versions, ["key"], limit=3) == (4, False)
+    assert measure_batch(versions, ["key"], limit=2)[:2] == (4, True)
+    assert measure_batch(versions, ["key"], limit=3)[:2] == (4, False)

@@ -1,6 +1,7 @@
 """The command line: one subcommand per job, for a person or a scheduler to call."""
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
@@ -57,14 +58,14 @@ def _create_tables(spark: SparkSession, args: Arguments) -> DataFrame:
 def _import_database(spark: SparkSession, args: Arguments) -> DataFrame:
     """Copy the four tables from a relational database into the store."""
     store = Store(spark, args.store)
-    import_tables(store, args.url, connections=args.connections, options=args.options)
+    import_tables(store, args.url, args.columns, args.connections, args.options)
     return store.describe()
 
 
 def _fetch(spark: SparkSession, args: Arguments) -> DataFrame:
     """Fetch one kind of document and land the answers."""
     transport = HttpTransport(args.url_template, args.connections)
-    fetcher = Fetcher(transport, Dataset(spark, args.landing), args.run_id)
+    fetcher = Fetcher(transport, Dataset(spark, args.landing), args.run_id, args.instalment)
     path = {"endpoint": args.endpoint} if args.endpoint else {}
     if args.documents == "histories":
         landed = fetcher.histories(Store(spark, args.store).players, **path)
@@ -85,7 +86,7 @@ def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
 def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     """Replay the responses that were fetched in a range of UTC days."""
     landing, store = Dataset(spark, args.landing), Store(spark, args.store)
-    feeds = [_feed(feed.table.name, args) for feed in BACKFILLED_FEEDS]
+    feeds = [_feed(table, args) for table in args.tables]
     return backfill(landing, store, args.first, args.last, args.run_id, feeds).summary()
 
 
@@ -99,7 +100,7 @@ def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep one stored table current as responses land."""
     store, feed = Store(spark, args.store), _feed(args.table, args)
     start_refresh(_runner(spark, args), store, feed).awaitTermination()
-    return store.rejected_pulls(feed.table).read()
+    return store.rejected_pulls(feed.table)
 
 
 def _monitor(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -112,7 +113,8 @@ def _monitor(spark: SparkSession, args: Arguments) -> DataFrame:
 def _superseded(spark: SparkSession, args: Arguments) -> DataFrame:
     """List the folders of old table versions that may be deleted."""
     store = Store(spark, args.store)
-    tables = [*map(store.table, STORED_TABLES), *map(store.rejected_pulls, STORED_TABLES)]
+    kinds = store.table, store.rejection_log, store.applied_responses
+    tables = [kind(table) for kind in kinds for table in STORED_TABLES]
     paths = [(version.path,) for table in tables for version in table.superseded(args.keep)]
     return spark.createDataFrame(paths, "path string")
 
@@ -124,7 +126,12 @@ def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a named query over a folder of tables."""
-    return named_queries()[args.name](spark, args.data)
+    query = named_queries()[args.name]
+    if args.settings is None:
+        return query(spark, args.data)
+    if "settings" not in inspect.signature(query).parameters:
+        raise SystemExit(f"The query {args.name} takes no settings.")
+    return query(spark, args.data, ReportSettings.from_mapping(args.settings))
 
 
 def _feed(table: str, args: Arguments) -> Feed:
@@ -170,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     job = command("import-database", _import_database, store)
     job.add_argument("url", help="JDBC URL")
     job.add_argument("--options", type=_json_file, help="JSON file of JDBC options, such as user")
+    job.add_argument("--columns", type=json.loads, help="JSON object of column lists by table")
     job.add_argument("--connections", type=int, default=8)
 
     job = command("fetch", _fetch, landing, store)
@@ -179,6 +187,12 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--run-id", required=True, help="repeat it to resume a stopped run")
     job.add_argument("--leagues", type=int, nargs="+", default=[1])
     job.add_argument("--connections", type=int, default=16)
+    job.add_argument(
+        "--instalment",
+        type=int,
+        default=Fetcher.requests_per_instalment,
+        help="about how many answers to land at a time; a stop loses no more",
+    )
 
     job = command("refresh", _refresh, landing, store, mapping)
     job.add_argument("--tables", nargs="+", choices=_FEEDS_BY_TABLE, default=list(_FEEDS_BY_TABLE))
@@ -187,6 +201,8 @@ def _parser() -> argparse.ArgumentParser:
     job = command("backfill", _backfill, landing, store, mapping)
     job.add_argument("first", type=date.fromisoformat)
     job.add_argument("last", type=date.fromisoformat)
+    backfilled = [feed.table.name for feed in BACKFILLED_FEEDS]
+    job.add_argument("--tables", nargs="+", choices=_FEEDS_BY_TABLE, default=backfilled)
     job.add_argument("--run-id", help="repeat it to resume a stopped run")
 
     job = command("publish", _publish, store)
@@ -210,4 +226,5 @@ def _parser() -> argparse.ArgumentParser:
     job = command("query", _query)
     job.add_argument("name", choices=sorted(named_queries()), metavar="name")
     job.add_argument("--data", required=True, help="folder of stored tables or of <table>.parquet")
+    job.add_argument("--settings", type=_json_file, help="JSON file of report settings")
     return parser

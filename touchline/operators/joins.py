@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BROADCAST_ROWS = 500_000
+
 
 def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Add the other columns of `lookup`, which has one row per key. Null keys match each other.
@@ -19,11 +21,11 @@ def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "le
     return rows.join(lookup.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def broadcast_if_small(frame: DataFrame, row_count: int, limit: int = 500_000) -> DataFrame:
-    """Mark narrow rows for broadcast if their counted number allows it; otherwise shuffle them.
+def may_broadcast(spark: SparkSession, row_count: int, limit: int = BROADCAST_ROWS) -> bool:
+    """Whether so many narrow rows may be broadcast. None may if the session has broadcasts off."""
+    return row_count <= limit and spark.conf.get("spark.sql.autoBroadcastJoinThreshold")[0] != "-"
 
-    This is for checkpoints, whose size Spark cannot tell. A session that has switched automatic
-    broadcasts off gets none from here either.
-    """
-    switched_off = frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")[0] == "-"
-    return frame if switched_off or row_count > limit else F.broadcast(frame)
+
+def broadcast_if_small(frame: DataFrame, row_count: int, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark narrow rows for broadcast if their counted number allows it; otherwise shuffle them."""
+    return F.broadcast(frame) if may_broadcast(frame.sparkSession, row_count, limit) else frame

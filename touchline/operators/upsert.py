@@ -1,8 +1,9 @@
 """Keyed upsert with audit timestamps that move only when a row really changes."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.sequences import with_previous
@@ -17,21 +18,35 @@ CROWDED_KEY_VERSIONS = 100_000
 _AFTER_EVERY_RESPONSE = 2**63 - 1
 
 
+class Batch(NamedTuple):
+    """What a plan needs to know about some versions. `in_range` holds for all of their keys."""
+
+    size: int
+    crowded: bool
+    in_range: Column
+
+
 def measure_batch(
     versions: DataFrame, key: Sequence[str], limit: int = CROWDED_KEY_VERSIONS
-) -> tuple[int, bool]:
-    """The number of versions, and whether some key is crowded with more than `limit` of them.
+) -> Batch:
+    """Count the versions, bound their keys, and see if one has more than `limit` of them.
 
     A club that plays in every league is such a key. A frequent-items sketch finds it without a
     shuffle; the answer only ever picks a plan, never a result.
     """
     commonest = F.call_function("approx_top_k", F.xxhash64(*key), F.lit(1))
-    size, leaders = versions.agg(F.count("*"), commonest).first()
-    return size, any(leader["count"] > limit for leader in leaders)
+    lead = F.col(key[0])
+    size, leaders, *ends = versions.agg(F.count("*"), commonest, F.min(lead), F.max(lead)).first()
+    crowded = any(leader["count"] > limit for leader in leaders)
+    return Batch(size, crowded, lead.between(*ends))
 
 
 def upsert(
-    stored: DataFrame, versions: DataFrame, key: Sequence[str], crowded: bool = False
+    stored: DataFrame,
+    versions: DataFrame,
+    key: Sequence[str],
+    crowded: bool = False,
+    only_moved: bool = False,
 ) -> DataFrame:
     """Apply `versions` to `stored` as if one by one, by `fetched_at` and then `response_id`.
 
@@ -40,7 +55,8 @@ def upsert(
 
     - A version that is not newer than the last one applied to its row is ignored, so late and
       repeated loads are harmless. A row without marks was last seen at its `updated_at`.
-    - The newest version replaces the whole row, nulls included. Other rows are kept.
+    - The newest version replaces the whole row, nulls included. Other rows are kept, unless
+      `only_moved` asks for just the rows that a version was applied to.
     - `created_at` never moves. `updated_at` is the time of the last version that differed from
       the one before it, so a value that changes and changes back still moves it.
 
@@ -62,26 +78,29 @@ def upsert(
     ).unionByName(
         versions.select(*key, values, "fetched_at", "response_id"), allowMissingColumns=True
     )
+    # The stored row follows the version that made it, which may map to other values by now.
+    order = ["fetched_at", "response_id", "is_stored"]
     compared = with_previous(
-        timeline,
+        timeline.withColumn("is_stored", F.col("updated_at").isNotNull()),
         key,
-        order=["fetched_at", "response_id"],
+        order,
         value=F.col("values"),
         block=F.unix_seconds("fetched_at") if crowded else None,
     )
 
-    place = F.struct("fetched_at", "response_id")
-    is_stored = F.col("updated_at").isNotNull()
+    place = F.struct(*order)
     differs = ~F.col("values").eqNullSafe(F.col("previous"))
     folded = compared.groupBy(*key).agg(
         F.max_by("values", place).alias("values"),
         F.max(place).alias("newest"),
-        F.max(F.when(is_stored, place)).alias("stored"),
+        F.max(F.when(F.col("is_stored"), place)).alias("stored"),
         F.max(F.when(differs, place)).alias("changed"),
         F.coalesce(F.max("created_at"), F.min("fetched_at")).alias("created_at"),
         F.max("updated_at").alias("updated_at"),
     )
 
+    if only_moved:
+        folded = folded.where(~F.col("newest.is_stored"))
     inserted = F.col("stored").isNull()
     updated = F.col("changed") > F.col("stored")
     updated_at = F.when(inserted | updated, F.col("changed.fetched_at"))

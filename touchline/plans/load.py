@@ -1,21 +1,22 @@
 """Loading landed responses into one stored table."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from touchline.feeds.parsing import FETCH_ORDER
 from touchline.feeds.payloads import Feed
 from touchline.feeds.rows import accepted_versions, candidate_rows, rejected_pulls
 from touchline.functions.nulls import filled
-from touchline.operators.joins import broadcast_if_small
+from touchline.operators.joins import may_broadcast
 from touchline.operators.upsert import measure_batch, upsert
-from touchline.session import checkpointed
+from touchline.schemas import Table
+from touchline.session import run_together, staged
 from touchline.sources.store import Store
 from touchline.sources.versioned import Version, VersionedTable
 
-# A table is rewritten once the rows written beside it would pass this share of its own.
-REWRITE_SHARE = 0.1
-
 _log = logging.getLogger(__name__)
 
 
@@ -23,43 +24,72 @@ def load(store: Store, feed: Feed, responses: DataFrame, label: str | None = Non
     """Validate `responses` and upsert their records into the feed's table, all or nothing.
 
     A pull is refused as a whole if one of its responses is unsound, a key occurs twice in it, or
-    an id cannot be resolved. Refused pulls go to `Store.rejected_pulls` and stop no others.
+    an id cannot be resolved. Refused pulls go to `Store.rejected_pulls`, stop no others, and are
+    tried again whenever they are offered.
 
-    A batch that is small beside the table writes only the rows with its keys. A large one rewrites
-    the table in the same pass as the upsert, which leaves it as cheap to read as plain Parquet.
+    Each response is applied once, because the ids in an old one may since have passed to somebody
+    else. Pulls that hold nothing new are not even parsed.
     """
-    table, refusals = store.table(feed.table), store.rejected_pulls(feed.table)
-    key = list(feed.table.key)
-    stored = store.read_with_marks(feed.table)
-    candidates = checkpointed(candidate_rows(responses, feed, store))
-    refused = refusals.add(rejected_pulls(candidates, feed.table), label)
-    versions = accepted_versions(candidates, refusals.read_versions(refused))
-
-    size, crowded = measure_batch(candidates.where(filled(*key)), key)
-    if _needs_rewrite(table, size):
-        written = table.replace(upsert(stored, versions, key, crowded), label)
-    else:
-        batch_keys = broadcast_if_small(versions.select(*key).distinct(), size)
-        touched = stored.join(batch_keys, key, "left_semi")
-        written = table.add(upsert(touched, versions, key, crowded), label)
-    _log.info("Read %d records and wrote %s; refusals are in %s", size, written.path, refused.path)
+    applied, identity = store.applied_responses(feed.table), list(FETCH_ORDER)
+    new = responses.select("pull_id", *identity)
+    if earlier_loads := applied.exists():
+        new = staged(new.join(applied.read(), identity, "left_anti"), "new-responses")
+        responses = responses.join(new.select("pull_id"), "pull_id", "left_semi")
+
+    candidates = staged(candidate_rows(responses, feed, store), "candidates")
+    faulty = rejected_pulls(candidates, feed.table)
+    refused = _log_refusals(store.rejection_log(feed.table), faulty, new, label)
+    versions = accepted_versions(candidates, refused)
+    if earlier_loads:
+        versions = versions.join(new, identity, "left_semi")
+
+    written = _write(store, feed.table, versions, label)
+    # Recorded last: a load that stops before this is repeated, and its rows' marks ignore that.
+    applied.add(new.join(refused, "pull_id", "left_anti"), label)
     return written
 
 
 def preview(store: Store, feed: Feed, responses: DataFrame) -> DataFrame:
     """A dry run of `load`: the rows it would change, each with its `action`. The store is kept."""
-    candidates = checkpointed(candidate_rows(responses, feed, store))
+    candidates = staged(candidate_rows(responses, feed, store), "candidates")
     versions = accepted_versions(candidates, rejected_pulls(candidates, feed.table))
-    key = feed.table.key
-    _, crowded = measure_batch(candidates.where(filled(*key)), key)
-    merged = upsert(store.read_with_marks(feed.table), versions, key, crowded)
+    applied = store.applied_responses(feed.table).read()
+    versions = versions.join(applied, list(FETCH_ORDER), "left_anti")
+    key = list(feed.table.key)
+    batch = measure_batch(candidates.where(filled(*key)), key)
+    touched = store.read_with_marks(feed.table).join(candidates, key, "left_semi")
+    merged = upsert(touched, versions, key, batch.crowded)
     return merged.where(filled("action")).select(*feed.table.columns, "action")
 
 
-def _needs_rewrite(table: VersionedTable, batch_size: int) -> bool:
-    live = table.live_versions()
-    if not live:
-        return True
-    *change_sets, base = live
-    changed = table.read_versions(*change_sets).count() if change_sets else 0
-    return changed + batch_size > REWRITE_SHARE * table.read_versions(base).count()
+def _log_refusals(
+    log: VersionedTable, refused: DataFrame, tried: DataFrame, label: str | None
+) -> DataFrame:
+    """Write the refusals and withdraw those of the other pulls `tried`; return the former."""
+    if log.exists():
+        standing = log.read().where(filled("reason")).select("pull_id")
+        cleared = standing.join(tried, "pull_id", "left_semi").join(refused, "pull_id", "left_anti")
+        refused = refused.unionByName(cleared, allowMissingColumns=True)
+    return log.read_versions(log.add(refused, label)).where(filled("reason"))
+
+
+def _write(store: Store, table: Table, versions: DataFrame, label: str | None) -> Version:
+    """Merge only the stored rows that have new versions, and write those that moved.
+
+    They go beside the table until they add up. Then the other rows are copied along, unshuffled
+    if the batch's keys can be broadcast, which leaves the table as cheap to read as plain Parquet.
+    """
+    stored, target, key = store.read_with_marks(table), store.table(table), list(table.key)
+    questions = partial(measure_batch, versions, key), target.room_for_changes
+    batch, room = run_together(store.spark, lambda ask: ask(), questions)
+    keys = versions.select(*key)
+    keys = F.broadcast(keys) if may_broadcast(store.spark, batch.size) else keys.distinct()
+    touched = stored.where(batch.in_range).join(keys, key, "left_semi")
+    if batch.size > room:
+        others = stored.join(keys, key, "left_anti").withColumn("action", F.lit(None))
+        merged = upsert(touched, versions, key, batch.crowded)
+        written = target.replace(merged.unionByName(others), label)
+    else:
+        written = target.add(upsert(touched, versions, key, batch.crowded, only_moved=True), label)
+    _log.info("Applied %d records and wrote %s", batch.size, written.path)
+    return written

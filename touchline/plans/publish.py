@@ -22,11 +22,10 @@ Reports = dict[str, DataFrame]
 def standard_reports(tables: TableSource, settings: ReportSettings = ReportSettings()) -> Reports:
     """The six standard reports by name. Each table is opened once, so all show the same state."""
     players, histories, teams = tables.players, tables.histories, tables.teams
-    scorers = (settings.clubs, settings.since, settings.min_points)
     outlook = fixture_outlook(tables.fixtures, teams, settings.week)
     return {
-        "value_for_money": value_for_money(players, histories, teams, *scorers),
-        "form_vs_season": form_vs_season(players, histories, teams, *scorers),
+        "value_for_money": value_for_money(players, histories, teams, *settings.scorers),
+        "form_vs_season": form_vs_season(players, histories, teams, *settings.scorers),
         "minutes_by_week": minutes_by_week(players, histories, teams, settings.watchlists),
         "fixture_outlook": outlook,
         "easiest_fixtures": easiest_fixtures(outlook, settings.leaders),

@@ -51,7 +51,7 @@ class Run:
         rows = (
             stored.read(as_of=stored.find(self.run_id)).select("updated_at"),
             self._written(stored).select("action").where(filled("action")),
-            self._written(self.store.rejected_pulls(table)).select("pull_id"),
+            self._written(self.store.rejection_log(table)).select("reason"),
         )
         inserted = F.count_if(F.col("action") == "insert")
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), rows).agg(
@@ -60,7 +60,7 @@ class Run:
             inserted.alias("inserted"),
             F.count_if(F.col("action") == "update").alias("updated"),
             F.count("updated_at").alias("rows_after"),
-            F.count("pull_id").alias("rejected_pulls"),
+            F.count("reason").alias("rejected_pulls"),
             F.max("updated_at").alias("last_updated_at"),
         )
 
@@ -85,6 +85,7 @@ def refresh(
 ) -> Run:
     """Create missing tables and load the landed responses, or those for which `only` holds.
 
+    Only what no earlier load has applied is parsed: new pulls, late ones, and those refused so far.
     Histories load last, because their ids are looked up in the other tables. To resume a stopped
     run, pass its `run_id` again: the loads that it finished are skipped and still count in its
     summary. Running again under a new id is harmless too, and changes nothing.
@@ -94,13 +95,15 @@ def refresh(
     store.create_tables()
 
     def load_once(feed: Feed) -> None:
-        if store.table(feed.table).find(run_id) is not None:
+        if store.applied_responses(feed.table).find(run_id) is not None:
             return
+        # If the run stopped just after writing this table, that write stays the one it reports.
+        label = run_id if store.table(feed.table).find(run_id) is None else None
         if landing.has(feed.responses):
             responses = landing.responses(feed.responses)
         else:
             responses = no_rows(store.spark, feed.responses.schema)
-        load(store, feed, responses if only is None else responses.where(only), run_id)
+        load(store, feed, responses if only is None else responses.where(only), label)
 
     run_together(store.spark, load_once, [feed for feed in feeds if feed.table is not HISTORIES])
     run_together(store.spark, load_once, [feed for feed in feeds if feed.table is HISTORIES])

@@ -1,47 +1,61 @@
-"""The reports over a dataset folder, with their default settings."""
+"""The reports over a dataset folder. Those that follow clubs or plan for a week take settings."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.reports import fixtures, form, market, minutes, results, value
-from touchline.reports.settings import FOLLOWED_CLUBS, WATCHLISTS
+from touchline.reports.settings import ReportSettings
 from touchline.sources.dataset import Dataset
 
 
-def value_for_money(spark: SparkSession, data_dir: str) -> DataFrame:
+def value_for_money(
+    spark: SparkSession, data_dir: str, settings: ReportSettings = ReportSettings()
+) -> DataFrame:
     """Season and recent points per game per unit of cost, for the followed clubs."""
     data = Dataset(spark, data_dir)
-    return value.value_for_money(data.players, data.histories, data.teams, FOLLOWED_CLUBS)
+    return value.value_for_money(data.players, data.histories, data.teams, *settings.scorers)
 
 
-def form_vs_season(spark: SparkSession, data_dir: str) -> DataFrame:
+def form_vs_season(
+    spark: SparkSession, data_dir: str, settings: ReportSettings = ReportSettings()
+) -> DataFrame:
     """Recent points beside season points and cost, for the followed clubs."""
     data = Dataset(spark, data_dir)
-    return value.form_vs_season(data.players, data.histories, data.teams, FOLLOWED_CLUBS)
+    return value.form_vs_season(data.players, data.histories, data.teams, *settings.scorers)
 
 
-def value_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
+def value_quadrants(
+    spark: SparkSession, data_dir: str, settings: ReportSettings = ReportSettings()
+) -> DataFrame:
     """Every player as a bargain, rising, fading or poor value."""
     data = Dataset(spark, data_dir)
-    return value.value_quadrants(data.players, data.histories)
+    return value.value_quadrants(data.players, data.histories, settings.since, settings.min_points)
 
 
-def value_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def value_correlation(
+    spark: SparkSession, data_dir: str, settings: ReportSettings = ReportSettings()
+) -> DataFrame:
     """How well season value predicts recent value in each position."""
     data = Dataset(spark, data_dir)
-    return value.value_correlation(data.players, data.histories)
+    return value.value_correlation(
+        data.players, data.histories, settings.since, settings.min_points
+    )
 
 
-def shortlist_player_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+def shortlist_player_picks(
+    spark: SparkSession, data_dir: str, settings: ReportSettings = ReportSettings()
+) -> DataFrame:
     """The three best in-form regulars of each club with an easy run ahead."""
     data = Dataset(spark, data_dir)
-    shortlists = fixtures.easiest_clubs(fixture_outlook(spark, data_dir))
-    return value.shortlist_picks(shortlists, data.players, data.histories)
+    shortlists = fixtures.easiest_clubs(fixture_outlook(spark, data_dir, settings))
+    return value.shortlist_picks(shortlists, data.players, data.histories, since=settings.since)
 
 
-def minutes_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def minutes_by_week(
+    spark: SparkSession, data_dir: str, settings: ReportSettings = ReportSettings()
+) -> DataFrame:
     """Minutes per gameweek for the watched players."""
     data = Dataset(spark, data_dir)
-    return minutes.minutes_by_week(data.players, data.histories, data.teams, WATCHLISTS)
+    return minutes.minutes_by_week(data.players, data.histories, data.teams, settings.watchlists)
 
 
 def minutes_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,20 +63,26 @@ def minutes_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return minutes.minutes_consistency(Dataset(spark, data_dir).histories)
 
 
-def fixture_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+def fixture_outlook(
+    spark: SparkSession, data_dir: str, settings: ReportSettings = ReportSettings()
+) -> DataFrame:
     """Each club's difficulty in the planning week and over three and five playing weeks."""
     data = Dataset(spark, data_dir)
-    return fixtures.fixture_outlook(data.fixtures, data.teams)
+    return fixtures.fixture_outlook(data.fixtures, data.teams, settings.week)
 
 
-def easiest_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+def easiest_fixtures(
+    spark: SparkSession, data_dir: str, settings: ReportSettings = ReportSettings()
+) -> DataFrame:
     """The ten easiest clubs on each horizon, with heat colours."""
-    return fixtures.easiest_fixtures(fixture_outlook(spark, data_dir))
+    return fixtures.easiest_fixtures(fixture_outlook(spark, data_dir, settings), settings.leaders)
 
 
-def club_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
+def club_shortlist(
+    spark: SparkSession, data_dir: str, settings: ReportSettings = ReportSettings()
+) -> DataFrame:
     """The clubs among the five easiest on each horizon, and on several at once."""
-    return fixtures.club_shortlist(fixture_outlook(spark, data_dir))
+    return fixtures.club_shortlist(fixture_outlook(spark, data_dir, settings))
 
 
 def difficulty_lookahead(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,10 +102,12 @@ def club_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.club_results(data.fixtures, data.teams)
 
 
-def transfer_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+def transfer_leaders(
+    spark: SparkSession, data_dir: str, settings: ReportSettings = ReportSettings()
+) -> DataFrame:
     """The ten most bought players of each position."""
     data = Dataset(spark, data_dir)
-    return market.transfer_leaders(data.players, data.teams)
+    return market.transfer_leaders(data.players, data.teams, settings.leaders)
 
 
 def starter_squad(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,10 +116,12 @@ def starter_squad(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.starter_squad(data.players, data.teams)
 
 
-def weekly_transfer_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_transfer_leaders(
+    spark: SparkSession, data_dir: str, settings: ReportSettings = ReportSettings()
+) -> DataFrame:
     """The ten most bought players of each position in every gameweek."""
     data = Dataset(spark, data_dir)
-    return market.weekly_transfer_leaders(data.histories, data.players)
+    return market.weekly_transfer_leaders(data.histories, data.players, settings.leaders)
 
 
 def price_moves(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,11 @@ class ReportSettings:
     week: int = PLANNING_WEEK
     leaders: int = 10
 
+    @property
+    def scorers(self) -> tuple[Sequence[str], int, int]:
+        """Whom the value reports show: the clubs, the first recent week, and the least points."""
+        return self.clubs, self.since, self.min_points
+
     @classmethod
     def from_mapping(cls, values: Mapping) -> "ReportSettings":
         """Settings from parsed JSON, in which each watchlist is an object with its three fields."""

@@ -1,4 +1,4 @@
-"""The folder that holds the four stored tables and the log of rejected pulls."""
+"""The folder that holds the four stored tables and the logs of what their loads did."""
 
 from collections.abc import Mapping
 from dataclasses import replace
@@ -14,6 +14,7 @@ from touchline.sources.dataset import Dataset, TableSource
 from touchline.sources.versioned import VersionedTable
 
 REJECTION_SCHEMA = "pull_id bigint, reason string, response_id bigint"
+APPLIED_SCHEMA = "pull_id bigint, response_id bigint, fetched_at timestamp"
 _DESCRIPTION_SCHEMA = (
     "table_name string, column_name string, position int, data_type string, is_key boolean,"
     " row_count bigint"
@@ -40,11 +41,20 @@ class Store(TableSource):
         """A table's versions, with the columns that upserts keep beside its own."""
         return self.versioned(_with_marks(table))
 
-    def rejected_pulls(self, table: Table) -> VersionedTable:
-        """The pulls that a table's loads refused, each with a reason and a response at fault."""
+    def rejected_pulls(self, table: Table) -> DataFrame:
+        """The pulls that stand refused for a table, each with a reason and a response at fault."""
+        return self.rejection_log(table).read().where(F.col("reason").isNotNull())
+
+    def rejection_log(self, table: Table) -> VersionedTable:
+        """Each load's refusals. A null reason withdraws one, because the pull was accepted."""
         folder = f"{self.folder}/rejected_pulls/{table.name}"
         return VersionedTable(self.spark, folder, REJECTION_SCHEMA, ["pull_id"])
 
+    def applied_responses(self, table: Table) -> VersionedTable:
+        """The responses that a table has taken in, and that no later load may apply again."""
+        folder = f"{self.folder}/applied_responses/{table.name}"
+        return VersionedTable(self.spark, folder, APPLIED_SCHEMA, ["fetched_at", "response_id"])
+
     def create_tables(self, copy_from: Dataset | None = None) -> None:
         """Create each table that is neither stored nor seeded: empty, or as a copy.
 

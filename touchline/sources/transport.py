@@ -13,6 +13,7 @@ import urllib.request
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.ranking import latest_per_key
 from touchline.schemas import ddl
+from touchline.session import staged
 
 Transport = Callable[[DataFrame], DataFrame]
 Answer = tuple[int | None, str | None]
@@ -98,11 +100,15 @@ class RecordedTransport:
     responses: DataFrame
     key: Sequence[str]
 
-    def __call__(self, requests: DataFrame) -> DataFrame:
+    @cached_property
+    def _latest(self) -> DataFrame:
         latest = latest_per_key(self.responses, self.key, ["fetched_at", "response_id"])
+        return staged(latest.select(*self.key, *_ANSWER_COLUMNS), "recording")
+
+    def __call__(self, requests: DataFrame) -> DataFrame:
         recorded = F.col("fetched_at").isNotNull()
         return (
-            requests.join(latest.select(*self.key, *_ANSWER_COLUMNS), list(self.key), "left")
+            requests.join(self._latest, list(self.key), "left")
             .withColumn("http_status", F.when(recorded, F.col("http_status")).otherwise(404))
             .withColumn("fetched_at", F.coalesce("fetched_at", F.current_timestamp()))
             .repartition("pull_id")

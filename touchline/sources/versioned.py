@@ -19,12 +19,15 @@ from touchline.operators.ranking import latest_per_key
 from touchline.session import no_rows
 from touchline.sources import files
 
-FULL, CHANGES = "full", "changes"
+FULL, CHANGES, FOLDED = "full", "changes", "folded"
 
-# A keyed table is rewritten in full once it has gathered this many sets of changes.
+# Once a keyed table has gathered this many sets of changes, they are folded into one.
 MAX_CHANGE_SETS = 8
 
-_FOLDER_NAME = re.compile(rf"(\d+)-({FULL}|{CHANGES})(?:-(.+))?")
+# A keyed table is rewritten only once the rows written beside it pass this share of its own.
+REWRITE_SHARE = 0.1
+
+_FOLDER_NAME = re.compile(rf"(\d+)-({FULL}|{CHANGES}|{FOLDED})(?:-(.+))?")
 
 
 class Version(NamedTuple):
@@ -56,7 +59,8 @@ class VersionedTable:
         """The writes that make up the table, newest first."""
         live = []
         for version in self.versions(as_of):
-            live.append(version)
+            if version.kind == FULL or not live or live[-1].kind != FOLDED:
+                live.append(version)
             if version.kind == FULL:
                 break
         return live
@@ -64,8 +68,10 @@ class VersionedTable:
     def superseded(self, keep: int) -> list[Version]:
         """The folders, finished or not, that none of the last `keep` states of the table needs."""
         kept = list(islice(self.versions(), max(keep, 1)))
-        oldest_needed = self.live_versions(as_of=kept[-1])[-1].number if kept else 0
-        return [version for version in self._attempts() if version.number < oldest_needed]
+        if not kept:
+            return []
+        needed = self.live_versions(as_of=kept[-1])
+        return [v for v in self._attempts() if v.number < kept[-1].number and v not in needed]
 
     def exists(self) -> bool:
         return next(self.versions(), None) is not None
@@ -86,13 +92,17 @@ class VersionedTable:
             return self.read_versions(*live)
 
         *change_sets, base = live
-        stacked = reduce(
-            DataFrame.unionByName,
-            [self.read_versions(v).withColumn("_version", F.lit(v.number)) for v in change_sets],
-        )
-        changed = latest_per_key(stacked, self.key, ["_version"]).drop("_version")
-        untouched = self.read_versions(base).join(stacked.select(*self.key), self.key, "left_anti")
-        return changed.unionByName(untouched)
+        changed_keys = self.read_versions(*change_sets).select(*self.key)
+        untouched = self.read_versions(base).join(changed_keys, self.key, "left_anti")
+        return self._latest_of(change_sets).unionByName(untouched)
+
+    def room_for_changes(self) -> float:
+        """How many more rows may go beside the last full version; below 0, a new one is due."""
+        live = self.live_versions()
+        if not live or live[-1].kind != FULL:
+            return -1
+        changed = self.read_versions(*live[:-1]).count() if len(live) > 1 else 0
+        return REWRITE_SHARE * self.read_versions(live[-1]).count() - changed
 
     def read_versions(self, *versions: Version) -> DataFrame:
         """Exactly the rows of the given writes."""
@@ -112,10 +122,18 @@ class VersionedTable:
     ) -> Version:
         """Add rows at the cost of those rows alone. In a keyed table they replace their keys."""
         version = self._write(rows, CHANGES, label, partition_by)
-        if self.key and len(self.live_versions()) > MAX_CHANGE_SETS:
-            self.replace(self.read())
+        if self.key and len(live := self.live_versions()) > MAX_CHANGE_SETS:
+            if self.room_for_changes() < 0:
+                self.replace(self.read())
+            else:
+                self._write(self._latest_of(live[:-1]), FOLDED, None)
         return version
 
+    def _latest_of(self, change_sets: Sequence[Version]) -> DataFrame:
+        sets = [self.read_versions(v).withColumn("_version", F.lit(v.number)) for v in change_sets]
+        stacked = reduce(DataFrame.unionByName, sets)
+        return latest_per_key(stacked, self.key, ["_version"]).drop("_version")
+
     def _is_finished(self, version: Version) -> bool:
         return files.exists(self.spark, f"{version.path}/_SUCCESS")
 
@@ -130,6 +148,8 @@ class VersionedTable:
         number = max((version.number for version in self._attempts()), default=0) + 1
         suffix = "" if label is None else f"-{files.checked_name(label)}"
         path = f"{self.folder}/{number:06d}-{kind}{suffix}"
+        # In key order, the statistics of a file let a reader of a few keys skip most of its pages.
+        rows = rows.sortWithinPartitions(*self.key) if self.key else rows
         for name in self.key:
             rows = rows.withMetadata(name, {"key": True})
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
