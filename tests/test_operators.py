@@ -9,12 +9,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import values
+from tests.building import settings, values
+from touchline.operators import ridge
 from touchline.operators.baskets import frequent_pairs
 from touchline.operators.neighbours import nearest_neighbours
 from touchline.operators.ranking import medians, with_position, with_rank
 from touchline.operators.ridge import paired_effects
 from touchline.operators.sequences import collapse_runs, with_previous
+from touchline.session import checkpointed
 
 
 @pytest.fixture
@@ -74,8 +76,8 @@ def test_frequent_pairs_count_the_largest_baskets_too(spark, draw, min_baskets):
     assert values(found) == [(a, b, pairs[a, b], owners[a], owners[b]) for a, b in frequent]
 
 
-@pytest.mark.parametrize("sign", [-1, 1])
-def test_paired_effects_solve_the_normal_equations(spark, draw, sign):
+@pytest.mark.parametrize(("sign", "broadcast_bytes"), [(-1, "10m"), (1, "10m"), (-1, -1)])
+def test_paired_effects_solve_the_normal_equations(spark, draw, sign, broadcast_bytes):
     lefts = draw.choices([0, *range(6)], k=90)
     rows = [(left, draw.randint(6, 11), draw.randint(-3, 9)) for left in lefts]
     rows += [(7, 2, 4), (7, 8, -1)]
@@ -86,10 +88,31 @@ def test_paired_effects_solve_the_normal_equations(spark, draw, sign):
     normal = design.T @ design + 3 * np.eye(12)
     exact = np.linalg.solve(normal, design.T @ (targets - targets.mean()))
 
-    fitted = paired_effects(spark.createDataFrame(rows, "left int, right int, value int"), sign, 3)
+    observations = spark.createDataFrame(rows, "left int, right int, value int")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        fitted = paired_effects(observations, sign, 3)
     assert dict(values(fitted, "entity effect")) == pytest.approx(dict(enumerate(exact)), abs=1e-7)
 
 
+def shuffled_rows(plan) -> int:
+    """The rows that the exchanges of a finished plan wrote, not counting those of cached inputs."""
+    if (name := plan.nodeName()) == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if name.endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+    return own + sum(shuffled_rows(plan.children().apply(n)) for n in range(plan.children().size()))
+
+
+def test_without_broadcasts_a_solver_step_moves_the_vector_and_not_the_links(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(ridge, "checkpointed", lambda df: steps.append(df) or checkpointed(df))
+    matches = spark.range(60_000).selectExpr("id div 30 AS left", "-1 - id % 30 AS right")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        paired_effects(matches.withColumn("value", F.col("left") % 7), 1, 3, tolerance=1e-3)
+    assert 0 < shuffled_rows(steps[-1]._jdf.queryExecution().executedPlan()) < 20_000
+
+
 def test_neighbours_in_small_groups_and_heaps_of_equal_points(spark):
     line = [(1, key, float(key**2), 0.0) for key in range(3)]
     heap = [(3, key, 1.0, 1.0) for key in range(100, 3100)]

@@ -5,14 +5,23 @@ normal equations are solved by conjugate gradients in the single-reduction form
 and Gear (1989), which takes one Spark action per step.
 """
 
-from pyspark.sql import DataFrame, Observation
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import broadcast_if_small
+from touchline.operators.joins import may_broadcast
 from touchline.session import checkpointed
 
 _CARRIED = ("rows", "total", "diagonal", "effect", "residual", "direction", "curvature")
 
+# A block has up to 2 ** _BLOCK_BITS pairs.
+_BLOCK_BITS = 14
+
+# From the `correction` of each `other` entity to what it adds to the `image` of each `entity`.
+Push = Callable[[DataFrame], DataFrame]
+
 
 def paired_effects(
     observations: DataFrame,
@@ -27,14 +36,16 @@ def paired_effects(
     values, and the overall `mean`. Steps go on until no entity's own equation would move its
     effect by more than `tolerance`.
     """
-    # Each pair is a link in both directions. Range partitioning keeps an entity's links together,
-    # so that a step shuffles one row per entity, yet splits up an entity with very many.
+    # Each pair is a link in both directions. A block holds the pairs of a few neighbouring `left`
+    # entities, so it touches far fewer entities than it has links, and a hot one spans many blocks.
     both_ways = f"stack(2, left, right, 1, right, left, {sign:d}) AS (entity, other, side)"
     links = checkpointed(
         observations.groupBy("left", "right")
         .agg(F.count("*").alias("rows"), F.sum("value").cast("double").alias("total"))
-        .selectExpr(both_ways, "rows", "total")
-        .repartitionByRange("entity", "other")
+        .repartitionByRange("left", "right")
+        .sortWithinPartitions("left", "right")
+        .withColumn("block", F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS))
+        .selectExpr(both_ways, "rows", "total", "block")
     )
     mean = links.agg(F.try_divide(F.sum("total"), F.sum("rows"))).first()[0]
     state = links.groupBy("entity").agg(
@@ -45,16 +56,44 @@ def paired_effects(
         *[F.lit(0.0).alias(name) for name in ("effect", "direction", "curvature")],
     )
     if mean is not None:
-        couplings = links.select("entity", "other", (sign * F.col("rows")).alias("weight"))
-        state = _converge(checkpointed(state), couplings, tolerance, max_steps)
+        couplings = links.select("block", "entity", "other", (sign * F.col("rows")).alias("weight"))
+        state = checkpointed(state)
+        with _pushing_along(couplings, state.count()) as push:
+            state = _converge(state, push, tolerance, max_steps)
     overall = F.lit(mean).cast("double").alias("mean")
     return state.select("entity", "rows", "total", "effect", overall)
 
 
-def _converge(
-    state: DataFrame, couplings: DataFrame, tolerance: float, max_steps: int
-) -> DataFrame:
-    entities = state.count()
+@contextmanager
+def _pushing_along(couplings: DataFrame, entities: int) -> Iterator[Push]:
+    """A product with the couplings in which only the vector moves.
+
+    A small vector is broadcast. For a large one the links are shuffled once, by block, and each
+    block is sent one array with the values that it needs.
+    """
+    if may_broadcast(couplings.sparkSession, entities):
+        yield lambda vector: couplings.join(F.broadcast(vector), "other").selectExpr(
+            "entity", "weight * correction AS image"
+        )
+        return
+
+    slot = F.dense_rank().over(Window.partitionBy("block").orderBy("other")) - 1
+    blocks = couplings.withColumn("slot", slot).persist()
+    routes = blocks.select("block", "slot", "other").distinct().persist()
+
+    def push(vector: DataFrame) -> DataFrame:
+        values = F.sort_array(F.collect_list(F.struct("slot", "correction")))["correction"]
+        parcels = routes.join(vector, "other").groupBy("block").agg(values.alias("values"))
+        return blocks.join(parcels, "block").selectExpr("entity", "weight * values[slot] AS image")
+
+    try:
+        yield push
+    finally:
+        routes.unpersist()
+        blocks.unpersist()
+
+
+def _converge(state: DataFrame, push: Push, tolerance: float, max_steps: int) -> DataFrame:
     correction = F.col("residual") / F.col("diagonal")
     measures = (
         F.sum(F.col("residual") * correction).alias("size"),
@@ -65,10 +104,7 @@ def _converge(
     size = length = None
     for _ in range(max_steps):
         # `image` is the system's matrix times the corrections; its diagonal part is the residual.
-        corrections = state.select(F.col("entity").alias("other"), correction.alias("correction"))
-        pushes = couplings.join(broadcast_if_small(corrections, entities), "other").selectExpr(
-            "entity", "weight * correction AS image"
-        )
+        pushes = push(state.select(F.col("entity").alias("other"), correction.alias("correction")))
         observed = Observation()
         state = checkpointed(
             state.withColumn("image", F.col("residual"))
