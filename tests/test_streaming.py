@@ -72,9 +72,9 @@ def test_late_tied_and_broken_pulls_across_restarts(spark, runner, tmp_path):
 
     expected = [(1, 32, at(0), at(5)), *[(n, 9, at(0), at(0)) for n in range(2, 99)]]
     assert values(store.fixtures, "code event created_at updated_at") == expected
-    assert values(store.rejected_pulls(FIXTURES).read(), "reason") == [("repeated_key",)]
+    assert values(store.rejected_pulls(FIXTURES), "reason") == [("repeated_key",)]
     table = store.table(FIXTURES)
-    assert values(table.read_versions(*table.live_versions()[:-1]), "code") == [(1,)] * 3
+    assert values(table.read_versions(*table.live_versions()[:-1]), "code") == [(1,)] * 2
 
 
 @pytest.mark.parametrize(
@@ -91,16 +91,22 @@ def test_order_of_arrival_does_not_matter(spark, odd, tmp_path, job_type, table,
     assert_same_rows(job.read(), run_in_duckdb(duckdb_sql(query), odd.folder))
 
 
-def test_a_flood_of_copies_counts_once_and_never_reaches_the_state(spark, runner, tmp_path):
+def test_a_flood_of_copies_counts_once_across_batches_and_crashes(
+    spark, runner, tmp_path, monkeypatch
+):
     flood = [response("é", 0.5, landed_at=at(2))] * 3000 + [response(None, 0.75)]
     land(runner, HISTORY_RESPONSES, frame(spark, HISTORY_RESPONSES, flood))
     job = FeedHealth(spark, f"{tmp_path}/output")
+    crash_after_writes(job, runner, 1, monkeypatch)
+    job.start(runner).awaitTermination()
+    assert values(job.read()) == [(1, at(0), 2, 1, 1, 2, at(2))]
+
+    later = [*flood[-2:], response("new", 0.25), response("new", 30)]
+    land(runner, HISTORY_RESPONSES, frame(spark, HISTORY_RESPONSES, later))
     stream = job.start(runner)
     stream.awaitTermination()
-
-    assert values(job.read()) == [(1, at(0), 2, 1, 1, 2, at(2))]
-    operators = {state.operatorName: state for state in stream.lastProgress.stateOperators}
-    assert operators["dedupe"].customMetrics["numDroppedDuplicateRows"] == 0
+    assert values(job.read()) == [(1, at(0), 3, 1, 1, 5, at(2)), (1, at(30), 1, 0, 0, 3, at(30))]
+    assert stream.lastProgress.stateOperators == []
 
 
 @pytest.mark.parametrize("writes", [1, 2])

@@ -1,16 +1,15 @@
 """Live counts of failed and late fetches."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.feeds.parsing import count_once
-from touchline.functions.calendar import MICROS_PER_HOUR, utc_hour
+from touchline.feeds.parsing import FETCH_ORDER, count_once
+from touchline.functions.calendar import MICROS_PER_HOUR, utc_day, utc_hour
 from touchline.functions.numbers import or_zero
 from touchline.schemas import HISTORY_RESPONSES, Table
+from touchline.session import staged
+from touchline.sources import files
 from touchline.sources.fetch import answered
 from touchline.sources.versioned import VersionedTable
 from touchline.streaming.runner import StreamRunner
@@ -20,54 +19,66 @@ _SCHEMA = (
     "league_id bigint, hour_start timestamp, responses bigint, failed bigint, late bigint,"
     " body_bytes bigint, last_landed_at timestamp"
 )
+_COUNTS = ("responses", "failed", "late", "body_bytes")
+_SEEN_SCHEMA = "fetched_at timestamp, response_id bigint, batch string, fetch_day date"
 
 
-def hourly_health(responses: DataFrame) -> DataFrame:
+class FeedHealth:
     """Per league and hour of fetching: distinct responses, failures, and landings an hour late.
 
-    Works on a batch or a stream. A stream sets no watermark, since a response counts however late
-    it lands, so its state holds one small key per response; bodies never enter it. The recommended
-    session settings keep that state in RocksDB rather than on the heap.
+    A response counts however late it lands, so no watermark could bound the state of a stream.
+    The responses seen are kept in `folder` instead, by day of fetching. A batch reads only its own
+    days there, and rewrites only the hours that it touches.
     """
-    delay = F.unix_micros("landed_at") - F.unix_micros("fetched_at")
-    measured = responses.select(
-        "response_id",
-        "league_id",
-        "fetched_at",
-        "landed_at",
-        (~answered()).alias("failed"),
-        or_zero(F.octet_length("body")).alias("bytes"),
-    )
-    return (
-        count_once(measured.mapInArrow(_thin_out_copies, measured.schema.simpleString()))
-        .withColumn("hour_start", utc_hour(F.col("fetched_at")))
-        .groupBy(*_KEY)
-        .agg(
-            F.count("*").alias("responses"),
-            F.count_if("failed").alias("failed"),
-            F.count_if(delay > MICROS_PER_HOUR).alias("late"),
-            F.sum("bytes").alias("body_bytes"),
-            F.max("landed_at").alias("last_landed_at"),
-        )
-    )
-
-
-def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop copies that lie close together, which a stream would all shuffle to a single task."""
-    for batch in batches:
-        distinct = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
-        yield from distinct.to_batches()
-
-
-class FeedHealth:
-    """A table of `hourly_health` in `folder`. Each batch rewrites only the hours it touches."""
 
     def __init__(self, spark: SparkSession, folder: str, responses: Table = HISTORY_RESPONSES):
         self._table = VersionedTable(spark, folder, _SCHEMA, _KEY)
+        self._seen = f"{folder}/seen"
         self._responses = responses
 
     def start(self, runner: StreamRunner) -> StreamingQuery:
-        return runner.start(hourly_health(runner.read(self._responses)), self._table.add, "update")
+        return runner.start(runner.read(self._responses), self.apply)
 
     def read(self) -> DataFrame:
         return self._table.read()
+
+    def apply(self, responses: DataFrame, label: str) -> None:
+        """Take in one batch. Its counts are added last and once, so a retry doubles nothing."""
+        if self._table.find(label) is not None:
+            return
+        batch = staged(_measured(responses), "health")
+        new = self._unseen(batch, label)
+        seen = batch.select(*FETCH_ORDER, F.lit(label).alias("batch"), "fetch_day")
+        seen.write.parquet(self._seen, mode="append", partitionBy="fetch_day")
+
+        so_far = self._table.read().join(new, list(_KEY), "left_semi")
+        hours = so_far.unionByName(new.select(*so_far.columns)).groupBy(*_KEY)
+        totals = [F.sum(name).alias(name) for name in _COUNTS]
+        self._table.add(hours.agg(*totals, F.max("last_landed_at").alias("last_landed_at")), label)
+
+    def _unseen(self, batch: DataFrame, label: str) -> DataFrame:
+        spark = batch.sparkSession
+        if not files.exists(spark, self._seen):
+            return batch
+        days = batch.agg(F.collect_set("fetch_day")).first()[0]
+        seen = spark.read.schema(_SEEN_SCHEMA).parquet(self._seen)
+        earlier = seen.where(F.col("fetch_day").isin(days) & (F.col("batch") != label))
+        return batch.join(earlier, list(FETCH_ORDER), "left_anti")
+
+
+def _measured(responses: DataFrame) -> DataFrame:
+    """Each distinct response as a row of the table by itself. Bodies are not shuffled."""
+    delay = F.unix_micros("landed_at") - F.unix_micros("fetched_at")
+    return count_once(
+        responses.select(
+            *FETCH_ORDER,
+            utc_day(F.col("fetched_at")).alias("fetch_day"),
+            "league_id",
+            utc_hour(F.col("fetched_at")).alias("hour_start"),
+            F.lit(1).alias("responses"),
+            F.when(answered(), 0).otherwise(1).alias("failed"),
+            F.when(delay > MICROS_PER_HOUR, 1).otherwise(0).alias("late"),
+            or_zero(F.octet_length("body")).alias("body_bytes"),
+            F.col("landed_at").alias("last_landed_at"),
+        )
+    )

@@ -12,6 +12,8 @@ from touchline.sources.versioned import VersionedTable
 from touchline.squads.picks import SLOT_KEY, is_starter, latest_choices
 from touchline.streaming.runner import StreamRunner
 
+# Slots are stored by gameweek first, so that a batch skips the weeks that are over.
+_SLOT_ORDER = ("event", "squad_id", "slot")
 _COUNT_KEY = ["event", "player_code"]
 _COUNTS = ("owners", "starters")
 _COUNT_SCHEMA = "event int, player_code bigint, owners bigint, starters bigint"
@@ -25,7 +27,7 @@ class LiveOwnership:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._slots = VersionedTable(spark, f"{folder}/slots", SQUAD_PICKS.schema, SLOT_KEY)
+        self._slots = VersionedTable(spark, f"{folder}/slots", SQUAD_PICKS.schema, _SLOT_ORDER)
         self._counts = VersionedTable(spark, f"{folder}/counts", _COUNT_SCHEMA, _COUNT_KEY)
 
     def start(self, runner: StreamRunner) -> StreamingQuery:
@@ -36,9 +38,10 @@ class LiveOwnership:
 
     def apply(self, picks: DataFrame, label: str) -> None:
         """Take in one batch. Its counts are added first and once, so a retry doubles nothing."""
-        slots = checkpointed(_before_and_after(self._slots.read(), picks))
+        in_play = F.col("event").between(*picks.agg(F.min("event"), F.max("event")).first())
+        slots = checkpointed(_before_and_after(self._slots.read().where(in_play), picks))
         if self._counts.find(label) is None:
-            self._counts.add(_updated_counts(self._counts.read(), slots), label)
+            self._counts.add(_updated_counts(self._counts.read().where(in_play), slots), label)
         changed = slots.where(~F.col("after").eqNullSafe(F.col("before")))
         self._slots.add(changed.select(*SLOT_KEY, "after.player_code", "after.saved_at"), label)
 
