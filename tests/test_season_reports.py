@@ -52,7 +52,8 @@ def test_an_unplayed_match_is_no_draw(table):
 
 def test_form_spans_five_gameweek_numbers_and_only_matches_played(table):
     played = [(1, 90, 10), (2, 0, 1), (5, 90, 2), (5, 90, 2), (6, 90, None), (11, 0, 0)]
-    histories = table(HISTORIES, "player_code event minutes_played points", [(1, *p) for p in played])
+    columns = "player_code event minutes_played points"
+    histories = table(HISTORIES, columns, [(1, *p) for p in played])
     assert values(form.rolling_form(histories)) == [
         (1, 1, 1, 10, 10.0, 10),
         (1, 2, 1, 10, 10.0, 11),
@@ -75,7 +76,8 @@ def test_the_team_of_the_week_keeps_a_legal_formation(table):
 def test_a_return_to_a_club_is_a_new_spell(table):
     fixtures = table(FIXTURES, "code event h_team a_team", [(n, n, 7, 8) for n in range(1, 6)])
     played = [(1, True, 2), (2, True, None), (3, False, 5), (4, None, 9), (5, True, 1)]
-    histories = table(HISTORIES, "player_code fixture_code was_home points", [(1, *p) for p in played])
+    columns = "player_code fixture_code was_home points"
+    histories = table(HISTORIES, columns, [(1, *p) for p in played])
     assert values(form.club_spells(histories, fixtures)) == [
         (1, 1, 7, 1, 2, 2, 2),
         (1, 2, 8, 3, 3, 1, 5),
@@ -88,7 +90,8 @@ def test_points_go_to_the_own_difficulty_and_against_the_other_club(table):
     fixtures = table(FIXTURES, columns, [(1, 7, 2, 8, 4), (2, 7, 2, 8, 4)])
     played = [(1, 1, True, 90, 6, 1), (2, 1, True, 5, 1, None), (1, 2, True, 90, 2, 0)]
     played += [(3, 1, False, 90, 5, 0), (3, 2, False, 0, 0, 0)]
-    histories = table(HISTORIES, "player_code fixture_code was_home minutes_played points cs", played)
+    columns = "player_code fixture_code was_home minutes_played points cs"
+    histories = table(HISTORIES, columns, played)
     tables = histories, fixtures, table(PLAYERS, "code element_type", [(1, 2), (2, 2), (3, 2)])
     assert values(form.points_by_difficulty(*tables)) == [
         (2, 2, True, 3, 2, 3.0, 2.0, pytest.approx(1 / 3)),

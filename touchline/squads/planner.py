@@ -178,13 +178,12 @@ class _Players(NamedTuple):
     @classmethod
     def of(cls, rows: pa.StructArray, element_type: np.ndarray, horizon: int) -> "_Players":
         """The players in `rows`, after a nobody at index 0 who is never bought or sold."""
-        code, club, cost = (rows.field(n).to_numpy() for n in ("player_code", "team_id", "now_cost"))
         points = rows.field("points").flatten().to_numpy().reshape(-1, horizon)
         return cls(
-            np.append(0, code),
+            np.append(0, rows.field("player_code")),
             np.append(0, element_type),
-            np.append(_NO_CLUB, club),
-            np.append(0, cost),
+            np.append(_NO_CLUB, rows.field("team_id")),
+            np.append(0, rows.field("now_cost")),
             np.vstack([np.zeros(horizon), points]),
         )
 

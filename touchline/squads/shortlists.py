@@ -90,7 +90,8 @@ def with_shortlists(wishes: DataFrame, offers: DataFrame, club_cap: int = CLUB_C
 
     def ladder(depth: int) -> DataFrame:
         wanted = prices.where(F.col("depth") == depth).drop("depth")
-        return price_ladder(offers, depth, club_cap, prices=wanted).withColumn("depth", F.lit(depth))
+        rungs = price_ladder(offers, depth, club_cap, prices=wanted)
+        return rungs.withColumn("depth", F.lit(depth))
 
     ladders = reduce(DataFrame.union, map(ladder, counts or [1])).join(prices, key, "left_semi")
     size = sum(depth * count for depth, count in counts.items())
