@@ -8,9 +8,9 @@ extra ones included, and no documents give no rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.bpe import encode_texts
+from touchline.llm.bpe import decode_tokens, encode_texts
 from touchline.llm.decontamination import drop_contaminated
-from touchline.llm.frames import settled
+from touchline.llm.frames import settled, whole_text
 from touchline.llm.jaccard import drop_near_duplicates
 from touchline.llm.pii import redact_personal_data
 from touchline.llm.quality_rules import NgramModel, drop_low_quality
@@ -37,13 +37,18 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags, and recount `n_chars`. A null text stays, with a null count."""
+    """Replace personal data by tags and recount `n_chars`. A null text stays, with a null count."""
     return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add `token_ids` and `n_tokens` to every row. A null text has no tokens."""
-    return encode_texts(docs, byte_pair_vocabulary())
+    """Add `token_ids`, `n_tokens`, and `lossless`: whether they decode to the text again.
+
+    A null text has no tokens, and counts as empty.
+    """
+    vocabulary = byte_pair_vocabulary()
+    decoded = decode_tokens(encode_texts(docs, vocabulary), vocabulary)
+    return decoded.withColumn("lossless", F.col("decoded") == whole_text()).drop("decoded")
 
 
 STAGES = [
