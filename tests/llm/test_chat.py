@@ -30,9 +30,10 @@ def expected_digests(rows) -> Counter:
 
 def test_every_layout_gives_the_same_conversation(spark, tmp_path):
     messages = [{"role": "user", "content": "Hi\n\nall"}, {"role": "assistant", "content": "Yes"}]
+    dialogue = [{"from": "human", "value": "Hi\n\nall"}, {"from": "gpt", "value": "Yes"}]
     records = [
         {"messages": messages, "origin": {"site": "x"}},
-        {"conversations": [{"from": "human", "value": "Hi\n\nall"}, {"from": "gpt", "value": "Yes"}]},
+        {"conversations": dialogue},
         {"instruction": "Hi", "input": "all", "output": "Yes"},
         {"instruction": "Hi\n\nall", "input": "", "output": "Yes"},
         {"prompt": "Hi\n\nall", "completion": "Yes"},
@@ -55,12 +56,14 @@ def test_every_layout_gives_the_same_conversation(spark, tmp_path):
 def test_a_new_layout_needs_only_a_declaration(spark):
     records = spark.sql("SELECT 1 AS conv_id, 0 AS turn, named_struct('said', 'Hi') AS caller")
     layouts = {"call": [Fields("user", ("caller.said",))]}
-    assert format_conversations(records, layouts=layouts).first().formatted == "<s>user<|text|>Hi</s>"
+    (conversation,) = format_conversations(records, layouts=layouts).collect()
+    assert conversation.formatted == "<s>user<|text|>Hi</s>"
 
 
 def test_hostile_and_odd_turns_read_back_unchanged(spark):
     rng = random.Random(1)
-    pieces = ["<s>", "</s>", "<|text|>", "[INST]", "[/INST]", "\\", "<", "/s>", "\n", "😀", "$1", "%s"]
+    pieces = ["<s>", "</s>", "<|text|>", "[INST]", "[/INST]"]
+    pieces += ["\\", "<", "/s>", "\n", "😀", "$1", "%s"]
 
     def hostile() -> str:
         return "".join(rng.choices(pieces, k=rng.randint(0, 6)))
@@ -69,7 +72,8 @@ def test_hostile_and_odd_turns_read_back_unchanged(spark):
     rows = [(n % 40, n, rng.choice([*roles, hostile()]), hostile()) for n in range(600)]
     rows += [(50, 0, "assistant", None), (50, 1, None, "x"), (50, None, "user", "last")]
     rows += [(51, 0, "user", "b"), (51, 0, "user", "a"), (51, 0, "user", "a"), (51, -3, "user", "")]
-    rows += [(None, 0, "assistant", "y" * 2_000_000), *((52, n, roles[n % 2], str(n)) for n in range(3000))]
+    rows += [(None, 0, "assistant", "y" * 2_000_000)]
+    rows += [(52, n, roles[n % 2], str(n)) for n in range(3000)]
     extras = dict.fromkeys(["turns", "layout", "part", "segments", "messages", "a.b"], F.lit(1))
     records = spark.createDataFrame(rows, TURNS).withColumns(extras)
     assert rows_of(conversation_digests(records), *DIGESTS) == expected_digests(rows)

@@ -20,7 +20,8 @@ PASSAGE = prose(1, 60)
 @pytest.fixture(scope="module")
 def benchmark(spark):
     items = [(1, ORIGINAL), (1, ORIGINAL), (2, " ".join(PASSAGE)), (3, "which planet has no moon")]
-    items += [(4, None), (5, ""), (6, "solo"), (7, "1 2 3 5 8 13 21 34 55"), (None, " ".join(prose(2, 20)))]
+    items += [(4, None), (5, ""), (6, "solo"), (7, "1 2 3 5 8 13 21 34 55")]
+    items += [(None, " ".join(prose(2, 20)))]
     return spark.createDataFrame(items, ITEMS)
 
 
@@ -43,7 +44,8 @@ def test_copies_and_consistent_variants_are_caught(spark, benchmark, broadcast_b
         "9 8 7 6 5 4 3 2 1 0": clean,
         " ".join(prose(2, 20)): (True, (), False),
     }
-    rows = [(n, " ".join([*prose(50 + n, 30), text, *prose(90 + n, n)])) for n, text in enumerate(cases)]
+    texts = [[*prose(50 + n, 30), text, *prose(90 + n, n)] for n, text in enumerate(cases)]
+    rows = list(enumerate(map(" ".join, texts)))
     expected = Counter((n, *verdict) for n, verdict in enumerate(cases.values()))
     expected.update((doc_id, *clean) for doc_id, _ in odd_documents())
     docs = documents(spark, rows + odd_documents(), "item_id tokens contaminated hash")
@@ -53,12 +55,14 @@ def test_copies_and_consistent_variants_are_caught(spark, benchmark, broadcast_b
         found = find_contamination(docs, benchmark).collect()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert Counter((r.doc_id, r.contaminated, tuple(r.item_ids), r.reparameterised) for r in found) == expected
+    verdicts = ((r.doc_id, r.contaminated, tuple(r.item_ids), r.reparameterised) for r in found)
+    assert Counter(verdicts) == expected
 
 
 def test_rows_that_share_an_id_are_dropped_each_by_its_own_text(spark, benchmark):
     clean = [(1, "plain"), (1, "plain"), (None, "plain"), (2, None)]
-    docs = documents(spark, [*clean, (1, ORIGINAL), (1, ORIGINAL), (None, ORIGINAL)], "row text_key")
+    leaking = [(1, ORIGINAL), (1, ORIGINAL), (None, ORIGINAL)]
+    docs = documents(spark, clean + leaking, "row text_key")
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id", "text") == Counter(clean)

@@ -74,13 +74,15 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, corpus, tile_shingles)
 
 def test_the_query_on_a_whole_table(medium):
     rows = read_table(medium.spark, medium.folder, "documents").select("doc_id", "text").collect()
-    assert rows_of(near_duplicate_components(medium.spark, medium.folder), "*") == expected_rows(rows)
+    groups = near_duplicate_components(medium.spark, medium.folder)
+    assert rows_of(groups, "*") == expected_rows(rows)
 
 
 def test_one_row_of_each_group_stays(spark):
     words, other = prose(1, 100), " ".join(prose(2, 50))
     first = (3, edited(words, 1, 7))
-    rows = [(5, " ".join(words)), first, first, (None, " ".join(words)), (5, other), (8, ""), (9, None)]
+    rows = [(5, " ".join(words)), first, first, (None, " ".join(words))]
+    rows += [(5, other), (8, ""), (9, None)]
     docs = documents(spark, rows, "row text_key count")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
@@ -91,8 +93,11 @@ def test_no_documents(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
 
+_SETS = st.lists(st.sets(st.integers(0, 11), min_size=1), min_size=1, max_size=30)
+
+
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sets(st.integers(0, 11), min_size=1), min_size=1, max_size=30), st.integers(1, 100))
+@given(_SETS, st.integers(1, 100))
 def test_the_tree_loses_no_link(sets, percent):
     leaders = tree_of(sets, percent).groups()
     found = [frozenset(np.flatnonzero(leaders == leader).tolist()) for leader in leaders]

@@ -100,7 +100,8 @@ def test_compression_scores_odd_rows_by_their_text_alone(spark, labelled):
     scored = score_quality(documents(spark, odd_documents(), "score predicted"), model).collect()
     assert len(scored) == len(odd_documents())
     assert all(0 <= row.score <= 1 for row in scored)
-    assert len({(row.text or "", row.score) for row in scored}) == len({r.text or "" for r in scored})
+    scores = {(row.text or "", row.score) for row in scored}
+    assert len(scores) == len(dict(scores))
 
 
 @pytest.mark.parametrize("labels", [[], [(n, 1) for n in range(9)]])
@@ -119,7 +120,8 @@ def test_no_documents(spark):
 
 
 def test_the_sample_is_bounded_and_skips_doubtful_labels(spark):
-    rows = [(1, "both ways"), (2, "null label"), (3, "x" * 99), (4, None), (5, "fine"), (None, "no id")]
+    rows = [(1, "both ways"), (2, "null label"), (3, "x" * 99), (4, None), (5, "fine")]
+    rows += [(None, "no id")]
     labels = [(1, 0), (1, 1), (2, None), (3, 1), (4, 0), (5, 1), (5, 1), (None, 1), (6, 1)]
     docs, labels = documents(spark, rows, "quality"), spark.createDataFrame(labels, LABELS)
     sample = labelled_sample(docs, labels, SampleBound(rows=9, text_bytes=50))

@@ -11,6 +11,8 @@ from tests.test_executor_loss import lose_executors
 from touchline.llm.queries import read_table, repeated_passages
 from touchline.llm.substring_dedup import Passages, ReferenceBlock, remove_repeated_passages
 
+COLUMNS = "doc_id", "n_words", "n_removed", "kept_text"
+
 
 def windows(words: list, width: int) -> list[tuple]:
     return [tuple(words[i : i + width]) for i in range(len(words) - width + 1)]
@@ -39,7 +41,7 @@ def test_equals_counting_every_window(spark):
     result = remove_repeated_passages(documents(spark, rows, "digest spans row n_words block"))
     lose_executors(spark)
     assert {"odd.`name", "digest", "spans", "row"} < set(result.columns)
-    assert rows_of(result, "doc_id", "n_words", "n_removed", "kept_text") == by_counting_windows(rows)
+    assert rows_of(result, *COLUMNS) == by_counting_windows(rows)
 
 
 @pytest.mark.parametrize("passages", [Passages(9, 4), Passages(3, 1)])
@@ -48,7 +50,7 @@ def test_tangled_repeats_across_small_blocks(spark, passages):
     rows = [(n, " ".join(rng.choices(letters, k=rng.randint(0, 40)))) for n in range(30)]
     result = remove_repeated_passages(documents(spark, rows), passages)
     expected = by_counting_windows(rows, passages.window)
-    assert rows_of(result, "doc_id", "n_words", "n_removed", "kept_text") == expected
+    assert rows_of(result, *COLUMNS) == expected
 
 
 def test_the_query_on_a_whole_table(medium):

@@ -69,11 +69,11 @@ def test_any_ids_decode_like_the_library(spark, library, vocabulary):
     assert dict(decoded.select("n", "decoded").collect()) == expected | {-1: ""}
 
 
-_TEXTS = st.text(st.sampled_from("  \n\t''strevmld1!é\u00a0\x1c\x85") | st.characters(codec="utf-8"))
+_CHARACTERS = st.sampled_from("  \n\t''strevmld1!é\u00a0\x1c\x85") | st.characters(codec="utf-8")
 
 
 @settings(max_examples=1000, deadline=None)
-@given(st.lists(_TEXTS, max_size=4))
+@given(st.lists(st.text(_CHARACTERS), max_size=4))
 def test_words_are_cut_like_the_library(library, classes, texts):
     words, bounds = pre_tokens(pa.array(texts, pa.string()), classes, ())
     for text, start, end in zip(texts, bounds, bounds[1:]):
@@ -127,8 +127,8 @@ def test_words_share_the_nodes_of_their_prefixes():
 
 def test_the_count_query_is_close_to_the_vocabulary_s_own_encoder(small):
     own = SentencePieceProcessor(model_file=str(queries.tokenizer_file("piece_bpe_32k.model")))
-    texts = [row.text for row in queries.read_table(small.spark, small.folder, "documents").collect()]
-    counts = [row.n_tokens for row in queries.unigram_token_counts(small.spark, small.folder).collect()]
+    texts = list(queries.read_table(small.spark, small.folder, "documents").toPandas().text)
+    counts = queries.unigram_token_counts(small.spark, small.folder).toPandas().n_tokens
     assert len(counts) == len(texts)
     assert sum(counts) == pytest.approx(sum(map(len, own.encode(texts))), rel=0.05)
 

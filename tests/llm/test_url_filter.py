@@ -39,7 +39,8 @@ def test_odd_addresses(spark):
     pages = pages.withColumns(dict.fromkeys(["host", "rule", "key", "a.b"], F.lit(1)))
     result = filter_urls(pages, spark.createDataFrame(URL_RULES, RULES))
     assert rows_of(result, *COLUMNS) == Counter((n, *judged(url, URL_RULES)) for n, url in rows)
-    assert not re.search("Join|Exchange|EvalPython", result._jdf.queryExecution().executedPlan().toString())
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Join|Exchange|EvalPython", plan)
 
 
 def test_many_overlapping_rules(spark):
@@ -51,8 +52,10 @@ def test_many_overlapping_rules(spark):
 
     rules = [(rng.choice(["allow", "block"]), *address()) for _ in range(400)]
     rows = [(n, "http://" + "".join(address())) for n in range(2000)]
-    result = filter_urls(spark.createDataFrame(rows, PAGES), spark.createDataFrame(rules, RULES), "block")
-    assert rows_of(result, *COLUMNS) == Counter((n, *judged(url, rules, "block")) for n, url in rows)
+    pages = spark.createDataFrame(rows, PAGES)
+    result = filter_urls(pages, spark.createDataFrame(rules, RULES), default="block")
+    expected = Counter((n, *judged(url, rules, "block")) for n, url in rows)
+    assert rows_of(result, *COLUMNS) == expected
 
 
 def test_later_levels_correct_the_mistakes_of_earlier_ones(spark):
@@ -69,9 +72,9 @@ def test_empty_tables_and_unsound_rules(spark):
     rules = spark.createDataFrame(URL_RULES, RULES)
     assert filter_urls(pages.limit(0), rules).collect() == []
     assert rows_of(filter_urls(pages, rules.limit(0)), "rule", "verdict") == {(None, "allow"): 1}
-    unsound = [(None, "com", "/"), ("block", None, "/"), ("block", "com", "en"), ("block", "com", None)]
+    unsound = [(None, "com", "/"), ("block", None, "/"), ("block", "com", "en")]
     with pytest.raises(ValueError, match="3 rules"):
-        filter_urls(pages, spark.createDataFrame(unsound, RULES))
+        filter_urls(pages, spark.createDataFrame([*unsound, ("block", "com", None)], RULES))
 
 
 def test_the_query_on_a_whole_table(large):

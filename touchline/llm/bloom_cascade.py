@@ -1,9 +1,9 @@
 """Exact membership as a column expression, from a cascade of Bloom filters (Larisch et al., 2017).
 
-The first level holds the listed keys. The second holds the other keys of the universe that the first
-wrongly admits, the third the listed keys that the second wrongly admits, and so on until a level
-makes no mistake. A key is listed if it passes an odd number of levels. For keys of the universe the
-answer is exact, and the levels take a few bytes per listed key however long the keys are.
+The first level holds the listed keys. The second holds the other keys of the universe that the
+first wrongly admits, the third the listed keys that the second wrongly admits, and so on until a
+level makes no mistake. A key is listed if it passes an odd number of levels. For keys of the
+universe the answer is exact, and the levels take a few bytes per listed key, however long it is.
 """
 
 import math
@@ -91,5 +91,5 @@ def _bits(key: Column, seed: int, hashes: int, size: int) -> list[Column]:
 
 def _without(keys: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The distinct other keys, by one aggregation, which folds a hot key before the shuffle."""
-    marked = keys.withColumn("wanted", F.lit(True)).union(unwanted.withColumn("wanted", F.lit(False)))
-    return marked.groupBy("key").agg(F.every("wanted").alias("wanted")).where("wanted").select("key")
+    marked = keys.selectExpr("key", "true AS wanted").union(unwanted.selectExpr("key", "false"))
+    return marked.groupBy("key").agg(F.every("wanted").alias("kept")).where("kept").select("key")

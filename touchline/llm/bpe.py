@@ -39,7 +39,7 @@ class BytePairVocabulary:
 
     @classmethod
     def from_file(cls, path: str | Path) -> "BytePairVocabulary":
-        """Read a `tokenizer.json` of the plain byte-level kind. Truncation and padding are unused."""
+        """Read a plain byte-level `tokenizer.json`. Its truncation and padding are not used."""
         config = json.loads(Path(path).read_text(encoding="utf-8"))
         _require_plain_byte_level(config)
         ids = config["model"]["vocab"]

@@ -77,7 +77,11 @@ LAYOUTS: Layouts = {
         Fields("assistant", ("output",)),
     ],
     "prompt": [_SYSTEM, Fields("user", ("prompt",)), Fields("assistant", ("completion",))],
-    "question": [_SYSTEM, Fields("user", ("question.text",)), Fields("assistant", ("answer.text",))],
+    "question": [
+        _SYSTEM,
+        Fields("user", ("question.text",)),
+        Fields("assistant", ("answer.text",)),
+    ],
 }
 
 
@@ -119,7 +123,9 @@ class ChatTemplate:
             (self.escape(text), role.isin(*self.learned_roles)),
             (F.lit(self.turn_end), F.lit(False)),
         )
-        return F.array([F.struct(part.alias("text"), loss.alias("loss")) for part, loss in stretches])
+        return F.array(
+            [F.struct(part.alias("text"), loss.alias("loss")) for part, loss in stretches]
+        )
 
     def parse(self, formatted: Column) -> Column:
         """The turns of a formatted text, as structs of `role` and `text`."""
@@ -158,7 +164,7 @@ def classify_records(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFram
         mapped = F.concat(*(F.coalesce(source.turns(record), F.array()) for source in layout))
         turns = F.when(F.col("layout") == name, mapped).otherwise(turns)
 
-    known = F.create_map([F.lit(text) for text in chain(*registry.items())]).cast("map<string,string>")
+    known = F.create_map(*map(F.lit, chain(*registry.items()))).cast("map<string,string>")
     closest = F.array_max(F.array(scores))["name"]
     return (
         records.withColumn("fingerprint", fingerprint)

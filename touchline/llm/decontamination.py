@@ -1,9 +1,9 @@
 """Finding benchmark questions in a corpus, even with other numbers, names or units in them.
 
 Texts are split into tokens, and each number, name and unit becomes a typed placeholder. Windows of
-these templates are hash-joined with those of the benchmark. A match whose slots were refilled counts
-only if they were refilled consistently, as in a re-parameterised question. Built-in functions do
-all the work, and the corpus itself is not shuffled while the benchmark is small enough to broadcast.
+these templates are hash-joined with those of the benchmark. A match whose slots were refilled
+counts only if they were refilled consistently, as in a re-parameterised question. Built-in
+functions do all the work, and no text is shuffled while the benchmark is small enough to broadcast.
 """
 
 from dataclasses import dataclass
@@ -30,10 +30,10 @@ _OTHER_UNITS = """mm cm m km inch inches foot feet ft mph mg g kg oz lb lbs ml l
     yen usd eur gbp percent % $ € £ ¥ ₹""".split()
 _UNITS = [*_REGULAR_UNITS, *(unit + "s" for unit in _REGULAR_UNITS), *_OTHER_UNITS]
 # Words that open sentences and questions, and are no names for all their capital letter.
-_OPENERS = """a after all an and are as at before but by calculate can compute did do does each every
-    find for from given he her his how i if in is it its let no of on or she so solve suppose that
-    the their then there these they this to was we were what when where which while who why with
-    you""".split()
+_OPENERS = """a after all an and are as at before but by calculate can compute did do does each
+    every find for from given he her his how i if in is it its let no of on or she so solve suppose
+    that the their then there these they this to was we were what when where which while who why
+    with you""".split()
 
 
 @dataclass(frozen=True)

@@ -28,7 +28,7 @@ def text_key(column: str = "text") -> Column:
     return F.xxhash64(whole_text(column))
 
 
-def quoted(name: str) -> Column:
+def _quoted(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
 
@@ -61,7 +61,7 @@ def with_fields(
             columns = [pa.concat_arrays(column) for column in zip(*parts)]
             yield pa.StructArray.from_arrays(columns, fields=arrow_fields)
 
-    others = [quoted(name) for name in frame.columns if name.lower() not in schema.names]
+    others = [_quoted(name) for name in frame.columns if name.lower() not in schema.names]
     # As a generator's input, the function is not copied into each later filter on its fields.
     return in_small_batches(frame).select(*others, F.inline(F.array(computed(source))))
 

@@ -162,7 +162,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     length = (size - F.ceil(percent * size / 100) + 1).cast("int")
     prefix = F.posexplode(F.slice(rarest_first, 1, length)).alias("place", "shingle")
     reach = F.floor((size - F.col("place")) * (100 + percent) / percent) - size
-    return sets.select("set_id", size, prefix).select("set_id", size, "shingle", reach.alias("reach"))
+    return sets.select("set_id", size, prefix).withColumn("reach", reach).drop("place")
 
 
 def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:

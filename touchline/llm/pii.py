@@ -76,7 +76,7 @@ _AT = rf"{_OPEN}(?i:at|@){_CLOSE}| (?:AT|@) | [Aa]t (?=[A-Za-z0-9.-]{{1,253}}+(?
 
 
 def _plain_character(character: str) -> str:
-    """The ASCII that a character passes for: nothing if it is invisible, itself if it is no fake."""
+    """The ASCII that a character passes for: nothing if invisible, itself if it is no fake."""
     category = unicodedata.category(character)
     if category == "Nd":
         return str(unicodedata.decimal(character))

@@ -68,9 +68,9 @@ class NgramModel:
         """
         fitting, held_back = labelled_sample(docs, labels, bound).split()
         counted = _frequencies(fitting.texts)
-        # Dividing by the root of its mean frequency gives a rare n-gram as much say as a common one.
-        means = np.bincount(counted.columns, counted.values, counted.width) / (len(fitting.good) or 1)
-        scales = 1 / np.sqrt(means + 1e-3)
+        # Scaled by the root of its mean frequency, a rare n-gram gets its say beside common ones.
+        totals = np.bincount(counted.columns, counted.values, counted.width)
+        scales = 1 / np.sqrt(totals / max(len(fitting.good), 1) + 1e-3)
         values = counted.values * scales[counted.columns]
         features = SparseRows(counted.rows, counted.columns, values, counted.width)
         weights = fit_logistic(features, fitting.good, _PENALTY)[0] * scales
@@ -171,5 +171,6 @@ def _frequencies(texts: pa.Array) -> SparseRows:
             cells = (grams.rows() << _FEATURE_BITS) | grams.values
             cells, counts = np.unique(cells, return_counts=True)
             rows, columns = np.divmod(cells, 1 << _FEATURE_BITS)
-            entries.append((rows + part.start, columns, counts / (grams.sizes[rows] + _LENGTH_PRIOR)))
+            shares = counts / (grams.sizes[rows] + _LENGTH_PRIOR)
+            entries.append((rows + part.start, columns, shares))
     return SparseRows(*map(np.concatenate, zip(*entries)), 1 << _FEATURE_BITS)

@@ -109,7 +109,8 @@ def fit_logistic(
         terms = features.values * weights[features.columns]
         scores = np.bincount(features.rows, terms, len(targets)) + intercept
         errors = sigmoid(scores) - targets
-        slopes = np.bincount(features.columns, features.values * errors[features.rows], len(weights))
+        pulls = features.values * errors[features.rows]
+        slopes = np.bincount(features.columns, pulls, len(weights))
         loss = np.sum(np.logaddexp(0, scores) - targets * scores) + penalty / 2 * weights @ weights
         return loss, np.append(slopes + penalty * weights, errors.sum())
 

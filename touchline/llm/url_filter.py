@@ -27,10 +27,9 @@ class _Shapes:
             F.transform(labels, lambda n: F.call_function("substring_index", host, F.lit("."), -n))
         )
         lengths = F.filter(lengths, lambda n: n <= F.length(path))
+        prefixes = F.transform(lengths, lambda n: F.left(path, n))
         return F.flatten(
-            F.transform(
-                domains, lambda domain: F.transform(lengths, lambda n: F.concat(domain, F.left(path, n)))
-            )
+            F.transform(domains, lambda name: F.transform(prefixes, lambda p: F.concat(name, p)))
         )
 
 
@@ -46,8 +45,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
     pages could be listed under, and the other tells blocking rules from allowing ones.
 
     A null address, or one without `://`, has an empty host and path. Every row is judged alone,
-    repeated or not. A rule's null path is empty, and an incomplete or overlong rule is an error. New
-    columns replace old ones of the same name, and an empty table gives an empty result.
+    repeated or not. A rule's null path is empty, and an incomplete or overlong rule is an error.
+    New columns replace old ones of the same name, and an empty table gives an empty result.
     """
     rules = rules.select(
         "verdict", _lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path")
