@@ -1,4 +1,4 @@
-"""Finding which texts share fingerprints, at about ten shuffled bytes per fingerprint.
+"""Finding which texts share fingerprints, at a dozen or so shuffled bytes per fingerprint.
 
 A corpus has about as many fingerprints as words, and most occur once. A row for each would shuffle
 several times the corpus, so each slice of text sends one packed row to each bucket instead. A slice
@@ -14,15 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.frames import in_small_batches, whole_text
-from touchline.llm.texts import run_starts, slices
+from touchline.llm.texts import Ragged, binary_array, run_starts, slices, utf8_bytes
 
-BUCKET_FINGERPRINTS = 1_000_000
+_BUCKET_FINGERPRINTS = 1_000_000
+# The bucket stands for the high bits of a fingerprint, eight at least, and only the low bytes
+# travel. At any scale, a fingerprint meets a false twin in its bucket once in 280 million times.
+_LEAST_BUCKETS, _SENT_BYTES = 256, 6
+_MOST_TASKS = 100_000
 
 Postings = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 _MATCH = "holder long, partner long, shared long"
 _PARCEL = (
-    "bucket long, fingerprints array<long>, holders array<long>, "
+    "bucket int, fingerprints binary, holders array<long>, "
     "matches array<struct<holder: long, partner: long, shared: long>>"
 )
 
@@ -36,7 +40,9 @@ def shared_fingerprints(docs: DataFrame, postings: Postings, expected: int) -> D
     another holder, at least one such partner differs from its own. A pair may come in many rows.
     """
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    buckets = max(4 * cores, -(-expected // BUCKET_FINGERPRINTS))
+    full_buckets = -(-expected // _BUCKET_FINGERPRINTS)
+    tasks = min(max(cores, full_buckets), _MOST_TASKS)
+    buckets = max(_LEAST_BUCKETS, full_buckets, tasks)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -47,15 +53,16 @@ def shared_fingerprints(docs: DataFrame, postings: Postings, expected: int) -> D
                 yield _parcels(fingerprints, holders, buckets)
 
     def gather(parcels: pa.Table) -> pa.Table:
-        fingerprints, holders, earlier = (
-            parcels[name].combine_chunks().flatten()
-            for name in ("fingerprints", "holders", "matches")
-        )
-        *_, matches = _match(fingerprints.to_numpy(), holders.to_numpy())
+        sent = utf8_bytes(parcels["fingerprints"].combine_chunks()).values
+        widened = np.pad(sent.reshape(-1, _SENT_BYTES), [(0, 0), (0, 8 - _SENT_BYTES)])
+        holders, earlier = (parcels[n].combine_chunks().flatten() for n in ("holders", "matches"))
+        *_, matches = _match(widened.view("<i8").ravel(), holders.to_numpy())
         return pa.Table.from_struct_array(pa.concat_arrays([earlier, matches]))
 
-    parcels = in_small_batches(docs).select(whole_text().alias("text")).mapInArrow(scatter, _PARCEL)
-    return parcels.groupBy(F.col("bucket")).applyInArrow(gather, _MATCH)
+    # In a fixed order, a task that runs again cuts the same slices and so sends the same parcels.
+    ordered = docs.select(whole_text().alias("text")).sortWithinPartitions(F.xxhash64("text"))
+    parcels = in_small_batches(ordered).mapInArrow(scatter, _PARCEL)
+    return parcels.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(gather, _MATCH)
 
 
 def _match(
@@ -90,10 +97,11 @@ def _parcels(fingerprints: np.ndarray, holders: np.ndarray, buckets: int) -> pa.
     firsts = np.flatnonzero(run_starts(bucket))
     bounds = np.append(firsts, len(bucket)).astype(np.int32)
     shares = np.linspace(0, len(matches), len(bounds)).astype(np.int32)
+    sent = fingerprints[order].astype("<i8").view(np.uint8).reshape(-1, 8)[:, :_SENT_BYTES].ravel()
     return pa.record_batch(
         {
-            "bucket": bucket[firsts],
-            "fingerprints": pa.ListArray.from_arrays(bounds, fingerprints[order]),
+            "bucket": bucket[firsts].astype(np.int32),
+            "fingerprints": binary_array(Ragged(sent, _SENT_BYTES * bounds.astype(np.int64))),
             "holders": pa.ListArray.from_arrays(bounds, holders[order]),
             "matches": pa.ListArray.from_arrays(shares, matches),
         }

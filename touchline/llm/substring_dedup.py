@@ -2,14 +2,15 @@
 
 Documents are cut into overlapping blocks, so that each window of words lies whole in one block.
 Every block is indexed by the fingerprints of its windows. Parsing a block against all others would
-take quadratic time, so the index names, for each window, one other block that may hold it. The block
-is factored greedily against each block so named, word by word, and its long factors are the
-duplicate spans. A fingerprint therefore only routes work and never removes a word.
+take quadratic time, so the index names, for each window, one other block that may hold it. The
+block is factored greedily against each block so named, word by word, and its long factors are the
+duplicate spans. A window's fingerprint therefore only routes work, and never removes a word.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.fingerprints import shared_fingerprints
-from touchline.llm.frames import look_up, quoted, settled, whole_text, with_fields
-from touchline.llm.texts import Ragged, ranges, sequence_hashes, window_hashes, word_hashes
+from touchline.llm.frames import look_up, settled, whole_text, with_fields
+from touchline.llm.texts import (
+    Ragged,
+    as_bytes,
+    ranges,
+    sequence_hashes,
+    window_hashes,
+    word_hashes,
+)
 from touchline.operators.joins import attach, broadcast_if_small
 
 Span = tuple[int, int]
@@ -40,7 +48,7 @@ _RESULT = pa.struct(
 
 @dataclass(frozen=True)
 class Passages:
-    """A repeat counts from `window` words on. `block_windows` sizes blocks and changes no result."""
+    """A repeat counts from `window` words on. No result depends on `block_windows`."""
 
     window: int = 35
     block_windows: int = 256
@@ -60,7 +68,7 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
     texts = docs.select(whole_text().alias("text"))
     routes = settled(_routes(texts, passages), "routes")
     blocks = settled(_routed_blocks(texts, routes, passages), "blocks")
-    placed = attach(blocks.drop("words"), _block_spans(blocks, routes, passages), ["block"], "inner")
+    placed = attach(blocks, _block_spans(blocks, routes, passages), ["block"], "inner")
     shifted = [(F.col("first_word") + F.col(edge)).alias(edge) for edge in ("start", "end")]
     spans = placed.groupBy("digest").agg(F.collect_set(F.struct(*shifted)).alias("spans"))
     spans = settled(spans, "spans")
@@ -68,7 +76,7 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
 
     @F.arrow_udf(f"n_words long, n_removed long, removed_spans {_SPANS}, kept_text string")
     def cut(batch: pa.Array, found: pa.Array) -> pa.Array:
-        rows = map(_cut, batch.cast(pa.binary()).to_pylist(), found.to_pylist())
+        rows = map(_cut, as_bytes(batch), found.to_pylist())
         return pa.array(list(rows), _RESULT)
 
     rows = docs.select(F.md5(whole_text()).alias("digest"), F.struct("*").alias("row"))
@@ -83,7 +91,7 @@ class ReferenceBlock:
     def __init__(self, words: Sequence[bytes], window: int):
         self._words, self._window, self._seed = tuple(words), window, min(window, _SEED_WORDS)
         self._places = defaultdict(list)
-        for place, seed in enumerate(zip(*(words[skip:] for skip in range(self._seed)))):
+        for place, seed in enumerate(self._seeds(words)):
             self._places[seed].append(place)
 
     def duplicate_spans(self, words: Sequence[bytes], is_itself: bool = False) -> list[Span]:
@@ -92,23 +100,33 @@ class ReferenceBlock:
         A block that is parsed against itself must find them at another place. A greedy parse can
         cut through a window that matches elsewhere, so those across each factor's end are checked.
         """
-        words, window, spans, start = tuple(words), self._window, [], 0
-        while start + window <= len(words):
+        words, window, spans, end = tuple(words), self._window, [], 0
+        known = [seed in self._places for seed in self._seeds(words)]
+        for start in compress(range(len(words) - window + 1), known):
+            if start < end:
+                continue
             end = self._match_end(words, start, self._seed, len(words), is_itself)
             if end - start >= window:
                 spans.append((start, end))
-            for first in range(max(start, end - window) + 1, min(end, len(words) - window + 1)):
-                if self._match_end(words, first, window, first + window, is_itself) > first:
+            for first in range(min(end - 1, len(words) - window), max(start, end - window), -1):
+                # A window is found only if its part up to just past the boundary is.
+                if not known[first]:
+                    if first + self._seed <= end + 1:
+                        break
+                elif self._match_end(words, first, window, first + window, is_itself) > first:
                     spans.append((first, first + window))
-            start = max(end, start + 1)
         return _merged(spans)
 
+    def _seeds(self, words: Sequence[bytes]) -> Iterator[tuple]:
+        return zip(*(words[skip:] for skip in range(self._seed)))
+
     def _match_end(self, words: tuple, start: int, least: int, stop: int, is_itself: bool) -> int:
         """The end, at most `stop`, of the longest match from `start`; `start` if under `least`."""
         end, wanted = start, start + least
         for place in self._places.get(words[start : start + self._seed], ()):
             shift = place - start
-            if (shift or not is_itself) and words[start:wanted] == self._words[place : wanted + shift]:
+            elsewhere = shift != 0 or not is_itself
+            if elsewhere and words[start:wanted] == self._words[place : wanted + shift]:
                 end, limit = wanted, min(stop, len(self._words) - shift)
                 while end < limit and words[end] == self._words[end + shift]:
                     end += 1
@@ -128,7 +146,7 @@ def _blocks(texts: pa.Array, passages: Passages) -> tuple[Ragged, Ragged]:
 
 
 def _routes(texts: DataFrame, passages: Passages) -> DataFrame:
-    """Each `block` with each `reference` to parse it against. A block's id is a hash of its words."""
+    """Each `block` with each `reference` to parse it against. A block's id hashes its words."""
 
     def postings(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         _, windows = _blocks(batch, passages)
@@ -147,7 +165,7 @@ def _routed_blocks(texts: DataFrame, routes: DataFrame, passages: Passages) -> D
         first_words, windows = _blocks(batch, passages)
         contents = [
             b" ".join(words[first : first + length])
-            for words in map(bytes.split, batch.cast(pa.binary()).to_pylist())
+            for words in map(bytes.split, as_bytes(batch))
             for first in range(0, len(words) - passages.window + 1, passages.block_windows)
         ]
         ids = sequence_hashes(windows).view(np.int64)
@@ -158,7 +176,8 @@ def _routed_blocks(texts: DataFrame, routes: DataFrame, passages: Passages) -> D
         return [pa.ListArray.from_arrays(first_words.bounds.astype(np.int32), blocks)]
 
     fields = "blocks array<struct<block: long, first_word: long, words: binary>>"
-    blocks = with_fields(texts.withColumn("digest", F.md5("text")), quoted("text"), fields, lambda: cut_up)
+    texts = texts.withColumn("digest", F.md5("text"))
+    blocks = with_fields(texts, F.col("text"), fields, lambda: cut_up)
     routed = settled(routes.select("block").distinct(), "routed")
     return look_up(blocks.select("digest", F.inline("blocks")), routed, ["block"], "left_semi")
 
@@ -168,7 +187,7 @@ def _block_spans(blocks: DataFrame, routes: DataFrame, passages: Passages) -> Da
 
     @F.arrow_udf(_SPANS)
     def parse(targets: pa.Array, references: pa.Array, alone: pa.Array) -> pa.Array:
-        pairs = zip(targets.to_pylist(), references.to_pylist(), alone.to_pylist())
+        pairs = zip(as_bytes(targets), as_bytes(references), alone.to_pylist())
         spans = [
             ReferenceBlock(reference.split(), passages.window).duplicate_spans(target.split(), same)
             for target, reference, same in pairs
