@@ -144,7 +144,7 @@ def classify_records(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFram
     The fingerprint covers the filled paths that some layout names, so other fields do no harm. A
     layout claims every non-empty subset of its paths. A record with paths of several layouts gets
     the layout of which it fills the most, and the first of those. One with none has a null layout
-    and no turns.
+    and no turns, unless the table's schema fits only one layout.
     """
     record = _Record(F.struct("*"), records.schema)
     filled = {
@@ -158,12 +158,14 @@ def classify_records(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFram
     registry, scores, turns = {}, [], F.lit(None)
     for order, (name, layout) in enumerate(layouts.items()):
         own = sorted(filled.keys() & _paths(layout))
-        registry = dict.fromkeys(_fingerprints(own), name) | registry
+        registry = dict.fromkeys(map(_fingerprint, _subsets(own)), name) | registry
         score = sum((F.when(filled[path], 1).otherwise(0) for path in own), F.lit(0))
         scores.append(F.when(score > 0, F.struct(score, F.lit(-order), F.lit(name).alias("name"))))
         mapped = F.concat(*(F.coalesce(source.turns(record), F.array()) for source in layout))
         turns = F.when(F.col("layout") == name, mapped).otherwise(turns)
 
+    if len(possible := set(registry.values())) == 1:
+        registry[_fingerprint(())] = possible.pop()
     known = F.create_map(*map(F.lit, chain(*registry.items()))).cast("map<string,string>")
     closest = F.array_max(F.array(scores))["name"]
     return (
@@ -251,7 +253,9 @@ def _paths(layout: Sequence[Fields | Messages]) -> set[str]:
     return {path for source in layout for path in source.paths}
 
 
-def _fingerprints(paths: Sequence[str]) -> Iterator[str]:
-    for size in range(1, len(paths) + 1):
-        for subset in combinations(paths, size):
-            yield hashlib.md5(",".join(subset).encode(), usedforsecurity=False).hexdigest()
+def _subsets(paths: Sequence[str]) -> Iterator[tuple[str, ...]]:
+    return chain.from_iterable(combinations(paths, size + 1) for size in range(len(paths)))
+
+
+def _fingerprint(paths: Sequence[str]) -> str:
+    return hashlib.md5(",".join(paths).encode(), usedforsecurity=False).hexdigest()
