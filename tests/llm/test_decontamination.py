@@ -4,7 +4,9 @@ from collections import Counter
 
 import pytest
 
+from tests.building import settings
 from tests.llm.corpus import documents, odd_documents, prose, rows_of
+from touchline.llm import decontamination
 from touchline.llm.decontamination import drop_contaminated, find_contamination
 from touchline.llm.queries import benchmark_contamination, read_table
 
@@ -25,8 +27,10 @@ def benchmark(spark):
     return spark.createDataFrame(items, ITEMS)
 
 
-@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
-def test_copies_and_consistent_variants_are_caught(spark, benchmark, broadcast_bytes):
+@pytest.mark.parametrize("limits", [(9999, 9999), (0, 9999), (0, 0)])
+def test_copies_and_consistent_variants_are_caught(spark, benchmark, monkeypatch, limits):
+    monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", limits[0])
+    monkeypatch.setattr(decontamination, "BROADCAST_HASHES", limits[1])
     clean, copied, refilled = (False, (), False), (True, (1,), False), (True, (1,), True)
     cases = {
         ORIGINAL: copied,
@@ -50,11 +54,8 @@ def test_copies_and_consistent_variants_are_caught(spark, benchmark, broadcast_b
     expected.update((doc_id, *clean) for doc_id, _ in odd_documents())
     docs = documents(spark, rows + odd_documents(), "item_id tokens contaminated hash")
 
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
-    try:
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1}):
         found = find_contamination(docs, benchmark).collect()
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     verdicts = ((r.doc_id, r.contaminated, tuple(r.item_ids), r.reparameterised) for r in found)
     assert Counter(verdicts) == expected
 

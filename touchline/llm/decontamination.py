@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.frames import keyed, look_up, settled, text_key, whole_text
-from touchline.operators.joins import attach, broadcast_if_small
+from touchline.operators.joins import attach, may_broadcast
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
+BROADCAST_WINDOWS, BROADCAST_HASHES = 100_000, 10_000_000
+
 # A word, a number with its separators, or a currency or percent sign.
 _TOKEN = r"\p{L}[\p{L}\p{M}]*+|\p{Nd}++(?:[.,]\p{Nd}++)*+|[\p{Sc}%]"
 # Numbers written as words.
@@ -135,6 +137,15 @@ def _item_windows(benchmark: DataFrame, evidence: Evidence) -> DataFrame:
     return _windows(items).withColumnsRenamed(renamed).distinct()
 
 
+def _joined(windows: DataFrame, index: DataFrame, size: int) -> DataFrame:
+    """Broadcast a small index. Of a larger one, the hashes alone keep misses from the shuffle."""
+    if may_broadcast(index.sparkSession, size, BROADCAST_WINDOWS):
+        index = F.broadcast(index)
+    elif may_broadcast(index.sparkSession, size, BROADCAST_HASHES):
+        windows = windows.join(F.broadcast(index.select("hash")), "hash", "left_semi")
+    return windows.join(index, "hash")
+
+
 def _matches(docs: DataFrame, benchmark: DataFrame, evidence: Evidence) -> DataFrame:
     """Each text with each item that contaminates it, and how many of its tokens are `covered`."""
     index = settled(_item_windows(benchmark, evidence), "benchmark")
@@ -143,8 +154,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, evidence: Evidence) -> DataF
     texts = texts.withColumn("template", _template()).withColumn(
         "width", F.explode(F.lit(sorted(widths)).cast("array<int>"))
     )
-    index = broadcast_if_small(index.drop("width"), size, limit=200_000)
-    hits = _windows(texts).drop("forms").join(index, "hash")
+    hits = _joined(_windows(texts).drop("forms"), index.drop("width"), size)
 
     slots = F.filter(
         F.arrays_zip("item_forms", "item_values", "values"),
