@@ -43,7 +43,7 @@ def test_odd_addresses(spark):
     assert not re.search("Join|Exchange|EvalPython", plan)
 
 
-def test_many_overlapping_rules(spark):
+def test_many_overlapping_rules_in_two_passes(spark):
     rng = random.Random(1)
 
     def address() -> tuple[str, str]:
@@ -53,7 +53,7 @@ def test_many_overlapping_rules(spark):
     rules = [(rng.choice(["allow", "block"]), *address()) for _ in range(400)]
     rows = [(n, "http://" + "".join(address())) for n in range(2000)]
     pages = spark.createDataFrame(rows, PAGES)
-    result = filter_urls(pages, spark.createDataFrame(rules, RULES), default="block")
+    result = filter_urls(pages, spark.createDataFrame(rules, RULES), "block", rules_per_pass=250)
     expected = Counter((n, *judged(url, rules, "block")) for n, url in rows)
     assert rows_of(result, *COLUMNS) == expected
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.bloom_cascade import BloomCascade
+from touchline.llm.frames import settled
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -33,7 +34,9 @@ class _Shapes:
         )
 
 
-def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
+def filter_urls(
+    pages: DataFrame, rules: DataFrame, default: str = "allow", rules_per_pass: int = 1_000_000
+) -> DataFrame:
     """Add the `host` and `path` of each `url`, the `rule` that decides it, and its `verdict`.
 
     A row of `rules` has a `verdict`, "allow" or "block", a `host` and a `path`. It fits that host
@@ -42,7 +45,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
     `rule` is null and the verdict is `default`.
 
     The rules become two Bloom filter cascades. One finds them among all the keys that these very
-    pages could be listed under, and the other tells blocking rules from allowing ones.
+    pages could be listed under, and the other tells blocking rules from allowing ones. Cascades
+    travel in the query plan, so a list of more than `rules_per_pass` takes several passes.
 
     A null address, or one without `://`, has an empty host and path. Every row is judged alone,
     repeated or not. A rule's null path is empty, and an incomplete or overlong rule is an error.
@@ -51,44 +55,54 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
     rules = rules.select(
         "verdict", _lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path")
     )
-    shapes = _checked_shapes(rules)
+    shapes, count = _checked_shapes(rules)
     rules = rules.withColumn("key", F.concat("host", "path"))
 
     url = F.coalesce("url", F.lit(""))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, part) for part in (1, 2))
-    pages = pages.withColumns({"host": _lower(host), "path": path})
-    keys = shapes.keys(F.col("host"), F.col("path"))
+    pages = pages.withColumns({"host": _lower(host), "path": path, "rule": F.lit(None)})
+    keys, passes = shapes.keys(F.col("host"), F.col("path")), max(1, -(-count // rules_per_pass))
+    for number in range(passes):
+        own = rules.where(F.pmod(F.xxhash64("key"), F.lit(passes)) == number)
+        pages = _with_best_rule(settled(pages, "pages") if number else pages, own, keys)
+    verdict = F.coalesce("rule.verdict", F.lit(default))
+    return pages.withColumns({"rule": F.col("rule.key"), "verdict": verdict})
+
+
+def _with_best_rule(pages: DataFrame, rules: DataFrame, keys: Column) -> DataFrame:
+    """Replace the struct `rule` wherever one of a page's `keys` is a better one of these rules."""
     listed = BloomCascade.build(rules, pages.select(F.explode(keys).alias("key")))
     blocking = BloomCascade.build(rules.where(F.col("verdict") == "block"), rules)
 
     def ranked(key: Column) -> Column:
-        lengths = F.length(key).alias("all"), F.length(F.substring_index(key, "/", 1)).alias("host")
-        return F.struct(*lengths, key.alias("key"))
-
-    rule = F.array_max(F.transform(F.filter(keys, listed.contains), ranked))["key"]
-    verdict = (
-        F.when(F.isnull("rule"), default)
-        .when(blocking.contains(F.col("rule")), "block")
-        .otherwise("allow")
-    )
-    return pages.withColumn("rule", rule).withColumn("verdict", verdict)
+        return F.struct(
+            F.length(key).alias("length"),
+            F.length(F.substring_index(key, "/", 1)).alias("host_length"),
+            key.alias("key"),
+            F.when(blocking.contains(key), "block").otherwise("allow").alias("verdict"),
+        )
+
+    best = F.array_max(F.transform(F.filter(keys, listed.contains), ranked))
+    return pages.withColumn("rule", F.greatest("rule", best))
 
 
 def _lower(text: Column) -> Column:
     return F.translate(text, _UPPER, _LOWER)
 
 
-def _checked_shapes(rules: DataFrame) -> _Shapes:
+def _checked_shapes(rules: DataFrame) -> tuple[_Shapes, int]:
+    """The shapes of the rules and their number."""
     sound = (
         F.col("verdict").isin("allow", "block")
         & F.col("host").rlike(rf"\A[^/]{{1,{_LONGEST_HOST}}}\z")
         & F.col("path").rlike(rf"(?s)\A(/.{{0,{_LONGEST_PATH - 1}}})?\z")
     )
-    labels, path_lengths, unsound = rules.agg(
+    labels, path_lengths, unsound, count = rules.agg(
         F.collect_set(F.when(sound, F.size(F.split("host", r"\.")))),
         F.collect_set(F.when(sound, F.length("path"))),
         F.count_if(~sound.eqNullSafe(True)),
+        F.count("*"),
     ).first()
     if unsound:
         raise ValueError(f"{unsound} rules lack a verdict, a host or a path that starts with '/'.")
-    return _Shapes(sorted(labels), sorted(path_lengths))
+    return _Shapes(sorted(labels), sorted(path_lengths)), count
