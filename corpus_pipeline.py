@@ -5,6 +5,8 @@ Each stage takes the documents that the one before kept, and the folder that hol
 extra ones included, and no documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from touchline.llm.jaccard import drop_near_duplicates
 from touchline.llm.pii import redact_personal_data
 from touchline.llm.quality_rules import NgramModel, drop_low_quality
 from touchline.llm.queries import byte_pair_vocabulary, read_table
+from touchline.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +69,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = settled(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder of documents, labels and benchmark as <table>.parquet")
+    parser.add_argument("output", help="new Parquet folder for the encoded documents")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.output)
