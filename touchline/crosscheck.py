@@ -5,6 +5,7 @@ each other in two ways. A line `-- with: package/name` makes that file available
 `name`, and `{{package/name}}` puts it in place as a subquery, where it sees the names around it.
 """
 
+import inspect
 import re
 from collections.abc import Callable
 from pathlib import Path
@@ -16,7 +17,7 @@ _SUBQUERY = re.compile(r"\{\{(\w+)/(\w+)\}\}")
 
 def duckdb_sql(query: Callable) -> str | None:
     """One DuckDB statement with the same result as `query`; None if it has no SQL."""
-    package = query.__module__.split(".")[-2]
+    package = Path(inspect.getfile(query)).parent.name
     has_sql = _sql_file(package, query.__name__).exists()
     return _statement(package, query.__name__) if has_sql else None
 
