@@ -1,6 +1,6 @@
 """A quality classifier that asks which of two Zstandard dictionaries compresses a text better."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.frames import BatchFunction, whole_text, with_fields
 from touchline.llm.texts import as_bytes, utf8_bytes
-from touchline.llm.training import Calibration, SampleBound, labelled_sample
+from touchline.llm.training import Calibration, Sample, SampleBound, labelled_sample
 
 # Further into a text the compressor draws on the text itself rather than on its dictionary, so
 # each text is compressed whole, but in pieces of about this size.
@@ -34,20 +34,18 @@ class CompressionModel:
     def train(
         cls, docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()
     ) -> "CompressionModel":
-        """Build dictionaries from three quarters of a bounded sample and calibrate on the rest.
+        """Build dictionaries from a bounded sample, and calibrate them by cross-validation.
 
         Without labels every text scores one half; with one class only, every text scores alike.
         """
-        fitting, held_back = labelled_sample(docs, labels, bound).split()
-        good, bad = (
-            [piece for text in as_bytes(fitting.where(side).texts) for piece in _pieces(text)]
-            for side in (fitting.good, ~fitting.good)
-        )
-        dictionaries = _dictionary(good), _dictionary(bad)
-        saved, lengths = _savings_with(*dictionaries)(held_back.texts)
+        sample = labelled_sample(docs, labels, bound)
+        saved, lengths = np.zeros((2, len(sample.good)))
+        for fold in sample.folds():
+            savings = _savings_with(*_dictionaries(sample.where(~fold)))
+            saved[fold], lengths[fold] = savings(sample.where(fold).texts)
         typical = float(np.median(saved / np.maximum(lengths, 1))) if len(saved) else 0.0
-        calibration = Calibration.fit(_per_byte(saved, lengths, typical), held_back.good)
-        return cls(*dictionaries, typical, calibration)
+        calibration = Calibration.fit(_per_byte(saved, lengths, typical), sample.good)
+        return cls(*_dictionaries(sample), typical, calibration)
 
 
 def score_quality(docs: DataFrame, model: CompressionModel, threshold: float = 0.3) -> DataFrame:
@@ -71,8 +69,13 @@ def _pieces(text: bytes) -> list[bytes]:
     return [text[len(text) * n // count : len(text) * (n + 1) // count] for n in range(count)]
 
 
-def _dictionary(pieces: Sequence[bytes]) -> bytes:
+def _dictionaries(sample: Sample) -> list[bytes]:
+    return [_dictionary(sample.where(side).texts) for side in (sample.good, ~sample.good)]
+
+
+def _dictionary(texts: pa.Array) -> bytes:
     """A trained dictionary, or the text itself if there is too little of it to train on."""
+    pieces = [piece for text in as_bytes(texts) for piece in _pieces(text)]
     try:
         trained = zstandard.train_dictionary(_DICTIONARY_BYTES, pieces, k=200, d=6, level=_LEVEL)
     except zstandard.ZstdError:

@@ -28,7 +28,6 @@ from touchline.llm.training import (
 )
 
 _FEATURE_BITS = 17
-_WORD_ORDERS = (1, 2)
 _LONGEST_CHARACTER_GRAM = 3
 # Counts are divided by the length plus this, which draws the score of a short text to the middle.
 _LENGTH_PRIOR = 20
@@ -66,7 +65,9 @@ class NgramModel:
 
         Without labels every text scores one half; with one class only, every text scores alike.
         """
-        fitting, held_back = labelled_sample(docs, labels, bound).split()
+        sample = labelled_sample(docs, labels, bound)
+        fold, *_ = sample.folds()
+        fitting, held_back = sample.where(~fold), sample.where(fold)
         counted = _frequencies(fitting.texts)
         # Scaled by the root of its mean frequency, a rare n-gram gets its say beside common ones.
         totals = np.bincount(counted.columns, counted.values, counted.width)
@@ -142,8 +143,11 @@ def _repeated_words(words: Ragged, width: int) -> np.ndarray:
 
 def _ngram_features(texts: pa.Array, words: Ragged) -> Iterator[Ragged]:
     """The feature number of every n-gram of each text, one kind of n-gram at a time."""
-    for order in _WORD_ORDERS:
-        grams = window_hashes(words, order)
+    pairs = window_hashes(words, 2)
+    firsts = ranges(words.bounds[:-1], pairs.sizes)
+    # All doubled words share one feature, so that stuttering shows in words never seen before.
+    pairs.values[words.values[firsts] == words.values[firsts + 1]] = 0
+    for grams in words, pairs:
         yield Ragged((grams.values >> np.uint64(64 - _FEATURE_BITS)).view(np.int64), grams.bounds)
 
     # One n-gram ends at each character. Those at the start of a text are cut short there.

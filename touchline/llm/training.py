@@ -30,11 +30,10 @@ class Sample:
     def where(self, chosen: np.ndarray) -> "Sample":
         return Sample(self.texts.filter(pa.array(chosen, pa.bool_())), self.good[chosen])
 
-    def split(self, every: int = 4) -> tuple["Sample", "Sample"]:
-        """Rows to fit on, and one in `every` of each class to calibrate on."""
+    def folds(self, count: int = 4) -> list[np.ndarray]:
+        """Masks that deal the rows of each class evenly into `count` parts."""
         place_in_class = np.where(self.good, np.cumsum(self.good), np.cumsum(~self.good))
-        held_back = place_in_class % every == 0
-        return self.where(~held_back), self.where(held_back)
+        return [place_in_class % count == fold for fold in range(count)]
 
 
 @dataclass(frozen=True)
