@@ -3,11 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import values
+from tests.building import at, values
 from touchline.cli import main
 from touchline.schemas import HISTORIES, STORED_TABLES, TEAMS
 from touchline.sources.database import import_tables, read_table
-from touchline.sources.store import Store
+from touchline.sources.store import APPLIED_SCHEMA, Store
 
 
 @pytest.fixture(scope="module")
@@ -20,7 +20,9 @@ def url(spark, odd) -> str:
 
 def test_tables_survive_the_round_trip(spark, odd, url, tmp_path):
     store = Store(spark, str(tmp_path))
+    store.applied_responses(TEAMS).add(spark.createDataFrame([(1, 1, at(1))], APPLIED_SCHEMA))
     import_tables(store, url, {"teams": ["short_name"]}, connections=3)
+    assert store.applied_responses(TEAMS).read().isEmpty()
     for table in STORED_TABLES[1:]:
         assert values(store.read(table)) == values(odd.read(table))
     chosen = "id short_name created_at updated_at"

@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -16,6 +17,7 @@ from touchline.plans.publish import publish, read_report, row_counts
 from touchline.plans.refresh import backfill, refresh
 from touchline.reports.settings import ReportSettings
 from touchline.schemas import FIXTURES, HISTORIES, PLAYERS, STORED_TABLES, TEAMS
+from touchline.session import shared_folder
 from touchline.sources.dataset import Dataset
 from touchline.sources.store import Store
 
@@ -45,6 +47,7 @@ def test_a_bad_pull_is_refused_whole_and_stops_no_other(spark, tmp_path):
     assert values(store.teams, "id name") == [(1, "Kept"), (2, "St Ebba's")]
     refused = store.rejected_pulls(TEAMS)
     assert values(refused) == [(2, "empty_body", 21), (3, "repeated_key", 31)]
+    assert not list(Path(shared_folder(spark)).glob("load-*"))
 
 
 def test_a_rescheduled_match_moves_in_place_and_missing_scores_are_zero(spark, tmp_path):
@@ -227,18 +230,18 @@ def test_tiny_batches_merge_only_their_rows_and_leave_the_base(spark, tmp_path,
     merged = []
 
     def watched(stored, *arguments, **options):
-        merged.append(stored)
+        merged.append(values(stored, "id"))
         return upsert(stored, *arguments, **options)
 
     monkeypatch.setattr(load_module, "upsert", watched)
     for club in range(20):
         run_load(store, TEAM_FEED, pull(TEAM_FEED, 1, {"id": club}, {"id": 999}))
     assert [v.number for v in store.table(TEAMS).versions() if v.kind == "full"] == [1]
-    assert values(merged[-1], "id") == [(19,), (999,)]
+    assert merged == [[(club,), (999,)] for club in range(20)]
 
     run_load(store, TEAM_FEED, pull(TEAM_FEED, 2, *named("id", zip(range(100, 500, 2)))))
     assert [version.kind for version in store.table(TEAMS).live_versions()] == ["full"]
-    assert merged[-1].count() == 200
+    assert len(merged[-1]) == 200
     ages = store.teams.groupBy("updated_at").count()
     assert values(ages) == [(at(0), 779), (at(1), 21), (at(2), 200)]
 

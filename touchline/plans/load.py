@@ -13,7 +13,7 @@ from touchline.functions.nulls import filled
 from touchline.operators.joins import may_broadcast
 from touchline.operators.upsert import measure_batch, upsert
 from touchline.schemas import Table
-from touchline.session import run_together, staged
+from touchline.session import run_together, staged, staging
 from touchline.sources.store import Store
 from touchline.sources.versioned import Version, VersionedTable
 
@@ -32,20 +32,21 @@ def load(store: Store, feed: Feed, responses: DataFrame, label: str | None = Non
     """
     applied, identity = store.applied_responses(feed.table), list(FETCH_ORDER)
     new = responses.select("pull_id", *identity)
-    if earlier_loads := applied.exists():
-        new = staged(new.join(applied.read(), identity, "left_anti"), "new-responses")
-        responses = responses.join(new.select("pull_id"), "pull_id", "left_semi")
-
-    candidates = staged(candidate_rows(responses, feed, store), "candidates")
-    faulty = rejected_pulls(candidates, feed.table)
-    refused = _log_refusals(store.rejection_log(feed.table), faulty, new, label)
-    versions = accepted_versions(candidates, refused)
-    if earlier_loads:
-        versions = versions.join(new, identity, "left_semi")
-
-    written = _write(store, feed.table, versions, label)
-    # Recorded last: a load that stops before this is repeated, and its rows' marks ignore that.
-    applied.add(new.join(refused, "pull_id", "left_anti"), label)
+    with staging(store.spark, "load") as stage:
+        if earlier_loads := applied.exists():
+            new = stage(new.join(applied.read(), identity, "left_anti"))
+            responses = responses.join(new.select("pull_id"), "pull_id", "left_semi")
+
+        candidates = stage(candidate_rows(responses, feed, store))
+        faulty = rejected_pulls(candidates, feed.table)
+        refused = _log_refusals(store.rejection_log(feed.table), faulty, new, label)
+        versions = accepted_versions(candidates, refused)
+        if earlier_loads:
+            versions = versions.join(new, identity, "left_semi")
+
+        written = _write(store, feed.table, versions, label)
+        # Recorded last: a load that stops before this is repeated, and its rows' marks ignore that.
+        applied.add(new.join(refused, "pull_id", "left_anti"), label)
     return written
 
 

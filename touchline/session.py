@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -69,7 +70,21 @@ def staged(frame: DataFrame, purpose: str = "staged") -> DataFrame:
     Unlike a checkpoint, the copy tells the optimizer its size, can be counted from its footers,
     and lets each reader prune columns and row groups.
     """
-    folder = scratch_folder(frame.sparkSession, purpose)
+    return _written(frame, scratch_folder(frame.sparkSession, purpose))
+
+
+@contextmanager
+def staging(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `staged` for copies that one block needs. It makes a new folder and removes it after."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield lambda frame: _written(frame, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _written(frame: DataFrame, folder: str) -> DataFrame:
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from touchline.rules import FIRST_GAMEWEEK, LAST_GAMEWEEK
 from touchline.schemas import FIXTURE_RESPONSES, HISTORY_RESPONSES, SNAPSHOT_RESPONSES, Table
-from touchline.session import staged
+from touchline.session import staging
 from touchline.sources import files
 from touchline.sources.dataset import Dataset
 from touchline.sources.transport import Transport
@@ -92,19 +92,21 @@ class Fetcher:
             landed = spark.read.schema(table.schema).parquet(folder)
             waiting = waiting.join(landed, ["league_id", "endpoint"], "left_anti")
 
-        # Sorted, so that each instalment reads little more than its own requests.
-        waiting = staged(waiting.sortWithinPartitions("pull_id"), "requests")
+        with staging(spark, "requests") as stage:
+            # Sorted, so that each instalment reads little more than its own requests.
+            for due in self._instalments(stage(waiting.sortWithinPartitions("pull_id"))):
+                answers = self.transport(due).withColumn(
+                    "landed_at", F.greatest("fetched_at", F.current_timestamp())
+                )
+                self.landing.append(table, answers, self.run_id)
+        return spark.read.schema(table.schema).parquet(folder)
+
+    def _instalments(self, waiting: DataFrame) -> list[DataFrame]:
         wanted = math.ceil(waiting.count() / self.requests_per_instalment)
-        instalments = max(wanted, self.least_instalments, 1)
+        count = max(wanted, self.least_instalments, 1)
         # Pull ids are hashes, so equal ranges of all 64-bit values hold equal shares of them.
-        edges = [2**64 * number // instalments - 2**63 for number in range(instalments + 1)]
-        for start, end in pairwise(edges):
-            due = waiting.where(F.col("pull_id").between(start, end - 1))
-            answers = self.transport(due).withColumn(
-                "landed_at", F.greatest("fetched_at", F.current_timestamp())
-            )
-            self.landing.append(table, answers, self.run_id)
-        return spark.read.schema(table.schema).parquet(folder)
+        edges = pairwise(2**64 * number // count - 2**63 for number in range(count + 1))
+        return [waiting.where(F.col("pull_id").between(start, end - 1)) for start, end in edges]
 
 
 def answered() -> Column:

@@ -8,7 +8,7 @@ from touchline.feeds.parsing import FETCH_ORDER, count_once
 from touchline.functions.calendar import MICROS_PER_HOUR, utc_day, utc_hour
 from touchline.functions.numbers import or_zero
 from touchline.schemas import HISTORY_RESPONSES, Table
-from touchline.session import staged
+from touchline.session import staging
 from touchline.sources import files
 from touchline.sources.fetch import answered
 from touchline.sources.versioned import VersionedTable
@@ -44,9 +44,11 @@ class FeedHealth:
 
     def apply(self, responses: DataFrame, label: str) -> None:
         """Take in one batch. Its counts are added last and once, so a retry doubles nothing."""
-        if self._table.find(label) is not None:
-            return
-        batch = staged(_measured(responses), "health")
+        if self._table.find(label) is None:
+            with staging(responses.sparkSession, "health") as stage:
+                self._count(stage(_measured(responses)), label)
+
+    def _count(self, batch: DataFrame, label: str) -> None:
         new = self._unseen(batch, label)
         seen = batch.select(*FETCH_ORDER, F.lit(label).alias("batch"), "fetch_day")
         seen.write.parquet(self._seen, mode="append", partitionBy="fetch_day")
