@@ -83,12 +83,12 @@ def test_words_are_cut_like_the_library(library, classes, texts):
 
 def test_speculation_is_exact_and_merges_only_failing_words(library, vocabulary):
     rng, encoder = random.Random(2), SpeculativeEncoder(vocabulary)
-    assert encoder.encode([b" the", b" tokenization"]) == [[262], [11241, 1634]]
+    assert encoder.packed([b" the", b" tokenization"]) == [packed([262]), packed([11241, 1634])]
     assert encoder.merged_words == 0
     glued = [rng.choices(range(rng.choice([300, 3000, 50256])), k=n % 4 + 1) for n in range(20_000)]
-    found = encoder.encode([b"".join(vocabulary.tokens[id_] for id_ in ids) for ids in glued])
+    found = encoder.packed([b"".join(vocabulary.tokens[id_] for id_ in ids) for ids in glued])
     spelled = ["".join(map(library.id_to_token, ids)) for ids in glued]
-    assert found == [[token.id for token in library.model.tokenize(word)] for word in spelled]
+    assert found == [packed([token.id for token in library.model.tokenize(w)]) for w in spelled]
     assert 0 < encoder.merged_words < len(glued) / 2
 
 

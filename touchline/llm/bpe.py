@@ -10,7 +10,6 @@ import heapq
 import json
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -20,10 +19,12 @@ from pyspark.sql import functions as F
 
 from touchline.llm.frames import BatchFunction, whole_text, with_fields
 from touchline.llm.pretokens import character_classes, pre_tokens
-from touchline.llm.texts import Ragged, as_objects, binary_array, utf8_bytes
+from touchline.llm.texts import Ragged, as_objects, binary_array, ranges, run_starts, utf8_bytes
 
 _ID = np.dtype("<u4")
-_NEVER = np.iinfo(np.int64).max
+_NEVER = 1 << 30
+# Words up to this many bytes advance together, one NumPy step per byte or merge.
+_SHORT = 64
 # A task forgets the words it has encoded once they take about this much memory.
 _CACHE_BYTES = 48 << 20
 _BYTES_PER_ENTRY = 150
@@ -67,9 +68,14 @@ class BytePairVocabulary:
         return births
 
 
-def encode_texts(docs: DataFrame, vocabulary: BytePairVocabulary) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, vocabulary: BytePairVocabulary, round_trip: bool = False
+) -> DataFrame:
     """Add `token_ids`, packed as little-endian unsigned 32-bit integers, and `n_tokens`.
 
+    With `round_trip`, the ids are also decoded as by `decode_tokens`, which in the same pass needs
+    no second Python worker beside each task.
+
     A special token spelled out in a text gets its id, and none is added. A null text is empty.
     Every row is encoded alone, repeated or not, and nothing is shuffled. New columns replace old
     ones of the same name, and an empty table gives an empty result.
@@ -77,17 +83,19 @@ def encode_texts(docs: DataFrame, vocabulary: BytePairVocabulary) -> DataFrame:
     classes = character_classes()
 
     def start_task() -> BatchFunction:
-        encoder = SpeculativeEncoder(vocabulary)
+        encoder, decode = SpeculativeEncoder(vocabulary), _decoder(vocabulary)
 
-        def encode(texts: pa.Array) -> list[pa.Array]:
+        def encode(texts: pa.Array) -> list:
             words, bounds = pre_tokens(texts, classes, vocabulary.special_ids)
             distinct = words.dictionary_encode()
             packed = pa.array(encoder.packed(as_objects(distinct.dictionary)), pa.large_binary())
-            return [_joined(packed.take(distinct.indices), bounds)]
+            ids = _joined(packed.take(distinct.indices), bounds)
+            return [ids, *decode(ids)] if round_trip else [ids]
 
         return encode
 
-    encoded = with_fields(docs, whole_text(), "token_ids binary", start_task)
+    fields = "token_ids binary" + (", decoded string" if round_trip else "")
+    encoded = with_fields(docs, whole_text(), fields, start_task)
     return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / _ID.itemsize).cast("long"))
 
 
@@ -96,6 +104,11 @@ def decode_tokens(rows: DataFrame, vocabulary: BytePairVocabulary) -> DataFrame:
 
     Null ids give an empty text, unknown ids are skipped, and bytes that are no UTF-8 become U+FFFD.
     """
+    packed = F.coalesce("token_ids", F.lit(b""))
+    return with_fields(rows, packed, "decoded string", lambda: _decoder(vocabulary))
+
+
+def _decoder(vocabulary: BytePairVocabulary) -> BatchFunction:
     spellings = pa.array([*vocabulary.tokens, b""], pa.large_binary())
 
     def decode(packed: pa.Array) -> list[list[str]]:
@@ -106,23 +119,24 @@ def decode_tokens(rows: DataFrame, vocabulary: BytePairVocabulary) -> DataFrame:
         texts = _joined(spellings.take(ids), data.bounds // _ID.itemsize)
         return [[text.decode(errors="replace") for text in as_objects(texts)]]
 
-    packed = F.coalesce("token_ids", F.lit(b""))
-    return with_fields(rows, packed, "decoded string", lambda: decode)
+    return decode
 
 
 class SpeculativeEncoder:
-    """Encodes the words of one task, remembering a bounded number of them."""
+    """Encodes the words of one task, remembering a bounded number of them.
+
+    While words are being encoded, `placed` holds for each byte the token that starts there, or -1.
+    """
 
     def __init__(self, vocabulary: BytePairVocabulary):
         self._vocabulary, self._size = vocabulary, len(vocabulary.tokens)
         self._births = vocabulary.births()
-        lefts, rights, merged = vocabulary.merges.T
-        keys = lefts * self._size + rights
-        self._ranks = dict(zip(keys.tolist(), range(len(keys))))
-        self._merged = merged.tolist()
-        self._sorted_keys = np.append(np.sort(keys), _NEVER)
-        self._sorted_ranks = np.append(np.argsort(keys), _NEVER)
-        self._byte_ids = {t[0]: id_ for id_, t in enumerate(vocabulary.tokens) if len(t) == 1}
+        lefts, rights, self._merged = vocabulary.merges.T
+        self._merge_keys = lefts * self._size + rights
+        self._ranks = _Index(self._merge_keys, missing=_NEVER)
+        singles = {token: id_ for id_, token in enumerate(vocabulary.tokens) if len(token) == 1}
+        self._byte_ids = np.array([singles[bytes([byte])] for byte in range(256)])
+        self._children, self._node_tokens = self._trie()
         self.merged_words = 0
         self._forget()
 
@@ -132,56 +146,70 @@ class SpeculativeEncoder:
             self._forget()
         known = self._known
         if new := [word for word in words if word not in known]:
-            ids = _flattened(self.encode(new))
+            ids = self._encode(utf8_bytes(pa.array(new, pa.large_binary())))
             data = Ragged(ids.values.astype(_ID), ids.bounds * _ID.itemsize)
             known.update(zip(new, as_objects(binary_array(data))))
             self._known_bytes += _BYTES_PER_ENTRY * len(new) + 2 * data.values.nbytes
         return [known[word] for word in words]
 
-    def encode(self, words: list[bytes]) -> list[list[int]]:
-        proposals = [self._longest_matches(word) for word in words]
-        flat = _flattened(proposals)
-        owners = flat.rows()
-        pairs = np.flatnonzero(owners[:-1] == owners[1:])
-        passed = self._compatible(flat.values[pairs], flat.values[pairs + 1], _NEVER)
-        for row in np.unique(owners[pairs[~passed]]).tolist():
-            proposals[row] = self._merge(words[row])
-        return proposals
-
     def _forget(self) -> None:
         specials = self._vocabulary.special_ids.items()
         self._known = {text.encode(): np.array(id_, _ID).tobytes() for text, id_ in specials}
         self._known_bytes = 0
 
-    @cached_property
-    def _best_by_prefix(self) -> dict[bytes, tuple[int, int]]:
-        """For each prefix of a token, the id and length of the longest token it starts with.
-
-        Tokens that merging their own bytes would not produce are never proposed.
+    def _encode(self, words: Ragged) -> Ragged:
+        placed = self._longest_matches(words)
+        proposed, owners = placed[placed >= 0], words.rows()[placed >= 0]
+        pairs = np.flatnonzero(owners[:-1] == owners[1:])
+        passed = self._compatible(proposed[pairs], proposed[pairs + 1], _NEVER)
+
+        failed = np.unique(owners[pairs[~passed]])
+        starts, sizes = words.bounds[failed], words.sizes[failed]
+        places, short = ranges(starts, sizes), sizes <= _SHORT
+        placed[places] = self._byte_ids[words.values[places]]
+        self._merge_together(placed, starts[short], sizes[short])
+        for start, size in zip(starts[~short], sizes[~short]):
+            self._merge_alone(placed[start : start + size])
+        self.merged_words += len(failed)
+        return Ragged.of_sizes(placed[placed >= 0], words.totals(placed >= 0))
+
+    def _trie(self) -> tuple["_Index", np.ndarray]:
+        """The child at each `node * 256 + byte`, from a root of -1, and the token at each node.
+
+        Tokens that merging their own bytes would not produce are left out, and so never proposed.
         """
         merges, tokens = self._vocabulary.merges, self._vocabulary.tokens
         parts_meet = self._compatible(merges[:, 0], merges[:, 1], np.arange(len(merges)))
-        sound = set(self._byte_ids.values())
+        sound = set(self._byte_ids.tolist())
         for left, right, merged in merges[parts_meet].tolist():
             if left in sound and right in sound:
                 sound.add(merged)
-        best = {}
-        for token, id_ in sorted((tokens[id_], id_) for id_ in sound):
-            for length in range(2, len(token)):
-                best.setdefault(token[:length], best[token[: length - 1]])
-            best[token] = id_, len(token)
-        return best
-
-    def _longest_matches(self, word: bytes) -> list[int]:
-        best, ids, start = self._best_by_prefix, [], 0
-        while start < len(word):
-            end = start + 1
-            while end < len(word) and word[start : end + 1] in best:
-                end += 1
-            id_, length = best[word[start:end]]
-            ids.append(id_)
-            start += length
-        return ids
+        edges, ends = {}, {}
+        for id_ in sound:
+            node = -1
+            for byte in tokens[id_]:
+                node = edges.setdefault(node * 256 + byte, len(edges))
+            ends[node] = id_
+        node_tokens = np.full(len(edges) + 1, -1)
+        node_tokens[list(ends)] = list(ends.values())
+        return _Index(np.array(list(edges)), missing=-1), node_tokens
+
+    def _longest_matches(self, words: Ragged) -> np.ndarray:
+        """Greedy proposals. They are only a guess, so a long word may be guessed piece by piece."""
+        placed, pieces = np.full(len(words.values), -1), -(-words.sizes // _SHORT)
+        starts = np.repeat(words.bounds[:-1], pieces) + _SHORT * ranges(0 * pieces, pieces)
+        ends = np.append(starts, len(placed))[1:]
+        while len(starts):
+            walking, nodes = np.arange(len(starts)), np.full(len(starts), -1)
+            at, matched = starts, starts.copy()
+            while len(walking):
+                nodes, at = self._children[nodes * 256 + words.values[at]], at + 1
+                found = (tokens := self._node_tokens[nodes]) >= 0
+                placed[starts[walking[found]]], matched[walking[found]] = tokens[found], at[found]
+                go_on = (nodes >= 0) & (at < ends[walking])
+                walking, nodes, at = walking[go_on], nodes[go_on], at[go_on]
+            starts, ends = matched[matched < ends], ends[matched < ends]
+        return placed
 
     def _compatible(self, lefts: np.ndarray, rights: np.ndarray, until: np.ndarray) -> np.ndarray:
         """Whether no merge across the seam of each pair comes before the rank `until`.
@@ -192,9 +220,7 @@ class SpeculativeEncoder:
         merges, births = self._vocabulary.merges, self._births
         passed, pending = np.ones(len(lefts), bool), np.arange(len(lefts))
         while len(pending):
-            keys = lefts * self._size + rights
-            at = np.searchsorted(self._sorted_keys, keys)
-            clash = (self._sorted_keys[at] == keys) & (self._sorted_ranks[at] < until)
+            clash = self._ranks[lefts * self._size + rights] < until
             passed[pending[clash]] = False
             go_on = ~clash & (np.maximum(births[lefts], births[rights]) >= 0)
             pending, lefts, rights = pending[go_on], lefts[go_on], rights[go_on]
@@ -205,11 +231,31 @@ class SpeculativeEncoder:
             rights = np.where(undo_left, rights, merges[births[rights], 0])
         return passed
 
-    def _merge(self, word: bytes) -> list[int]:
-        """Exact merging, lowest rank and leftmost first, in n log n time for any length."""
-        self.merged_words += 1
-        size, ranks, end = self._size, self._ranks, len(word)
-        ids = [self._byte_ids[byte] for byte in word]
+    def _merge_together(self, placed: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> None:
+        """Exact merging: in each step, every word merges its leftmost pair of the lowest rank."""
+        places, owners = ranges(starts, sizes), np.repeat(starts, sizes)
+        ranks, stale = np.full(len(places), _NEVER), np.ones(len(places), bool)
+        while len(places):
+            pairs = np.flatnonzero(stale[:-1] & (owners[:-1] == owners[1:]))
+            keys = placed[places[pairs]] * self._size + placed[places[pairs + 1]]
+            ranks[stale], ranks[pairs] = _NEVER, self._ranks[keys]
+
+            firsts = np.flatnonzero(run_starts(owners))
+            best = np.minimum.reduceat(ranks * len(ranks) + np.arange(len(ranks)), firsts)
+            rank, at = np.divmod(best, len(ranks))
+            keep = np.repeat(rank < _NEVER, np.diff(firsts, append=len(places)))
+            rank, at = rank[rank < _NEVER], at[rank < _NEVER]
+            placed[places[at]], placed[places[at + 1]], keep[at + 1] = self._merged[rank], -1, False
+            stale[:], stale[at - 1], stale[at] = False, True, True
+            places, owners, ranks, stale = places[keep], owners[keep], ranks[keep], stale[keep]
+
+    @cached_property
+    def _rank_by_key(self) -> dict[int, int]:
+        return {key: rank for rank, key in enumerate(self._merge_keys.tolist())}
+
+    def _merge_alone(self, placed: np.ndarray) -> None:
+        """Exact merging of one word in n log n time, however long it is."""
+        size, ranks, ids, end = self._size, self._rank_by_key, placed.tolist(), len(placed)
         after, before = list(range(1, end + 1)), list(range(-1, end))
         keys = (left * size + right for left, right in zip(ids, ids[1:]))
         queue = sorted((ranks[key], at, key) for at, key in enumerate(keys) if key in ranks)
@@ -217,18 +263,25 @@ class SpeculativeEncoder:
             rank, at, key = heapq.heappop(queue)
             if ids[at] < 0 or (gone := after[at]) == end or ids[at] * size + ids[gone] != key:
                 continue
-            ids[at], ids[gone], after[at] = self._merged[rank], -1, after[gone]
+            ids[at], ids[gone], after[at] = self._merged.item(rank), -1, after[gone]
             before[after[at]] = at
             for left in before[at], at:
                 if left >= 0 and after[left] < end:
                     if (key := ids[left] * size + ids[after[left]]) in ranks:
                         heapq.heappush(queue, (ranks[key], left, key))
-        return [id_ for id_ in ids if id_ >= 0]
+        placed[:] = ids
+
+
+class _Index:
+    """The place of each of some distinct keys, looked up for many at once."""
 
+    def __init__(self, keys: np.ndarray, missing: int):
+        self._keys = np.append(np.sort(keys), np.iinfo(np.int64).max)
+        self._places = np.append(np.argsort(keys), missing)
 
-def _flattened(rows: list[list[int]]) -> Ragged:
-    values = np.fromiter(chain.from_iterable(rows), np.int64)
-    return Ragged.of_sizes(values, np.fromiter(map(len, rows), np.int64))
+    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self._keys, keys)
+        return self._places[np.where(self._keys[at] == keys, at, -1)]
 
 
 def _joined(pieces: pa.Array, bounds: np.ndarray) -> pa.Array:

@@ -124,11 +124,12 @@ def compression_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids, and of the text that they decode to."""
-    vocabulary = byte_pair_vocabulary()
-    encoded = encode_texts(spread(_texts(spark, data_dir)), vocabulary)
-    encoded = encoded.withColumn("ids_sha256", F.sha2("token_ids", 256))
-    return decode_tokens(encoded, vocabulary).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
+    docs = spread(_texts(spark, data_dir))
+    return encode_texts(docs, byte_pair_vocabulary(), round_trip=True).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
