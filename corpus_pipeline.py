@@ -10,7 +10,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.bpe import decode_tokens, encode_texts
+from touchline.llm.bpe import encode_texts
 from touchline.llm.decontamination import drop_contaminated
 from touchline.llm.frames import settled, whole_text
 from touchline.llm.jaccard import drop_near_duplicates
@@ -49,8 +49,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text has no tokens, and counts as empty.
     """
-    vocabulary = byte_pair_vocabulary()
-    decoded = decode_tokens(encode_texts(docs, vocabulary), vocabulary)
+    decoded = encode_texts(docs, byte_pair_vocabulary(), round_trip=True)
     return decoded.withColumn("lossless", F.col("decoded") == whole_text()).drop("decoded")
 
 
