@@ -10,10 +10,11 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.bpe import BytePairVocabulary, decode_tokens, encode_texts
+from touchline.llm.bpe import BytePairVocabulary, encode_texts
 from touchline.llm.chat import ChatTemplate, format_conversations
 from touchline.llm.compression_quality import CompressionModel, score_quality
 from touchline.llm.decontamination import find_contamination
+from touchline.llm.frames import look_up, settled
 from touchline.llm.jaccard import near_duplicate_groups
 from touchline.llm.pii import KINDS, find_personal_data
 from touchline.llm.quality_rules import NgramModel, judge_quality
@@ -79,30 +80,37 @@ def conversation_digests(records: DataFrame, template: ChatTemplate = ChatTempla
     """Format chat records, then read the turns and the text under the loss mask back from them.
 
     Parts are read back where they are. A SHA-256 digest cannot be built from those of parts, so
-    this audit, unlike the formatting, brings the text of one conversation together.
+    this audit, unlike the formatting, brings the text of a conversation of several parts together.
     """
     learned = F.filter("segments", lambda segment: segment["loss"])["text"]
-    parts = format_conversations(records, template).withColumn(
-        "turns", template.parse(F.col("formatted"))
-    )
     lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
-    read_back = F.struct(
-        "part",
-        F.array_join(lines, "").alias("turns"),
-        F.array_join(F.transform(learned, template.unescape), "").alias("learned"),
-    )
-    whole = parts.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sum(F.length("formatted")).alias("formatted_chars"),
-        F.sort_array(F.collect_list(read_back)).alias("parts"),
-    )
-    loss_text = F.array_join("parts.learned", "")
+    part_counts = format_conversations(records, template).groupBy("conv_id").count()
+    long = settled(part_counts.where("count > 1"), "long-conversations")
+
+    def read_back(how: str) -> DataFrame:
+        parts = format_conversations(look_up(records, long, ["conv_id"], how), template)
+        return parts.withColumn("turns", template.parse(F.col("formatted"))).select(
+            "conv_id",
+            "part",
+            F.size("turns").cast("long").alias("n_turns"),
+            F.length("formatted").cast("long").alias("formatted_chars"),
+            F.array_join(lines, "").alias("listed"),
+            F.array_join(F.transform(learned, template.unescape), "").alias("learned"),
+        )
+
+    def in_order(text: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct("part", text)))[text], "")
+
+    totals = [F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")]
+    texts = [in_order(name).alias(name) for name in ("listed", "learned")]
+    joined = read_back("left_semi").groupBy("conv_id").agg(*totals, *texts)
+    whole = read_back("left_anti").drop("part").unionByName(joined)
     return whole.select(
         "conv_id",
         "n_turns",
-        F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256"),
-        F.length(loss_text).cast("long").alias("loss_chars"),
-        F.sha2(loss_text, 256).alias("loss_sha256"),
+        F.sha2("listed", 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
         "formatted_chars",
     )
 
