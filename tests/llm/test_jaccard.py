@@ -10,7 +10,12 @@ from hypothesis import strategies as st
 from tests.llm.corpus import documents, odd_documents, prose, rows_of
 from tests.test_executor_loss import lose_executors
 from touchline.llm.components import star_forest
-from touchline.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_groups
+from touchline.llm.jaccard import (
+    Similarity,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    similarity_join,
+)
 from touchline.llm.queries import near_duplicate_components, read_table
 from touchline.llm.signature_tree import SignatureTree
 from touchline.llm.texts import Ragged
@@ -72,6 +77,25 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, corpus, tile_shingles)
     assert rows_of(groups, "doc_id", "n_shingles", "component_id") == expected_rows(corpus)
 
 
+@pytest.mark.parametrize("tile_shingles", [500_000, 5_000])
+def test_the_join_has_every_link_and_counts_them(spark, corpus, tile_shingles):
+    sets = [frozenset(shingles(text)) for _, text in corpus]
+    counts, links = Counter(), {}
+    for (i, one), (j, other) in combinations(enumerate(sets), 2):
+        overlap = len(one & other)
+        if overlap and 100 * overlap >= 75 * len(one | other):
+            counts.update((i, j))
+            if one != other:
+                links[frozenset((one, other))] = overlap, overlap / len(one | other)
+
+    docs = documents(spark, corpus, "set_id tile met n_links")
+    joined = similarity_join(docs, Similarity(tile_shingles=tile_shingles))
+    lose_executors(spark)
+    assert rows_of(joined.links, "overlap", "jaccard") == Counter(links.values())
+    expected = Counter((doc_id, counts[row]) for row, (doc_id, _) in enumerate(corpus))
+    assert rows_of(joined.link_counts(), "doc_id", "n_links") == expected
+
+
 def test_the_query_on_a_whole_table(medium):
     rows = read_table(medium.spark, medium.folder, "documents").select("doc_id", "text").collect()
     groups = near_duplicate_components(medium.spark, medium.folder)
@@ -91,6 +115,7 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_no_documents(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
+    assert similarity_join(documents(spark, [])).link_counts().collect() == []
 
 
 _SETS = st.lists(st.sets(st.integers(0, 11), min_size=1), min_size=1, max_size=30)

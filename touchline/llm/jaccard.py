@@ -1,4 +1,4 @@
-"""Exact groups of near-duplicate documents, by the Jaccard similarity of their word shingles.
+"""Exact links and groups of near duplicates, by the Jaccard similarity of their word shingles.
 
 One signature tree over a whole corpus would fill its upper bitmaps with ones, so Spark first deals
 the sets into small neighbourhoods, by steps that provably keep every linked pair together:
@@ -8,10 +8,13 @@ the sets into small neighbourhoods, by steps that provably keep every linked pai
 3. Two linked sets have a shingle in common among their rarest few. All sets that hold such a
    shingle move to the neighbourhood of the least of them.
 
-Each neighbourhood is then joined with a signature tree, and the links are merged into components.
+Each neighbourhood is then joined with a signature tree. `similarity_join` returns every link, and
+`near_duplicate_groups` only the components, which stays cheap however many links they have.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +33,7 @@ from touchline.operators.joins import attach
 _RARE = 4
 # About this many sets of a split neighbourhood visit all of its tiles, to tie them together.
 _ENVOYS = 32
+_LINKS_PER_BATCH = 50_000
 
 
 @dataclass(frozen=True)
@@ -45,6 +49,43 @@ class Similarity:
             raise ValueError("Shingles need a word, and the threshold must be 1 to 100 percent.")
 
 
+@dataclass(frozen=True)
+class SimilarityJoin:
+    """All links of a corpus, without spelling out those between copies.
+
+    `members` has a row per document: `doc_id`, `text_key`, `n_shingles`, and the `set_id` that it
+    shares with its copies. `links` has a row per linked pair of different sets: the lesser
+    `set_id`, the `other_set_id`, their `overlap` in shingles and their `jaccard` similarity.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+    def link_counts(self) -> DataFrame:
+        """The members, each with `n_links`: how many other rows it links with, copies included."""
+        copies = self.members.where("n_shingles > 0").groupBy("set_id").count()
+        ends = self.links.selectExpr(
+            "stack(2, set_id, other_set_id, other_set_id, set_id) AS (own, set_id)"
+        )
+        linked = attach(ends, copies, ["set_id"], "inner").selectExpr("own AS set_id", "count")
+        totals = linked.union(copies).groupBy("set_id").agg((F.sum("count") - 1).alias("n_links"))
+        return attach(self.members, totals, ["set_id"]).fillna(0, "n_links")
+
+
+def similarity_join(docs: DataFrame, similarity: Similarity = Similarity()) -> SimilarityJoin:
+    """Join `docs` with itself. Sets and odd rows are read as by `near_duplicate_groups`.
+
+    A repeated row links with its repeats, and a null or blank text with nothing. Tasks stay bounded
+    in memory, but the links among near copies that all differ grow with the square of their number.
+    """
+    members, sets, residents = _dealt(docs, similarity)
+    seats = look_up(residents, _shared_homes(residents, similarity), ["home"], "inner").withColumns(
+        {"tile": F.pmod("set_id", F.col("tiles")), "met": F.explode(_tiles("tiles", F.lit(True)))}
+    )
+    links = _meeting_links(sets, seats, similarity.percent)
+    return SimilarityJoin(members, settled(links, "links"))
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `text_key`, `n_shingles`, `component_id`, `is_first`.
 
@@ -56,11 +97,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     each by its own text, and a null `doc_id` names a group only if no member has another. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    width = similarity.shingle_words
-    texts = docs.select("doc_id", text_key().alias("text_key"), "text")
-    members = settled(_described(texts, width, with_shingles=False).drop("text"), "members")
-    sets = settled(_hopeful_sets(texts, members, similarity), "sets")
-    roots = _components(sets, settled(_neighbourhoods(sets, similarity), "homes"), similarity)
+    members, sets, residents = _dealt(docs, similarity)
+    roots = _components(sets, residents, similarity)
 
     grouped = look_up(members, roots.withColumnRenamed("node", "set_id"), ["set_id"])
     grouped = grouped.withColumn("root", F.coalesce("root", "set_id"))
@@ -93,6 +131,15 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.select("row.*")
 
 
+def _dealt(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The set of each document, the sets that could link, and the neighbourhoods of those."""
+    texts = docs.select("doc_id", text_key().alias("text_key"), "text")
+    described = _described(texts, similarity.shingle_words, with_shingles=False)
+    members = settled(described.drop("text"), "members")
+    sets = settled(_hopeful_sets(texts, members, similarity), "sets")
+    return members, sets, settled(_neighbourhoods(sets, similarity), "homes")
+
+
 def _shingle_sets(texts: pa.Array, width: int) -> Ragged:
     """The sorted distinct shingle hashes of each text."""
     words = word_hashes(pc.ascii_lower(texts))
@@ -182,16 +229,21 @@ def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _shared_homes(residents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `home` of two or more `residents`, and the number of `tiles` that they need."""
+    homes = residents.groupBy("home").agg(
+        F.count("*").alias("residents"), _tile_count(similarity).alias("tiles")
+    )
+    return settled(homes.where("residents > 1"), "home-sizes")
+
+
 def _components(sets: DataFrame, residents: DataFrame, similarity: Similarity) -> DataFrame:
     """The least linked `root` of each `node`, splitting neighbourhoods too large for one task.
 
     A crowd of near copies is first joined tile by tile, which unites nearly all of it. Only the
     sets left outside its main group then meet the other tiles.
     """
-    homes = residents.groupBy("home").agg(
-        F.count("*").alias("residents"), _tile_count(similarity).alias("tiles")
-    )
-    homes = settled(homes.where("residents > 1"), "home-sizes")
+    homes = _shared_homes(residents, similarity)
     residents = look_up(residents, homes, ["home"], "inner")
     is_envoy = F.pmod(F.xxhash64("set_id", "home"), F.col("residents")) < _ENVOYS
     seats = residents.withColumn("tile", F.explode(_tiles("tiles", everywhere=is_envoy)))
@@ -235,9 +287,7 @@ def _tile_links(sets: DataFrame, seats: DataFrame, tile: list[str], percent: int
     """Join each tile with a signature tree, and link each set to the least of its group there."""
 
     def links(rows: pa.Table) -> pa.Table:
-        ids, lists = rows["set_id"].to_numpy(), rows["shingles"].combine_chunks()
-        shingles = Ragged.of_sizes(lists.flatten().to_numpy(), lists.value_lengths().to_numpy())
-        groups = SignatureTree(shingles, percent).groups()
+        ids, groups = rows["set_id"].to_numpy(), _tree_of(rows, percent).groups()
         least = ids.copy()
         np.minimum.at(least, groups, ids)
         linked = ids != least[groups]
@@ -245,3 +295,36 @@ def _tile_links(sets: DataFrame, seats: DataFrame, tile: list[str], percent: int
 
     seated = seats.select(*tile, "set_id").join(sets.select("set_id", "shingles"), "set_id")
     return seated.groupBy(*tile).applyInArrow(links, "node long, root long")
+
+
+def _meeting_links(sets: DataFrame, seats: DataFrame, percent: int) -> DataFrame:
+    """Every link within a `tile`, and between it and each other tile of its home that it `met`."""
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        ids, sizes = rows["set_id"].to_numpy(), rows["n_shingles"].to_numpy()
+        tile, met = rows["tile"].to_numpy(), rows["met"].to_numpy()
+        tree = _tree_of(rows, percent)
+        found = tree.links() if tile[0] == met[0] else tree.links_from(tile < met)
+        while some := list(islice(found, _LINKS_PER_BATCH)):
+            one, other, overlap = np.array(some).T
+            yield pa.record_batch(
+                {
+                    "set_id": np.minimum(ids[one], ids[other]),
+                    "other_set_id": np.maximum(ids[one], ids[other]),
+                    "overlap": overlap,
+                    "jaccard": overlap / (sizes[one] + sizes[other] - overlap),
+                }
+            )
+
+    meeting = {"low": F.least("tile", "met"), "high": F.greatest("tile", "met")}
+    seated = seats.select("home", "tile", "met", "set_id").withColumns(meeting).join(sets, "set_id")
+    schema = "set_id long, other_set_id long, overlap long, jaccard double"
+    # Two sets may share several homes, and are then found in each.
+    return seated.groupBy("home", *meeting).applyInArrow(links, schema).distinct()
+
+
+def _tree_of(rows: pa.Table, percent: int) -> SignatureTree:
+    lists = rows["shingles"].combine_chunks()
+    shingles = Ragged.of_sizes(lists.flatten().to_numpy(), lists.value_lengths().to_numpy())
+    return SignatureTree(shingles, percent)

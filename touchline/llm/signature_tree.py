@@ -1,6 +1,6 @@
-"""Grouping the sets of one task by Jaccard similarity, with a tree of OR-combined bitmaps."""
+"""Joining the sets of one task by Jaccard similarity, with a tree of OR-combined bitmaps."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,6 +9,9 @@ from touchline.llm.texts import Ragged
 
 _BITS_PER_TOKEN = 16
 
+# The rows of two linked sets, and the number of tokens that they share.
+Link = tuple[int, int, int]
+
 
 @dataclass(slots=True)
 class _Node:
@@ -27,7 +30,7 @@ class _Node:
 
 
 class SignatureTree:
-    """Finds the groups that links of at least `percent` Jaccard similarity form among `sets`.
+    """Finds the links of at least `percent` Jaccard similarity among `sets`, or their groups.
 
     Two nodes are opened only if the overlap that their bitmaps and size ranges allow could reach
     the threshold, and only while their sets are not yet known to be one group. A pair of leaves
@@ -41,13 +44,25 @@ class SignatureTree:
 
     def groups(self) -> np.ndarray:
         """For each set, the row of a set that stands for its whole group."""
-        # Frequent tokens have the high bits, so this puts similar sets together and central ones
-        # first. Most sets then join their group early and are never compared again.
-        leaves = sorted(self._leaves(), key=lambda leaf: leaf.bitmap, reverse=True)
+        for row, other_row, _ in self.links():
+            self._leaders[self._leader(other_row)] = self._leader(row)
+        groups = np.array([self._leader(row) for row in range(len(self._leaders))])
+        self._leaders = list(range(len(groups)))
+        return groups
+
+    def links(self) -> Iterator[Link]:
+        """Every linked pair, once."""
+        leaves = self._leaves()
         everything = _tree(leaves)
         if hopeful := [leaf for leaf in leaves if self._may_link(leaf, everything)]:
-            self._join_within(_tree(hopeful))
-        return np.array([self._leader(row) for row in range(len(leaves))])
+            yield from self._links_within(_tree(hopeful))
+
+    def links_from(self, chosen: np.ndarray) -> Iterator[Link]:
+        """Every link between a `chosen` set and one that is not."""
+        leaves = self._leaves()
+        sides = [[leaf for leaf in leaves if chosen[leaf.first] == side] for side in (True, False)]
+        if all(sides):
+            yield from self._links_across(*map(_tree, sides))
 
     def _leaves(self) -> list[_Node]:
         _, tokens, holders = np.unique(self._sets.values, return_inverse=True, return_counts=True)
@@ -65,36 +80,41 @@ class SignatureTree:
             bitmap = int.from_bytes(np.packbits(marks, bitorder="little").tobytes(), "little")
             hidden = len(placed) - bitmap.bit_count()
             leaves.append(_Node(row, 1, bitmap, len(own), len(placed), hidden, united=True))
-        return leaves
+        # Frequent tokens have the high bits, so this puts similar sets together and central ones
+        # first. Most sets then join their group early and are never compared again.
+        return sorted(leaves, key=lambda leaf: leaf.bitmap, reverse=True)
 
-    def _join_within(self, node: _Node) -> None:
+    def _links_within(self, node: _Node) -> Iterator[Link]:
         if not self._is_united(node):
-            self._join_within(node.left)
-            self._join_across(node.left, node.right)
-            self._join_within(node.right)
-
-    def _join_across(self, one: _Node, other: _Node) -> None:
-        if not self._may_link(one, other) or self._are_united(one, other):
-            return
-        if one.count < other.count:
-            one, other = other, one
-        if one.count > 1:
-            self._join_across(one.left, other)
-            self._join_across(one.right, other)
-        elif self._links(one.first, other.first):
-            self._leaders[self._leader(other.first)] = self._leader(one.first)
+            yield from self._links_within(node.left)
+            yield from self._links_across(node.left, node.right)
+            yield from self._links_within(node.right)
+
+    def _links_across(self, one: _Node, other: _Node) -> Iterator[Link]:
+        waiting = [(one, other)]
+        while waiting:
+            one, other = waiting.pop()
+            if not self._may_link(one, other) or self._are_united(one, other):
+                continue
+            if one.count < other.count:
+                one, other = other, one
+            if one.count > 1:
+                waiting += (one.right, other), (one.left, other)
+                continue
+            overlap = self._overlap(one.first, other.first)
+            if self._suffices(overlap, one.min_size + other.min_size):
+                yield one.first, other.first, overlap
 
     def _may_link(self, one: _Node, other: _Node) -> bool:
         common = (one.bitmap & other.bitmap).bit_count() + min(one.max_hidden, other.max_hidden)
         overlap = min(common, one.max_size, other.max_size)
         return self._suffices(overlap, max(overlap, one.min_size) + max(overlap, other.min_size))
 
-    def _links(self, row: int, other_row: int) -> bool:
+    def _overlap(self, row: int, other_row: int) -> int:
         self.comparisons += 1
         values, bounds = self._sets.values, self._sets.bounds
         one, other = (values[bounds[at] : bounds[at + 1]] for at in (row, other_row))
-        overlap = len(np.intersect1d(one, other, assume_unique=True))
-        return self._suffices(overlap, len(one) + len(other))
+        return len(np.intersect1d(one, other, assume_unique=True))
 
     def _suffices(self, overlap: int, both_sizes: int) -> bool:
         return 100 * overlap >= self._percent * (both_sizes - overlap)
