@@ -106,10 +106,10 @@ class RecordedTransport:
         return staged(latest.select(*self.key, *_ANSWER_COLUMNS), "recording")
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        recorded = F.col("fetched_at").isNotNull()
-        return (
-            requests.join(self._latest, list(self.key), "left")
-            .withColumn("http_status", F.when(recorded, F.col("http_status")).otherwise(404))
-            .withColumn("fetched_at", F.coalesce("fetched_at", F.current_timestamp()))
-            .repartition("pull_id")
+        # An outer join could only broadcast the bodies, which are far larger than their files.
+        key = list(self.key)
+        answered = requests.join(self._latest, key)
+        unknown = requests.join(self._latest.select(*key), key, "left_anti").withColumns(
+            {"http_status": F.lit(404), "fetched_at": F.current_timestamp()}
         )
+        return answered.unionByName(unknown, allowMissingColumns=True).repartition("pull_id")
