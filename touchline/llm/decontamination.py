@@ -105,23 +105,31 @@ def _template(with_names: bool = True) -> Column:
     """The `words`, with placeholders. A name has a capital first letter but is not all capitals."""
 
     def canonical(token: Column, word: Column) -> Column:
-        form = F.when(F.ascii(word).between(ord("0"), ord("9")) | word.isin(_NUMBER_WORDS), NUMBER)
-        form = form.when(word.isin(_UNITS), UNIT)
+        # An ordinary word gets through on comparisons and one lookup. The colon follows the digits.
+        listed = F.when(word.isin(_UNITS), UNIT).otherwise(NUMBER)
+        form = F.when((word < ":") & (word >= "0"), NUMBER)
+        form = form.when(word.isin(*_NUMBER_WORDS, *_UNITS), listed)
         if with_names:
-            capital = F.ascii(token) != F.ascii(word)
+            capital = (token != word) & (F.ascii(token) != F.ascii(word))
             form = form.when(capital & ~word.isin(_OPENERS) & (token != F.upper(token)), NAME)
         return form.otherwise(word)
 
     return F.zip_with("tokens", "words", canonical)
 
 
+def _hashed(rows: DataFrame) -> DataFrame:
+    """Add the `hashes` of the `template`, so that no form is read again by each of its windows."""
+    return rows.withColumn("hashes", F.transform("template", lambda form: F.xxhash64(form)))
+
+
 def _windows(rows: DataFrame) -> DataFrame:
     """Each window of `width` tokens: its `place`, its `forms`, their `hash`, and its `values`."""
-    last = F.size("template") - F.col("width")
+    last = F.size("hashes") - F.col("width")
     rows = rows.withColumn("place", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-    forms, values = (F.slice(name, F.col("place") + 1, "width") for name in ("template", "words"))
-    windows = rows.withColumns({"forms": forms, "hash": F.xxhash64(forms), "values": values})
-    return windows.drop("tokens", "words", "template")
+    sliced = "template", "hashes", "words"
+    forms, hashes, values = (F.slice(name, F.col("place") + 1, "width") for name in sliced)
+    windows = rows.withColumns({"forms": forms, "hash": F.xxhash64(hashes), "values": values})
+    return windows.drop("tokens", *sliced)
 
 
 def _item_windows(benchmark: DataFrame, evidence: Evidence) -> DataFrame:
@@ -134,7 +142,7 @@ def _item_windows(benchmark: DataFrame, evidence: Evidence) -> DataFrame:
         .withColumn("template", F.explode(F.array(_template(), _template(with_names=False))))
     )
     renamed = {name: f"item_{name}" for name in ("place", "forms", "values")}
-    return _windows(items).withColumnsRenamed(renamed).distinct()
+    return _windows(_hashed(items)).withColumnsRenamed(renamed).distinct()
 
 
 def _joined(windows: DataFrame, index: DataFrame, size: int) -> DataFrame:
@@ -151,7 +159,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, evidence: Evidence) -> DataF
     index = settled(_item_windows(benchmark, evidence), "benchmark")
     size, widths = index.agg(F.count("*"), F.collect_set("width")).first()
     texts = _tokenised(docs, "doc_id", text_key().alias("text_key"))
-    texts = texts.withColumn("template", _template()).withColumn(
+    texts = _hashed(texts.withColumn("template", _template())).withColumn(
         "width", F.explode(F.lit(sorted(widths)).cast("array<int>"))
     )
     hits = _joined(_windows(texts).drop("forms"), index.drop("width"), size)
