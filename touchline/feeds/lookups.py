@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.joins import attach
+from touchline.operators.partitioning import in_task_sized_parts
+from touchline.operators.upsert import measure_batch
 
 
 def current_ids(rows: DataFrame, *carried: str) -> DataFrame:
@@ -54,6 +56,21 @@ def resolve_ids(
     return attach(attach(with_opponents, fixture_ids, ["fixture"]), player_ids, ["element"])
 
 
+def resolve_distinct_ids(
+    records: DataFrame, players: DataFrame, fixtures: DataFrame, teams: DataFrame
+) -> DataFrame:
+    """`resolve_ids` for wide records that are cheap to read more than once.
+
+    Only the distinct ids go through the three lookups, so whole records are shuffled once at most.
+    Ids that very many records share are left to adaptive execution, which can split their task.
+    """
+    ids = ["element", "fixture", "opponent_team"]
+    resolved = resolve_ids(records.select(*ids).distinct(), players, fixtures, teams)
+    batch = measure_batch(records, ids)
+    records = records if batch.crowded else in_task_sized_parts(records, ids, batch.size)
+    return records.join(resolved, ids, "left")
+
+
 def lookup_misses() -> dict[str, Column]:
     """For rows of `resolve_ids`: each lookup with the id that it missed, null where it hit."""
     known_player = F.col("player_code").isNotNull()

@@ -5,17 +5,18 @@ from, and a `fault` that is null if nothing is wrong with it. An unsound respons
 candidate that carries its verdict.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.feeds.lookups import lookup_misses, resolve_ids
+from touchline.feeds.lookups import lookup_misses, resolve_distinct_ids
 from touchline.feeds.parsing import SOUND, parse_responses
 from touchline.feeds.payloads import PLAYER_FEED, Feed
 from touchline.functions.numbers import or_zero, round_to_int
 from touchline.schemas import FIXTURES, HISTORIES, PLAYERS, Table
+from touchline.session import staged
 from touchline.sources.dataset import TableSource
 
 # An older loader stored each of these two fields in the other's column. Loading with this feed
@@ -30,8 +31,16 @@ LEGACY_PLAYER_FEED = replace(
 )
 
 
-def candidate_rows(responses: DataFrame, feed: Feed, tables: TableSource) -> DataFrame:
-    """The candidates in `responses`. History ids are looked up in `tables`."""
+def candidate_rows(
+    responses: DataFrame,
+    feed: Feed,
+    tables: TableSource,
+    stage: Callable[[DataFrame], DataFrame] = staged,
+) -> DataFrame:
+    """The candidates in `responses`.
+
+    History ids are looked up in `tables`, from a copy of the parsed records that `stage` makes.
+    """
     unsound = F.col("verdict") != SOUND
     records = parse_responses(responses, feed).select(
         "pull_id",
@@ -45,7 +54,9 @@ def candidate_rows(responses: DataFrame, feed: Feed, tables: TableSource) -> Dat
             F.when(missed.isNotNull(), f"unknown_{lookup}")
             for lookup, missed in lookup_misses().items()
         ]
-        records = resolve_ids(records, tables.players, tables.fixtures, tables.teams)
+        records = resolve_distinct_ids(
+            stage(records), tables.players, tables.fixtures, tables.teams
+        )
         records = records.withColumn("fault", F.coalesce("fault", *misses))
 
     sources = feed.sources

@@ -1,7 +1,13 @@
-"""Keeping all cores busy on steps whose cost lies in computing rather than in bytes."""
+"""Sizing tasks by their work and memory, which compressed bytes say little about."""
+
+import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
+# So many rows of a few dozen columns take less than 100 MB to sort or group.
+ROWS_PER_TASK = 250_000
+
 
 def spread(scan: DataFrame) -> DataFrame:
     """Share a scan of few splits among all cores; a scan of many splits is never shuffled.
@@ -15,3 +21,15 @@ def spread(scan: DataFrame) -> DataFrame:
 def spread_by(rows: DataFrame, key: Column) -> DataFrame:
     """Shuffle by `key` into partitions that adaptive execution will not merge for being small."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
+def in_task_sized_parts(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
+    """Shuffle about `row_count` rows by `key` into parts that do not grow with their number.
+
+    A window, join or grouping on that key then needs no shuffle of its own. Rows that fit into one
+    task are left as they are.
+    """
+    if row_count <= ROWS_PER_TASK:
+        return rows
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, math.ceil(row_count / ROWS_PER_TASK)), *key)

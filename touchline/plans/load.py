@@ -10,8 +10,9 @@ from touchline.feeds.parsing import FETCH_ORDER
 from touchline.feeds.payloads import Feed
 from touchline.feeds.rows import accepted_versions, candidate_rows, rejected_pulls
 from touchline.functions.nulls import filled
-from touchline.operators.joins import may_broadcast
-from touchline.operators.upsert import measure_batch, upsert
+from touchline.operators.joins import may_broadcast, split_by_keys
+from touchline.operators.partitioning import in_task_sized_parts
+from touchline.operators.upsert import Batch, measure_batch, upsert
 from touchline.schemas import Table
 from touchline.session import run_together, staged, staging
 from touchline.sources.store import Store
@@ -37,7 +38,7 @@ def load(store: Store, feed: Feed, responses: DataFrame, label: str | None = Non
             new = stage(new.join(applied.read(), identity, "left_anti"))
             responses = responses.join(new.select("pull_id"), "pull_id", "left_semi")
 
-        candidates = stage(candidate_rows(responses, feed, store))
+        candidates = stage(candidate_rows(responses, feed, store, stage))
         faulty = rejected_pulls(candidates, feed.table)
         refused = _log_refusals(store.rejection_log(feed.table), faulty, new, label)
         versions = accepted_versions(candidates, refused)
@@ -77,20 +78,26 @@ def _log_refusals(
 def _write(store: Store, table: Table, versions: DataFrame, label: str | None) -> Version:
     """Merge only the stored rows that have new versions, and write those that moved.
 
-    They go beside the table until they add up. Then the other rows are copied along, unshuffled
-    if the batch's keys can be broadcast, which leaves the table as cheap to read as plain Parquet.
+    They go beside the table until they add up. Then the other rows are copied along, most of them
+    unshuffled, which leaves the table as cheap to read as plain Parquet.
     """
     stored, target, key = store.read_with_marks(table), store.table(table), list(table.key)
     questions = partial(measure_batch, versions, key), target.room_for_changes
     batch, room = run_together(store.spark, lambda ask: ask(), questions)
-    keys = versions.select(*key)
-    keys = F.broadcast(keys) if may_broadcast(store.spark, batch.size) else keys.distinct()
-    touched = stored.where(batch.in_range).join(keys, key, "left_semi")
+    keys, versions = versions.select(*key), _beside_their_rows(versions, key, batch)
     if batch.size > room:
-        others = stored.join(keys, key, "left_anti").withColumn("action", F.lit(None))
+        touched, others = split_by_keys(stored, keys, batch.size)
         merged = upsert(touched, versions, key, batch.crowded)
-        written = target.replace(merged.unionByName(others), label)
+        written = target.replace(merged, label, kept=others.withColumn("action", F.lit(None)))
     else:
+        touched, _ = split_by_keys(stored.where(batch.in_range), keys, batch.size)
         written = target.add(upsert(touched, versions, key, batch.crowded, only_moved=True), label)
     _log.info("Applied %d records and wrote %s", batch.size, written.path)
     return written
+
+
+def _beside_their_rows(versions: DataFrame, key: list[str], batch: Batch) -> DataFrame:
+    """Deal the versions as `split_by_keys` deals the stored rows, so that neither moves again."""
+    if batch.crowded or may_broadcast(versions.sparkSession, batch.size):
+        return versions
+    return in_task_sized_parts(versions, key, batch.size)

@@ -29,6 +29,9 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Parquet options for bulky copies. Records shrink to about half, and JSON bodies much further.
+COMPACT = {"compression": "zstd"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -67,13 +70,13 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def staged(frame: DataFrame, purpose: str = "staged") -> DataFrame:
+def staged(frame: DataFrame, purpose: str = "staged", **options: object) -> DataFrame:
     """Write `frame` as Parquet into the shared folder and read it back.
 
     Unlike a checkpoint, the copy tells the optimizer its size, can be counted from its footers,
-    and lets each reader prune columns and row groups.
+    and lets each reader prune columns and row groups. `options` go to the Parquet writer.
     """
-    return _written(frame, scratch_folder(frame.sparkSession, purpose))
+    return _written(frame, scratch_folder(frame.sparkSession, purpose), options)
 
 
 @contextmanager
@@ -81,14 +84,14 @@ def staging(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame],
     """A `staged` for copies that one block needs. It makes a new folder and removes it after."""
     folder = scratch_folder(spark, purpose)
     try:
-        yield lambda frame: _written(frame, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda frame: _written(frame, f"{folder}/{uuid.uuid4().hex}", COMPACT)
     finally:
         path = spark._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def _written(frame: DataFrame, folder: str) -> DataFrame:
-    frame.write.parquet(folder)
+def _written(frame: DataFrame, folder: str, options: Mapping[str, object]) -> DataFrame:
+    frame.write.options(**options).parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 

@@ -15,11 +15,13 @@ from touchline.schemas import (
     TEAMS,
     Table,
 )
+from touchline.session import COMPACT
 from touchline.sources import files
 from touchline.sources.versioned import VersionedTable
 
 # Spark decodes up to 4,096 rows of a row group at once, which for snapshots would be a gigabyte.
 RESPONSES_PER_ROW_GROUP = 512
+RESPONSE_FILES = {**COMPACT, "parquet.block.row.count.limit": RESPONSES_PER_ROW_GROUP}
 
 
 class TableSource(ABC):
@@ -82,7 +84,7 @@ class Dataset(TableSource):
         declared = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()]
         writer = rows.selectExpr(*declared).write
         if table in RESPONSE_TABLES:
-            writer = writer.option("parquet.block.row.count.limit", RESPONSES_PER_ROW_GROUP)
+            writer = writer.options(**RESPONSE_FILES)
         writer.parquet(f"{self.path(table)}/{subfolder}", mode="append")
 
     def responses(self, table: Table) -> DataFrame:

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from touchline.operators.joins import split_by_keys
 from touchline.operators.ranking import latest_per_key
-from touchline.session import no_rows
+from touchline.session import COMPACT, no_rows
 from touchline.sources import files
 
 FULL, CHANGES, FOLDED = "full", "changes", "folded"
@@ -93,7 +94,7 @@ class VersionedTable:
 
         *change_sets, base = live
         changed_keys = self.read_versions(*change_sets).select(*self.key)
-        untouched = self.read_versions(base).join(changed_keys, self.key, "left_anti")
+        _, untouched = split_by_keys(self.read_versions(base), changed_keys, changed_keys.count())
         return self._latest_of(change_sets).unionByName(untouched)
 
     def room_for_changes(self) -> float:
@@ -113,9 +114,11 @@ class VersionedTable:
         """The schema in the newest files. Key columns have the metadata `{"key": True}`."""
         return self.spark.read.parquet(next(self.versions()).path).schema
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> Version:
-        """Make `rows` the whole table."""
-        return self._write(rows, FULL, label)
+    def replace(
+        self, rows: DataFrame, label: str | None = None, kept: DataFrame | None = None
+    ) -> Version:
+        """Make `rows` the whole table, along with any `kept` rows, which are not sorted again."""
+        return self._write(rows, FULL, label, kept=kept)
 
     def add(
         self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()
@@ -143,15 +146,22 @@ class VersionedTable:
         return sorted(found, key=lambda version: version.number, reverse=True)
 
     def _write(
-        self, rows: DataFrame, kind: str, label: str | None, partition_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        kind: str,
+        label: str | None,
+        partition_by: Sequence[str] = (),
+        kept: DataFrame | None = None,
     ) -> Version:
         number = max((version.number for version in self._attempts()), default=0) + 1
         suffix = "" if label is None else f"-{files.checked_name(label)}"
         path = f"{self.folder}/{number:06d}-{kind}{suffix}"
         # In key order, the statistics of a file let a reader of a few keys skip most of its pages.
         rows = rows.sortWithinPartitions(*self.key) if self.key else rows
+        rows = rows if kept is None else rows.unionByName(kept)
         for name in self.key:
             rows = rows.withMetadata(name, {"key": True})
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = writer.options(**COMPACT)
         writer.parquet(path, mode="errorifexists", partitionBy=list(partition_by))
         return Version(number, kind, label, path)

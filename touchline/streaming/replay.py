@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.operators.joins import attach
+from touchline.operators.joins import attach, may_broadcast
 from touchline.schemas import Table
-from touchline.sources.dataset import Dataset
+from touchline.session import staged
+from touchline.sources.dataset import RESPONSE_FILES, Dataset
 from touchline.streaming.runner import StreamRunner
 
 StartJob = Callable[[StreamRunner], StreamingQuery]
@@ -38,6 +39,12 @@ def arriving_at(rows: DataFrame, column: str) -> DataFrame:
 
 
 def arriving_by_pull(responses: DataFrame) -> DataFrame:
-    """Let each pull's responses arrive together, when the last of them landed."""
-    pulls = responses.groupBy("pull_id").agg(F.max("landed_at").alias("arrival"))
-    return attach(responses, pulls, ["pull_id"])
+    """Let each pull's responses arrive together, when the last of them landed.
+
+    Reading the result shuffles no body, however many waves do so. The arrival times are broadcast,
+    or else joined once into a copy.
+    """
+    pulls = staged(responses.groupBy("pull_id").agg(F.max("landed_at").alias("arrival")), "pulls")
+    if may_broadcast(responses.sparkSession, pulls.count()):
+        return attach(responses, F.broadcast(pulls), ["pull_id"])
+    return staged(attach(responses, pulls, ["pull_id"]), "arrivals", **RESPONSE_FILES)
