@@ -19,9 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.joins import may_broadcast, sift
 from touchline.operators.ranking import latest_per_key
 from touchline.schemas import ddl
 from touchline.session import staged
+from touchline.sources.dataset import RESPONSE_FILES
 
 Transport = Callable[[DataFrame], DataFrame]
 Answer = tuple[int | None, str | None]
@@ -94,7 +96,8 @@ class HttpTransport:
 class RecordedTransport:
     """Answers each request with its latest recorded response, or with 404 if there is none.
 
-    The recording is matched on the `key` columns by a join, so it may be of any size.
+    The recording is matched on the `key` columns by a join, so it may be of any size. Its latest
+    responses are copied once in key order, and a call reads only the range of keys it asks for.
     """
 
     responses: DataFrame
@@ -102,14 +105,21 @@ class RecordedTransport:
 
     @cached_property
     def _latest(self) -> DataFrame:
-        latest = latest_per_key(self.responses, self.key, ["fetched_at", "response_id"])
-        return staged(latest.select(*self.key, *_ANSWER_COLUMNS), "recording")
+        order = ["fetched_at", "response_id"]
+        # The winners are found without their bodies, so that few of the others are ever sorted.
+        winners = latest_per_key(self.responses.select(*self.key, *order), self.key, order)
+        likely, _ = sift(self.responses, winners, "response_id")
+        latest = latest_per_key(likely, self.key, order).select(*self.key, *_ANSWER_COLUMNS)
+        return staged(latest.sortWithinPartitions(*self.key), "recording", **RESPONSE_FILES)
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        # An outer join could only broadcast the bodies, which are far larger than their files.
-        key = list(self.key)
-        answered = requests.join(self._latest, key)
-        unknown = requests.join(self._latest.select(*key), key, "left_anti").withColumns(
+        key, lead = list(self.key), F.col(self.key[0])
+        count, *ends = requests.agg(F.count("*"), F.min(lead), F.max(lead)).first()
+        recorded = self._latest.where(lead.between(*ends))
+        # Left to itself, Spark might broadcast the bodies, which are far larger than their files.
+        strategy = "broadcast" if may_broadcast(requests.sparkSession, count) else "merge"
+        answered = requests.hint(strategy).join(recorded, key)
+        unknown = requests.join(recorded.select(*key).hint("merge"), key, "left_anti").withColumns(
             {"http_status": F.lit(404), "fetched_at": F.current_timestamp()}
         )
         return answered.unionByName(unknown, allowMissingColumns=True).repartition("pull_id")
