@@ -30,9 +30,9 @@ NO_LEAGUE = 0
 class Fetcher:
     """One fetch run, which lands its answers in `landing` under `run_id`.
 
-    Answers land in instalments of about `requests_per_instalment` at most, and however small the
-    run, in no fewer than `least_instalments`. A fetcher with the same `run_id` asks only for what
-    has not landed yet, so a stopped run loses one instalment at most.
+    Answers land in instalments of about `requests_per_instalment` at most, and in no fewer than
+    `least_instalments` if there are that many pulls. A fetcher with the same `run_id` asks only for
+    what has not landed yet, so a stopped run loses one instalment at most.
     """
 
     transport: Transport
@@ -94,19 +94,25 @@ class Fetcher:
 
         with staging(spark, "requests") as stage:
             # Sorted, so that each instalment reads little more than its own requests.
-            for due in self._instalments(stage(waiting.sortWithinPartitions("pull_id"))):
+            for due in self._instalments(stage(waiting.sortWithinPartitions(pull)), pull):
                 answers = self.transport(due).withColumn(
                     "landed_at", F.greatest("fetched_at", F.current_timestamp())
                 )
                 self.landing.append(table, answers, self.run_id)
         return spark.read.schema(table.schema).parquet(folder)
 
-    def _instalments(self, waiting: DataFrame) -> list[DataFrame]:
+    def _instalments(self, waiting: DataFrame, pull: Column) -> list[DataFrame]:
+        """About equal shares of the requests, each with a range of neighbouring pulls."""
         wanted = math.ceil(waiting.count() / self.requests_per_instalment)
         count = max(wanted, self.least_instalments, 1)
-        # Pull ids are hashes, so equal ranges of all 64-bit values hold equal shares of them.
-        edges = pairwise(2**64 * number // count - 2**63 for number in range(count + 1))
-        return [waiting.where(F.col("pull_id").between(start, end - 1)) for start, end in edges]
+        shares = [number / count for number in range(1, count + 1)]
+        quantiles = F.percentile_approx(pull, shares, max(10_000, 100 * count))
+        edges = sorted(set(waiting.agg(quantiles).first()[0] or []))[:-1]
+        if not edges:
+            return [waiting]
+        inner = [(pull > low) & (pull <= high) for low, high in pairwise(edges)]
+        ranges = [(pull <= edges[0]) | pull.isNull(), *inner, pull > edges[-1]]
+        return [waiting.where(in_range) for in_range in ranges]
 
 
 def answered() -> Column:
