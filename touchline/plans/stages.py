@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from touchline.feeds.parsing import sound_records
 from touchline.feeds.payloads import FIXTURE_FEED, HISTORY_FEED, PLAYER_FEED, TEAM_FEED, Feed
 from touchline.feeds.rows import candidate_rows
+from touchline.operators.partitioning import in_task_sized_parts
 from touchline.plans.load import preview
+from touchline.session import COMPACT, staged
 from touchline.sources.dataset import Dataset
 from touchline.sources.store import Store
 
@@ -60,7 +62,9 @@ def pending_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _staged(data: Dataset, feed: Feed) -> DataFrame:
     candidates = candidate_rows(data.responses(feed.responses), feed, data)
-    return candidates.where(F.col("fault").isNull()).drop("fault").distinct()
+    sound = staged(candidates.where(F.col("fault").isNull()).drop("fault"), "sound", **COMPACT)
+    # Few rows are copies, so looking for them before the shuffle would only fill a task's memory.
+    return in_task_sized_parts(sound, [*feed.table.key, "response_id"], sound.count()).distinct()
 
 
 def _pending(data: Dataset, feed: Feed) -> DataFrame:
