@@ -3,6 +3,10 @@
 Spark ML keeps a model's coefficients in one vector. Here they stay rows of a DataFrame, and the
 normal equations are solved by conjugate gradients in the single-reduction form of Chronopoulos
 and Gear (1989), which takes one Spark action per step.
+
+An entity that is only ever on the left, with all its pairs in one block, is *inner*: its effect
+follows from those of its partners. Such entities are eliminated exactly (a Schur complement), so
+the steps carry only the others, such as the opponents and not the far more numerous players.
 """
 
 from collections.abc import Callable, Iterator
@@ -11,7 +15,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import may_broadcast
+from touchline.functions.nulls import filled
+from touchline.operators.joins import attach, may_broadcast
+from touchline.operators.partitioning import in_task_sized_parts
 from touchline.session import checkpointed
 
 _CARRIED = ("rows", "total", "diagonal", "effect", "residual", "direction", "curvature")
@@ -36,57 +42,97 @@ def paired_effects(
     values, and the overall `mean`. Steps go on until no entity's own equation would move its
     effect by more than `tolerance`.
     """
-    # Each pair is a link in both directions. A block holds the pairs of a few neighbouring `left`
-    # entities, so it touches far fewer entities than it has links, and a hot one spans many blocks.
-    both_ways = f"stack(2, left, right, 1, right, left, {sign:d}) AS (entity, other, side)"
-    links = checkpointed(
+    # A block holds the pairs of a few neighbouring `left` entities, so it touches far fewer
+    # entities than it has pairs, and a hot one spans many blocks.
+    pairs = checkpointed(
         observations.groupBy("left", "right")
         .agg(F.count("*").alias("rows"), F.sum("value").cast("double").alias("total"))
         .repartitionByRange("left", "right")
         .sortWithinPartitions("left", "right")
         .withColumn("block", F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS))
-        .selectExpr(both_ways, "rows", "total", "block")
     )
-    mean = links.agg(F.try_divide(F.sum("total"), F.sum("rows"))).first()[0]
-    state = links.groupBy("entity").agg(
+    size, mean = pairs.agg(F.count("*"), F.try_divide(F.sum("total"), F.sum("rows"))).first()
+    ends = pairs.withColumn("whole", filled("left", "right")).selectExpr(
+        f"stack(2, left, 1, whole, right, {sign:d}, false) AS (entity, side, on_left)", "*"
+    )
+    entities = ends.groupBy("entity").agg(
         F.sum("rows").alias("rows"),
         F.sum("total").alias("total"),
         (F.sum("rows") + float(penalty)).alias("diagonal"),
         F.sum(F.col("side") * (F.col("total") - F.col("rows") * mean)).alias("residual"),
+        (F.every("on_left") & (F.min("block") == F.max("block"))).alias("is_inner"),
         *[F.lit(0.0).alias(name) for name in ("effect", "direction", "curvature")],
     )
     if mean is not None:
-        couplings = links.select("block", "entity", "other", (sign * F.col("rows")).alias("weight"))
-        state = checkpointed(state)
-        with _pushing_along(couplings, state.count()) as push:
-            state = _converge(state, push, tolerance, max_steps)
+        weighted = pairs.select("block", "left", "right", (sign * F.col("rows")).alias("weight"))
+        entities = _solve(checkpointed(entities), weighted, size, tolerance, max_steps)
     overall = F.lit(mean).cast("double").alias("mean")
-    return state.select("entity", "rows", "total", "effect", overall)
+    return entities.select("entity", "rows", "total", "effect", overall)
+
+
+def _solve(
+    entities: DataFrame, pairs: DataFrame, size: int, tolerance: float, max_steps: int
+) -> DataFrame:
+    """Eliminate the inner entities, solve for the others, and work out the former from them."""
+    inner, outer = entities.where("is_inner"), entities.where("NOT is_inner")
+    pivots = inner.selectExpr("entity AS left", "diagonal AS divisor", "residual AS demand")
+    pairs = checkpointed(attach(pairs, pivots.hint("merge"), ["left"]))
+    through, direct = pairs.where(filled("divisor")), pairs.where(~filled("divisor"))
+
+    handed_on = through.selectExpr("right AS entity", "-weight * demand / divisor AS residual")
+    state = checkpointed(
+        outer.unionByName(handed_on, allowMissingColumns=True)
+        .groupBy("entity")
+        .agg(*[F.sum(name).alias(name) for name in _CARRIED])
+    )
+    # A direct pair is a link in both directions. An inner entity links all its partners `via` it.
+    both_ways = "stack(2, left, right, right, left) AS (entity, other)"
+    returning = ("right AS entity", "right AS other", "left AS via", "divisor")
+    couplings = direct.selectExpr("block", "weight", both_ways).unionByName(
+        through.selectExpr("block", "weight", *returning), allowMissingColumns=True
+    )
+    with _pushing_along(couplings, size, state.count()) as push:
+        state = _converge(state, push, tolerance, max_steps)
+
+    partners = state.selectExpr("entity AS right", "effect").hint("merge")
+    explained = (
+        attach(through.select("left", "right", "weight"), partners, ["right"])
+        .groupBy(F.col("left").alias("entity"))
+        .agg(F.sum(F.col("weight") * F.col("effect")).alias("explained"))
+    )
+    effect = (F.col("residual") - F.col("explained")) / F.col("diagonal")
+    solved = inner.join(explained.hint("merge"), "entity").withColumn("effect", effect)
+    return state.unionByName(solved, allowMissingColumns=True)
 
 
 @contextmanager
-def _pushing_along(couplings: DataFrame, entities: int) -> Iterator[Push]:
+def _pushing_along(couplings: DataFrame, size: int, entities: int) -> Iterator[Push]:
     """A product with the couplings in which only the vector moves.
 
-    A small vector is broadcast. For a large one the links are shuffled once, by block, and each
-    block is sent one array with the values that it needs.
+    The links are shuffled once, by block. A small vector is broadcast. Of a large one, each block
+    is sent one array with the values that it needs.
     """
-    if may_broadcast(couplings.sparkSession, entities):
-        yield lambda vector: couplings.join(F.broadcast(vector), "other").selectExpr(
-            "entity", "weight * correction AS image"
-        )
-        return
-
     slot = F.dense_rank().over(Window.partitionBy("block").orderBy("other")) - 1
-    blocks = couplings.withColumn("slot", slot).persist()
+    blocks = in_task_sized_parts(couplings.repartition("block"), ["block"], size)
+    blocks = blocks.withColumn("slot", slot).sortWithinPartitions("block", "via").persist()
     routes = blocks.select("block", "slot", "other").distinct().persist()
 
-    def push(vector: DataFrame) -> DataFrame:
+    def delivered(vector: DataFrame) -> DataFrame:
+        if may_broadcast(couplings.sparkSession, entities):
+            return blocks.join(F.broadcast(vector), "other")
         values = F.sort_array(F.collect_list(F.struct("slot", "correction")))["correction"]
         parcels = routes.join(vector, "other").groupBy("block").agg(values.alias("values"))
-        return blocks.join(parcels, "block").selectExpr("entity", "weight * values[slot] AS image")
+        return blocks.join(parcels, "block").withColumn("correction", F.expr("values[slot]"))
+
+    def push(vector: DataFrame) -> DataFrame:
+        sent = F.col("weight") * F.col("correction")
+        pooled = F.sum(sent).over(Window.partitionBy("block", "via"))
+        image = F.when(filled("via"), -F.col("weight") * pooled / F.col("divisor")).otherwise(sent)
+        return delivered(vector).select("entity", image.alias("image"))
 
     try:
+        # Spark knows how cached rows are dealt and sorted only once it has them.
+        blocks.count()
         yield push
     finally:
         routes.unpersist()
