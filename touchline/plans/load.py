@@ -14,7 +14,7 @@ from touchline.operators.joins import may_broadcast, split_by_keys
 from touchline.operators.partitioning import in_task_sized_parts
 from touchline.operators.upsert import Batch, measure_batch, upsert
 from touchline.schemas import Table
-from touchline.session import run_together, staged, staging
+from touchline.session import COMPACT, run_together, staged, staging
 from touchline.sources.store import Store
 from touchline.sources.versioned import Version, VersionedTable
 
@@ -53,13 +53,16 @@ def load(store: Store, feed: Feed, responses: DataFrame, label: str | None = Non
 
 def preview(store: Store, feed: Feed, responses: DataFrame) -> DataFrame:
     """A dry run of `load`: the rows it would change, each with its `action`. The store is kept."""
-    candidates = staged(candidate_rows(responses, feed, store), "candidates")
-    versions = accepted_versions(candidates, rejected_pulls(candidates, feed.table))
+    candidates = staged(candidate_rows(responses, feed, store), "candidates", **COMPACT)
+    # Written out, the refusals are known to be few before any candidate is shuffled to meet them.
+    refused = staged(rejected_pulls(candidates, feed.table), "refusals")
+    versions = accepted_versions(candidates, refused)
     applied = store.applied_responses(feed.table).read()
     versions = versions.join(applied, list(FETCH_ORDER), "left_anti")
     key = list(feed.table.key)
     batch = measure_batch(candidates.where(filled(*key)), key)
-    touched = store.read_with_marks(feed.table).join(candidates, key, "left_semi")
+    touched, _ = split_by_keys(store.read_with_marks(feed.table), versions.select(*key), batch.size)
+    versions = _beside_their_rows(versions, key, batch)
     merged = upsert(touched, versions, key, batch.crowded)
     return merged.where(filled("action")).select(*feed.table.columns, "action")
 
