@@ -10,6 +10,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.operators.partitioning import in_task_sized_parts
+
 Combiner = Callable[[str], Column]
 
 
@@ -41,11 +43,13 @@ def collapse_runs(
     same: Sequence[str],
     measures: Mapping[str, Combiner],
     block: Column,
+    row_count: int = 0,
 ) -> DataFrame:
     """One row per longest run of a key's rows that agree on the `same` columns.
 
     Runs are numbered from 1 in `run`. `measures` maps columns to `F.sum`, `F.min` or `F.max`, or
-    any other aggregate that can be applied again to its own results.
+    any other aggregate that can be applied again to its own results. Given a `row_count`, or a
+    bound on it, more rows make more tasks rather than larger ones.
     """
     value = F.struct(*same)
     combined = [combine(name).alias(name) for name, combine in measures.items()]
@@ -54,7 +58,8 @@ def collapse_runs(
         ordered = Window.partitionBy(*within).orderBy(*by)
         so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return (
-            parts.withColumn("_opens", ~value.eqNullSafe(F.lag(value).over(ordered)))
+            in_task_sized_parts(parts, within, row_count)
+            .withColumn("_opens", ~value.eqNullSafe(F.lag(value).over(ordered)))
             .withColumn(number, F.count_if("_opens").over(so_far).cast("int"))
             .groupBy(*within, number, *same)
             .agg(*combined)

@@ -75,6 +75,7 @@ def minutes_consistency(histories: DataFrame, since: int = RECENT_SINCE) -> Data
         same=["full"],
         measures=dict.fromkeys(sums, F.sum),
         block=F.col("event"),
+        row_count=histories.count(),
     )
 
     count, played, squares, recent_count, recent_played = map(F.sum, sums)
