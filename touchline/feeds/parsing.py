@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.feeds.payloads import Feed
+from touchline.operators.joins import sift
 from touchline.schemas import DECIMAL, ddl
 
 SOUND = "sound"
@@ -67,6 +68,13 @@ def count_once(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(list(FETCH_ORDER))
 
 
+def without_copies(responses: DataFrame) -> DataFrame:
+    """`count_once` for stored responses with their bodies: only likely copies are shuffled."""
+    repeated = responses.groupBy(*FETCH_ORDER).count().where(F.col("count") > 1)
+    likely, single = sift(responses, repeated, "response_id")
+    return count_once(likely).unionByName(single)
+
+
 def sound_records(responses: DataFrame, feed: Feed, fields: Sequence[str]) -> DataFrame:
     """One row per record of each distinct sound response.
 

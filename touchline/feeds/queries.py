@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.feeds import changes
 from touchline.feeds.archive import HistoryArchive
 from touchline.feeds.lookups import id_lookups
-from touchline.feeds.parsing import count_once
+from touchline.feeds.parsing import without_copies
 from touchline.schemas import FIXTURE_RESPONSES, HISTORY_RESPONSES, SNAPSHOT_RESPONSES
 from touchline.session import scratch_folder
 from touchline.sources.dataset import Dataset
@@ -54,7 +54,7 @@ def legacy_transfer_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_history_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land history responses as JSON files, archive their records, and list the main fields."""
     folder = scratch_folder(spark, "history-archive")
-    responses = count_once(Dataset(spark, data_dir).read(HISTORY_RESPONSES))
+    responses = without_copies(Dataset(spark, data_dir).read(HISTORY_RESPONSES))
     write_json_responses(responses, f"{folder}/landed")
     archive = HistoryArchive(spark, f"{folder}/records")
     archive.write(read_json_responses(spark, f"{folder}/landed", HISTORY_RESPONSES))

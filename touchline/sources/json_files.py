@@ -7,12 +7,16 @@ from touchline.schemas import Table
 # Spark's default format stops at milliseconds, which would reorder responses fetched together.
 _INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# A gzip file cannot be split among readers, so none may grow large.
+RESPONSES_PER_FILE = 1_000
+
 
 def write_json_responses(responses: DataFrame, folder: str) -> None:
-    """Add responses to `folder`, one JSON object per line with the body as a string."""
-    responses.write.json(folder, mode="append", timestampFormat=_INSTANT_FORMAT)
+    """Add responses to `folder` as gzipped lines, each a JSON object with the body as a string."""
+    writer = responses.write.option("maxRecordsPerFile", RESPONSES_PER_FILE)
+    writer.json(folder, mode="append", compression="gzip", timestampFormat=_INSTANT_FORMAT)
 
 
 def read_json_responses(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read such files with the declared schema of a response table. A broken line is an error."""
+    """Read such files, gzipped or not, with a response table's schema. A broken line fails it."""
     return spark.read.json(folder, schema=table.schema, mode="FAILFAST")
