@@ -100,9 +100,10 @@ def club_spells(histories: DataFrame, fixtures: DataFrame) -> DataFrame:
         .withColumn("points", or_zero("points"))
     )
     order = ["week", "fixture_code"]
-    return collapse_runs(matches, ["player_code"], order, ["team_id"], measures, week).select(
-        "player_code", F.col("run").alias("spell_no"), "team_id", *measures
+    spells = collapse_runs(
+        matches, ["player_code"], order, ["team_id"], measures, week, row_count=histories.count()
     )
+    return spells.select("player_code", F.col("run").alias("spell_no"), "team_id", *measures)
 
 
 def points_by_difficulty(
