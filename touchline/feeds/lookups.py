@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import attach
+from touchline.operators.joins import attach, sift
 from touchline.operators.partitioning import in_task_sized_parts
 from touchline.operators.upsert import measure_batch
 
@@ -65,6 +65,8 @@ def resolve_distinct_ids(
     Ids that very many records share are left to adaptive execution, which can split their task.
     """
     ids = ["element", "fixture", "opponent_team"]
+    players, _ = sift(players, records.selectExpr("element AS id"), "id")
+    fixtures, _ = sift(fixtures, records.selectExpr("fixture AS id"), "id")
     resolved = resolve_ids(records.select(*ids).distinct(), players, fixtures, teams)
     batch = measure_batch(records, ids)
     records = records if batch.crowded else in_task_sized_parts(records, ids, batch.size)
