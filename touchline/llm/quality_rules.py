@@ -48,6 +48,7 @@ class Thresholds:
     repeat_window: int = 8
     max_repeat_percent: int = 30
     min_p_good: float = 0.5
+    max_symbols_per_word: float = 1.0
 
 
 @dataclass(frozen=True)
@@ -92,7 +93,8 @@ def judge_quality(
     - `n_repeat_words`: words in windows that the text has twice or more;
     - `p_good`: the calibrated probability that the text is good;
     - `base_failed`: the text is too short or too repetitive;
-    - `kept`: it is neither, and `p_good` reaches its threshold.
+    - `kept`: it is neither, `p_good` reaches its threshold, and it is not cluttered with symbols,
+      which a model fitted on few labels can miss among good words.
 
     A null text is empty, and so fails. Every row is judged alone, repeated or not. New columns
     replace old ones of the same name, and an empty table gives an empty result.
@@ -111,8 +113,10 @@ def judge_quality(
 
     repetitive = 100 * F.col("n_repeat_words") > thresholds.max_repeat_percent * F.col("n_words")
     failed = (F.col("n_words") < thresholds.min_words) | repetitive
+    cluttered = F.col("n_symbols") > thresholds.max_symbols_per_word * F.col("n_words")
+    accepted = (F.col("p_good") >= thresholds.min_p_good) & ~cluttered
     return with_fields(docs, whole_text(), _MEASURES, lambda: measure).withColumns(
-        {"base_failed": failed, "kept": ~failed & (F.col("p_good") >= thresholds.min_p_good)}
+        {"base_failed": failed, "kept": ~failed & accepted}
     )
 
 
