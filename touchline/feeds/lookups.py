@@ -1,11 +1,14 @@
 """Turning the one-season ids in history records into lasting codes and club names."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import attach, sift
+from touchline.operators.joins import attach, may_broadcast, sift
 from touchline.operators.partitioning import in_task_sized_parts
 from touchline.operators.upsert import measure_batch
+from touchline.session import staged
 
 
 def current_ids(rows: DataFrame, *carried: str) -> DataFrame:
@@ -33,12 +36,16 @@ def id_lookups(players: DataFrame, fixtures: DataFrame) -> DataFrame:
 
 
 def resolve_ids(
-    records: DataFrame, players: DataFrame, fixtures: DataFrame, teams: DataFrame
+    records: DataFrame,
+    players: DataFrame,
+    fixtures: DataFrame,
+    teams: DataFrame,
+    join: Callable[[DataFrame, DataFrame, list[str]], DataFrame] = attach,
 ) -> DataFrame:
     """Add `player_code`, `team`, `fixture_code`, `event` and `opponent_name` to history records.
 
     No record is lost; `lookup_misses` says which lookups failed. `team` is the short name of the
-    player's club today, whoever they played the match for.
+    player's club today, whoever they played the match for. `join` brings each map to the records.
     """
 
     def clubs(key: str, name: str, found: str) -> DataFrame:
@@ -52,25 +59,35 @@ def resolve_ids(
     )
     opponents = clubs("opponent_team", "opponent_name", "opponent_found")
 
-    with_opponents = attach(records, opponents, ["opponent_team"])
-    return attach(attach(with_opponents, fixture_ids, ["fixture"]), player_ids, ["element"])
+    with_opponents = join(records, opponents, ["opponent_team"])
+    return join(join(with_opponents, fixture_ids, ["fixture"]), player_ids, ["element"])
 
 
 def resolve_distinct_ids(
-    records: DataFrame, players: DataFrame, fixtures: DataFrame, teams: DataFrame
+    records: DataFrame,
+    players: DataFrame,
+    fixtures: DataFrame,
+    teams: DataFrame,
+    stage: Callable[[DataFrame], DataFrame] = staged,
 ) -> DataFrame:
     """`resolve_ids` for wide records that are cheap to read more than once.
 
-    Only the distinct ids go through the three lookups, so whole records are shuffled once at most.
+    The maps are cut down to the ids in use, written out by `stage` and counted. A small one is
+    broadcast; for a large one the records are dealt into parts of a bounded size.
     Ids that very many records share are left to adaptive execution, which can split their task.
     """
-    ids = ["element", "fixture", "opponent_team"]
+
+    def join(rows: DataFrame, lookup: DataFrame, on: list[str]) -> DataFrame:
+        lookup = stage(lookup)
+        if may_broadcast(rows.sparkSession, lookup.count()):
+            return rows.join(F.broadcast(lookup), on, "left")
+        batch = measure_batch(records, on)
+        rows = rows if batch.crowded else in_task_sized_parts(rows, on, batch.size)
+        return rows.join(lookup.hint("merge"), on, "left")
+
     players, _ = sift(players, records.selectExpr("element AS id"), "id")
     fixtures, _ = sift(fixtures, records.selectExpr("fixture AS id"), "id")
-    resolved = resolve_ids(records.select(*ids).distinct(), players, fixtures, teams)
-    batch = measure_batch(records, ids)
-    records = records if batch.crowded else in_task_sized_parts(records, ids, batch.size)
-    return records.join(resolved, ids, "left")
+    return resolve_ids(records, players, fixtures, teams, join)
 
 
 def lookup_misses() -> dict[str, Column]:

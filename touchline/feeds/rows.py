@@ -55,7 +55,7 @@ def candidate_rows(
             for lookup, missed in lookup_misses().items()
         ]
         records = resolve_distinct_ids(
-            stage(records), tables.players, tables.fixtures, tables.teams
+            stage(records), tables.players, tables.fixtures, tables.teams, stage
         )
         records = records.withColumn("fault", F.coalesce("fault", *misses))
 
