@@ -1,7 +1,11 @@
+from collections.abc import Iterator
+
 import pytest
 
+from tests.building import settings
 from tests.traffic.measuring import write_league
 from touchline.operators import joins, partitioning
+from touchline.session import SHORT_FILES
 from touchline.sources.dataset import Dataset
 
 
@@ -21,3 +25,11 @@ def large_batches(monkeypatch) -> None:
 def small_tasks(monkeypatch) -> int:
     monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 1000)
     return partitioning.ROWS_PER_TASK
+
+
+@pytest.fixture
+def short_splits(spark, monkeypatch) -> Iterator[int]:
+    """Let a short file have twenty rows and a split two files; gives the rows of such a split."""
+    monkeypatch.setitem(SHORT_FILES, "maxRecordsPerFile", 20)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8m"}):
+        yield 40

@@ -23,6 +23,7 @@ class Traffic:
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
     most_rows_in_a_task: int = 0
+    most_rows_from_a_task: int = 0
 
 
 @contextmanager
@@ -42,6 +43,8 @@ def traffic(spark: SparkSession) -> Iterator[Traffic]:
                 found.shuffled_bytes += written.bytesWritten()
                 read = metrics.get().shuffleReadMetrics().recordsRead()
                 found.most_rows_in_a_task = max(found.most_rows_in_a_task, read)
+                sent = written.recordsWritten()
+                found.most_rows_from_a_task = max(found.most_rows_from_a_task, sent)
 
 
 def noise(seed: int, length: int) -> str:

@@ -1,7 +1,11 @@
 """Copies of staged rows are dropped by tasks of a bounded size."""
 
+from pyspark.sql import functions as F
+
 from tests.building import values
 from tests.traffic.measuring import FETCH_HOURS, FETCHED_PLAYERS, MATCHES, traffic
+from touchline.feeds.payloads import HISTORY_FEED
+from touchline.feeds.rows import candidate_rows
 from touchline.plans.stages import staged_histories
 
 
@@ -12,3 +16,11 @@ def test_more_records_make_more_tasks(spark, league, large_batches):
     records = range(FETCHED_PLAYERS * (MATCHES + 1))
     assert found == [(hour, "AAA", "AAA", 2) for hour in FETCH_HOURS for _ in records]
     assert used.most_rows_in_a_task < 100
+
+
+def test_records_parsed_by_one_task_are_read_back_by_many(league, short_splits):
+    responses = league.read(HISTORY_FEED.responses).coalesce(1)
+    rows = candidate_rows(responses, HISTORY_FEED, league).where("ict = 2")
+    sizes = [size for _, size in values(rows.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == responses.count() * (MATCHES + 1)
+    assert max(sizes) <= short_splits

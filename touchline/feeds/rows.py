@@ -16,7 +16,7 @@ from touchline.feeds.parsing import SOUND, parse_responses
 from touchline.feeds.payloads import PLAYER_FEED, Feed
 from touchline.functions.numbers import or_zero, round_to_int
 from touchline.schemas import FIXTURES, HISTORIES, PLAYERS, Table
-from touchline.session import staged
+from touchline.session import staged_records
 from touchline.sources.dataset import TableSource
 
 # An older loader stored each of these two fields in the other's column. Loading with this feed
@@ -35,7 +35,7 @@ def candidate_rows(
     responses: DataFrame,
     feed: Feed,
     tables: TableSource,
-    stage: Callable[[DataFrame], DataFrame] = staged,
+    stage: Callable[[DataFrame], DataFrame] = staged_records,
 ) -> DataFrame:
     """The candidates in `responses`.
 

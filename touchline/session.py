@@ -32,6 +32,10 @@ RECOMMENDED_SETTINGS = {
 # Parquet options for bulky copies. Records shrink to about half, and JSON bodies much further.
 COMPACT = {"compression": "zstd"}
 
+# For copies that will be shuffled. A task sorts all the rows it reads, and one split of compact
+# files holds many millions. By default it opens 32 files at most, so short files bound its rows.
+SHORT_FILES = {**COMPACT, "maxRecordsPerFile": 50_000}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -79,6 +83,11 @@ def staged(frame: DataFrame, purpose: str = "staged", **options: object) -> Data
     return _written(frame, scratch_folder(frame.sparkSession, purpose), options)
 
 
+def staged_records(frame: DataFrame) -> DataFrame:
+    """A `staged` copy of many wide rows, of which each task reads a bounded number."""
+    return staged(frame, "records", **SHORT_FILES)
+
+
 @contextmanager
 def staging(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A `staged` for copies that one block needs. It makes a new folder and removes it after."""
