@@ -24,3 +24,11 @@ def test_records_parsed_by_one_task_are_read_back_by_many(league, short_splits):
     sizes = [size for _, size in values(rows.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == responses.count() * (MATCHES + 1)
     assert max(sizes) <= short_splits
+
+
+def test_no_task_sends_more_than_a_split_to_be_compared(spark, league, short_splits):
+    rows = staged_histories(spark, league.folder)
+    with traffic(spark) as used:
+        found = values(rows)
+    assert len(found) == len(FETCH_HOURS) * FETCHED_PLAYERS * (MATCHES + 1)
+    assert 0 < used.most_rows_from_a_task <= short_splits

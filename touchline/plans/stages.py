@@ -8,7 +8,7 @@ from touchline.feeds.payloads import FIXTURE_FEED, HISTORY_FEED, PLAYER_FEED, TE
 from touchline.feeds.rows import candidate_rows
 from touchline.operators.partitioning import in_task_sized_parts
 from touchline.plans.load import preview
-from touchline.session import COMPACT, staged
+from touchline.session import staged_records
 from touchline.sources.dataset import Dataset
 from touchline.sources.store import Store
 
@@ -62,7 +62,7 @@ def pending_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _staged(data: Dataset, feed: Feed) -> DataFrame:
     candidates = candidate_rows(data.responses(feed.responses), feed, data)
-    sound = staged(candidates.where(F.col("fault").isNull()).drop("fault"), "sound", **COMPACT)
+    sound = staged_records(candidates.where(F.col("fault").isNull()).drop("fault"))
     # Few rows are copies, so looking for them before the shuffle would only fill a task's memory.
     return in_task_sized_parts(sound, [*feed.table.key, "response_id"], sound.count()).distinct()
 
