@@ -2,6 +2,7 @@
 
 from tests.building import values
 from tests.traffic.measuring import FETCHED_PLAYERS, MATCHES, STORED_ROWS, traffic
+from touchline.operators.joins import split_by_keys
 from touchline.plans.queries import refresh_all_tables
 
 
@@ -11,3 +12,14 @@ def test_a_refresh_does_not_shuffle_the_stored_table(spark, league, large_batche
     changed = values(summary.where("updated > 0"), "rows_before inserted updated")
     assert changed == [(STORED_ROWS, FETCHED_PLAYERS, FETCHED_PLAYERS * MATCHES)]
     assert used.shuffled_rows < STORED_ROWS
+
+
+def test_touched_rows_are_shuffled_once_and_into_small_tasks(spark, large_batches):
+    rows = spark.range(1000).selectExpr("id % 10 AS player", "id AS match", "-id AS points")
+    keys = rows.where("match < 900").select("player", "match")
+    with traffic(spark) as used:
+        touched, _ = split_by_keys(rows, keys, 900)
+        found = values(touched, "match player points")
+    assert found == [(n, n % 10, -n) for n in range(900)]
+    assert used.shuffled_rows < 2100
+    assert used.most_rows_in_a_task < 200

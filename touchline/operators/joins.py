@@ -67,6 +67,9 @@ def split_by_keys(rows: DataFrame, keys: DataFrame, key_count: int) -> tuple[Dat
     # Null keys go aside first. Only the semi join would drop them, and the shuffles would differ.
     near, far = sift(rows.where(filled(*key)), keys, key[0])
     near = in_task_sized_parts(near, key, key_count)
-    keys = keys.where(filled(*key)).distinct().hint("merge")
-    others = near.join(keys, key, "left_anti").unionByName(far)
-    return near.join(keys, key, "left_semi"), others.unionByName(rows.where(~filled(*key)))
+    keys = in_task_sized_parts(keys.where(filled(*key)), key, key_count).distinct()
+    # Spark would move a semi or anti join ahead of the dealing, and so shuffle the rows twice.
+    marked = near.join(keys.withColumn("_wanted", F.lit(True)).hint("merge"), key, "left")
+    wanted = marked.where(filled("_wanted")).drop("_wanted")
+    others = marked.where(~filled("_wanted")).drop("_wanted").unionByName(far)
+    return wanted, others.unionByName(rows.where(~filled(*key)))
