@@ -15,6 +15,7 @@ from touchline.feeds.lookups import lookup_misses, resolve_distinct_ids
 from touchline.feeds.parsing import SOUND, parse_responses
 from touchline.feeds.payloads import PLAYER_FEED, Feed
 from touchline.functions.numbers import or_zero, round_to_int
+from touchline.operators.joins import sift
 from touchline.schemas import FIXTURES, HISTORIES, PLAYERS, Table
 from touchline.session import staged_records
 from touchline.sources.dataset import TableSource
@@ -79,12 +80,11 @@ def rejected_pulls(candidates: DataFrame, table: Table) -> DataFrame:
     """One row per pull that has a fault or repeats a key: its first bad response, and why."""
     faults = candidates.where(F.col("fault").isNotNull()).select("pull_id", "response_id", "fault")
     # A key cannot repeat inside a sound response, and a response that landed twice is no repeat.
-    repeats = (
-        candidates.where(F.col("fault").isNull())
-        .groupBy("pull_id", *table.key)
-        .agg(F.min("response_id").alias("first"), F.max("response_id").alias("response_id"))
-        .where(F.col("first") != F.col("response_id"))
-        .select("pull_id", "response_id", F.lit("repeated_key").alias("fault"))
+    # Responses that share a key also share its leading columns, which have far fewer values.
+    sound = candidates.where(F.col("fault").isNull())
+    suspects, _ = sift(sound, _shared_by_responses(sound, *table.key[:-1]), "pull_id")
+    repeats = _shared_by_responses(suspects, *table.key).select(
+        "pull_id", "response_id", F.lit("repeated_key").alias("fault")
     )
     return (
         faults.unionByName(repeats)
@@ -94,6 +94,15 @@ def rejected_pulls(candidates: DataFrame, table: Table) -> DataFrame:
     )
 
 
+def _shared_by_responses(candidates: DataFrame, *columns: str) -> DataFrame:
+    """The values of `columns` that several responses of one pull hold, with the last of those."""
+    return (
+        candidates.groupBy("pull_id", *columns)
+        .agg(F.min("response_id").alias("first"), F.max("response_id").alias("response_id"))
+        .where(F.col("first") != F.col("response_id"))
+    )
+
+
 def accepted_versions(candidates: DataFrame, rejected: DataFrame) -> DataFrame:
     """The candidates of all other pulls, as versions for `upsert`."""
     return candidates.join(rejected, "pull_id", "left_anti").drop("pull_id", "fault")
