@@ -1,8 +1,11 @@
 """A load of histories moves what it loads, and not the stored table."""
 
+from pyspark.sql import functions as F
+
 from tests.building import at, values
 from tests.traffic.measuring import FETCHED_PLAYERS, MATCHES, STORED_ROWS, traffic
 from touchline.plans.queries import load_histories
+from touchline.session import staging
 
 
 def test_a_load_does_not_shuffle_the_stored_table(spark, league, large_batches):
@@ -14,3 +17,11 @@ def test_a_load_does_not_shuffle_the_stored_table(spark, league, large_batches):
         (at(25), at(50), FETCHED_PLAYERS),
     ]
     assert used.shuffled_rows < STORED_ROWS
+
+
+def test_a_load_reads_its_copies_in_splits_of_bounded_rows(spark, short_splits):
+    with staging(spark, "load") as stage:
+        copy = stage(spark.range(500, numPartitions=1))
+        sizes = [size for _, size in values(copy.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 500
+    assert max(sizes) <= short_splits

@@ -90,10 +90,10 @@ def staged_records(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def staging(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A `staged` for copies that one block needs. It makes a new folder and removes it after."""
+    """A `staged_records` for one block's copies. It makes a new folder and removes it after."""
     folder = scratch_folder(spark, purpose)
     try:
-        yield lambda frame: _written(frame, f"{folder}/{uuid.uuid4().hex}", COMPACT)
+        yield lambda frame: _written(frame, f"{folder}/{uuid.uuid4().hex}", SHORT_FILES)
     finally:
         path = spark._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
