@@ -10,7 +10,7 @@ from touchline.feeds.parsing import FETCH_ORDER
 from touchline.feeds.payloads import Feed
 from touchline.feeds.rows import accepted_versions, candidate_rows, rejected_pulls
 from touchline.functions.nulls import filled
-from touchline.operators.joins import may_broadcast, split_by_keys
+from touchline.operators.joins import broadcast_if_small, may_broadcast, split_by_keys
 from touchline.operators.partitioning import in_task_sized_parts
 from touchline.operators.upsert import Batch, measure_batch, upsert
 from touchline.schemas import Table
@@ -41,7 +41,7 @@ def load(store: Store, feed: Feed, responses: DataFrame, label: str | None = Non
         candidates = stage(candidate_rows(responses, feed, store, stage))
         faulty = rejected_pulls(candidates, feed.table)
         refused = _log_refusals(store.rejection_log(feed.table), faulty, new, label)
-        versions = accepted_versions(candidates, refused)
+        versions = accepted_versions(candidates, broadcast_if_small(refused, refused.count()))
         if earlier_loads:
             versions = versions.join(new, identity, "left_semi")
 
