@@ -17,3 +17,13 @@ def test_records_of_a_refused_pull_are_dropped_in_place(spark, tmp_path):
         load(store, PLAYER_FEED, landed)
     assert values(store.players, "code updated_at") == [(7, at(2))]
     assert used.shuffled_rows < len(ROSTER)
+
+
+def test_a_replay_drops_the_applied_records_in_place(spark, tmp_path):
+    store = store_with(spark, tmp_path, {PLAYERS: []})
+    applied, late = pull(PLAYER_FEED, 1, *ROSTER, pull_id=1), pull(PLAYER_FEED, 2, pull_id=1)
+    load(store, PLAYER_FEED, frame(spark, SNAPSHOT_RESPONSES, [applied]))
+    with traffic(spark) as used:
+        load(store, PLAYER_FEED, frame(spark, SNAPSHOT_RESPONSES, [applied, late]))
+    assert values(store.players.groupBy("updated_at").count()) == [(at(1), len(ROSTER))]
+    assert used.shuffled_rows < len(ROSTER)

@@ -36,6 +36,7 @@ def load(store: Store, feed: Feed, responses: DataFrame, label: str | None = Non
     with staging(store.spark, "load") as stage:
         if earlier_loads := applied.exists():
             new = stage(new.join(applied.read(), identity, "left_anti"))
+            unapplied = broadcast_if_small(new, new.count())
             responses = responses.join(new.select("pull_id"), "pull_id", "left_semi")
 
         candidates = stage(candidate_rows(responses, feed, store, stage))
@@ -43,7 +44,7 @@ def load(store: Store, feed: Feed, responses: DataFrame, label: str | None = Non
         refused = _log_refusals(store.rejection_log(feed.table), faulty, new, label)
         versions = accepted_versions(candidates, broadcast_if_small(refused, refused.count()))
         if earlier_loads:
-            versions = versions.join(new, identity, "left_semi")
+            versions = versions.join(unapplied, identity, "left_semi")
 
         written = _write(store, feed.table, versions, label)
         # Recorded last: a load that stops before this is repeated, and its rows' marks ignore that.
