@@ -1,7 +1,7 @@
 """A load picks the records to apply without shuffling them. Only the merge does, once."""
 
 from tests.building import at, frame, pull, response, store_with, values
-from tests.traffic.measuring import traffic
+from tests.traffic.measuring import noise, traffic
 from touchline.feeds.payloads import PLAYER_FEED
 from touchline.plans.load import load
 from touchline.schemas import PLAYERS, SNAPSHOT_RESPONSES
@@ -27,3 +27,13 @@ def test_a_replay_drops_the_applied_records_in_place(spark, tmp_path):
         load(store, PLAYER_FEED, frame(spark, SNAPSHOT_RESPONSES, [applied, late]))
     assert values(store.players.groupBy("updated_at").count()) == [(at(1), len(ROSTER))]
     assert used.shuffled_rows < len(ROSTER)
+
+
+def test_a_later_batch_does_not_shuffle_its_bodies(spark, tmp_path):
+    store = store_with(spark, tmp_path, {PLAYERS: []})
+    first, *later = [pull(PLAYER_FEED, n, {"code": n, "news": noise(n, 50_000)}) for n in range(21)]
+    load(store, PLAYER_FEED, frame(spark, SNAPSHOT_RESPONSES, [first]))
+    with traffic(spark) as used:
+        load(store, PLAYER_FEED, frame(spark, SNAPSHOT_RESPONSES, later))
+    assert values(store.players, "code updated_at") == [(n, at(n)) for n in range(21)]
+    assert used.shuffled_bytes < 50_000

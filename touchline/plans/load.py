@@ -37,7 +37,7 @@ def load(store: Store, feed: Feed, responses: DataFrame, label: str | None = Non
         if earlier_loads := applied.exists():
             new = stage(new.join(applied.read(), identity, "left_anti"))
             unapplied = broadcast_if_small(new, new.count())
-            responses = responses.join(new.select("pull_id"), "pull_id", "left_semi")
+            responses = responses.join(unapplied.select("pull_id"), "pull_id", "left_semi")
 
         candidates = stage(candidate_rows(responses, feed, store, stage))
         faulty = rejected_pulls(candidates, feed.table)
